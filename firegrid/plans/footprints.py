@@ -73,6 +73,7 @@ def density_pyramid(footprints: DataFrame, levels: Sequence[int] = PYRAMID_LEVEL
         f"struct({level} AS level, {finest - level} AS up, {finest - parent} AS parent_up)"
         for level, parent in zip(levels, (levels[0], *levels))
     )
+    parent_cell = "array(shiftright(x, parent_up), shiftright(y, parent_up))"
     siblings = F.sum("buildings").over(Window.partitionBy("level", "parent"))
     return (
         with_centroid(readable_shapes(footprints))
@@ -81,9 +82,9 @@ def density_pyramid(footprints: DataFrame, levels: Sequence[int] = PYRAMID_LEVEL
         .selectExpr("cell_x AS x", "cell_y AS y", "count", f"inline(array({steps}))")
         .selectExpr(
             "level",
-            f"if(level > {levels[0]}, array(x >> parent_up, y >> parent_up), NULL) AS parent",
-            "x >> up AS cell_x",
-            "y >> up AS cell_y",
+            f"if(level > {levels[0]}, {parent_cell}, NULL) AS parent",
+            "shiftright(x, up) AS cell_x",
+            "shiftright(y, up) AS cell_y",
             "count",
         )
         .groupBy("level", "parent", "cell_x", "cell_y")
