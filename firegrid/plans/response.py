@@ -74,7 +74,7 @@ def structure_spread(
         hops_from_seeds(edges, seeds, max_jumps)
         .join(nodes, "node")
         .join(buildings, list(here))
-        .selectExpr("footprint_id", "hops", "seed AS seed_id")
+        .selectExpr("footprint_id", "hops", "if(hops = 0, footprint_id, seed) AS seed_id")
     )
 
 
