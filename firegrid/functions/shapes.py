@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from firegrid.functions.values import DECIMAL_NUMBER
 
+Corner = tuple[str, str]
+"""SQL for the ``x`` and the ``y`` of a point."""
+
 
 def shape_from_wkt(wkt: str) -> Column:
-    """The shape in a POLYGON or MULTIPOLYGON text; :func:`is_readable` rejects any other text."""
+    """The shape in a POLYGON or MULTIPOLYGON text; any other text gives an unreadable shape."""
     polygon = rf"regexp_extract({wkt}, r'(?is)^\s*POLYGON\s*\(\s*\((.*)\)\s*\)\s*\z')"
     multi = rf"regexp_extract({wkt}, r'(?is)^\s*MULTIPOLYGON\s*\(\s*\(\s*\((.*)\)\s*\)\s*\)\s*\z')"
     return F.expr(rf"""
@@ -45,17 +48,6 @@ def shape_from_geojson(kind: str, coordinates: str) -> Column:
                 _xy -> if(size(_xy) = 2, named_struct('x', _xy[0], 'y', _xy[1]), NULL))))""")
 
 
-def is_readable(shape: str = "shape") -> Column:
-    """Whether no part of the shape is empty and all rings are closed, finite and long enough."""
-    return F.expr(f"""
-        (size({shape}) > 0 AND forall({shape}, _polygon ->
-            size(_polygon) > 0 AND forall(_polygon, _ring ->
-                size(_ring) >= 4
-                AND get(_ring, 0) = get(_ring, size(_ring) - 1)
-                AND forall(_ring, _p -> _p.x * 0 = _p.y * 0 AND NOT isnan(_p.x * 0))))
-        ) IS TRUE""")
-
-
 def points_text(points: str) -> str:
     """SQL for a list of points as WKT spells it, in parentheses."""
     return f"concat('(', array_join(transform({points}, _p -> concat(_p.x, ' ', _p.y)), ', '), ')')"
@@ -71,8 +63,8 @@ def shape_to_wkt(shape: str = "shape", multi: str = "false") -> Column:
     )
 
 
-def polygon_of(*corners: tuple[str, str]) -> str:
-    """SQL for the shape whose only ring runs through the ``(x, y)`` corners and closes."""
+def polygon_of(*corners: Corner) -> str:
+    """SQL for the shape whose only ring runs through the corners and closes."""
     ring = ", ".join(f"named_struct('x', {x}, 'y', {y})" for x, y in (*corners, corners[0]))
     return f"array(array(array({ring})))"
 
@@ -89,12 +81,6 @@ def point_box(x: str, y: str) -> Column:
     return box_of(x, y, x, y)
 
 
-def box_shape(box: str) -> Column:
-    """The rectangle that fills a box."""
-    west, south, east, north = (f"{box}.{limit}" for limit in ("min_x", "min_y", "max_x", "max_y"))
-    return F.expr(polygon_of((west, south), (east, south), (east, north), (west, north)))
-
-
 def ring_edges(ring: str) -> str:
     """SQL for a ring's edges, ``array<struct<x1, y1, x2, y2>>``."""
     return f"""

@@ -26,12 +26,9 @@ def parse_iso(text: ColumnOrName) -> Column:
 def iso_utc(moment: ColumnOrName) -> Column:
     """The moment as ``YYYY-MM-DDTHH:MM:SS.ffffffZ``."""
     epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(moment), epoch)
-    return F.regexp_replace(
-        F.rpad(F.regexp_replace(utc_clock.cast("string"), r"(:\d\d)$", "$1."), 26, "0"),
-        r"^(\S+) (\S+)$",
-        "$1T$2Z",
-    )
+    clock = F.timestamp_add("MICROSECOND", F.unix_micros(moment), epoch).cast("string")
+    date, time, fraction = clock.substr(1, 10), clock.substr(12, 8), clock.substr(21, 6)
+    return F.concat(date, F.lit("T"), time, F.lit("."), F.rpad(fraction, 6, "0"), F.lit("Z"))
 
 
 def period_no(moment: ColumnOrName, seconds: int) -> Column:

@@ -24,7 +24,7 @@ _HEADER, _COUNT, _XY = 9, 4, 16
 
 def shape_from_wkb(geometry: ColumnOrName) -> Column:
     """The shape in a 2-D Polygon or MultiPolygon of either byte order; null for other bytes."""
-    return F.arrow_udf(_decode, SHAPE_TYPE)(geometry)
+    return F.arrow_udf(decode_batch, SHAPE_TYPE)(geometry)
 
 
 def shape_to_wkb(shape: ColumnOrName, multi: ColumnOrName) -> Column:
@@ -32,6 +32,20 @@ def shape_to_wkb(shape: ColumnOrName, multi: ColumnOrName) -> Column:
     return F.arrow_udf(_encode, T.BinaryType())(shape, multi)
 
 
+def offsets(sizes: np.ndarray) -> np.ndarray:
+    """Where each of several adjoining runs of these sizes starts, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def unnest(shapes: pa.Array) -> list[np.ndarray]:
+    """Polygons per shape, rings per polygon, points per ring, and all points as rows x and y."""
+    sizes, nested = [], shapes
+    for _ in range(3):
+        sizes.append(nested.value_lengths().fill_null(0).to_numpy().astype(np.int64))
+        nested = nested.flatten()
+    return [*sizes, np.stack([axis.to_numpy(zero_copy_only=False) for axis in nested.flatten()])]
+
+
 def _at_any_byte(data: np.ndarray, dtype: str) -> np.ndarray:
     """A view of ``data`` whose item ``i`` is the number that starts at byte ``i``."""
     return np.ndarray(len(data) - np.dtype(dtype).itemsize + 1, dtype, data, strides=(1,))
@@ -42,13 +56,9 @@ def _read(data: np.ndarray, dtype: str, at: np.ndarray, big_endian: np.ndarray)
     return np.where(big_endian, values.byteswap(), values)
 
 
-def _offsets(sizes: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
 def _point_positions(ring_at: np.ndarray, points: np.ndarray) -> np.ndarray:
     """The byte position of every point, given each ring's position and number of points."""
-    before = _offsets(points)
+    before = offsets(points)
     return np.repeat(ring_at + _COUNT - _XY * before[:-1], points) + _XY * np.arange(before[-1])
 
 
@@ -95,10 +105,11 @@ def _find_rings(data: np.ndarray, at: np.ndarray, end: np.ndarray) -> tuple[np.n
     return sound, rings[:, np.argsort(rings[0], kind="stable")]
 
 
-def _decode(geometry: pa.Array) -> pa.Array:
+def decode_batch(geometry: pa.Array) -> pa.Array:
+    """The shapes in a batch of WKB values."""
     geometry = geometry.cast(pa.large_binary()).fill_null(b"")
-    _, offsets, content = geometry.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(geometry) + 1, 8 * geometry.offset)
+    _, positions, content = geometry.buffers()
+    bounds = np.frombuffer(positions, np.int64, len(geometry) + 1, 8 * geometry.offset)
     data = np.concatenate([np.frombuffer(content or b"", np.uint8), np.zeros(_XY, np.uint8)])
 
     sound, (ring_at, value, points, big, outline) = _find_rings(data, bounds[:-1].copy(), bounds[1:])
@@ -108,25 +119,21 @@ def _decode(geometry: pa.Array) -> pa.Array:
     outlines = np.flatnonzero(outline)
     polygons = np.bincount(value[outlines], minlength=len(geometry))
     nested = pa.StructArray.from_arrays([pa.array(x), pa.array(y)], ["x", "y"])
-    nested = pa.ListArray.from_arrays(_offsets(points), nested)
+    nested = pa.ListArray.from_arrays(offsets(points), nested)
     nested = pa.ListArray.from_arrays(np.append(outlines, len(points)), nested)
-    return pa.ListArray.from_arrays(_offsets(polygons), nested, mask=pa.array(~sound))
+    return pa.ListArray.from_arrays(offsets(polygons), nested, mask=pa.array(~sound))
 
 
 def _encode(shape: pa.Array, multi: pa.Array) -> pa.Array:
-    sizes, nested = [], shape
-    for _ in range(3):
-        sizes.append(nested.value_lengths().fill_null(0).to_numpy().astype(np.int64))
-        nested = nested.flatten()
-    polygons, rings, points = sizes
+    polygons, rings, points, xy = unnest(shape)
     wrapped = multi.fill_null(False).to_numpy(zero_copy_only=False) | (polygons != 1)
 
     def starts(first_at, counts, ends):
-        return np.repeat(first_at - ends[_offsets(counts)[:-1]], counts) + ends[:-1]
+        return np.repeat(first_at - ends[offsets(counts)[:-1]], counts) + ends[:-1]
 
-    ring_ends = _offsets(_COUNT + _XY * points)
-    polygon_ends = _offsets(_HEADER + np.diff(ring_ends[_offsets(rings)]))
-    value_ends = _offsets(_HEADER * wrapped + np.diff(polygon_ends[_offsets(polygons)]))
+    ring_ends = offsets(_COUNT + _XY * points)
+    polygon_ends = offsets(_HEADER + np.diff(ring_ends[offsets(rings)]))
+    value_ends = offsets(_HEADER * wrapped + np.diff(polygon_ends[offsets(polygons)]))
     polygon_at = starts(value_ends[:-1] + _HEADER * wrapped, polygons, polygon_ends)
     ring_at = starts(polygon_at + _HEADER, rings, ring_ends)
     point_at = _point_positions(ring_at, points)
@@ -139,8 +146,7 @@ def _encode(shape: pa.Array, multi: pa.Array) -> pa.Array:
     ):
         data[at], integers[at + 1], integers[at + 5] = 1, code, count
     integers[ring_at] = points
-    for skip, axis in zip((0, 8), nested.flatten()):
-        doubles[point_at + skip] = axis.to_numpy(zero_copy_only=False)
+    doubles[point_at], doubles[point_at + 8] = xy
 
     present = pa.array(polygons > 0).buffers()[1]
     buffers = [present, pa.py_buffer(value_ends), pa.py_buffer(data)]

@@ -2,19 +2,21 @@
 
 A *cone* is ``struct<x, y, right_x, right_y, left_x, left_y>``, a counter-clockwise triangle with
 its tip at the fire. A *disc* is ``struct<x, y, radius>`` and stands for a regular 32-gon. Both
-stay this small through joins; their rings are built only for the few buildings on their border.
+stay this small through joins; their rings are built only for the few buildings at their corners.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from firegrid.functions.measures import planar_distance
 from firegrid.functions.predicates import intersects
-from firegrid.functions.shapes import box_of, polygon_of
+from firegrid.functions.shapes import Corner, box_of, polygon_of
 from firegrid.functions.sphere import EARTH_RADIUS_M
 from firegrid.functions.values import ColumnOrName, as_column
 
@@ -24,6 +26,20 @@ GROWTH_PER_MPH = 0.1
 HALF_ANGLE_DEG = 30.0
 
 DISC_CORNERS = 32
+_DISC_STEP = math.tau / DISC_CORNERS
+_DISC_SLACK = 1e-6
+
+
+class Zone(NamedTuple):
+    """A convex region, as the expressions that test it against a row's ``shape`` and ``box``.
+
+    ``near`` is plain arithmetic on the shape's box and holds wherever ``touches``, the exact test
+    for overlapping or touching, does.
+    """
+
+    box: Column
+    near: Column
+    touches: Column
 
 
 def cone_length_m(
@@ -71,8 +87,8 @@ def wind_cone(
     return cone_toward(cone_length_m(wind_mph, base_m), travel_deg(wind_from_deg), lat, lon)
 
 
-def cone_corners(cone: str = "cone") -> list[tuple[str, str]]:
-    """SQL for the ``(x, y)`` of the tip, the right corner and the left corner."""
+def cone_corners(cone: str = "cone") -> list[Corner]:
+    """The tip, the right corner and the left corner."""
     return [(f"{cone}.{corner}x", f"{cone}.{corner}y") for corner in ("", "right_", "left_")]
 
 
@@ -96,31 +112,36 @@ def cone_ring(cone: str = "cone") -> Column:
     return F.array(*(F.array(x, y) for x, y in (*corners, corners[0])))
 
 
-def cone_box(cone: str = "cone") -> Column:
-    """The least box that holds the cone."""
-    xs, ys = (", ".join(axis) for axis in zip(*cone_corners(cone)))
-    return box_of(f"least({xs})", f"least({ys})", f"greatest({xs})", f"greatest({ys})")
+def cone_zone(cone: str = "cone") -> Zone:
+    """The zone that a cone fills."""
+    return polygon_zone(cone_corners(cone))
 
 
-def cone_touches(cone: str = "cone", shape: str = "shape", box: str = "box") -> Column:
-    """Whether the cone overlaps or touches a shape.
+def polygon_zone(corners: Sequence[Corner]) -> Zone:
+    """The zone within the counter-clockwise corners of a convex polygon."""
+    sides = list(zip(corners, [*corners[1:], corners[0]]))
 
-    A box that is wholly outside one side of the cone, or wholly inside all three, settles the
-    question without a look at the shape.
-    """
-    corners = cone_corners(cone)
-    sides = list(zip(corners, corners[1:] + corners[:1]))
+    def depths(x: str, y: str) -> list[str]:
+        return [
+            f"({x2} - {x1}) * ({y} - {y1}) - ({y2} - {y1}) * ({x} - {x1})"
+            for (x1, y1), (x2, y2) in sides
+        ]
 
-    def depth(pick: str, start: tuple[str, str], end: tuple[str, str]) -> str:
-        (x1, y1), (x2, y2) = start, end
-        return (
-            f"{pick}(({x2} - {x1}) * ({box}.min_y - {y1}), ({x2} - {x1}) * ({box}.max_y - {y1})) + "
-            f"{pick}(({y1} - {y2}) * ({box}.min_x - {x1}), ({y1} - {y2}) * ({box}.max_x - {x1}))"
-        )
+    def holds(point: str) -> str:
+        within = [f"{depth} >= 0" for depth in depths(f"{point}.x", f"{point}.y")]
+        return " AND ".join([*within, f"{depths(*corners[-1])[0]} > 0"])
 
-    may_touch = F.expr(" AND ".join(f"{depth('greatest', *side)} >= 0" for side in sides))
-    inside = F.expr(" AND ".join(f"{depth('least', *side)} > 0" for side in sides))
-    return may_touch & (inside | intersects(polygon_of(*corners), shape))
+    deepest = [
+        depths(f"if({y2} > {y1}, box.min_x, box.max_x)", f"if({x2} > {x1}, box.max_y, box.min_y)")[i]
+        for i, ((x1, y1), (x2, y2)) in enumerate(sides)
+    ]
+    xs, ys = (", ".join(axis) for axis in zip(*corners))
+    beyond = [f"{depth} < 0" for depth in depths("_p.x", "_p.y")]
+    return Zone(
+        box=box_of(f"least({xs})", f"least({ys})", f"greatest({xs})", f"greatest({ys})"),
+        near=F.expr(" AND ".join(f"{depth} >= 0" for depth in deepest)),
+        touches=_touches(polygon_of(*corners), holds, beyond),
+    )
 
 
 def disc(lon: ColumnOrName, lat: ColumnOrName, radius_deg: Column | float) -> Column:
@@ -130,36 +151,40 @@ def disc(lon: ColumnOrName, lat: ColumnOrName, radius_deg: Column | float) -> Co
     )
 
 
-def _disc_polygon(zone: str) -> str:
-    steps = f"array_append(sequence(0, {DISC_CORNERS - 1}), 0)"
-    angle = f"_step * {math.tau / DISC_CORNERS!r}D"
-    return f"""array(array(transform({steps}, _step -> named_struct(
-        'x', {zone}.x + {zone}.radius * cos({angle}),
-        'y', {zone}.y + {zone}.radius * sin({angle})))))"""
-
-
-def disc_shape(zone: str = "disc") -> Column:
-    """The disc as a shape."""
-    return F.expr(_disc_polygon(zone))
-
-
-def disc_box(zone: str = "disc") -> Column:
-    """The least box that holds the disc."""
-    return box_of(*(f"{zone}.{axis} {sign} {zone}.radius" for sign in "-+" for axis in "xy"))
+def disc_zone(name: str = "disc") -> Zone:
+    """The zone that a disc fills."""
+    x, y, radius = f"{name}.x", f"{name}.y", f"{name}.radius"
+    step, to_side = f"{_DISC_STEP!r}D", math.cos(_DISC_STEP / 2)
+
+    def outward(point: str, facing: str) -> str:
+        """How far ``point`` lies from the centre toward the side that ``facing`` is nearest to."""
+        angle = f"(floor(atan2({facing}.y - {y}, {facing}.x - {x}) / {step}) + 0.5D) * {step}"
+        return f"({point}.x - {x}) * cos({angle}) + ({point}.y - {y}) * sin({angle})"
+
+    def holds(point: str) -> str:
+        inner = f"{radius} * {to_side - _DISC_SLACK!r}D"
+        distance = f"sqrt(pow({point}.x - {x}, 2) + pow({point}.y - {y}, 2))"
+        return f"{distance} < {inner} OR {distance} < {radius} AND {outward(point, point)} < {inner}"
+
+    outline = f"""array(array(transform(array_append(sequence(0, {DISC_CORNERS - 1}), 0), _k ->
+        named_struct('x', {x} + {radius} * cos(_k * {step}), 'y', {y} + {radius} * sin(_k * {step}))
+    )))"""
+    nearest = [f"greatest(box.min_{axis}, least({name}.{axis}, box.max_{axis}))" for axis in "xy"]
+    beyond = f"{outward('_p', 'shape[0][0][0]')} > {radius} * {to_side + _DISC_SLACK!r}D"
+    return Zone(
+        box=box_of(*(f"{centre} {sign} {radius}" for sign in "-+" for centre in (x, y))),
+        near=planar_distance(x, y, *nearest) <= F.col(radius) * (1 + _DISC_SLACK),
+        touches=_touches(outline, holds, [beyond]),
+    )
 
 
-def disc_touches(zone: str = "disc", shape: str = "shape", box: str = "box") -> Column:
-    """Whether the disc overlaps or touches a shape.
+def _touches(outline: str, holds: Callable[[str], str], beyond: Sequence[str]) -> Column:
+    """The exact test, cheapest question first.
 
-    A box that is wholly beyond the circle through the disc's corners, or wholly within the circle
-    that its sides enclose, settles the question without a look at the shape.
+    A shape with a point in the zone touches it, and usually that is its first point. One with all
+    points ``_p`` beyond the same side does not. Only the rest are compared edge by edge.
     """
-    nearest = [f"greatest({box}.min_{v}, least({zone}.{v}, {box}.max_{v}))" for v in "xy"]
-    farthest = [
-        f"if({zone}.{v} - {box}.min_{v} > {box}.max_{v} - {zone}.{v}, {box}.min_{v}, {box}.max_{v})"
-        for v in "xy"
-    ]
-    near, far = (planar_distance(f"{zone}.x", f"{zone}.y", *at) for at in (nearest, farthest))
-    radius, slack = F.col(f"{zone}.radius"), 1e-6
-    inside = far < radius * (math.cos(math.pi / DISC_CORNERS) - slack)
-    return (near <= radius * (1 + slack)) & (inside | intersects(_disc_polygon(zone), shape))
+    points = "flatten(flatten(shape))"
+    inside = f"({holds('shape[0][0][0]')}) OR exists({points}, _p -> {holds('_p')})"
+    outside = " OR ".join(f"forall({points}, _p -> {test})" for test in beyond)
+    return F.expr(inside) | (~F.expr(outside) & intersects(outline, "shape"))

@@ -4,9 +4,9 @@ Cones are drawn into bitmaps on an equal-area (sinusoidal) map, 64 pixels of a r
 The union is then a ``bit_or`` aggregate, which collapses a heap of cones on one spot before the
 shuffle and never compares two cones.
 
-Every cone is drawn at a *scale* on which it is at least ``MIN_ROWS`` pixel rows high, which keeps
-the error below ``1 / MIN_ROWS``. Pixels of one scale are 64 times as wide as those of the next
-finer one, so a whole finer word lies within a single coarser pixel.
+A group's largest cone sets its pixel size, which bounds the work for each cone and keeps the error
+of that cone below one percent. Smaller cones are drawn more coarsely, but they weigh less and their
+errors cancel: the pixel rows of each strip of longitude lie at a height of their own.
 """
 
 from __future__ import annotations
@@ -15,101 +15,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firegrid.functions.sphere import METRES_PER_DEGREE
-from firegrid.functions.zones import cone_box, cone_corners
+from firegrid.functions.zones import cone_corners, cone_zone
 from firegrid.operators.frames import compute_once
-from firegrid.sources.storage import materialize
+from firegrid.sources.storage import in_ranges, materialize
 
-MIN_ROWS = 48
-BASE_PIXEL_DEG = 8 / METRES_PER_DEGREE
-"""The pixel of scale 0, which takes all cones from calm air to a storm."""
+ROWS_OF_LARGEST = 128
+STRIP_DEG = 0.25
+_GOLDEN_RATIO = "0.6180339887498949D"
 
 
 def covered_area_km2(cones: DataFrame, key: str) -> DataFrame:
     """``key`` and ``area_km2``, the area of the union of the group's ``cone`` values, if any."""
-    sized = _with_scale(compute_once(cones.select(key, "cone"), "cone", F.col("cone")))
-    finest, coarsest = sized.agg(F.min("scale"), F.max("scale")).first()
-    # A cone is a few bytes but hundreds of words, so its size would mislead adaptive execution.
-    tasks = cones.sparkSession.sparkContext.defaultParallelism
-    words = (
-        _draw(sized.repartition(tasks), key)
-        .groupBy(key, "scale", "row", "word")
-        .agg(F.bit_or("bits").alias("bits"))
-    )
-    if finest != coarsest:
-        words = _without_covered(materialize(words, "bitmaps"), key, coarsest)
-    pixel_km = f"{BASE_PIXEL_DEG * METRES_PER_DEGREE / 1000!r}D * pow(64, scale)"
+    sized = materialize(_sized(cones.select(key, "cone").distinct()), "cones")
+    pixels = sized.groupBy(key).agg((F.max("size") / ROWS_OF_LARGEST).alias("pixel"))
+    neighbours_together = in_ranges(sized, key, "cone")
     return (
-        words.groupBy(key, "scale")
+        _draw(neighbours_together.join(materialize(pixels, "pixels"), key), key)
+        .groupBy(key, "pixel", "strip", "row", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy(key, "pixel")
         .agg(F.sum(F.bit_count("bits")).alias("pixels"))
-        .groupBy(key)
-        .agg(F.expr(f"sum(pixels * pow({pixel_km}, 2)) AS area_km2"))
+        .selectExpr(key, f"pixels * pow(pixel * {METRES_PER_DEGREE / 1000!r}D, 2) AS area_km2")
     )
 
 
-def _with_scale(cones: DataFrame) -> DataFrame:
-    """Near a pole a cone is far wider than high; then its width decides, which bounds the work."""
+def _sized(cones: DataFrame) -> DataFrame:
+    """Add ``box`` and ``size``, the height; near a pole, where a cone is flat, its width counts."""
     height = "least(box.max_y, 90D) - greatest(box.min_y, -90D)"
-    width = "(box.max_x - box.min_x) * cos(radians(greatest(box.min_y, least(0D, box.max_y))))"
-    size = f"greatest({height}, {width} / 64)"
-    scale = f"int(floor(log(64, {size} / {MIN_ROWS * BASE_PIXEL_DEG!r}D)))"
+    width = "least(box.max_x - box.min_x, 360D) * cos(radians(cone.y))"
     return (
-        cones.withColumn("box", cone_box())
-        .where(f"{height} > 0 AND {size} < double('Infinity')")
-        .withColumn("scale", F.expr(f"greatest({scale}, -6)"))
+        compute_once(cones, "box", cone_zone().box)
+        .where(f"{height} > 1e-12")
+        .withColumn("size", F.expr(f"greatest({height}, {width} / 64)"))
     )
 
 
 def _draw(cones: DataFrame, key: str) -> DataFrame:
-    """The words of each cone, with a bit for every pixel whose centre the cone covers."""
+    """The words of each cone, with a bit for every pixel whose sample point the cone covers."""
     corners = cone_corners()
     crossings = ", ".join(
         f"""if(({y1} <= y) != ({y2} <= y),
             {x1} + ({x2} - {x1}) * try_divide(y - {y1}, {y2} - {y1}), NULL)"""
         for (x1, y1), (x2, y2) in zip(corners, corners[1:] + corners[:1])
     )
+    # A cone covers a circle of latitude at most once.
+    west, east = "greatest(box.min_x, cone.x - 180)", "least(box.max_x, cone.x + 180)"
+    strips = f"sequence(floor({west} / {STRIP_DEG}D), floor({east} / {STRIP_DEG}D))"
     rows = "sequence(floor(greatest(box.min_y, -90) / pixel), floor(least(box.max_y, 90) / pixel))"
+    start = f"greatest(least({crossings}), strip * {STRIP_DEG}D)"
+    end = f"least(greatest({crossings}), (strip + 1) * {STRIP_DEG}D)"
+    column = f"ceil({{}} * cos(radians(y)) / pixel + row * {_GOLDEN_RATIO})".format
     return (
-        cones.selectExpr("*", f"{BASE_PIXEL_DEG!r}D * pow(64, scale) AS pixel")
-        .selectExpr("*", f"explode({rows}) AS row")
-        .selectExpr("*", "(row + 0.5D) * pixel AS y")
+        cones.selectExpr("*", f"explode({strips}) AS strip", f"explode({rows}) AS row")
+        .selectExpr("*", f"(row + pmod(strip * {_GOLDEN_RATIO}, 1)) * pixel AS y")
         .where("box.min_y <= y AND y < box.max_y AND abs(y) < 90")
-        .selectExpr("*", "cos(radians(y)) / pixel AS pixels_per_degree")
-        .selectExpr(
-            key,
-            "scale",
-            "row",
-            f"""inline(array(named_struct(
-                'first', floor(least({crossings}) * pixels_per_degree + 0.5D),
-                'last', floor(greatest({crossings}) * pixels_per_degree - 0.5D))))""",
-        )
-        .where("first <= last")
-        .selectExpr("*", "explode(sequence(first >> 6, last >> 6)) AS word")
-        .selectExpr(
-            key,
-            "scale",
-            "row",
-            "word",
-            """shiftleft(-1L, int(greatest(first - word * 64, 0)))
-                & shiftrightunsigned(-1L, int(greatest(word * 64 + 63 - last, 0))) AS bits""",
-        )
-    )
-
-
-def _without_covered(words: DataFrame, key: str, coarsest: int) -> DataFrame:
-    """Drop the words that lie under a set pixel of a coarser scale."""
-    place = [key, "scale", "row", "word"]
-    above = (
-        words.where(F.col("scale") < coarsest)
-        .select(F.struct(*place).alias("fine"))
-        .selectExpr("fine", f"explode(sequence(1, {coarsest} - fine.scale)) AS up")
+        .selectExpr("*", f"inline(array(struct({column(start)} AS start, {column(end)} AS end)))")
+        .where("start < end")
+        .selectExpr("*", "explode(sequence(shiftright(start, 6), shiftright(end - 1, 6))) AS word")
         .selectExpr(
-            "fine",
-            f"fine.{key}",
-            "fine.scale + up AS scale",
-            "fine.row >> least(6 * up, 63) AS row",
-            "fine.word >> least(6 * up, 63) AS word",
-            "int((fine.word >> least(6 * up - 6, 63)) & 63) AS bit",
+            *(key, "pixel", "strip", "row", "word"),
+            """shiftleft(-1L, int(greatest(start - word * 64, 0)))
+                & shiftrightunsigned(-1L, int(greatest(word * 64 + 64 - end, 0))) AS bits""",
         )
     )
-    covered = above.join(words, place).where("getbit(bits, bit) = 1").select("fine.*")
-    return words.join(covered, place, "left_anti")

@@ -42,6 +42,16 @@ def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def filter_last(df: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, for a condition with lambda functions that should not be pushed down.
+
+    Spark generates no code for an operator that holds such a function. Kept apart, the join or the
+    cheap filter before it stays compiled, and only the rows that they let through are interpreted.
+    """
+    fenced = compute_once(df, "_fence", F.lit(False))
+    return fenced.where(F.col("_fence") | condition).drop("_fence")
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes first by ``order``, nulls first."""
     return _one_per_key(df, keys, order, F.min)

@@ -1,19 +1,22 @@
-"""Decode stored geometry, and join shapes with zones and points."""
+"""Decode stored geometry, and join shapes with zones and points.
+
+Rows *with shapes* carry ``shape``, ``box``, ``centroid_lon``, ``centroid_lat`` and ``area_deg2``.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firegrid.functions import zones
-from firegrid.functions.measures import bounds, centroid
-from firegrid.functions.predicates import contains_point
-from firegrid.functions.shapes import box_of, is_readable, point_box, shape_from_wkt
+from firegrid.functions.measures import measured, measured_wkb
+from firegrid.functions.predicates import boxes_overlap, contains_point
+from firegrid.functions.shapes import box_of, point_box, shape_from_wkt
 from firegrid.functions.sphere import METRES_PER_DEGREE, great_circle_m, longitude_reach
-from firegrid.functions.wkb import shape_from_wkb
-from firegrid.operators.frames import compute_once
+from firegrid.functions.zones import Zone, cone_zone
+from firegrid.operators.frames import compute_once, filter_last
 from firegrid.operators.spatial_join import spatial_join
 
 ZONE_LEVEL = 15
@@ -22,25 +25,22 @@ FOOTPRINT_LEVEL = 18
 """Join cells about 140 m wide, a few houses."""
 
 
-def with_shape(df: DataFrame) -> DataFrame:
-    """Add ``shape``, null unless readable, from ``geometry`` (WKB) or, lacking that, ``wkt``."""
-    if "geometry" not in df.columns:
-        return with_checked_shape(df, shape_from_wkt("wkt"))
-    decoded = shape_from_wkb("geometry")
-    if "wkt" in df.columns:
-        decoded = F.when(F.isnull("geometry"), shape_from_wkt("wkt")).otherwise(decoded)
-    return with_checked_shape(df, decoded)
+def with_measures(df: DataFrame, measures: Column) -> DataFrame:
+    """Add the fields of a measured shape; filters on them do not compute it a second time."""
+    return df.select("*", F.inline(F.array(measures)))
 
 
-def with_checked_shape(df: DataFrame, decoded: Column) -> DataFrame:
-    """Add ``decoded`` as ``shape``, null unless it is readable."""
-    checked = F.when(is_readable("_decoded"), F.col("_decoded"))
-    return compute_once(df.withColumn("_decoded", decoded), "shape", checked).drop("_decoded")
+def with_shape(df: DataFrame) -> DataFrame:
+    """Add the shape, null unless readable, from ``geometry`` (WKB) or, lacking that, ``wkt``."""
+    from_text = shape_from_wkt("wkt") if "wkt" in df.columns else None
+    if "geometry" not in df.columns:
+        return with_measures(df, measured(from_text))
+    return with_measures(df, measured_wkb("geometry", from_text))
 
 
 def readable_shapes(df: DataFrame) -> DataFrame:
-    """The rows with a readable shape, holding it as ``shape`` instead of WKB or WKT."""
-    return with_shape(df).where("shape IS NOT NULL").drop("geometry", "wkt")
+    """The rows with a readable shape, which takes the place of their WKB or WKT."""
+    return with_shape(df).where("box IS NOT NULL").drop("geometry", "wkt")
 
 
 def distinct_shapes(df: DataFrame, *aggregates: Column) -> DataFrame:
@@ -52,41 +52,30 @@ def distinct_shapes(df: DataFrame, *aggregates: Column) -> DataFrame:
     return readable_shapes(df.groupBy(*stored).agg(*aggregates))
 
 
-def with_box(shapes: DataFrame) -> DataFrame:
-    """Add the ``box`` of ``shape``, unless the rows already carry it."""
-    return shapes if "box" in shapes.columns else compute_once(shapes, "box", bounds())
+def in_zone(shapes: DataFrame, zone: Zone) -> DataFrame:
+    """The rows whose shape overlaps or touches a constant zone."""
+    near = shapes.withColumn("_zone", zone.box).where(boxes_overlap("_zone", "box"))
+    return filter_last(near.drop("_zone"), zone.touches)
 
 
-def with_centroid(shapes: DataFrame) -> DataFrame:
-    """Add ``centroid_lon``, ``centroid_lat`` and ``area_deg2`` of ``shape``."""
-    return compute_once(shapes, "_centre", centroid()).select(
-        *shapes.columns,
-        F.col("_centre.x").alias("centroid_lon"),
-        F.col("_centre.y").alias("centroid_lat"),
-        F.col("_centre.area").alias("area_deg2"),
-    )
+def join_zones(
+    rows: DataFrame, zone: Zone, shapes: DataFrame, level: int = ZONE_LEVEL
+) -> DataFrame:
+    """Pair each row with every shape that its zone overlaps or touches."""
+    near = spatial_join(rows.withColumn("_zone", zone.box), shapes, "_zone", "box", level)
+    return filter_last(near.where(zone.near).drop("_zone"), zone.touches)
 
 
 def join_cones(cones: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Pair each row's ``cone`` with every ``shape`` that it overlaps or touches."""
-    boxed = compute_once(cones, "cone", F.col("cone")).withColumn("_zone", zones.cone_box())
-    pairs = spatial_join(boxed, with_box(shapes), "_zone", "box", zones.cone_touches(), ZONE_LEVEL)
-    return pairs.drop("_zone")
-
-
-def join_discs(discs: DataFrame, shapes: DataFrame, level: int = ZONE_LEVEL) -> DataFrame:
-    """Pair each row's ``disc`` with every ``shape`` that it overlaps or touches."""
-    boxed = discs.withColumn("_zone", zones.disc_box())
-    pairs = spatial_join(boxed, with_box(shapes), "_zone", "box", zones.disc_touches(), level)
-    return pairs.drop("_zone")
+    """Pair each row with every shape that its ``cone`` overlaps or touches."""
+    return join_zones(compute_once(cones, "cone", F.col("cone")), cone_zone(), shapes)
 
 
 def join_contained(points: DataFrame, shapes: DataFrame, lon: str, lat: str) -> DataFrame:
-    """Pair each point with every ``shape`` that it lies strictly inside."""
+    """Pair each point with every shape that it lies strictly inside."""
     boxed = points.withColumn("_spot", point_box(lon, lat))
-    inside = contains_point("shape", lon, lat)
-    pairs = spatial_join(boxed, with_box(shapes), "_spot", "box", inside, FOOTPRINT_LEVEL)
-    return pairs.drop("_spot")
+    near = spatial_join(boxed, shapes, "_spot", "box", FOOTPRINT_LEVEL)
+    return filter_last(near.drop("_spot"), contains_point("shape", lon, lat))
 
 
 def join_within(
@@ -95,8 +84,9 @@ def join_within(
     left_at: tuple[str, str],
     right_at: tuple[str, str],
     metres: float,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Pair the points, given as ``(lon, lat)`` columns, that are at most ``metres`` apart."""
+    """Pair the points, given as ``(lon, lat)``, with equal ``keys`` and at most ``metres`` apart."""
     lon, lat = left_at
     search_m = metres * (1 + 1e-6) + 1e-6
     north = search_m / METRES_PER_DEGREE
@@ -111,5 +101,5 @@ def join_within(
     )
     spots = right.withColumn("_spot", point_box(*right_at))
     level = max(0, min(24, math.floor(math.log2(360 / (2 * north)))))
-    near = great_circle_m(*left_at, *right_at) <= metres
-    return spatial_join(circles, spots, "_zone", "_spot", near, level).drop("_zone", "_spot")
+    near = spatial_join(circles, spots, "_zone", "_spot", level, keys).drop("_zone", "_spot")
+    return near.where(great_circle_m(*left_at, *right_at) <= metres)

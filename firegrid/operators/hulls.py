@@ -35,7 +35,8 @@ def convex_hulls(
 
 def hull_shape(corners: str = "corners") -> Column:
     """The hull as a shape; the predicates read a ring without area as the line or spot it is."""
-    return F.expr(f"array(array(array_append({corners}, {corners}[0])))")
+    closing = f"array_repeat({corners}[0], greatest(1, 4 - size({corners})))"
+    return F.expr(f"array(array(concat({corners}, {closing})))")
 
 
 def hull_wkt(corners: str = "corners") -> Column:

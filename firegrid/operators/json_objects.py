@@ -7,7 +7,7 @@ object, and a field of the wrong JSON type is null without costing the payload i
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,6 @@ Fields = Mapping[str, "str | Fields"]
 """Field names with their Spark SQL types; a nested mapping stands for a nested object."""
 
 _END = "_end_of_payload"
-_MAYBE_NOT_TEXT = r"^(?:[\[{]|(?:[-+.\dE]++|true|false|NaN|-?Infinity)\z)"
 
 
 def decode_object(df: DataFrame, text: str, fields: Fields, into: str) -> DataFrame:
@@ -36,7 +35,11 @@ def decode_object(df: DataFrame, text: str, fields: Fields, into: str) -> DataFr
         size(_parsed) = 2 AND get(_parsed, 1).{_END} = xxhash64({text}),
         {_typed("get(_parsed, 0)", fields)},
         NULL)""")
-    return compute_once(df.withColumn("_parsed", parsed), into, typed).drop("_parsed")
+    # Asking a variant for its type is slow. It is done only if the name of a text field is followed
+    # by something other than a text or null, or may be hidden behind an escape.
+    not_text = rf'"(?:{"|".join(_text_fields(fields))})"\s*+:\s*+[^"n]'
+    steps = {"_parsed": parsed, "_doubtful": F.col(text).contains(r"\u00") | F.col(text).rlike(not_text)}
+    return compute_once(df.withColumns(steps), into, typed).drop(*steps)
 
 
 def encode_object(*columns: Column | str) -> Column:
@@ -44,6 +47,14 @@ def encode_object(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
 
 
+def _text_fields(fields: Fields) -> Iterator[str]:
+    for name, kind in fields.items():
+        if not isinstance(kind, str):
+            yield from _text_fields(kind)
+        elif kind == "string":
+            yield name
+
+
 def _parsed_type(kind: str | Fields) -> str:
     """Text is parsed as a variant, which remembers the JSON type that the value really had."""
     if isinstance(kind, str):
@@ -58,12 +69,6 @@ def _typed(value: str, kind: str | Fields) -> str:
     if kind == "double":
         return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
     if kind == "string":
-        # Whole numbers stand for their digits. Asking a variant for its type is slow, so only
-        # values that look like another type are asked.
-        text = f"try_cast({value} AS STRING)"
-        return rf"""if(
-            {text} NOT RLIKE r'{_MAYBE_NOT_TEXT}'
-                OR schema_of_variant({value}) RLIKE r'^(STRING|BIGINT|DECIMAL\(\d+,0\))$',
-            {text},
-            NULL)"""
+        text_or_whole = rf"schema_of_variant({value}) RLIKE r'^(STRING|BIGINT|DECIMAL\(\d+,0\))$'"
+        return f"if(NOT _doubtful OR {text_or_whole}, try_cast({value} AS STRING), NULL)"
     return value

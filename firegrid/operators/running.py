@@ -1,8 +1,8 @@
 """Running aggregates and as-of joins that do not send a whole key through one task.
 
-A window partitioned by key sorts all rows of a key in one task. Here the sort order is cut into
-slices of similar size at sampled rows. Each slice runs its own window, and the few keys that
-reach over a cut add the totals of their earlier slices.
+A window partitioned by key sorts all rows of a key in one task. Here a sample finds the large keys
+and cuts each into slices of similar size. Every slice runs its own window and then adds the totals
+of the slices before it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,15 @@ from firegrid.operators.frames import union_all
 
 SLICE_ROWS = 100_000
 MAX_SLICES = 20_000
+SAMPLES_PER_SLICE = 8
+
+
+class _Cuts(NamedTuple):
+    """A sorted constant array of sort keys, its length, and whether a row's key has a cut."""
+
+    rows: Column
+    size: int
+    divide_key: Column
 
 
 class Running(NamedTuple):
@@ -53,9 +62,8 @@ def with_running(
 
     The rows are counted at once, and sampled if there are more than ``slice_rows``.
     """
-    cuts, cut_count = _sample_cuts(df, [*keys, *order], slice_rows)
-    slice_no = _slice_no(F.struct(*keys, *order), cuts, cut_count) if cut_count else F.lit(0)
-    sliced = df.withColumn("_slice", slice_no)
+    cuts = _sample_cuts(df, keys, order, slice_rows)
+    sliced = df.withColumn("_slice", _slice_no(F.struct(*keys, *order), cuts) if cuts else F.lit(0))
     so_far = (
         Window.partitionBy(*keys, "_slice")
         .orderBy(*order)
@@ -64,18 +72,15 @@ def with_running(
     local = sliced.withColumns(
         {name: run.aggregate(run.value).over(so_far) for name, run in columns.items()}
     )
-    if not cut_count:
+    if not cuts:
         return local.drop("_slice")
 
-    # Only a key that some cut belongs to can lie in two slices, so both broadcasts have at most
-    # twice as many rows as there are cuts.
+    # Only keys with a cut take part, so the broadcast has at most two rows for each cut.
     key = F.struct(F.lit(0).alias("_any"), *keys).alias("_key")
-    cut_keys = df.sparkSession.range(1).select(F.inline(cuts)).select(key)
     earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.select("*", key)
-        .join(F.broadcast(cut_keys), "_key", "left_semi")
-        .groupBy("_key", "_slice")
+        sliced.where(cuts.divide_key)
+        .groupBy(key, "_slice")
         .agg(*(run.aggregate(run.value).alias(name) for name, run in columns.items()))
         .withColumns({name: run.aggregate(name).over(earlier) for name, run in columns.items()})
         .select("_key", "_slice", F.struct(*columns).alias("_earlier"))
@@ -133,23 +138,33 @@ def asof_join(
     return timeline.where("_is_probe").select("_probe.*", *columns)
 
 
-def _sample_cuts(df: DataFrame, sort: list[str], slice_rows: int) -> tuple[Column | None, int]:
-    """A sorted constant array of about ``MAX_SLICES`` sort keys at most, and its length."""
+def _sample_cuts(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
+) -> _Cuts | None:
+    """About ``MAX_SLICES`` cuts at most, or None if no key is large enough for one."""
     rows = df.count()
     if rows <= slice_rows:
-        return None, 0
-    sample = df.select(*sort).sample(min(1 / slice_rows, MAX_SLICES / rows), seed=0)
-    cuts = F.collect_list(F.struct(*sort))
-    text, count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-    return F.sort_array(F.from_json(F.lit(text), f"array<{sample.schema.simpleString()}>")), count
-
-
-def _slice_no(sort_key: Column, cuts: Column, count: int) -> Column:
-    """The number of cuts at or before the row, by binary search."""
-    steps = F.lit([2**bit for bit in reversed(range(count.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= sort_key, passed + step)
-        .otherwise(passed),
+        return None
+    share = SAMPLES_PER_SLICE * min(1 / slice_rows, MAX_SLICES / rows)
+    sample = df.select(*keys, *order).sample(min(share, 1.0), seed=0)
+    key_hash = F.xxhash64(F.lit(0), *keys)
+    text, size, large_keys = (
+        sample.withColumn("_n", F.row_number().over(Window.partitionBy(key_hash).orderBy(*order)))
+        .where(F.col("_n") % SAMPLES_PER_SLICE == 0)
+        .agg(F.to_json(F.collect_list(F.struct(*keys, *order))), F.count("*"), F.collect_set(key_hash))
+        .first()
     )
+    if not size:
+        return None
+    cuts = F.sort_array(F.from_json(F.lit(text), f"array<{sample.schema.simpleString()}>"))
+    return _Cuts(cuts, size, key_hash.isin(large_keys))
+
+
+def _slice_no(sort_key: Column, cuts: _Cuts) -> Column:
+    """The number of cuts at or before the row, by binary search; 0 if its key stays whole."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return passed + F.when(F.get(cuts.rows, passed + step - 1) <= sort_key, step).otherwise(0)
+
+    steps = F.lit([2**bit for bit in reversed(range(cuts.size.bit_length()))])
+    return F.when(cuts.divide_key, F.aggregate(steps, F.lit(0), advance)).otherwise(0)

@@ -11,15 +11,17 @@ Spatial-Merge Join", 1996). Three things make that hold on uneven data:
   on the coarser grid of its two rows.
 * A census of the cells finds the crowded ones and cuts them into blocks for separate tasks.
   Adaptive execution alone would miss them: it measures bytes, while the work is the product of
-  the two row counts.
+  the two row counts. If the sides share only a few cells, as a small batch of fires does with a
+  large table, the census also keeps all other rows out of the shuffle.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firegrid.functions.grid import INDEX_BITS, cell_side
@@ -29,7 +31,7 @@ from firegrid.operators.frames import union_all
 MAX_SPAN_CELLS = 16
 """A box wider or higher than this many cells moves to the next coarser grid."""
 COARSER_BY_LEVELS = 5
-BLOCK_ROWS = 10_000
+BLOCK_ROWS = 5_000
 """Rows of each side that one block of a crowded cell should hold."""
 CENSUS_CELLS = 1000
 """The busiest cells of each lane that the census reports; the others stay whole."""
@@ -37,7 +39,7 @@ CENSUS_CELLS = 1000
 
 class _Cell(NamedTuple):
     lane: int
-    cell: int
+    group: int
     left: int
     right: int
 
@@ -47,37 +49,46 @@ def spatial_join(
     right: DataFrame,
     left_box: str,
     right_box: str,
-    condition: Column,
     level: int,
+    keys: Sequence[str] = (),
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Every pair of rows whose boxes overlap and that meets ``condition``, exactly once.
+    """Every pair of rows with equal ``keys`` whose boxes share a point, exactly once.
 
-    The two sides must not share column names. Rows without a box match nothing. ``level`` only
-    affects speed: its cells should be about as large as the usual box of the larger kind. The
-    census runs at once and reads the boxes of both sides; the join itself is lazy.
+    The sides must share no column names but the keys. Rows without a box match nothing. ``level``
+    only affects speed: its cells should be about as large as the usual box of the larger kind. The
+    census runs at once and reads the boxes of both sides; the join itself is lazy, and Catalyst
+    makes a filter on its result a part of it.
     """
     levels = [*range(level, 0, -COARSER_BY_LEVELS), 0]
     sides = {"left": (left, left_box), "right": (right, right_box)}
+    on = ["_cell", *keys]
 
     def in_cells(lanes: list[int]) -> dict[str, DataFrame]:
-        return {side: _in_cells(*sides[side], side, levels, lanes) for side in sides}
+        return {
+            side: _in_cells(df, box, side, levels, lanes).withColumn("_group", F.xxhash64(*on))
+            for side, (df, box) in sides.items()
+        }
 
     census = _census(in_cells([2 * level + own for level in levels for own in (0, 1)]))
     rows = in_cells(sorted({cell.lane for cell in census}) or [2 * level])
-    keys = ["_cell"]
+    if len(census) < CENSUS_CELLS:
+        shared = ", ".join(f"{cell.group}L" for cell in census) or "NULL"
+        rows = {side: df.where(f"_group IN ({shared})") for side, df in rows.items()}
     if crowded := [cell for cell in census if max(cell.left, cell.right) > block_rows]:
-        rows = {side: _in_blocks(rows[side], side, crowded, block_rows) for side in sides}
-        keys.append("_block")
+        rows = {side: _in_blocks(df, side, crowded, block_rows) for side, df in rows.items()}
+        on.append("_block")
 
     left_rows, right_rows = (
-        rows[side].select(*df.columns, *keys, f"_{side}_starts") for side, (df, _) in sides.items()
+        rows[side].select(*dict.fromkeys([*df.columns, *on]), f"_{side}_starts")
+        for side, (df, _) in sides.items()
     )
     in_first_shared_cell = F.expr("(_left_starts | _right_starts) = 3")
+    # Catalyst takes a decoded shape for a few bytes and would broadcast far too large a table.
     return (
-        left_rows.join(right_rows, keys)
-        .where(in_first_shared_cell & boxes_overlap(left_box, right_box) & condition)
-        .select(*left.columns, *right.columns)
+        left_rows.join(right_rows.hint("merge"), on)
+        .where(in_first_shared_cell & boxes_overlap(left_box, right_box))
+        .select(*dict.fromkeys([*left.columns, *right.columns]))
     )
 
 
@@ -90,6 +101,7 @@ def _in_cells(df: DataFrame, box: str, side: str, levels: list[int], lanes: list
     """
     span = f"greatest({box}.max_x - {box}.min_x, {box}.max_y - {box}.min_y)"
     fits = " ".join(f"WHEN {span} <= {MAX_SPAN_CELLS * cell_side(z)!r}D THEN {z}" for z in levels)
+    own_level = f"CASE {fits} WHEN {span} IS NOT NULL THEN 0 END"
     even_lane, odd_lane = ("=", ">") if side == "left" else (">=", "=")
     grids = ", ".join(
         f"named_struct('_lane', {lane}, '_level', {lane // 2}, '_side', {cell_side(lane // 2)!r}D)"
@@ -98,18 +110,16 @@ def _in_cells(df: DataFrame, box: str, side: str, levels: list[int], lanes: list
 
     def indices(axis: str, limit: int) -> str:
         first, last = (
-            f"floor((least(greatest({box}.{end}_{axis}, -{limit}), {limit}) + {limit}) / _side)"
+            f"floor((least(greatest({box}.{end}_{axis}, -{limit}D), {limit}D) + {limit}D) / _side)"
             for end in ("min", "max")
         )
         return f"posexplode(sequence({first}, {last})) AS (_{axis}_step, _{axis})"
 
     return (
-        df.where(f"{box}.min_x <= {box}.max_x AND {box}.min_y <= {box}.max_y")
-        .selectExpr("*", f"CASE {fits} ELSE 0 END AS _own")
+        df.selectExpr("*", f"{own_level} AS _own")
         .selectExpr("*", f"inline(array({grids}))")
         .where(f"if((_lane & 1) = 0, _own {even_lane} _level, _own {odd_lane} _level)")
-        .selectExpr("*", indices("x", 180))
-        .selectExpr("*", indices("y", 90))
+        .selectExpr("*", indices("x", 180), indices("y", 90))
         .selectExpr(
             *(f"`{name}`" for name in df.columns),
             "_lane",
@@ -122,16 +132,15 @@ def _in_cells(df: DataFrame, box: str, side: str, levels: list[int], lanes: list
 def _census(rows: dict[str, DataFrame]) -> list[_Cell]:
     """The busiest cells in which both sides have rows: at most ``CENSUS_CELLS`` for each lane."""
     marked = union_all(
-        df.select("_lane", "_cell", F.lit(side == "left").alias("is_left"))
-        for side, df in rows.items()
+        df.selectExpr("_lane", "_group", f"{side == 'left'} AS is_left") for side, df in rows.items()
     )
     busiest_first = Window.partitionBy("_lane").orderBy(F.expr("double(lefts) * rights").desc())
     cells = (
-        marked.groupBy("_lane", "_cell")
+        marked.groupBy("_lane", "_group")
         .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
         .where("lefts > 0 AND rights > 0")
         .withColumn("place", F.row_number().over(busiest_first))
-        .where(F.col("place") <= CENSUS_CELLS)
+        .where(f"place <= {CENSUS_CELLS}")
         .drop("place")
     )
     return [_Cell(*row) for row in cells.collect()]
@@ -140,14 +149,14 @@ def _census(rows: dict[str, DataFrame]) -> list[_Cell]:
 def _in_blocks(rows: DataFrame, side: str, crowded: list[_Cell], block_rows: int) -> DataFrame:
     """Deal the rows of each crowded cell into parts; every two parts meet in one ``_block``."""
     parts = [
-        {"_cell": cell, "_left": -(-left // block_rows), "_right": -(-right // block_rows)}
-        for _, cell, left, right in crowded
+        {"_group": group, "_left": -(-left // block_rows), "_right": -(-right // block_rows)}
+        for _, group, left, right in crowded
     ]
-    layout = "array<struct<_cell: bigint, _left: bigint, _right: bigint>>"
+    layout = "array<struct<_group: bigint, _left: bigint, _right: bigint>>"
     plan = rows.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(parts)), layout)))
     other = "right" if side == "left" else "left"
     return (
-        rows.join(F.broadcast(plan), "_cell", "left")
+        rows.join(F.broadcast(plan), "_group", "left")
         .fillna(1, ["_left", "_right"])
         .withColumn(f"_{side}_part", F.pmod(F.xxhash64(*rows.columns), F.col(f"_{side}")))
         .withColumn(f"_{other}_part", F.expr(f"explode(sequence(0, _{other} - 1))"))

@@ -1,7 +1,8 @@
 """What the map shows around a city.
 
 A city's view is a block of building cells, so every query here is an equi-join on the cell. On a
-facility table stored by cell, that join reads only the folders of the wanted cells.
+facility table stored by ``cell``, or by the coarser ``region``, that join reads only the folders
+of the wanted cells.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from firegrid.functions import grid
 from firegrid.functions.grid import BUILDING_LEVEL
 from firegrid.functions.text import category
 from firegrid.functions.values import valid_position
-from firegrid.operators.geometry import readable_shapes, with_centroid, with_shape
+from firegrid.operators.geometry import readable_shapes, with_shape
 from firegrid.plans.alerts import alerts_in, newest_alerts
 from firegrid.sources.buildings import facilities_in, replace_by_cell
 from firegrid.sources.files import read_table
@@ -24,6 +25,8 @@ from firegrid.sources.storage import materialize, scratch_folder
 CITY_MARGIN_DEG = 0.1
 ZOOM_MARGINS_DEG = (0.1, 0.3, 0.6)
 WINDOW_MARGIN_DEG = 0.05
+REGION_LEVEL = 9
+"""Cells about 70 kilometres wide: a city's view lies in at most four of them."""
 
 # Latitude and longitude of the places that the command line knows by name.
 PLACES = {
@@ -47,18 +50,28 @@ def one_city(spark: SparkSession, lat: float, lon: float) -> DataFrame:
 
 def with_cell(facilities: DataFrame) -> DataFrame:
     """The facilities with a readable shape, and the ``cell`` of their centroid."""
-    placed = with_centroid(with_shape(facilities).where("shape IS NOT NULL"))
+    placed = with_shape(facilities).where("box IS NOT NULL")
     cell = grid.cell_of("centroid_lon", "centroid_lat")
     return placed.select(*facilities.columns, cell.alias("cell"))
 
 
+def store_by_region(facilities: DataFrame, path: str) -> DataFrame:
+    """Write the facilities with their ``cell`` into a few large folders, one per ``region``."""
+    return replace_by_cell(_with_region(with_cell(facilities)), path, "region")
+
+
+def _with_region(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("region", grid.cell_parent("cell", REGION_LEVEL))
+
+
 def facilities_near(
     cities: DataFrame, by_cell: DataFrame, margin_deg: float = CITY_MARGIN_DEG
 ) -> DataFrame:
     """For each city, the facilities in the cells of its view, with their category."""
     view = grid.cell_disk(grid.cell_of("longitude", "latitude"), grid.rings_for_margin(margin_deg))
     cells = cities.where(valid_position()).select("city_id", F.explode(view).alias("cell"))
-    return by_cell.join(cells, "cell").select(
+    place = [name for name in ("region", "cell") if name in by_cell.columns]
+    return by_cell.join(_with_region(cells), place).select(
         "city_id", "facility_id", "building_type", "building_name", category().alias("category")
     )
 
@@ -119,7 +132,7 @@ def visible_facilities(
     windows = cities.withColumn("cell", F.explode(grid.cell_block(*first, *last, BUILDING_LEVEL)))
     lon, lat = F.col("centroid_lon"), F.col("centroid_lat")
     visible = materialize(
-        with_centroid(readable_shapes(facilities))
+        readable_shapes(facilities)
         .withColumn("cell", grid.cell_of(lon, lat))
         .join(windows, "cell")
         .where((west < lon) & (lon < east) & (south < lat) & (lat < north))
@@ -132,8 +145,8 @@ def visible_facilities(
 
 def city_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categorised facilities around each city, flagged if the latest alerts name them."""
-    folder = f"{scratch_folder(spark, 'facilities')}/by-cell"
-    by_cell = replace_by_cell(with_cell(facilities_in(spark, data_dir)), folder)
+    folder = f"{scratch_folder(spark, 'facilities')}/by-region"
+    by_cell = store_by_region(facilities_in(spark, data_dir), folder)
     views = facilities_near(read_table(spark, data_dir, "cities"), by_cell)
     return flag_at_risk(views, alerts_in(spark, data_dir))
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firegrid.functions.measures import bounds, centroid
+from firegrid.functions.measures import measured
 from firegrid.functions.predicates import intersects
 from firegrid.functions.timestamps import DAY_S
-from firegrid.operators.frames import compute_once
-from firegrid.operators.geometry import ZONE_LEVEL, distinct_shapes, with_box
+from firegrid.operators.frames import filter_last
+from firegrid.operators.geometry import ZONE_LEVEL, distinct_shapes
 from firegrid.operators.hulls import convex_hulls, hull_shape, hull_wkt
 from firegrid.operators.linkage import linked_clusters
 from firegrid.operators.spatial_join import spatial_join
@@ -48,19 +48,19 @@ def complex_perimeters(grouped: DataFrame, facilities: DataFrame) -> DataFrame:
     points = grouped.selectExpr(
         "complex_id", "complex_size AS detections", "longitude AS x", "latitude AS y"
     )
-    hulls = materialize(convex_hulls(points, "complex_id", "detections"), "hulls")
-    hulls = hulls.withColumn("hull", hull_shape())
-    outlines = compute_once(hulls.select("complex_id", "hull"), "hull_box", bounds("hull"))
-    shapes = with_box(distinct_shapes(facilities, F.count("*").alias("copies")))
+    hulls = convex_hulls(points, "complex_id", "detections")
+    hulls = materialize(hulls.withColumn("hull", measured(hull_shape())), "hulls")
+    shapes = distinct_shapes(facilities, F.count("*").alias("copies"))
+    near = spatial_join(hulls.select("complex_id", "hull"), shapes, "hull.box", "box", ZONE_LEVEL)
     counts = (
-        spatial_join(outlines, shapes, "hull_box", "box", intersects("hull", "shape"), ZONE_LEVEL)
+        filter_last(near, intersects("hull.shape", "shape"))
         .groupBy("complex_id")
         .agg(F.sum("copies").alias("facilities"))
     )
     return hulls.join(counts, "complex_id", "left").select(
         "complex_id",
         "detections",
-        centroid("hull")["area"].alias("area_deg2"),
+        "hull.area_deg2",
         F.coalesce("facilities", F.lit(0)).alias("facilities"),
         hull_wkt().alias("perimeter_wkt"),
     )

@@ -11,11 +11,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firegrid.functions.measures import point_count, ring_count
+from firegrid.functions.measures import measured, point_count, ring_count
 from firegrid.functions.shapes import shape_from_geojson, shape_to_wkt
 from firegrid.functions.text import strip, without_suffix
 from firegrid.functions.wkb import shape_from_wkb, shape_to_wkb
-from firegrid.operators.geometry import with_box, with_checked_shape
+from firegrid.operators.geometry import with_measures
 from firegrid.operators.json_objects import decode_object
 from firegrid.sources.files import read_delivery_lines, replace_parquet, spread, table_path
 from firegrid.sources.storage import scratch_folder
@@ -45,8 +45,8 @@ def delivered_footprints(lines: DataFrame) -> DataFrame:
     features = decode_object(feature_lines(lines), "feature", FEATURE_FIELDS, "parsed").selectExpr(
         "line_no", "parsed.geometry.type AS kind", "parsed.geometry.coordinates"
     )
-    shapes = with_checked_shape(features, shape_from_geojson("kind", "coordinates"))
-    return with_box(shapes.where("shape IS NOT NULL")).select(
+    shapes = with_measures(features, measured(shape_from_geojson("kind", "coordinates")))
+    return shapes.where("shape IS NOT NULL").select(
         F.col("line_no").alias("footprint_id"),
         "kind",
         F.size("shape").alias("polygons"),

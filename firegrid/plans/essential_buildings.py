@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firegrid.functions.grid import cell_of
 from firegrid.functions.wkb import shape_to_wkb
-from firegrid.operators.geometry import join_contained, readable_shapes, with_centroid
+from firegrid.operators.geometry import join_contained, readable_shapes
 from firegrid.plans.deliveries import ingest_footprints
 from firegrid.plans.pois import extract_pois, read_pois
 from firegrid.sources.buildings import read_footprints, replace_by_cell
@@ -28,7 +28,7 @@ def label_footprints(footprints: DataFrame, pois: DataFrame) -> DataFrame:
     """
     pairs = join_contained(pois, readable_shapes(footprints), "lon", "lat")
     return (
-        with_centroid(pairs)
+        pairs
         .withColumns(
             {
                 "facility_id": F.xxhash64("footprint_id", *pois.columns),

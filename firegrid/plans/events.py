@@ -114,6 +114,6 @@ def fire_event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         "msg_no AS arrival_no",
         "msg_key",
         "if(msg_key IS NOT NULL, seq, NULL) AS key_seq",
-        "get_json_object(payload, '$.event_time') AS time_text",
+        """nullif(regexp_extract(payload, '"event_time":"([^"]+)"'), '') AS time_text""",
         "payload",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firegrid.functions.grid import OVERVIEW_LEVEL, cell_xy
 from firegrid.functions.text import category, contains_ignoring_case
-from firegrid.operators.geometry import readable_shapes, with_centroid
+from firegrid.operators.geometry import readable_shapes
 from firegrid.operators.running import row_position, with_running
 from firegrid.sources.buildings import facilities_in
 from firegrid.sources.files import read_table
@@ -34,7 +34,7 @@ def search_facilities(facilities: DataFrame, searches: Mapping[str, str | None])
     named = facilities.withColumn("category", category()).withColumn(
         "term", F.explode(F.array_compact(F.array(*hits)))
     )
-    matches = with_centroid(readable_shapes(named)).select(
+    matches = readable_shapes(named).select(
         "term", "facility_id", "building_name", "category", "centroid_lon", "centroid_lat"
     )
     order = ["building_name", "facility_id"]
@@ -44,7 +44,7 @@ def search_facilities(facilities: DataFrame, searches: Mapping[str, str | None])
 def density_overview(facilities: DataFrame, level: int = OVERVIEW_LEVEL) -> DataFrame:
     """Facilities per cell of their centroid, with the total and the number of cells on each row."""
     cells = materialize(
-        with_centroid(readable_shapes(facilities))
+        readable_shapes(facilities)
         .groupBy(*cell_xy("centroid_lon", "centroid_lat", level))
         .agg(F.count("*").alias("building_count")),
         "density",

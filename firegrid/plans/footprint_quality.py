@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firegrid.functions.predicates import crosses_itself, intersects, is_flat
-from firegrid.operators.frames import union_all
-from firegrid.operators.geometry import FOOTPRINT_LEVEL, readable_shapes, with_box, with_shape
+from firegrid.operators.frames import filter_last, union_all
+from firegrid.operators.geometry import FOOTPRINT_LEVEL, readable_shapes, with_shape
 from firegrid.operators.spatial_join import spatial_join
 from firegrid.sources.buildings import footprints_in
 from firegrid.sources.storage import materialize
@@ -47,12 +47,12 @@ def footprint_problems(footprints: DataFrame) -> DataFrame:
 
 def overlapping_pairs(footprints: DataFrame) -> DataFrame:
     """Every pair of readable footprints that overlap or touch, and whether they are identical."""
-    shapes = with_box(readable_shapes(footprints)).select("footprint_id", "shape", "box")
-    shapes = materialize(shapes, "shapes")
+    shapes = readable_shapes(footprints).select("footprint_id", "shape", "box")
     left, right = (shapes.toDF(f"{s}_id", f"{s}_shape", f"{s}_box") for s in ("left", "right"))
     identical = F.expr("left_shape = right_shape")
-    touch = F.expr("left_id < right_id") & (identical | intersects("left_shape", "right_shape"))
-    pairs = spatial_join(left, right, "left_box", "right_box", touch, FOOTPRINT_LEVEL)
+    near = spatial_join(left, right, "left_box", "right_box", FOOTPRINT_LEVEL)
+    touch = identical | intersects("left_shape", "right_shape")
+    pairs = filter_last(near.where("left_id < right_id"), touch)
     return pairs.select("left_id", "right_id", identical.alias("identical"))
 
 

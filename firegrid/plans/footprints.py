@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from firegrid.functions import grid
 from firegrid.functions.grid import BUILDING_LEVEL, OVERVIEW_LEVEL
 from firegrid.functions.measures import point_count, ring_count
-from firegrid.functions.predicates import boxes_overlap, intersects
-from firegrid.functions.shapes import box_of, box_shape, shape_to_wkt
+from firegrid.functions.shapes import shape_to_wkt
 from firegrid.functions.sphere import METRES_PER_DEGREE
 from firegrid.functions.values import Region, valid_position
-from firegrid.operators.geometry import readable_shapes, with_box, with_centroid, with_shape
+from firegrid.functions.zones import polygon_zone
+from firegrid.operators.geometry import in_zone, readable_shapes, with_shape
 from firegrid.operators.sampling import exact_sample
 from firegrid.sources.buildings import footprints_in, read_footprints
 from firegrid.sources.files import replace_parquet, table_path
@@ -31,7 +31,7 @@ PYRAMID_LEVELS = (6, 8, 10, 12, 14)
 
 def extent(shapes: DataFrame) -> DataFrame:
     """One row: the number of rows and of non-null shapes, their bounds, and the middle of those."""
-    return with_box(shapes).selectExpr(
+    return shapes.selectExpr(
         "count(*) AS records",
         "count(box.min_x) AS readable",
         "min(box.min_x) AS min_lon",
@@ -45,13 +45,8 @@ def extent(shapes: DataFrame) -> DataFrame:
 
 def in_window(shapes: DataFrame, window: Region) -> DataFrame:
     """The rows whose shape overlaps or touches the window."""
-    return (
-        with_box(shapes)
-        .withColumn("_window", box_of(*(f"{float(limit)!r}D" for limit in window)))
-        .withColumn("_frame", box_shape("_window"))
-        .where(boxes_overlap("_window", "box") & intersects("_frame", "shape"))
-        .select(*shapes.columns)
-    )
+    west, south, east, north = (f"({float(limit)!r}D)" for limit in window)
+    return in_zone(shapes, polygon_zone([(west, south), (east, south), (east, north), (west, north)]))
 
 
 def map_sample(footprints: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
@@ -76,7 +71,7 @@ def density_pyramid(footprints: DataFrame, levels: Sequence[int] = PYRAMID_LEVEL
     parent_cell = "array(shiftright(x, parent_up), shiftright(y, parent_up))"
     siblings = F.sum("buildings").over(Window.partitionBy("level", "parent"))
     return (
-        with_centroid(readable_shapes(footprints))
+        readable_shapes(footprints)
         .groupBy(*grid.cell_xy("centroid_lon", "centroid_lat", finest))
         .count()
         .selectExpr("cell_x AS x", "cell_y AS y", "count", f"inline(array({steps}))")
@@ -132,7 +127,7 @@ def footprint_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 def footprint_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces, holes, centroid and ground area of every readable footprint."""
     square_degree_m2 = METRES_PER_DEGREE**2 * F.cos(F.radians("centroid_lat"))
-    return with_centroid(readable_shapes(footprints_in(spark, data_dir))).select(
+    return readable_shapes(footprints_in(spark, data_dir)).select(
         "footprint_id",
         F.size("shape").alias("polygons"),
         (ring_count() - F.size("shape")).alias("holes"),
@@ -151,7 +146,7 @@ def footprint_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
         for index, axis in ((grid.cell_x, "x"), (grid.cell_y, "y"))
     )
     return (
-        with_box(with_centroid(readable_shapes(footprints_in(spark, data_dir))))
+        readable_shapes(footprints_in(spark, data_dir))
         .where(valid_position("centroid_lat", "centroid_lon"))
         .withColumn("cell", grid.cell_of("centroid_lon", "centroid_lat"))
         .select(

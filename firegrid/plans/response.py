@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firegrid.functions.text import contains_ignoring_case
-from firegrid.operators.geometry import join_within, readable_shapes, with_centroid
+from firegrid.operators.geometry import join_within, readable_shapes
 from firegrid.operators.graphs import hops_from_seeds
 from firegrid.operators.kmeans import kmeans_centres, nearest_centre
 from firegrid.operators.nearest import nearest_join
@@ -26,7 +26,7 @@ MAX_JUMPS = 20
 def nearest_stations(fires: DataFrame, facilities: DataFrame) -> DataFrame:
     """For each located fire, the fire station whose centroid is nearest in planar degrees."""
     stations = facilities.where(contains_ignoring_case("building_type", "fire station"))
-    sites = with_centroid(readable_shapes(stations)).selectExpr(
+    sites = readable_shapes(stations).selectExpr(
         "facility_id", "building_name", "centroid_lon AS x", "centroid_lat AS y"
     )
     points = fires.selectExpr("arrival_no", "longitude AS x", "latitude AS y")
@@ -63,7 +63,7 @@ def structure_spread(
     of their ids: a pile of copies adds no edges.
     """
     here, there = ("centroid_lon", "centroid_lat"), ("longitude", "latitude")
-    buildings = with_centroid(readable_shapes(footprints)).select("footprint_id", *here)
+    buildings = readable_shapes(footprints).select("footprint_id", *here)
     buildings = materialize(buildings, "centroids")
     nodes = materialize(buildings.groupBy(*here).agg(F.min("footprint_id").alias("node")), "nodes")
     jumps = join_within(nodes, nodes.toDF(*there, "dst"), here, there, jump_m)

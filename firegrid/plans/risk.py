@@ -12,14 +12,7 @@ from firegrid.functions.measures import planar_distance
 from firegrid.functions.shapes import shape_to_wkt
 from firegrid.functions.timestamps import utc_date
 from firegrid.operators.frames import totals_per_key
-from firegrid.operators.geometry import (
-    distinct_shapes,
-    join_cones,
-    join_discs,
-    readable_shapes,
-    with_box,
-    with_centroid,
-)
+from firegrid.operators.geometry import distinct_shapes, join_cones, join_zones, readable_shapes
 from firegrid.plans.events import fires_in, located_fires
 from firegrid.schemas import FIRE_EVENT
 from firegrid.sources.buildings import facilities_in, read_facilities
@@ -38,7 +31,8 @@ PERIMETER_JOIN_LEVEL = 13
 
 def alert_targets(facilities: DataFrame) -> DataFrame:
     """The facilities with a readable shape, ready to be joined with cones and named in alerts."""
-    return with_box(readable_shapes(facilities)).withColumn("building_geom", shape_to_wkt())
+    kept = ("facility_id", "building_type", "building_name", "shape", "box")
+    return readable_shapes(facilities).select(*kept, shape_to_wkt().alias("building_geom"))
 
 
 def threatened(
@@ -87,7 +81,8 @@ def stepped_perimeters(spark: SparkSession, count: int = PERIMETERS) -> DataFram
 def count_intersections(perimeters: DataFrame, buildings: DataFrame) -> DataFrame:
     """The number of buildings under each perimeter, with the sum over all of them on each row."""
     shapes = distinct_shapes(buildings, F.count("*").alias("intersections"))
-    hits = join_discs(perimeters, shapes, PERIMETER_JOIN_LEVEL).select("fire_id", "intersections")
+    pairs = join_zones(perimeters, zones.disc_zone(), shapes, PERIMETER_JOIN_LEVEL)
+    hits = pairs.select("fire_id", "intersections")
     counts = materialize(totals_per_key(perimeters.select("fire_id"), hits), "intersections")
     return counts.withColumn("total_intersections", counts.agg(F.sum("intersections")).scalar())
 
@@ -147,9 +142,10 @@ def risk_alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def fire_buffer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facilities within 500 metres of each fire, whatever the wind."""
     buffer = zones.disc("longitude", "latitude", BUFFER_RADIUS_DEG)
-    facilities = with_centroid(readable_shapes(facilities_in(spark, data_dir)))
+    facilities = readable_shapes(facilities_in(spark, data_dir))
     distance = planar_distance("longitude", "latitude", "centroid_lon", "centroid_lat")
-    return join_discs(fires_in(spark, data_dir).withColumn("disc", buffer), facilities).select(
+    fires = fires_in(spark, data_dir).withColumn("disc", buffer)
+    return join_zones(fires, zones.disc_zone(), facilities).select(
         "arrival_no", "facility_id", "event_id", "building_name", distance.alias("distance_deg")
     )
 

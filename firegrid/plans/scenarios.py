@@ -9,20 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firegrid.functions import zones
-from firegrid.functions.measures import bounds
-from firegrid.functions.predicates import intersects
-from firegrid.functions.shapes import polygon_of
 from firegrid.functions.text import category, is_ground_sensor
 from firegrid.functions.values import valid_position
 from firegrid.operators.frames import compute_once, last_per_key, totals_per_key
-from firegrid.operators.geometry import (
-    ZONE_LEVEL,
-    distinct_shapes,
-    join_cones,
-    readable_shapes,
-    with_box,
-)
-from firegrid.operators.spatial_join import spatial_join
+from firegrid.operators.geometry import distinct_shapes, join_cones, join_zones, readable_shapes
 from firegrid.plans.events import fires_in, located_fires
 from firegrid.plans.sensors import with_celsius
 from firegrid.plans.weather import DEFAULT_WEATHER, Weather, with_current_weather
@@ -120,24 +110,20 @@ def projected_threats(
     wind_mph = F.greatest("wind_speed_mph", F.lit(0.0))
     advance_m = wind_mph * (SPREAD_PER_WIND * METRES_PER_MILE * minutes / 60)
     east, north = zones.displacement(advance_m, zones.travel_deg(), F.col("latitude"))
-    moving = fires.withColumns({"advance_m": advance_m, "east": east, "north": north})
+    moving = compute_once(fires.withColumn("advance_m", advance_m), "cone", zones.wind_cone())
+    moving = compute_once(moving, "move", F.struct(east.alias("x"), north.alias("y")))
 
     tip, right, left = zones.cone_corners()
-    moved = [(f"({x} + east)", f"({y} + north)") for x, y in (right, left)]
-    swept = compute_once(moving, "cone", zones.wind_cone())
-    swept = swept.withColumn("swept", F.expr(polygon_of(tip, right, *moved, left)))
-    swept = compute_once(swept, "swept_box", bounds("swept"))
-
-    shapes = with_box(readable_shapes(facilities)).withColumn("category", category())
-    reached = zones.cone_touches() | intersects("swept", "shape")
-    return spatial_join(swept, shapes, "swept_box", "box", reached, ZONE_LEVEL).select(
+    moved = [(f"({x} + move.x)", f"({y} + move.y)") for x, y in (right, left)]
+    shapes = readable_shapes(facilities).withColumn("category", category())
+    return join_zones(moving, zones.polygon_zone([tip, right, *moved, left]), shapes).select(
         "arrival_no",
         "facility_id",
         "event_id",
         "building_name",
         "category",
         "advance_m",
-        (~zones.cone_touches()).alias("newly_at_risk"),
+        (~zones.cone_zone().touches).alias("newly_at_risk"),
     )
 
 
@@ -192,7 +178,7 @@ def severity_cones(events: DataFrame, facilities: DataFrame) -> DataFrame:
     )
     hits = join_cones(cones, distinct_shapes(facilities, F.count("*").alias("facilities"))).select(
         "arrival_no",
-        F.when(zones.cone_touches("usual"), F.col("facilities")).alias("usual_facilities"),
+        F.when(zones.cone_zone("usual").touches, F.col("facilities")).alias("usual_facilities"),
         "facilities",
     )
     counts = totals_per_key(cones.select("arrival_no"), hits)

@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Every adaptive stage renders its plan for listeners, and geometry plans are long.
+    "spark.sql.ui.explainMode": "simple",
+    # One micro-batch can need more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs the next operator a shuffle.

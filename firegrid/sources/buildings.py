@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firegrid import schemas
 from firegrid.functions.values import Region
 from firegrid.sources.files import read_parquet, spread, table_path
+from firegrid.sources.storage import in_ranges, materialize
 
 
 def read_footprints(spark: SparkSession, path: str, near: Region | None = None) -> DataFrame:
@@ -38,19 +39,19 @@ def facilities_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_facilities(spark, table_path(data_dir, "facilities"))
 
 
-def replace_by_cell(buildings: DataFrame, path: str) -> DataFrame:
-    """Write one folder per ``cell`` in place of any earlier output, and return it as read back.
+def replace_by_cell(facilities: DataFrame, path: str, cell: str = "cell") -> DataFrame:
+    """Write one folder per value of ``cell`` in place of any earlier output, and read it back.
 
-    Rebalancing gives an ordinary cell one file and shares a crowded one among several tasks.
+    Tasks take equal ranges of rows, so an ordinary cell gets one file and a crowded one several.
     """
     (
-        buildings.hint("rebalance", "cell")
+        in_ranges(materialize(facilities, "by-cell"), cell, "facility_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy("cell")
+        .partitionBy(cell)
         .parquet(path)
     )
-    return buildings.sparkSession.read.schema(buildings.schema).parquet(path)
+    return facilities.sparkSession.read.schema(facilities.schema).parquet(path)
 
 
 def read_facilities_by_cell(spark: SparkSession, path: str) -> DataFrame:

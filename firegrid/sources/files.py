@@ -83,14 +83,15 @@ def replace_days(df: DataFrame, path: str, day: str, first: date, last: date) ->
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Share a scan of a few files among all cores, ahead of costly work on each row.
 
     A Parquet row group cannot be split, so such input would keep most cores idle. Input with a
-    file or a row group for every core is returned as it is: large tables get no shuffle.
+    file or a row group for every core is returned as it is: large tables get no shuffle. A stream
+    has no files yet, so it is judged by those of the scan ``like``.
     """
     spark = scan.sparkSession
-    cores, paths = spark.sparkContext.defaultParallelism, scan.inputFiles()
+    cores, paths = spark.sparkContext.defaultParallelism, (like or scan).inputFiles()
     if len(paths) >= cores:
         return scan
     size = sum(storage.size_bytes(spark, unquote(path)) for path in paths)

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ROWS_PER_RANGE = 1_000_000
+
+_short_lived: ContextVar[list[NewPath] | None] = ContextVar("short_lived", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -124,10 +130,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts as long as the Spark application."""
+    """A new, empty shared folder. It lasts as long as the application, unless it is short-lived."""
     folder = NewPath(spark, shared_folder(spark), f"firegrid-{label}-")
-    folder.remove_at_exit()
-    return folder.path
+    if (made_in_block := _short_lived.get()) is None:
+        folder.remove_at_exit()
+    else:
+        made_in_block.append(folder)
+    return make_folder(spark, folder.path)
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block when the block ends."""
+    made_in_block: list[NewPath] = []
+    outer = _short_lived.set(made_in_block)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in made_in_block:
+            folder.remove()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -139,3 +161,13 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(df.sparkSession, label)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_ranges(table: DataFrame, *order: str) -> DataFrame:
+    """A stored table cut into sorted ranges of equal size, at least one for each core.
+
+    This is for rows that cause far more work than their bytes suggest to adaptive execution.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    ranges = max(cores, table.count() // ROWS_PER_RANGE)
+    return table.repartitionByRange(ranges, *order).sortWithinPartitions(*order)

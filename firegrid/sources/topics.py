@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from firegrid.schemas import MESSAGE, Layout, ddl
 from firegrid.sources import storage
 from firegrid.sources.append_table import AppendTable
-from firegrid.sources.files import without_nan
+from firegrid.sources.files import spread, without_nan
 
 KAFKA_SCHEME = "kafka://"
 BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
@@ -28,20 +28,28 @@ class BatchLimit:
     file_bytes: int | None = None
     kafka_messages: int = 1_000_000
 
+    def max_bytes(self, spark: SparkSession) -> int:
+        """The size of a batch of files: by default a few tasks' worth per core."""
+        return self.file_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
 
 def file_stream(spark: SparkSession, layout: Layout, limit: BatchLimit) -> DataStreamReader:
-    """A reader for files as they land, oldest first; by default a few tasks' worth per core."""
+    """A reader for files as they land, oldest first."""
     reader = spark.readStream.schema(ddl(layout)).option("recursiveFileLookup", "true")
     if limit.files:
         return reader.option("maxFilesPerTrigger", limit.files)
-    default_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", limit.file_bytes or default_bytes)
+    return reader.option("maxBytesPerTrigger", limit.max_bytes(spark))
 
 
 def stream_parquet(spark: SparkSession, path: str, layout: Layout, limit: BatchLimit) -> DataFrame:
-    """Stream a Parquet folder or a single file, which Spark accepts only behind a glob pattern."""
+    """Stream a Parquet folder or a single file, which Spark accepts only behind a glob pattern.
+
+    Messages are costly to decode, so a backlog of a few large files is shared among the cores.
+    """
     parent, slash, name = storage.require(spark, path, "stream input").rstrip("/").rpartition("/")
     rows = file_stream(spark, layout, limit).parquet(f"{parent}{slash}{{{name}}}")
+    if "payload" in layout:
+        rows = spread(rows, like=AppendTable(spark, path, layout).read())
     return without_nan(rows, layout)
 
 

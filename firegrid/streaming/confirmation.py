@@ -1,36 +1,37 @@
-"""Confirming ground-sensor fires by satellite, whichever of the two reports first."""
+"""Confirming ground-sensor fires by satellite, whichever of the two reports first.
 
-from __future__ import annotations
+Either side may be days late, so a stream-stream join could never drop any state. Past reports are
+kept in a table instead, and each batch is joined with just the hours of it that it can match.
+"""
 
-from threading import Event
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from firegrid.functions.sphere import cartesian, great_circle_m
+from firegrid.functions.sphere import great_circle_m
 from firegrid.functions.text import is_ground_sensor
-from firegrid.functions.timestamps import HOUR_S, seconds_between
+from firegrid.functions.timestamps import HOUR_S, period_no, seconds_between
+from firegrid.operators.frames import first_per_key, union_all
+from firegrid.operators.geometry import join_within
 from firegrid.plans.events import located_fires
-from firegrid.plans.hotspots import DETECTION_KEY, sightings
+from firegrid.plans.hotspots import sightings
 from firegrid.sources.append_table import AppendTable
-from firegrid.sources.storage import make_folder, scratch_folder
-from firegrid.sources.topics import stream_parquet
-from firegrid.streaming.dedup import first_seen
+from firegrid.sources.keyed_table import KeyedTable
+from firegrid.sources.storage import materialize, scratch_folder
 from firegrid.streaming.replay import replay_in_order, replay_settings, replay_table
-from firegrid.streaming.runtime import StreamSettings, run_stages, start_appending
+from firegrid.streaming.runtime import StreamSettings, start_stream
 
 MATCH_METRES = 1000.0
 MATCH_SECONDS = 6 * HOUR_S
-BUCKET_REACHES = 6
-"""A bucket is this many times as long as the reach of a match, in space and in time."""
-FIRE_SALTS = 4
-"""The tasks that share the fires of one bucket, so that a sensor that floods it has several."""
 
-DETECTION = {
-    "detection_id": "bigint",
-    "latitude": "double",
+REPORT = {
+    "moment": "timestamp",
+    "by_satellite": "boolean",
+    "id": "bigint",
     "longitude": "double",
-    "acquired_at": "timestamp",
+    "latitude": "double",
 }
 CONFIRMATION = {
     "arrival_no": "bigint",
@@ -40,69 +41,77 @@ CONFIRMATION = {
 }
 
 
-def confirmations(events: DataFrame, detections: DataFrame, salts: int = FIRE_SALTS) -> DataFrame:
-    """Every ground-sensor fire paired with every detection close to it in space and time.
-
-    Works on streams and on tables. A fire waits in the one bucket that it lies in, and a detection
-    visits every bucket within its reach, so each pair meets once, in an equi-join.
-    """
-    fires = located_fires(events).where(is_ground_sensor() & F.isnotnull("event_time"))
-    fires = fires.selectExpr("arrival_no", "event_time", "longitude AS lon", "latitude AS lat")
-    fires = fires.withColumn("salt", F.pmod(F.hash("arrival_no"), F.lit(salts)))
-    detections = detections.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-
-    fire_at = {**cartesian("lon", "lat"), "t": F.col("event_time").cast("double")}
-    seen_at = {**cartesian("longitude", "latitude"), "t": F.col("acquired_at").cast("double")}
-    for axis in fire_at:
-        reach = 1 + (MATCH_SECONDS if axis == "t" else MATCH_METRES)
-        own, first, last = (
-            F.floor(position / (BUCKET_REACHES * reach))
-            for position in (fire_at[axis], seen_at[axis] - reach, seen_at[axis] + reach)
-        )
-        fires = fires.withColumn(axis, own)
-        detections = detections.withColumn(axis, F.explode(F.sequence(first, last)))
+def fire_reports(events: DataFrame, hotspot_rows: DataFrame) -> DataFrame:
+    """Ground-sensor fires and confident satellite sightings, repeats included, as one feed."""
+    ground = located_fires(events).where(is_ground_sensor() & F.isnotnull("event_time"))
+    feeds = [
+        ground.selectExpr("event_time", "false", "arrival_no", "longitude", "latitude"),
+        sightings(hotspot_rows).selectExpr(
+            "acquired_at", "true", "detection_id", "longitude", "latitude"
+        ),
+    ]
+    return union_all(feed.toDF(*REPORT) for feed in feeds)
 
-    distance_m = great_circle_m("lon", "lat", "longitude", "latitude")
-    lead_s = seconds_between("event_time", "acquired_at")
+
+def confirmations(ground: DataFrame, satellite: DataFrame) -> DataFrame:
+    """The fires among the first reports paired with the nearby detections among the second."""
+    period = period_no("moment", MATCH_SECONDS)
+    fires = ground.where("NOT by_satellite").select(period, "id", "moment", "longitude", "latitude")
+    fires = fires.toDF("period", "arrival_no", "event_time", "lon", "lat")
+    detections = satellite.where("by_satellite").withColumn(
+        "period", F.explode(F.sequence(period - 1, period + 1))
+    )
+    here, there = ("lon", "lat"), ("longitude", "latitude")
     return (
-        fires.join(detections, [*fire_at, "salt"])
-        .where((F.abs(lead_s) <= MATCH_SECONDS) & (distance_m <= MATCH_METRES))
-        .withColumns({"distance_m": distance_m, "lead_s": lead_s})
-        .select(*CONFIRMATION)
+        join_within(detections, fires, there, here, MATCH_METRES, keys=["period"])
+        .select(
+            "arrival_no",
+            F.col("id").alias("detection_id"),
+            great_circle_m(*here, *there).alias("distance_m"),
+            seconds_between("event_time", "moment").alias("lead_s"),
+        )
+        .where(F.abs("lead_s") <= MATCH_SECONDS)
     )
 
 
-def confirmation_table(spark: SparkSession, output: str) -> AppendTable:
-    """The matches that :func:`run_confirmation` has written below ``output``."""
-    return AppendTable(spark, f"{output}/matches", CONFIRMATION)
-
-
-def run_confirmation(
-    events: DataFrame,
-    hotspot_rows: DataFrame,
-    output: str,
-    settings: StreamSettings,
-    stop: Event | None = None,
-) -> None:
-    """Append each match between the two streams once, however late either side comes.
-
-    The first stage reduces the polls to a table of distinct detections. The second joins that
-    table, as a stream, with the fires; Spark allows no join behind an updating aggregate.
-    """
-    spark = events.sparkSession
-    distinct = AppendTable(spark, make_folder(spark, f"{output}/detections"), DETECTION)
-    seen = first_seen(sightings(hotspot_rows).select(*DETECTION), DETECTION_KEY, "detection_id")
-    matches = confirmations(events, stream_parquet(spark, distinct.path, DETECTION, settings.limit))
-    stages = [
-        lambda: start_appending(seen, distinct, settings.stage("detections"), "update"),
-        lambda: start_appending(matches, confirmation_table(spark, output), settings.stage("join")),
-    ]
-    run_stages(stages, settings.drain, stop)
+def start_confirmation(
+    events: DataFrame, hotspot_rows: DataFrame, output: str, settings: StreamSettings
+) -> StreamingQuery:
+    """Append each match between the two streams to ``output`` once, however late a side comes."""
+    spark, settings = events.sparkSession, settings.pinned(events.sparkSession)
+    matches = AppendTable(spark, output, CONFIRMATION)
+    past = KeyedTable(spark, settings.state_path("reports"), REPORT, ["moment", "by_satellite", "id"])
+
+    def confirm(batch: DataFrame, label: str) -> None:
+        new = materialize(batch, "reports")
+        known = _within_reach(past.read(), new) if past.exists() else past.read()
+        new = materialize(_without_repeated_polls(new, known), "new-reports")
+        found = confirmations(new, union_all([known, new]))
+        if past.exists():
+            found = union_all([found, confirmations(known, new)])
+        matches.append(found, label)
+        past.upsert(new, label, unique=True)
+
+    return start_stream(fire_reports(events, hotspot_rows), confirm, settings)
+
+
+def _within_reach(past: DataFrame, new: DataFrame) -> DataFrame:
+    first, last = new.selectExpr("unix_seconds(min(moment))", "unix_seconds(max(moment))").first()
+    reach = MATCH_SECONDS + 1
+    span = F.timestamp_seconds(F.lit(first) - reach), F.timestamp_seconds(F.lit(last) + reach)
+    return materialize(past.where(F.col("moment").between(*span)), "known-reports")
+
+
+def _without_repeated_polls(new: DataFrame, known: DataFrame) -> DataFrame:
+    key = ["moment", "longitude", "latitude"]
+    firsts = first_per_key(new.where("by_satellite"), key, ["id"])
+    unseen = firsts.join(known.where("by_satellite"), key, "left_anti")
+    return union_all([new.where("NOT by_satellite"), unseen])
 
 
 def satellite_confirmation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The satellite detections within a kilometre and six hours of each ground-sensor fire."""
     events, output = replay_table(spark, data_dir, "fire_events"), scratch_folder(spark, "matches")
     hotspot_rows = replay_in_order(spark, data_dir, "hotspot_rows")
-    run_confirmation(events, hotspot_rows, output, replay_settings(spark))
-    return confirmation_table(spark, output).read()
+    start_confirmation(events, hotspot_rows, output, replay_settings(spark)).awaitTermination()
+    return AppendTable(spark, output, CONFIRMATION).read()

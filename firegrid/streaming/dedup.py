@@ -12,7 +12,7 @@ from firegrid.schemas import FIRE_EVENT
 from firegrid.sources.append_table import AppendTable
 from firegrid.sources.storage import scratch_folder
 from firegrid.streaming.replay import replay_in_order, replay_settings
-from firegrid.streaming.runtime import StreamSettings, start_appending
+from firegrid.streaming.runtime import StreamSettings, start_stream
 
 
 def first_seen(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -47,7 +47,8 @@ def start_event_dedup(events: DataFrame, output: str, settings: StreamSettings)
     """
     firsts = first_seen(events.where("event_id IS NOT NULL"), ["event_id"], "arrival_no")
     passed = firsts.unionByName(events.where("event_id IS NULL"))
-    return start_appending(passed, unique_events(events.sparkSession, output), settings, "update")
+    table = unique_events(events.sparkSession, output)
+    return start_stream(passed, table.append, settings, "update")
 
 
 def fire_event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

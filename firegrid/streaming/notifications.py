@@ -1,25 +1,31 @@
-"""At most one notification per building and hour, out of the flood of alerts."""
+"""At most one notification per building and hour, out of the flood of alerts.
+
+Whether an alert notifies depends on the notification before it, so a building's alerts have to be
+walked in order. A stateful operator would send all of them to one task. Here they are cut into
+*runs* of bounded length instead, and the walk skips every run that lies wholly within a wait: a
+flooded building costs one more pass for each notification that it gets, however many alerts it has.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from firegrid.functions.timestamps import HOUR_S, MICROS
+from firegrid.operators.frames import union_all
+from firegrid.operators.running import SLICE_ROWS, row_position, with_running
 from firegrid.plans.alert_topic import decode_alerts
 from firegrid.schemas import ALERT_KEY, ddl
 from firegrid.sources.append_table import AppendTable
-from firegrid.sources.storage import scratch_folder
+from firegrid.sources.keyed_table import KeyedTable
+from firegrid.sources.storage import materialize, scratch_folder
 from firegrid.streaming.replay import replay_in_order, replay_settings
-from firegrid.streaming.runtime import StreamSettings, start_appending
+from firegrid.streaming.runtime import StreamSettings, start_stream
 
-QUIET_MICROS = HOUR_S * MICROS
+QUIET_S = HOUR_S
 
 NOTIFICATION = {
     "msg_no": "bigint",
@@ -29,46 +35,89 @@ NOTIFICATION = {
     "notification_no": "bigint",
     "held_before": "bigint",
 }
+WAIT = {"building": "binary", "due": "bigint", "sent": "bigint", "held": "bigint"}
+"""The microsecond from which a building may be notified again, and its counts so far."""
+
+
+class Throttled(NamedTuple):
+    """The notifications of a batch of alerts, and the new waits of its buildings."""
 
+    notifications: DataFrame
+    waits: DataFrame
 
-def notifications(messages: DataFrame) -> DataFrame:
-    """The alerts that notify."""
-    fields = dict.fromkeys([*ALERT_KEY, "building_geom"], "string")
-    return (
-        decode_alerts(messages, fields)
-        .where("building_geom IS NOT NULL")
-        .selectExpr("unhex(sha1(building_geom)) AS building", "msg_no", "unix_micros(received_at) AS received_at", *ALERT_KEY)
-        .groupBy("building")
-        .applyInPandasWithState(
-            _throttle,
-            ddl({**NOTIFICATION, "received_at": "bigint"}),
-            "due bigint, sent bigint, held bigint",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-        .withColumn("received_at", F.timestamp_micros("received_at"))
+
+def building_alerts(messages: DataFrame) -> DataFrame:
+    """The alerts that name a geometry, with a digest of its exact text as ``building``."""
+    alerts = decode_alerts(messages, dict.fromkeys([*ALERT_KEY, "building_geom"], "string"))
+    return alerts.where("building_geom IS NOT NULL").select(
+        F.unhex(F.sha1("building_geom")).alias("building"), "msg_no", "received_at", *ALERT_KEY
     )
 
 
-def _throttle(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    alerts = pd.concat(chunks).sort_values("msg_no")
-    clock = np.maximum.accumulate(alerts["received_at"].to_numpy())
-    due, sent, held = state.get if state.exists else (clock[0], 0, 0)
-    picks = []
-    while (pick := int(clock.searchsorted(due))) < len(clock):
-        picks.append(pick)
-        due = clock[pick] + QUIET_MICROS
-    waits = np.diff([-1 - held, *picks, len(clock)]) - 1
-    state.update((int(due), sent + len(picks), int(waits[-1])))
-    yield alerts.iloc[picks].drop(columns="building").assign(
-        notification_no=np.arange(1, len(picks) + 1) + sent, held_before=waits[:-1]
+def throttle(
+    alerts: DataFrame, waits: DataFrame, quiet_s: int = QUIET_S, run_length: int = SLICE_ROWS
+) -> Throttled:
+    """Continue from the buildings' ``waits`` through a batch of :func:`building_alerts`."""
+    turns = with_running(alerts, ["building"], ["msg_no"], {"turn": row_position()}, run_length)
+    runs = materialize(
+        turns.groupBy("building", F.expr(f"turn div {run_length} AS run")).agg(
+            F.sort_array(F.collect_list(F.struct("turn", "msg_no", "received_at", *ALERT_KEY))),
+            F.max(F.unix_micros("received_at")),
+            F.count("*"),
+        ).toDF("building", "run", "alerts", "until", "size"),
+        "runs",
+    )
+    walkers = (
+        runs.groupBy("building")
+        .agg(F.collect_list(F.struct("run", "until")).alias("runs"), F.sum("size").alias("turns"))
+        .join(waits, "building", "left")
+        .fillna({"due": -(2**62), "sent": 0, "held": 0})
+        .selectExpr("building", "runs", "turns", "due", "sent", "-held AS last_turn")
     )
+    next_run = F.expr("array_min(filter(runs, _run -> _run.until >= due)).run")
+    passes = []
+    while not (passes and walkers.isEmpty()):
+        at_run = walkers.withColumn("run", next_run).join(runs, ["building", "run"], "left")
+        passes.append(materialize(_walk(at_run, quiet_s), "walk"))
+        walkers = passes[-1].where(next_run.isNotNull())
+
+    walked = union_all(passes)
+    finished = walked.where(next_run.isNull()).withColumn("held", F.expr("turns - last_turn"))
+    return Throttled(walked.select(F.inline("notified")), finished.select(*WAIT))
+
+
+def _walk(walkers: DataFrame, quiet_s: int) -> DataFrame:
+    """Move each building through its ``alerts`` and gather those that were ``notified``."""
+    start = f"struct(due, sent, last_turn, CAST(array() AS array<struct<{ddl(NOTIFICATION)}>>) AS notified)"
+    notification = """struct(
+        _alert.msg_no, _alert.received_at, _alert.event_id, _alert.building_name,
+        _now.sent + 1 AS notification_no, _alert.turn - _now.last_turn - 1 AS held_before)"""
+    step = f"""if(unix_micros(_alert.received_at) < _now.due, _now, struct(
+        unix_micros(_alert.received_at) + {quiet_s * MICROS} AS due,
+        _now.sent + 1 AS sent,
+        _alert.turn AS last_turn,
+        array_append(_now.notified, {notification}) AS notified))"""
+    walk = f"aggregate(coalesce(alerts, array()), {start}, (_now, _alert) -> {step})"
+    return walkers.selectExpr("building", "runs", "turns", f"inline(array({walk}))")
+
+
+def start_notifications(
+    messages: DataFrame, output: str, settings: StreamSettings, quiet_s: int = QUIET_S
+) -> StreamingQuery:
+    """Append each notification for a stream of alert messages to ``output``, exactly once.
+
+    The buildings' waits are part of the saved progress.
+    """
+    spark, settings = messages.sparkSession, settings.pinned(messages.sparkSession)
+    sent = AppendTable(spark, output, NOTIFICATION)
+    waits = KeyedTable(spark, settings.state_path("waits"), WAIT, ["building"])
 
+    def notify(batch: DataFrame, label: str) -> None:
+        throttled = throttle(materialize(batch, "alerts"), waits.read(), quiet_s)
+        sent.append(throttled.notifications, label)
+        waits.upsert(throttled.waits, label, unique=True)
 
-def start_notifications(messages: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
-    """Append the notifications."""
-    table = AppendTable(messages.sparkSession, output, NOTIFICATION)
-    return start_appending(notifications(messages), table, settings)
+    return start_stream(building_alerts(messages), notify, settings)
 
 
 def facility_notification_stream(spark: SparkSession, data_dir: str) -> DataFrame:

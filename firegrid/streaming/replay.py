@@ -24,8 +24,14 @@ def replay_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def replay_in_order(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An archived feed as a stream whose batches follow one another in arrival order."""
-    return stream_parquet(spark, land_in_order(spark, data_dir, name), TABLES[name], BatchLimit())
+    """An archived feed as a stream whose batches follow one another in arrival order.
+
+    Jobs order the rows within a batch themselves, so a feed that fits in one is not sorted first.
+    """
+    path, limit = table_path(data_dir, name), BatchLimit()
+    if storage.size_bytes(spark, storage.require(spark, path, name)) > limit.max_bytes(spark):
+        path = land_in_order(spark, data_dir, name)
+    return stream_parquet(spark, path, TABLES[name], limit)
 
 
 def land_in_order(spark: SparkSession, data_dir: str, name: str, as_csv: bool = False) -> str:

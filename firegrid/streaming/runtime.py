@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from firegrid.sources import storage
-from firegrid.sources.append_table import AppendTable
 from firegrid.sources.keyed_table import KeyedTable
 from firegrid.sources.topics import BatchLimit
 
@@ -24,7 +23,8 @@ class StreamSettings:
     """Where a stream saves its progress, and at what pace it runs.
 
     ``drain`` makes it work off what is there and then end. ``fresh`` makes it ignore all progress
-    and state saved so far; they stay on disk but are never used again.
+    and state saved so far: it opens a new *run* in the progress folder, and earlier runs stay on
+    disk but are never used again.
     """
 
     progress: str
@@ -32,32 +32,49 @@ class StreamSettings:
     drain: bool = False
     fresh: bool = False
     limit: BatchLimit = field(default_factory=BatchLimit)
+    run: str | None = None
 
     def stage(self, name: str) -> StreamSettings:
         """The same settings for one stage of a job, with a progress folder of its own."""
         return replace(self, progress=f"{self.progress}/{name}")
 
+    def pinned(self, spark: SparkSession) -> StreamSettings:
+        """The settings with ``run`` chosen: the newest run, or a new one.
+
+        A run's name is unique, so its batch labels differ from those of every other stream.
+        """
+        if self.run:
+            return self
+        runs = [name for name in storage.children(spark, self.progress) if name.startswith("run-")]
+        if runs and not self.fresh:
+            return replace(self, run=runs[-1])
+        number = int(runs[-1].split("-")[1]) + 1 if runs else 1
+        return replace(self, run=f"run-{number:06d}-{uuid.uuid4().hex[:12]}")
+
+    def state_path(self, name: str) -> str:
+        """Where the pinned run keeps a part of its progress."""
+        return f"{self.progress}/{self.run}/{name}"
+
 
 def start_stream(
     rows: DataFrame, handle: BatchHandler, settings: StreamSettings, mode: str = "append"
 ) -> StreamingQuery:
-    """Start passing the stream's micro-batches to ``handle``, resuming from saved progress."""
-    run = _current_run(rows.sparkSession, settings)
-    writer = rows.writeStream.outputMode(mode).foreachBatch(
-        lambda batch, number: handle(batch, f"{run}-batch-{number:012d}")
-    )
+    """Start passing the stream's micro-batches to ``handle``, resuming from saved progress.
+
+    Scratch tables that ``handle`` makes are removed after each batch.
+    """
+    settings = settings.pinned(rows.sparkSession)
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        with storage.short_lived_scratch():
+            handle(batch, f"{settings.run}-batch-{number:012d}")
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
     if settings.drain:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(settings.interval_s * 1000)} milliseconds")
-    return writer.option("checkpointLocation", f"{settings.progress}/{run}").start()
-
-
-def start_appending(
-    rows: DataFrame, table: AppendTable, settings: StreamSettings, mode: str = "append"
-) -> StreamingQuery:
-    """Start adding each of the stream's rows to a table, exactly once."""
-    return start_stream(rows, table.append, settings, mode)
+    return writer.option("checkpointLocation", settings.state_path("checkpoint")).start()
 
 
 def start_updating(
@@ -90,16 +107,3 @@ def run_stages(
     finally:
         for query in queries:
             query.stop()
-
-
-def _current_run(spark: SparkSession, settings: StreamSettings) -> str:
-    """The newest run in the progress folder, or the name for a new one.
-
-    A fresh start opens a new run instead of deleting the last. The name is unique, so that its
-    batch labels differ from those of every earlier run and of every other stream.
-    """
-    runs = [name for name in storage.children(spark, settings.progress) if name.startswith("run-")]
-    if runs and not settings.fresh:
-        return runs[-1]
-    number = int(runs[-1].split("-")[1]) + 1 if runs else 1
-    return f"run-{number:06d}-{uuid.uuid4().hex[:12]}"
