@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from typing import NamedTuple
 
@@ -32,6 +33,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant(value: list | dict, kind: str) -> Column:
+    """A nested literal of a SQL type; ``lit`` would make one call to the JVM per element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def finite(value: ColumnOrName) -> Column:
     """The number, or null if it is NaN or infinite (Spark orders NaN above infinity)."""
     value = as_column(value)

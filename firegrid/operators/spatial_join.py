@@ -17,7 +17,6 @@ Spatial-Merge Join", 1996). Three things make that hold on uneven data:
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from firegrid.functions.grid import INDEX_BITS, cell_side
 from firegrid.functions.predicates import boxes_overlap
+from firegrid.functions.values import constant
 from firegrid.operators.frames import union_all
 
 MAX_SPAN_CELLS = 16
@@ -153,7 +153,7 @@ def _in_blocks(rows: DataFrame, side: str, crowded: list[_Cell], block_rows: int
         for _, group, left, right in crowded
     ]
     layout = "array<struct<_group: bigint, _left: bigint, _right: bigint>>"
-    plan = rows.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(parts)), layout)))
+    plan = rows.sparkSession.range(1).select(F.inline(constant(parts, layout)))
     other = "right" if side == "left" else "left"
     return (
         rows.join(F.broadcast(plan), "_group", "left")
