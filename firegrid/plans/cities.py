@@ -39,13 +39,13 @@ PLACES = {
 }
 
 
-def one_city(spark: SparkSession, lat: float, lon: float) -> DataFrame:
-    """A registry that holds just the given position."""
-    return spark.range(1, numPartitions=1).select(
-        F.col("id").alias("city_id"),
-        F.lit(float(lat)).alias("latitude"),
-        F.lit(float(lon)).alias("longitude"),
-    )
+def one_city(spark: SparkSession, place: str) -> DataFrame:
+    """A registry that holds just one of the ``PLACES``, or a position written ``lat,lon``."""
+    try:
+        lat, lon = PLACES.get(place) or map(float, place.split(","))
+    except ValueError:
+        raise ValueError(f"expected lat,lon or one of {', '.join(PLACES)}, got {place}") from None
+    return spark.sql("SELECT 1L AS city_id, ? AS latitude, ? AS longitude", [lat, lon])
 
 
 def with_cell(facilities: DataFrame) -> DataFrame:

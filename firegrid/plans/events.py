@@ -11,7 +11,7 @@ from firegrid.functions.values import finite, is_true, valid_position
 from firegrid.operators.frames import union_all
 from firegrid.operators.json_objects import decode_object, encode_object
 from firegrid.operators.running import row_position, with_running
-from firegrid.schemas import EVENT_PAYLOAD
+from firegrid.schemas import EVENT_PAYLOAD, FIRE_EVENT
 from firegrid.sources.files import read_table, replace_parquet, spread
 from firegrid.sources.storage import materialize, scratch_folder
 from firegrid.sources.topics import FolderTopic, Topic
@@ -33,6 +33,16 @@ def decode_events(messages: DataFrame) -> DataFrame:
     return decoded.selectExpr(*messages.columns, "event IS NOT NULL AS readable", "event.*")
 
 
+def typed_events(messages: DataFrame) -> DataFrame:
+    """The readable messages as rows of the event history."""
+    return _as_history(decode_events(messages).where("readable"))
+
+
+def _as_history(decoded: DataFrame) -> DataFrame:
+    typed = {"arrival_no": F.col("msg_no"), "event_time": parse_iso("event_time")}
+    return decoded.withColumns(typed).select(*FIRE_EVENT)
+
+
 def event_problems() -> Column:
     """The required fields that a decoded event gets wrong, or just ``unreadable``."""
     rules = {
@@ -75,14 +85,13 @@ def validate_messages(messages: DataFrame, events: str, quarantine: str) -> Data
         .withColumn("payload", F.expr("if(accepted, NULL, payload)")),
         "checked",
     )
-    typed = checked.where("accepted").withColumn("event_time", parse_iso("event_time"))
-    accepted = replace_parquet(typed.select("msg_no", "received_at", *EVENT_PAYLOAD), events)
+    accepted = replace_parquet(_as_history(checked.where("accepted")), events)
     rejected = checked.where("NOT accepted").select(*messages.columns, "problems")
     rejected = replace_parquet(rejected, quarantine)
     return union_all(
         [
             rejected.selectExpr("msg_no", "problems", "false AS accepted"),
-            accepted.selectExpr("msg_no", "array() AS problems", "true AS accepted"),
+            accepted.selectExpr("arrival_no AS msg_no", "array() AS problems", "true AS accepted"),
         ]
     )
 

@@ -12,11 +12,12 @@ from firegrid.functions.identity import detection_identity, uuid5
 from firegrid.functions.timestamps import acquisition_time, utc_date
 from firegrid.functions.values import Region, is_true, numeric_text, valid_position
 from firegrid.operators.frames import compute_once, first_per_key
+from firegrid.operators.running import row_position, with_running
 from firegrid.plans.weather import with_weather_at
 from firegrid.schemas import HOTSPOT_ROW
 from firegrid.sources.append_table import AppendTable
-from firegrid.sources.files import export_csv, read_csv, read_table, spread
-from firegrid.sources.storage import materialize, scratch_folder
+from firegrid.sources.files import export_csv, read_csv, read_table, spread, write_csv
+from firegrid.sources.storage import NewPath, materialize, require, scratch_folder
 
 FEED_REGION = Region(west=-124.0, south=32.0, east=-114.0, north=42.0)
 LOW_CONFIDENCE = "low"
@@ -24,6 +25,28 @@ NO_CONFIDENCE = "n/a"
 SATELLITE_SENSOR_PREFIX = "nasa_viirs_"
 DETECTION_KEY = ["latitude", "longitude", "acquired_at"]
 NEW_POLLS_FROM = datetime(2026, 8, 10, 12, tzinfo=UTC)
+ROW_NUMBERS_PER_SECOND = 10**9
+
+
+def land_poll(
+    spark: SparkSession, download: str, polls: str, polled_at: datetime | None = None
+) -> None:
+    """Add a CSV file as the feed serves it to the folder of polls, by default as polled now.
+
+    Columns are picked by the names in its header, and missing ones are null. Rows are numbered on
+    from the time of the poll, so later polls have higher numbers.
+    """
+    polled_at = polled_at or datetime.now(UTC)
+    served = spark.read.csv(require(spark, download, "downloaded poll"), header=True)
+    served = materialize(served.withColumn("_read_no", F.monotonically_increasing_id()), "poll")
+    absent = {name: F.lit(None).cast("string") for name in HOTSPOT_ROW if name not in served.columns}
+    first_no = int(polled_at.timestamp() * ROW_NUMBERS_PER_SECOND)
+    rows = with_running(served, [], ["_read_no"], {"_position": row_position()}).withColumns(
+        {**absent, "row_no": F.col("_position") + first_no, "polled_at": F.lit(polled_at)}
+    )
+    draft = NewPath(spark, polls, "_poll-")
+    write_csv(rows.select(*HOTSPOT_ROW), draft.path)
+    draft.publish(f"{polls}/{draft.name.lstrip('_')}")
 
 
 def read_hotspots(spark: SparkSession, path: str) -> DataFrame:

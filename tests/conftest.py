@@ -7,8 +7,10 @@ import os
 import pytest
 
 from firegrid.session import build_session
+from tests.support.awkward_data import awkward_tables
+from tests.support.rows import write_data_dir
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support.compare")
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +39,15 @@ def small_data() -> str:
 def sample_data() -> str:
     """A sample data folder that is large enough to hold every kind of dirty row."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    """A data folder of border cases."""
+    return write_data_dir(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_data_dir(tmp_path_factory.mktemp("empty"))
