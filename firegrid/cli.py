@@ -76,13 +76,21 @@ def _moment(text: str) -> datetime:
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    parsers = {"str": str, "int": int, "float": float, "date": date.fromisoformat, "datetime": _moment}
+    parsers = {
+        "str": str,
+        "int": int,
+        "float": float,
+        "date": date.fromisoformat,
+        "datetime": _moment,
+    }
     parse = parsers[parameter.annotation.removesuffix(" | None")]
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=parse)
     else:
         flag = f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
+        command.add_argument(
+            flag, type=parse, default=parameter.default, help="default: %(default)s"
+        )
 
 
 def _add_stream_options(command: argparse.ArgumentParser, interval_s: float) -> None:

@@ -111,7 +111,9 @@ def city(
     return flagged.drop("city_id").orderBy(flagged.at_risk.desc(), "building_name")
 
 
-def search(spark: SparkSession, facilities: str, term: str, category: str | None = None) -> DataFrame:
+def search(
+    spark: SparkSession, facilities: str, term: str, category: str | None = None
+) -> DataFrame:
     """Show the facilities whose name contains a term."""
     return search_facilities(read_facilities(spark, facilities), {term: category}).orderBy("place")
 
@@ -137,7 +139,7 @@ def what_if(
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions from ``(spark, data_dir)`` to rows, but for the ``*_in`` table readers."""
+    """The functions from ``(spark, data_dir)`` to rows, except the ``*_in`` table readers."""
     queries = {}
     for package in (plans, streaming, models):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
@@ -150,7 +152,8 @@ def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [name for name, p in signature.parameters.items() if p.default is p.empty]
     gives_rows = signature.return_annotation == "DataFrame"
-    return required == ["spark", "data_dir"] and gives_rows and not function.__name__.endswith("_in")
+    is_reader = function.__name__.endswith("_in")
+    return required == ["spark", "data_dir"] and gives_rows and not is_reader
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
@@ -204,4 +207,6 @@ REPORTS = {
     "replay-alerts": alert_topic.replay_alerts,
     "query": query,
 }
-DEFAULT_INTERVALS_S = dict.fromkeys(["hotspot-ingest", "satellite-alerts"], satellite.POLL_INTERVAL_S)
+DEFAULT_INTERVALS_S = dict.fromkeys(
+    ["hotspot-ingest", "satellite-alerts"], satellite.POLL_INTERVAL_S
+)

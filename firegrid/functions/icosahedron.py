@@ -1,8 +1,8 @@
 """The 20 faces and 122 base cells of the public H3 hexagon grid, worked out from its orientation.
 
 A face is a triangle ``(I, J, K)``, counter-clockwise. A *spot* in its plane is a complex number,
-with the corners at ``2``, ``2 * THIRD_TURN`` and ``2 * THIRD_TURN ** 2``. The base cells are centred
-on the lattice ``i + j * THIRD_TURN`` and are numbered from north to south. Functions take arrays.
+with the corners at ``2``, ``2 * THIRD_TURN`` and ``2 * THIRD_TURN ** 2``. The base cells lie on the
+lattice ``i + j * THIRD_TURN`` and are numbered from north to south. All functions take arrays.
 """
 
 from __future__ import annotations

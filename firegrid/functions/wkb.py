@@ -112,7 +112,8 @@ def decode_batch(geometry: pa.Array) -> pa.Array:
     bounds = np.frombuffer(positions, np.int64, len(geometry) + 1, 8 * geometry.offset)
     data = np.concatenate([np.frombuffer(content or b"", np.uint8), np.zeros(_XY, np.uint8)])
 
-    sound, (ring_at, value, points, big, outline) = _find_rings(data, bounds[:-1].copy(), bounds[1:])
+    sound, rings = _find_rings(data, bounds[:-1].copy(), bounds[1:])
+    ring_at, value, points, big, outline = rings
     point_at, big_endian = _point_positions(ring_at, points), np.repeat(big == 1, points)
     x, y = (_read(data, "<f8", point_at + skip, big_endian) for skip in (0, 8))
 

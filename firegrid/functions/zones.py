@@ -33,13 +33,24 @@ _DISC_SLACK = 1e-6
 class Zone(NamedTuple):
     """A convex region, as the expressions that test it against a row's ``shape`` and ``box``.
 
-    ``near`` is plain arithmetic on the shape's box and holds wherever ``touches``, the exact test
-    for overlapping or touching, does.
+    ``near`` and ``inside`` are plain arithmetic on the box and settle most cases: a shape that is
+    not near misses the zone, and one that is inside hits it. ``exact`` decides for the rest.
     """
 
     box: Column
     near: Column
-    touches: Column
+    inside: Column
+    exact: Column
+
+    @property
+    def doubtful(self) -> Column:
+        """Whether it takes the shape itself to decide."""
+        return self.near & ~self.inside
+
+    @property
+    def touches(self) -> Column:
+        """Whether the shape overlaps or touches the zone."""
+        return self.near & (self.inside | self.exact)
 
 
 def cone_length_m(
@@ -131,16 +142,22 @@ def polygon_zone(corners: Sequence[Corner]) -> Zone:
         within = [f"{depth} >= 0" for depth in depths(f"{point}.x", f"{point}.y")]
         return " AND ".join([*within, f"{depths(*corners[-1])[0]} > 0"])
 
-    deepest = [
-        depths(f"if({y2} > {y1}, box.min_x, box.max_x)", f"if({x2} > {x1}, box.max_y, box.min_y)")[i]
-        for i, ((x1, y1), (x2, y2)) in enumerate(sides)
-    ]
+    def box_depths(far: str, close: str) -> list[str]:
+        return [
+            depths(
+                f"if({y2} > {y1}, box.{close}_x, box.{far}_x)",
+                f"if({x2} > {x1}, box.{far}_y, box.{close}_y)",
+            )[side]
+            for side, ((x1, y1), (x2, y2)) in enumerate(sides)
+        ]
+
     xs, ys = (", ".join(axis) for axis in zip(*corners))
     beyond = [f"{depth} < 0" for depth in depths("_p.x", "_p.y")]
     return Zone(
         box=box_of(f"least({xs})", f"least({ys})", f"greatest({xs})", f"greatest({ys})"),
-        near=F.expr(" AND ".join(f"{depth} >= 0" for depth in deepest)),
-        touches=_touches(polygon_of(*corners), holds, beyond),
+        near=F.expr(" AND ".join(f"{depth} >= 0" for depth in box_depths("max", "min"))),
+        inside=F.expr(" AND ".join(f"{depth} > 0" for depth in box_depths("min", "max"))),
+        exact=_exact(polygon_of(*corners), holds, beyond),
     )
 
 
@@ -162,27 +179,27 @@ def disc_zone(name: str = "disc") -> Zone:
         return f"({point}.x - {x}) * cos({angle}) + ({point}.y - {y}) * sin({angle})"
 
     def holds(point: str) -> str:
-        inner = f"{radius} * {to_side - _DISC_SLACK!r}D"
-        distance = f"sqrt(pow({point}.x - {x}, 2) + pow({point}.y - {y}, 2))"
-        return f"{distance} < {inner} OR {distance} < {radius} AND {outward(point, point)} < {inner}"
+        return f"{outward(point, point)} < {radius} * {to_side - _DISC_SLACK!r}D"
 
     outline = f"""array(array(transform(array_append(sequence(0, {DISC_CORNERS - 1}), 0), _k ->
         named_struct('x', {x} + {radius} * cos(_k * {step}), 'y', {y} + {radius} * sin(_k * {step}))
     )))"""
     nearest = [f"greatest(box.min_{axis}, least({name}.{axis}, box.max_{axis}))" for axis in "xy"]
+    widest = [f"greatest({name}.{v} - box.min_{v}, box.max_{v} - {name}.{v})" for v in "xy"]
     beyond = f"{outward('_p', 'shape[0][0][0]')} > {radius} * {to_side + _DISC_SLACK!r}D"
     return Zone(
         box=box_of(*(f"{centre} {sign} {radius}" for sign in "-+" for centre in (x, y))),
         near=planar_distance(x, y, *nearest) <= F.col(radius) * (1 + _DISC_SLACK),
-        touches=_touches(outline, holds, [beyond]),
+        inside=planar_distance("0", "0", *widest) < F.col(radius) * (to_side - _DISC_SLACK),
+        exact=_exact(outline, holds, [beyond]),
     )
 
 
-def _touches(outline: str, holds: Callable[[str], str], beyond: Sequence[str]) -> Column:
+def _exact(outline: str, holds: Callable[[str], str], beyond: Sequence[str]) -> Column:
     """The exact test, cheapest question first.
 
-    A shape with a point in the zone touches it, and usually that is its first point. One with all
-    points ``_p`` beyond the same side does not. Only the rest are compared edge by edge.
+    A shape with a point in the zone touches it, and one with all points ``_p`` beyond the same side
+    does not. Only the rest are compared edge by edge.
     """
     points = "flatten(flatten(shape))"
     inside = f"({holds('shape[0][0][0]')}) OR exists({points}, _p -> {holds('_p')})"

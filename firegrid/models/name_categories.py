@@ -27,7 +27,9 @@ def categorise_names(names: DataFrame, facilities: DataFrame) -> DataFrame:
     if not known:
         return names.withColumns({"category": F.lit(OTHER_CATEGORY), "confidence": F.lit(0.0)})
 
-    hashing = HashingTF(numFeatures=WORD_BUCKETS, binary=True, inputCol="words", outputCol="features")
+    hashing = HashingTF(
+        numFeatures=WORD_BUCKETS, binary=True, inputCol="words", outputCol="features"
+    )
     labelled = examples.withColumn("label", F.array_position(F.lit(known), F.col("category")) - 1)
     model = NaiveBayes(smoothing=SMOOTHING).fit(hashing.transform(labelled))
     return model.transform(hashing.transform(names.withColumn("words", _words("name")))).select(

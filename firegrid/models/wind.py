@@ -32,7 +32,7 @@ _SIGNALS = ["mph", "sin", "cos"]
 
 
 def wind_examples(responses: DataFrame) -> DataFrame:
-    """Each complete answer with ``last_mph`` and ``features`` from its cell's answers an hour old."""
+    """Each complete answer with ``last_mph`` and ``features``, as known an hour before it."""
     angle = day_angle("fetched_at")
     observed = materialize(
         flatten_weather(responses.where(valid_position()))
@@ -44,7 +44,8 @@ def wind_examples(responses: DataFrame) -> DataFrame:
     probes = observed.withColumn("lag", F.explode(F.lit([LEAD_S, LEAD_S + RECENT_S])))
     probes = probes.withColumn("until", add_seconds("fetched_at", -F.col("lag")))
     history, summed = observed.withColumn("n", F.lit(1)), [*_SIGNALS, "n"]
-    known = F.struct("latest", *(F.coalesce(f"sum_{name}", F.lit(0)).alias(name) for name in summed))
+    sums = (F.coalesce(f"sum_{name}", F.lit(0)).alias(name) for name in summed)
+    known = F.struct("latest", *sums)
     return (
         asof_join(probes, history, ["cell"], "until", ["fetched_at", "response_no"], summed)
         .groupBy("response_no", "fetched_at", *_SIGNALS)
@@ -80,7 +81,8 @@ def predict_wind(responses: DataFrame, predict_from: datetime = PREDICT_FROM) ->
     if training.count() >= MIN_EXAMPLES:
         solver = LinearRegression(labelCol="actual_mph", solver="normal", regParam=1e-3)
         model = solver.fit(training.withColumn("features", array_to_vector(F.col("features"))))
-        terms = (float(weight) * F.col("features")[at] for at, weight in enumerate(model.coefficients))
+        weights = model.coefficients.toArray().tolist()
+        terms = (weight * F.col("features")[at] for at, weight in enumerate(weights))
         predicted = sum(terms, F.lit(model.intercept))
     return examples.where(F.col("fetched_at") >= predict_from).select(
         "response_no",

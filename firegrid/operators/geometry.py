@@ -55,20 +55,31 @@ def distinct_shapes(df: DataFrame, *aggregates: Column) -> DataFrame:
 def in_zone(shapes: DataFrame, zone: Zone) -> DataFrame:
     """The rows whose shape overlaps or touches a constant zone."""
     near = shapes.withColumn("_zone", zone.box).where(boxes_overlap("_zone", "box"))
-    return filter_last(near.drop("_zone"), zone.touches)
+    return filter_last(near.drop("_zone"), zone.inside | zone.exact)
 
 
 def join_zones(
-    rows: DataFrame, zone: Zone, shapes: DataFrame, level: int = ZONE_LEVEL
+    rows: DataFrame,
+    zone: Zone,
+    shapes: DataFrame,
+    level: int = ZONE_LEVEL,
+    keep_shape: Column | bool = False,
 ) -> DataFrame:
-    """Pair each row with every shape that its zone overlaps or touches."""
+    """Pair each row with every shape that its zone overlaps or touches.
+
+    Most pairs are settled by their box. To spare copying it, their ``shape`` is null unless the
+    condition ``keep_shape`` asks for it.
+    """
     near = spatial_join(rows.withColumn("_zone", zone.box), shapes, "_zone", "box", level)
-    return filter_last(near.where(zone.near).drop("_zone"), zone.touches)
+    needed = F.when(~zone.inside | keep_shape, F.col("shape"))
+    pairs = compute_once(near.where(zone.near).drop("_zone"), "shape", needed)
+    return pairs.where(F.isnull("shape") | zone.exact)
 
 
-def join_cones(cones: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Pair each row with every shape that its ``cone`` overlaps or touches."""
-    return join_zones(compute_once(cones, "cone", F.col("cone")), cone_zone(), shapes)
+def join_cones(cones: DataFrame, shapes: DataFrame, keep_shape: Column | bool = False) -> DataFrame:
+    """Like :func:`join_zones`, for the zone of each row's ``cone``."""
+    cones = compute_once(cones, "cone", F.col("cone"))
+    return join_zones(cones, cone_zone(), shapes, keep_shape=keep_shape)
 
 
 def join_contained(points: DataFrame, shapes: DataFrame, lon: str, lat: str) -> DataFrame:
@@ -86,7 +97,7 @@ def join_within(
     metres: float,
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Pair the points, given as ``(lon, lat)``, with equal ``keys`` and at most ``metres`` apart."""
+    """Pair the points ``(lon, lat)`` that have equal ``keys`` and are at most ``metres`` apart."""
     lon, lat = left_at
     search_m = metres * (1 + 1e-6) + 1e-6
     north = search_m / METRES_PER_DEGREE

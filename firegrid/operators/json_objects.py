@@ -38,7 +38,8 @@ def decode_object(df: DataFrame, text: str, fields: Fields, into: str) -> DataFr
     # Asking a variant for its type is slow. It is done only if the name of a text field is followed
     # by something other than a text or null, or may be hidden behind an escape.
     not_text = rf'"(?:{"|".join(_text_fields(fields))})"\s*+:\s*+[^"n]'
-    steps = {"_parsed": parsed, "_doubtful": F.col(text).contains(r"\u00") | F.col(text).rlike(not_text)}
+    doubtful = F.col(text).contains(r"\u00") | F.col(text).rlike(not_text)
+    steps = {"_parsed": parsed, "_doubtful": doubtful}
     return compute_once(df.withColumns(steps), into, typed).drop(*steps)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firegrid.functions.grid import cell_side
+from firegrid.functions.values import constant
 
 SUMMARY_CELLS = 4096
 SUMMARY_LEVELS = (*range(0, 32, 2), 40, 62)
@@ -31,27 +32,32 @@ def kmeans_centres(points: DataFrame, k: int, tolerance: float, seed: int = 0) -
     starts = (_fit_summary(summary[:, :2], summary[:, 2], k, random) for _ in range(STARTS))
     centres = np.unique(min(starts, key=lambda start: start[0])[1], axis=0)
     for _ in range(MAX_STEPS):
-        moved = _means(points, nearest_centre(centres)["centre_no"])[:, :2]
+        moved = _means(with_nearest_centre(points, centres), F.col("centre_no"))[:, :2]
         if len(moved) == len(centres) and np.hypot(*(moved - centres).T).max() <= tolerance:
             break
         if lost := len(centres) - len(moved):
-            worst_served = points.orderBy(nearest_centre(moved)["cost"].desc(), "x", "y")
+            worst_served = with_nearest_centre(points, moved).orderBy(F.desc("cost"), "x", "y")
             moved = np.vstack([moved, worst_served.select("x", "y").take(lost)])
         centres = np.unique(moved, axis=0)
     return centres
 
 
-def nearest_centre(centres: np.ndarray) -> Column:
-    """``struct<cost, centre_no, x, y>``: the squared distance to the nearest centre, and that one.
+def with_nearest_centre(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the nearest ``centre``, its ``centre_no`` and, as ``cost``, its squared distance.
 
     Centres count from 1, and the first wins among equally near ones.
     """
-    options = ", ".join(
-        f"named_struct('cost', pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2),"
-        f" 'centre_no', {number}, 'x', {x!r}D, 'y', {y!r}D)"
-        for number, (x, y) in enumerate(centres.tolist() or [(0.0, 0.0)], 1)
+    costs = ", ".join(
+        f"(x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D)" for x, y in centres.tolist()
+    )
+    listed = constant(centres.tolist(), "array<array<double>>")
+    return (
+        points.withColumn("_costs", F.expr(f"CAST(array({costs}) AS array<double>)"))
+        .withColumn("cost", F.array_min("_costs"))
+        .withColumn("centre_no", F.expr("int(array_position(_costs, cost))"))
+        .withColumn("centre", F.get(listed, F.col("centre_no") - 1))
+        .drop("_costs")
     )
-    return F.expr(f"array_min(array({options}))")
 
 
 def _summary_cell(points: DataFrame) -> Column:
@@ -71,13 +77,12 @@ def _summary_cell(points: DataFrame) -> Column:
 def _means(points: DataFrame, group: Column) -> np.ndarray:
     """Rows of mean x, mean y and weight for a bounded grouping, in the order of the groups.
 
-    Sums of decimals, unlike sums of doubles, do not depend on the order of their terms.
+    Sums of whole numbers, unlike sums of doubles, do not depend on the order of their terms.
     """
-    means = [
-        F.expr(f"""least(max({axis}), greatest(min({axis}),
-            double(sum(CAST({axis} * weight AS DECIMAL(28, 12)))) / sum(weight)))""")
-        for axis in "xy"
-    ]
+    means = []
+    for axis in "xy":
+        total = f"double(sum(CAST(bigint({axis} * 1e9) AS DECIMAL(18)) * weight)) / 1e9"
+        means.append(F.expr(f"least(max({axis}), greatest(min({axis}), {total} / sum(weight)))"))
     rows = sorted(points.groupBy(group).agg(*means, F.sum("weight")).collect())
     return np.array([row[1:] for row in rows], float).reshape(-1, 3)
 

@@ -64,7 +64,8 @@ class _Space:
     def blocks(self, points: DataFrame, depth: int) -> DataFrame:
         """One struct ``block`` per occupied block: key, size, first member and bounds."""
         limits = [f"{end}({axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max")]
-        first = F.min(F.struct("id", *_AXES)).alias("first")
+        lowest_id = (F.min_by(name, "id").alias(name) for name in ("id", *_AXES))
+        first = F.struct(*lowest_id).alias("first")
         return (
             points.groupBy(self.block_key(depth).alias("key"))
             .agg(F.count("*").alias("size"), first, *map(F.expr, limits))
@@ -111,8 +112,9 @@ class _Space:
     def _compare_members(self, pairs: DataFrame, points: DataFrame, depth: int) -> DataFrame:
         members = points.select(self.block_key(depth), F.struct(*_AXES))
         return (
-            pairs.selectExpr("src", "dst", "a.key AS a_key", "b.key AS b_key")
+            pairs.selectExpr("src", "dst", "a.key AS a_key", "b.key AS b_key", "b")
             .join(members.toDF("a_key", "p"), "a_key")
+            .where(self._in_reach("greatest(0D, p.{0} - b.max_{0}, b.min_{0} - p.{0})"))
             .join(members.toDF("b_key", "q"), "b_key")
             .where(self._in_reach("p.{0} - q.{0}"))
             .select("src", "dst")

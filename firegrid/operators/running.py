@@ -77,7 +77,8 @@ def with_running(
 
     # Only keys with a cut take part, so the broadcast has at most two rows for each cut.
     key = F.struct(F.lit(0).alias("_any"), *keys).alias("_key")
-    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = Window.partitionBy("_key").orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.where(cuts.divide_key)
         .groupBy(key, "_slice")
@@ -147,11 +148,11 @@ def _sample_cuts(
         return None
     share = SAMPLES_PER_SLICE * min(1 / slice_rows, MAX_SLICES / rows)
     sample = df.select(*keys, *order).sample(min(share, 1.0), seed=0)
-    key_hash = F.xxhash64(F.lit(0), *keys)
+    key_hash, sort_key = F.xxhash64(F.lit(0), *keys), F.struct(*keys, *order)
     text, size, large_keys = (
         sample.withColumn("_n", F.row_number().over(Window.partitionBy(key_hash).orderBy(*order)))
         .where(F.col("_n") % SAMPLES_PER_SLICE == 0)
-        .agg(F.to_json(F.collect_list(F.struct(*keys, *order))), F.count("*"), F.collect_set(key_hash))
+        .agg(F.to_json(F.collect_list(sort_key)), F.count("*"), F.collect_set(key_hash))
         .first()
     )
     if not size:

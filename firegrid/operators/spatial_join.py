@@ -17,10 +17,11 @@ Spatial-Merge Join", 1996). Three things make that hold on uneven data:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firegrid.functions.grid import INDEX_BITS, cell_side
@@ -31,8 +32,10 @@ from firegrid.operators.frames import union_all
 MAX_SPAN_CELLS = 16
 """A box wider or higher than this many cells moves to the next coarser grid."""
 COARSER_BY_LEVELS = 5
-BLOCK_ROWS = 5_000
-"""Rows of each side that one block of a crowded cell should hold."""
+BLOCK_ROWS = 2_000
+"""A cell with more rows of one side than this is crowded."""
+BLOCKS_PER_TASK = 4
+"""Blocks grow beyond ``BLOCK_ROWS`` where one cell would fill more than this many per task."""
 CENSUS_CELLS = 1000
 """The busiest cells of each lane that the census reports; the others stay whole."""
 
@@ -75,9 +78,12 @@ def spatial_join(
     if len(census) < CENSUS_CELLS:
         shared = ", ".join(f"{cell.group}L" for cell in census) or "NULL"
         rows = {side: df.where(f"_group IN ({shared})") for side, df in rows.items()}
-    if crowded := [cell for cell in census if max(cell.left, cell.right) > block_rows]:
-        rows = {side: _in_blocks(df, side, crowded, block_rows) for side, df in rows.items()}
-        on.append("_block")
+    crowded = [cell for cell in census if max(cell.left, cell.right) > block_rows]
+    if sum(cell.left * cell.right for cell in crowded) > block_rows**2:
+        tasks, on = _join_tasks(left.sparkSession), [*on, "_block"]
+        parts = [_parts(cell, block_rows, BLOCKS_PER_TASK * tasks) for cell in crowded]
+        # A fixed number of tasks keeps adaptive execution from merging the blocks again.
+        rows = {side: _in_blocks(rows[side], side, parts).repartition(tasks, *on) for side in rows}
 
     left_rows, right_rows = (
         rows[side].select(*dict.fromkeys([*df.columns, *on]), f"_{side}_starts")
@@ -132,7 +138,8 @@ def _in_cells(df: DataFrame, box: str, side: str, levels: list[int], lanes: list
 def _census(rows: dict[str, DataFrame]) -> list[_Cell]:
     """The busiest cells in which both sides have rows: at most ``CENSUS_CELLS`` for each lane."""
     marked = union_all(
-        df.selectExpr("_lane", "_group", f"{side == 'left'} AS is_left") for side, df in rows.items()
+        df.selectExpr("_lane", "_group", f"{side == 'left'} AS is_left")
+        for side, df in rows.items()
     )
     busiest_first = Window.partitionBy("_lane").orderBy(F.expr("double(lefts) * rights").desc())
     cells = (
@@ -146,12 +153,21 @@ def _census(rows: dict[str, DataFrame]) -> list[_Cell]:
     return [_Cell(*row) for row in cells.collect()]
 
 
-def _in_blocks(rows: DataFrame, side: str, crowded: list[_Cell], block_rows: int) -> DataFrame:
-    """Deal the rows of each crowded cell into parts; every two parts meet in one ``_block``."""
-    parts = [
-        {"_group": group, "_left": -(-left // block_rows), "_right": -(-right // block_rows)}
-        for _, group, left, right in crowded
-    ]
+def _join_tasks(spark: SparkSession) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, 2 * spark.sparkContext.defaultParallelism)
+
+
+def _parts(cell: _Cell, block_rows: int, max_blocks: int) -> dict[str, int]:
+    """Into how many parts each side of a crowded cell is dealt."""
+    sizes = {"_left": cell.left, "_right": cell.right}
+    side = max(block_rows, math.sqrt(cell.left * cell.right / max_blocks))
+    parts = {name: min(math.ceil(rows / side), max_blocks) for name, rows in sizes.items()}
+    return {"_group": cell.group, **parts}
+
+
+def _in_blocks(rows: DataFrame, side: str, parts: list[dict[str, int]]) -> DataFrame:
+    """Deal the rows of each crowded cell into its parts; every two parts meet in one ``_block``."""
     layout = "array<struct<_group: bigint, _left: bigint, _right: bigint>>"
     plan = rows.sparkSession.range(1).select(F.inline(constant(parts, layout)))
     other = "right" if side == "left" else "left"

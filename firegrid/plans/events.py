@@ -58,6 +58,10 @@ def event_problems() -> Column:
     return F.when(F.col("readable"), F.array_compact(failed)).otherwise(F.lit(["unreadable"]))
 
 
+def _message_key() -> Column:
+    return F.when(is_ground_sensor(), F.col("sensor_id"))
+
+
 def event_messages(events: DataFrame) -> DataFrame:
     """One message per typed event; a ground sensor's messages carry it as their key."""
     wire = {
@@ -68,7 +72,7 @@ def event_messages(events: DataFrame) -> DataFrame:
     return events.withColumns(wire).select(
         F.col("arrival_no").alias("msg_no"),
         "received_at",
-        F.when(is_ground_sensor(), F.col("sensor_id")).alias("msg_key"),
+        _message_key().alias("msg_key"),
         encode_object(*EVENT_PAYLOAD).alias("payload"),
     )
 
@@ -98,7 +102,7 @@ def validate_messages(messages: DataFrame, events: str, quarantine: str) -> Data
 
 def publish_events(events: DataFrame, topic: Topic) -> None:
     """Publish typed events as JSON messages, keeping the arrival order of each key."""
-    topic.publish_in_order(event_messages(events))
+    topic.publish(event_messages(topic.in_order(events, _message_key(), "arrival_no")))
 
 
 def fire_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:

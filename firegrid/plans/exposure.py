@@ -11,7 +11,7 @@ from firegrid.functions.timestamps import utc_date
 from firegrid.functions.zones import wind_cone
 from firegrid.operators.coverage import covered_area_km2
 from firegrid.operators.frames import totals_per_key
-from firegrid.operators.geometry import distinct_shapes
+from firegrid.operators.geometry import distinct_shapes, join_cones
 from firegrid.operators.running import running_sum, with_running
 from firegrid.plans.events import fires_in
 from firegrid.plans.risk import threatened
@@ -37,8 +37,10 @@ def impact_summary(fires: DataFrame, facilities: DataFrame) -> DataFrame:
 def structure_exposure(fires: DataFrame, footprints: DataFrame) -> DataFrame:
     """For each located fire, the footprints in its cone, and whether it started inside one."""
     origin = ("cone.x", "cone.y")
-    holds_origin = box_holds("box", *origin) & contains_point("shape", *origin)
-    hits = threatened(fires, distinct_shapes(footprints, F.count("*").alias("structures"))).select(
+    at_origin = box_holds("box", *origin)
+    holds_origin = at_origin & contains_point("shape", *origin)
+    shapes = distinct_shapes(footprints, F.count("*").alias("structures"))
+    hits = join_cones(fires.withColumn("cone", wind_cone()), shapes, keep_shape=at_origin).select(
         "arrival_no", "structures", holds_origin.cast("int").alias("origins")
     )
     return totals_per_key(fires.select("arrival_no"), hits).selectExpr(

@@ -46,7 +46,8 @@ def extent(shapes: DataFrame) -> DataFrame:
 def in_window(shapes: DataFrame, window: Region) -> DataFrame:
     """The rows whose shape overlaps or touches the window."""
     west, south, east, north = (f"({float(limit)!r}D)" for limit in window)
-    return in_zone(shapes, polygon_zone([(west, south), (east, south), (east, north), (west, north)]))
+    corners = [(west, south), (east, south), (east, north), (west, north)]
+    return in_zone(shapes, polygon_zone(corners))
 
 
 def map_sample(footprints: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:

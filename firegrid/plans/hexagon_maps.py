@@ -46,7 +46,9 @@ def hexagon_index(facilities: DataFrame) -> DataFrame:
 
     A ring is worked out once per occupied hexagon, from any one of its facilities.
     """
-    placed = materialize(in_hexagons(facilities).withColumnRenamed("hexagon", "h3_res7"), "hexagons")
+    placed = materialize(
+        in_hexagons(facilities).withColumnRenamed("hexagon", "h3_res7"), "hexagons"
+    )
     occupied = placed.select("h3_res7", *_CENTROID).dropDuplicates(["h3_res7"])
     rings = (
         hexagon_disks(occupied, *_CENTROID, rings=1)

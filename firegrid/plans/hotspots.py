@@ -39,7 +39,9 @@ def land_poll(
     polled_at = polled_at or datetime.now(UTC)
     served = spark.read.csv(require(spark, download, "downloaded poll"), header=True)
     served = materialize(served.withColumn("_read_no", F.monotonically_increasing_id()), "poll")
-    absent = {name: F.lit(None).cast("string") for name in HOTSPOT_ROW if name not in served.columns}
+    absent = {
+        name: F.lit(None).cast("string") for name in HOTSPOT_ROW if name not in served.columns
+    }
     first_no = int(polled_at.timestamp() * ROW_NUMBERS_PER_SECOND)
     rows = with_running(served, [], ["_read_no"], {"_position": row_position()}).withColumns(
         {**absent, "row_no": F.col("_position") + first_no, "polled_at": F.lit(polled_at)}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firegrid.functions.text import contains_ignoring_case
 from firegrid.operators.geometry import join_within, readable_shapes
 from firegrid.operators.graphs import hops_from_seeds
-from firegrid.operators.kmeans import kmeans_centres, nearest_centre
+from firegrid.operators.kmeans import kmeans_centres, with_nearest_centre
 from firegrid.operators.nearest import nearest_join
 from firegrid.plans.events import fires_in
 from firegrid.plans.hotspots import FEED_REGION
@@ -40,13 +40,13 @@ def staging_sites(fires: DataFrame, sites: int = STAGING_SITES, seed: int = 0) -
     points = materialize(spots.agg(F.count("*").alias("weight")), "fire-spots")
     centres = kmeans_centres(points, sites, STAGING_TOLERANCE_DEG, seed)
     return (
-        points.select(nearest_centre(centres).alias("site"), "weight")
+        with_nearest_centre(points, centres)
         .groupBy(
-            F.col("site.centre_no").alias("site_no"),
-            F.col("site.x").alias("longitude"),
-            F.col("site.y").alias("latitude"),
+            F.col("centre_no").alias("site_no"),
+            F.col("centre")[0].alias("longitude"),
+            F.col("centre")[1].alias("latitude"),
         )
-        .agg(F.sum("weight").alias("fires"), F.expr("sum(weight * site.cost) AS cost"))
+        .agg(F.sum("weight").alias("fires"), F.expr("sum(weight * cost) AS cost"))
     )
 
 

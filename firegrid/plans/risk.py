@@ -101,10 +101,14 @@ def backfill_alerts(
     are recognised over the whole history, so a day's alerts do not depend on the range.
     """
     history = first_deliveries(read_parquet(spark, events, FIRE_EVENT, "event history"))
-    dated = history.withColumn("event_date", utc_date("event_time")).where(
-        f"event_date BETWEEN DATE'{first_day}' AND DATE'{last_day}'"
+    shapes = readable_shapes(read_facilities(spark, facilities))
+    cones = (
+        located_fires(history)
+        .select("arrival_no", "event_id", "event_time", zones.wind_cone().alias("cone"))
+        .withColumn("event_date", utc_date("event_time"))
+        .where(f"event_date BETWEEN DATE'{first_day}' AND DATE'{last_day}'")
     )
-    alerts = threatened(dated, readable_shapes(read_facilities(spark, facilities))).select(
+    alerts = join_cones(materialize(cones, "first-fires"), shapes).select(
         "arrival_no",
         "facility_id",
         "event_id",

@@ -116,14 +116,15 @@ def projected_threats(
     tip, right, left = zones.cone_corners()
     moved = [(f"({x} + move.x)", f"({y} + move.y)") for x, y in (right, left)]
     shapes = readable_shapes(facilities).withColumn("category", category())
-    return join_zones(moving, zones.polygon_zone([tip, right, *moved, left]), shapes).select(
+    present, swept = zones.cone_zone(), zones.polygon_zone([tip, right, *moved, left])
+    return join_zones(moving, swept, shapes, keep_shape=present.doubtful).select(
         "arrival_no",
         "facility_id",
         "event_id",
         "building_name",
         "category",
         "advance_m",
-        (~zones.cone_zone().touches).alias("newly_at_risk"),
+        (~present.touches).alias("newly_at_risk"),
     )
 
 
@@ -176,9 +177,11 @@ def severity_cones(events: DataFrame, facilities: DataFrame) -> DataFrame:
         ),
         "severity",
     )
-    hits = join_cones(cones, distinct_shapes(facilities, F.count("*").alias("facilities"))).select(
+    usual = zones.cone_zone("usual")
+    shapes = distinct_shapes(facilities, F.count("*").alias("facilities"))
+    hits = join_cones(cones, shapes, keep_shape=usual.doubtful).select(
         "arrival_no",
-        F.when(zones.cone_zone("usual").touches, F.col("facilities")).alias("usual_facilities"),
+        F.when(usual.touches, F.col("facilities")).alias("usual_facilities"),
         "facilities",
     )
     counts = totals_per_key(cones.select("arrival_no"), hits)

@@ -112,8 +112,9 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def export_csv(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The folder of a CSV copy of an archived feed, for the jobs that take the feed's own format."""
-    return write_csv(read_table(spark, data_dir, name), f"{storage.scratch_folder(spark, name)}/csv")
+    """The folder of a CSV copy of an archived feed, for jobs that take the feed's own format."""
+    folder = storage.scratch_folder(spark, name)
+    return write_csv(spread(read_table(spark, data_dir, name)), f"{folder}/csv")
 
 
 def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:

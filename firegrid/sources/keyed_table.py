@@ -98,7 +98,9 @@ class KeyedTable:
             self._written.pop(layer).remove()
             return 0
         manifest = self._commit(
-            lambda now: now._replace(layers=[*now.layers, layer], last_batch=batch or now.last_batch)
+            lambda now: now._replace(
+                layers=[*now.layers, layer], last_batch=batch or now.last_batch
+            )
         )
         if len(manifest.layers) > MAX_LAYERS:
             self._compact(manifest.layers)

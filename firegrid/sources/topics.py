@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -79,9 +79,9 @@ class FolderTopic:
         """Append messages; a labelled batch is appended exactly once."""
         self._table.append(messages, batch)
 
-    def publish_in_order(self, messages: DataFrame) -> None:
-        """Append messages so that, part file after part file, they stand in ``msg_no`` order."""
-        self.publish(messages.orderBy("msg_no"))
+    def in_order(self, rows: DataFrame, key: Column, order: str) -> DataFrame:
+        """The rows arranged so that their messages, part file after part file, keep ``order``."""
+        return rows.orderBy(order)
 
 
 class KafkaTopic:
@@ -112,10 +112,10 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
         to_kafka_records(messages).write.format("kafka").options(**options).mode("append").save()
 
-    def publish_in_order(self, messages: DataFrame) -> None:
-        """Send each key's messages in ``msg_no`` order, which takes one producer per key."""
-        sender = F.coalesce("msg_key", F.col("msg_no").cast("string"))
-        self.publish(messages.repartition(sender).sortWithinPartitions("msg_no"))
+    def in_order(self, rows: DataFrame, key: Column, order: str) -> DataFrame:
+        """The rows arranged so that each key's messages keep ``order``: one producer per key."""
+        sender = F.coalesce(key, F.col(order).cast("string"))
+        return rows.repartition(sender).sortWithinPartitions(order)
 
     def _load(self, reader, start: str) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}

@@ -109,7 +109,8 @@ def start_sensor_status(events: DataFrame, output: str, settings: StreamSettings
 
 def alert_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert volume and latency per feed in five-minute windows, after all alert messages."""
-    messages, output = replay_table(spark, data_dir, "alert_messages"), scratch_folder(spark, "rate")
+    messages = replay_table(spark, data_dir, "alert_messages")
+    output = scratch_folder(spark, "rates")
     start_alert_rates(messages, output, replay_settings(spark)).awaitTermination()
     return KeyedTable.open(spark, output).read()
 

@@ -33,6 +33,8 @@ REPORT = {
     "longitude": "double",
     "latitude": "double",
 }
+REPORT_KEY = ["moment", "by_satellite", "id"]
+"""With the moment in the key, a filter on it reaches the table's files."""
 CONFIRMATION = {
     "arrival_no": "bigint",
     "detection_id": "bigint",
@@ -80,7 +82,7 @@ def start_confirmation(
     """Append each match between the two streams to ``output`` once, however late a side comes."""
     spark, settings = events.sparkSession, settings.pinned(events.sparkSession)
     matches = AppendTable(spark, output, CONFIRMATION)
-    past = KeyedTable(spark, settings.state_path("reports"), REPORT, ["moment", "by_satellite", "id"])
+    past = KeyedTable(spark, settings.state_path("reports"), REPORT, REPORT_KEY)
 
     def confirm(batch: DataFrame, label: str) -> None:
         new = materialize(batch, "reports")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firegrid.functions.text import is_ground_sensor
 from firegrid.functions.timestamps import MICROS, MINUTE_S, micros_between, period_no
-from firegrid.operators.frames import cached, union_all
+from firegrid.operators.frames import cached
 from firegrid.sources.keyed_table import KeyedTable
 from firegrid.sources.storage import scratch_folder
 from firegrid.streaming.replay import replay_settings, replay_table
@@ -61,7 +61,8 @@ def stitch_episodes(pieces: DataFrame, stored: DataFrame, gap_s: int = EPISODE_G
     after_gap = micros_between(F.max("last_time").over(before), "first_time") > gap
     starts = "array_union(array(start), stored_starts)"
     return (
-        union_all([near.selectExpr(*EPISODE, "false AS is_new"), pieces.selectExpr("*", "true AS is_new")])
+        near.selectExpr(*EPISODE, "false AS is_new")
+        .unionByName(pieces.selectExpr("*", "true AS is_new"))
         .withColumn("after_gap", after_gap)
         .withColumn("episode", F.count_if("after_gap").over(in_order))
         .groupBy("sensor_id", "episode")

@@ -59,14 +59,13 @@ def throttle(
 ) -> Throttled:
     """Continue from the buildings' ``waits`` through a batch of :func:`building_alerts`."""
     turns = with_running(alerts, ["building"], ["msg_no"], {"turn": row_position()}, run_length)
-    runs = materialize(
-        turns.groupBy("building", F.expr(f"turn div {run_length} AS run")).agg(
-            F.sort_array(F.collect_list(F.struct("turn", "msg_no", "received_at", *ALERT_KEY))),
-            F.max(F.unix_micros("received_at")),
-            F.count("*"),
-        ).toDF("building", "run", "alerts", "until", "size"),
-        "runs",
+    alert = F.struct("turn", "msg_no", "received_at", *ALERT_KEY)
+    runs = turns.groupBy("building", F.expr(f"turn div {run_length} AS run")).agg(
+        F.sort_array(F.collect_list(alert)).alias("alerts"),
+        F.max(F.unix_micros("received_at")).alias("until"),
+        F.count("*").alias("size"),
     )
+    runs = materialize(runs, "runs")
     walkers = (
         runs.groupBy("building")
         .agg(F.collect_list(F.struct("run", "until")).alias("runs"), F.sum("size").alias("turns"))
@@ -88,7 +87,8 @@ def throttle(
 
 def _walk(walkers: DataFrame, quiet_s: int) -> DataFrame:
     """Move each building through its ``alerts`` and gather those that were ``notified``."""
-    start = f"struct(due, sent, last_turn, CAST(array() AS array<struct<{ddl(NOTIFICATION)}>>) AS notified)"
+    none_yet = f"CAST(array() AS array<struct<{ddl(NOTIFICATION)}>>)"
+    start = f"struct(due, sent, last_turn, {none_yet} AS notified)"
     notification = """struct(
         _alert.msg_no, _alert.received_at, _alert.event_id, _alert.building_name,
         _now.sent + 1 AS notification_no, _alert.turn - _now.last_turn - 1 AS held_before)"""

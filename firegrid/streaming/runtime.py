@@ -64,9 +64,16 @@ def start_stream(
     Scratch tables that ``handle`` makes are removed after each batch.
     """
     settings = settings.pinned(rows.sparkSession)
+    checkpoint = settings.state_path("checkpoint")
+    may_repeat = mode == "update" and storage.exists(rows.sparkSession, checkpoint)
 
     def on_batch(batch: DataFrame, number: int) -> None:
+        nonlocal may_repeat
         with storage.short_lived_scratch():
+            # A sink skips a batch that it already has, but aggregates save their state only when
+            # the batch is computed. Only the first batch after a restart can be such a repeat.
+            if may_repeat:
+                batch, may_repeat = storage.materialize(batch, "first-batch"), False
             handle(batch, f"{settings.run}-batch-{number:012d}")
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
@@ -74,7 +81,7 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(settings.interval_s * 1000)} milliseconds")
-    return writer.option("checkpointLocation", settings.state_path("checkpoint")).start()
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 def start_updating(

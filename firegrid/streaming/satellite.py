@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firegrid.functions.timestamps import iso_utc, parse_iso
-from firegrid.operators.frames import cached
 from firegrid.plans.alert_topic import alert_messages
 from firegrid.plans.events import decode_events, event_messages
 from firegrid.plans.hotspots import hotspot_events, identified_hotspots
 from firegrid.plans.risk import risk_alerts
 from firegrid.schemas import EVENT_PAYLOAD, HOTSPOT_ROW, WEATHER_RESPONSE
 from firegrid.sources.files import CSV_READ_OPTIONS, read_parquet, table_path
-from firegrid.sources.storage import require, scratch_folder
+from firegrid.sources.storage import materialize, require, scratch_folder
 from firegrid.sources.topics import BatchLimit, file_stream, open_topic
 from firegrid.streaming.dedup import first_seen
 from firegrid.streaming.live import load_targets, sent_alerts
@@ -84,8 +83,8 @@ def _start_on_new_events(
 
     def enrich(batch: DataFrame, label: str) -> None:
         responses = read_parquet(spark, weather, WEATHER_RESPONSE, "weather table")
-        with cached(batch) as firsts, cached(hotspot_events(firsts, responses)) as new_events:
-            handle(new_events, label)
+        new_events = hotspot_events(materialize(batch, "first-rows"), responses)
+        handle(materialize(new_events, "new-events"), label)
 
     rows = identified_hotspots(stream_polls(spark, polls, settings.limit))
     return start_stream(first_seen(rows, ["identity"], "row_no"), enrich, settings, "update")

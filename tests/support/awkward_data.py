@@ -1,4 +1,4 @@
-"""A small data set of border cases. Every row, and every corrupted value, is made up for the tests."""
+"""A small data set of border cases. Every row and every corrupted value is made up for tests."""
 
 from __future__ import annotations
 
@@ -54,7 +54,13 @@ UNREADABLE_SHAPES = [
     [],
 ]
 BROKEN_WKB = [None, b"", b"\x01\x03", wkb(HOUSE)[:-3], struct.pack("<BIdd", 1, 1, *spot(0, -10))]
-BROKEN_WKT = ["", "POLYGON EMPTY", "POINT (1 2)", wkt(HOUSE)[:-1], "POLYGON ((0 0 1, 1 0 1, 1 1 1, 0 0 1))"]
+BROKEN_WKT = [
+    "",
+    "POLYGON EMPTY",
+    "POINT (1 2)",
+    wkt(HOUSE)[:-1],
+    "POLYGON ((0 0 1, 1 0 1, 1 1 1, 0 0 1))",
+]
 STORED_WKB = [
     *(wkb(shape) for shape in READABLE_SHAPES + UNREADABLE_SHAPES),
     wkb(HOUSE, ">"),
@@ -62,10 +68,38 @@ STORED_WKB = [
     *BROKEN_WKB,
 ]
 
-NAMES = ["Unknown", "Unknown", None, "", " Center ", 'Station "7", East\nWing', "ÉCOLE Academy", "😀 center"]
-TYPES = ["Fire Station", "fire station", "Preschool", None, "School;Clinic", "ANIMAL HOSPITAL", "fire_station"]
+NAMES = [
+    "Unknown",
+    "Unknown",
+    None,
+    "",
+    " Center ",
+    'Station "7", East\nWing',
+    "ÉCOLE Academy",
+    "😀 center",
+]
+TYPES = [
+    "Fire Station",
+    "fire station",
+    "Preschool",
+    None,
+    "School;Clinic",
+    "ANIMAL HOSPITAL",
+    "fire_station",
+]
 EVENT_IDS = ["sim_1", "simX", "sim", "SIM_1", "stress-test-1", " sim_1", "", "é", "z", "😀"]
-BROKEN_JSON = [None, "", "{", "[]", "null", "7", '{"event_id": "a"} x', "{}{}", '[{"event_id": "a"}]', "{}"]
+BROKEN_JSON = [
+    None,
+    "",
+    "{",
+    "[]",
+    "null",
+    "7",
+    '{"event_id": "a"} x',
+    "{}{}",
+    '[{"event_id": "a"}]',
+    "{}",
+]
 ODD_TIMES = ["2026-08-10T02:00:00+02:00", "2026-02-30T00:00:00Z", "2026-08-10 00:00:00", 17, None]
 
 
@@ -76,9 +110,15 @@ def _fires() -> list[dict]:
         fire(event_id="late", is_fire=False),
         *(fire(event_id=event_id) for event_id in [*EVENT_IDS, "late", "e", "e", None, None]),
         *(fire(sensor_id=sensor) for sensor in ["sensor_", "sensorX", "Sensor_1", "", None]),
-        *(fire(wind_speed_mph=mph, wind_direction_deg=deg, event_id=f"w{deg}") for mph, deg in winds),
+        *(
+            fire(wind_speed_mph=mph, wind_direction_deg=deg, event_id=f"w{deg}")
+            for mph, deg in winds
+        ),
         *(fire(latitude=lat, longitude=lon, event_id=f"p{lon}") for lat, lon in places),
-        *(fire(event_time=at(minutes=minutes), sensor_id="sensor_2") for minutes in (61, 0, 30, 781, 1502)),
+        *(
+            fire(event_time=at(minutes=minutes), sensor_id="sensor_2")
+            for minutes in (61, 0, 30, 781, 1502)
+        ),
         *(fire(received_at=at(seconds=delay)) for delay in (-1, 30, 7200, 7200.000001)),
         fire(-2, -30, event_id="on a corner"),
         fire(-0.5, -28.5, event_id="inside", wind_speed_mph=-9.99),
@@ -105,13 +145,41 @@ def _alerts() -> list[dict]:
 
 
 def _elements() -> list[dict]:
-    inside, border = (dict(zip(("lon", "lat"), spot(*steps))) for steps in ((-0.5, -28.5), (2, -28)))
+    inside, border = (
+        dict(zip(("lon", "lat"), spot(*steps))) for steps in ((-0.5, -28.5), (2, -28))
+    )
     return [
-        {"type": "node", "id": 1, **inside, "tags": {"amenity": "children's_preschool", "name": ""}},
-        {"type": "node", "id": 1, **border, "tags": {"amenity": None, "building": "24h_CLINIC clinic"}},
-        {"type": "way", "id": 2**40, **border, "center": inside, "tags": {"emergency": "fire_station"}},
-        {"type": "relation", "id": "3", "center": inside, "tags": {"building": "school", "name": 12}},
-        {"type": "node", "lat": 32.5, "lon": -114.1, "tags": {"amenity": "police", "name": NAMES[5]}},
+        {
+            "type": "node",
+            "id": 1,
+            **inside,
+            "tags": {"amenity": "children's_preschool", "name": ""},
+        },
+        {
+            "type": "node",
+            "id": 1,
+            **border,
+            "tags": {"amenity": None, "building": "24h_CLINIC clinic"},
+        },
+        {
+            "type": "way",
+            "id": 2**40,
+            **border,
+            "center": inside,
+            "tags": {"emergency": "fire_station"},
+        },
+        {
+            "type": "relation",
+            "id": "3",
+            "center": inside,
+            "tags": {"building": "school", "name": 12},
+        },
+        {
+            "type": "node",
+            "lat": 32.5,
+            "lon": -114.1,
+            "tags": {"amenity": "police", "name": NAMES[5]},
+        },
         {"type": "node", "id": 1.5, "lat": "34", "lon": -118, "center": inside, "tags": []},
         {"type": "way", "center": 5, "tags": {"amenity": "école", "name": {"en": "School"}}},
         {},
@@ -121,7 +189,9 @@ def _elements() -> list[dict]:
 def awkward_tables() -> dict[str, list[dict]]:
     """The rows of every table."""
     fires, alerts = _fires(), _alerts()
-    not_finite = dict.fromkeys(["temperature", "wind_speed_mph"], math.nan) | {"wind_direction_deg": math.inf}
+    not_finite = dict.fromkeys(["temperature", "wind_speed_mph"], math.nan) | {
+        "wind_direction_deg": math.inf
+    }
     mistyped = [
         {"latitude": "34"},
         {"is_fire": "true", "temperature": True},
@@ -138,19 +208,41 @@ def awkward_tables() -> dict[str, list[dict]]:
         '{"type":"Feature","geometry":null}',
         *BROKEN_JSON,
     ]
-    points = [(-0.5, -28.5), (-0.5, -28.5), (2, -28), (-2, -30), (20, 20), (-38, 0), (302, 302), (0, 0)]
+    points = [
+        (-0.5, -28.5),
+        (-0.5, -28.5),
+        (2, -28),
+        (-2, -30),
+        (20, 20),
+        (-38, 0),
+        (302, 302),
+        (0, 0),
+    ]
     body = json.dumps({"elements": _elements()})
     return {
         "fire_events": [*fires, fire(**not_finite), fire(latitude=math.nan, sensor_id="sensor_3")],
         "fire_messages": [
-            message(payload) for payload in [*fires, *(fire() | odd for odd in mistyped), *BROKEN_JSON]
+            message(payload)
+            for payload in [*fires, *(fire() | odd for odd in mistyped), *BROKEN_JSON]
         ],
         "hotspot_rows": [
             *(sighting(confidence=level) for level in ("low", "high", None)),
-            *(sighting(100 * step, confidence=level) for step, level in enumerate(["Low", "", None], 1)),
-            *(sighting(acq_time=time) for time in ("942", "0942", "600", "601", "2400", "", " 942", None)),
-            *(sighting(acq_date=day) for day in ("2026-08-11", "2026-08-13", "2026-02-30", "2026-8-1", None)),
-            *(sighting(latitude=lat) for lat in (" 33.93745 ", "3.39376e1", "NaN", "34,1", "90", "-0.00001")),
+            *(
+                sighting(100 * step, confidence=level)
+                for step, level in enumerate(["Low", "", None], 1)
+            ),
+            *(
+                sighting(acq_time=time)
+                for time in ("942", "0942", "600", "601", "2400", "", " 942", None)
+            ),
+            *(
+                sighting(acq_date=day)
+                for day in ("2026-08-11", "2026-08-13", "2026-02-30", "2026-8-1", None)
+            ),
+            *(
+                sighting(latitude=lat)
+                for lat in (" 33.93745 ", "3.39376e1", "NaN", "34,1", "90", "-0.00001")
+            ),
             *(sighting(latitude="0", longitude=lon, frp=None) for lon in ("179.999", "-179.999")),
             *(sighting(0, north, polled_at=at(hours=12), frp="x") for north in (0, 10, 10)),
         ],
@@ -171,12 +263,20 @@ def awkward_tables() -> dict[str, list[dict]]:
             {"geometry": b"", "wkt": wkt(HOUSE)},
         ],
         "poi_responses": [
-            *({"fetched_at": START, "http_status": status, "body": body} for status in (200, 200, 504, None)),
+            *(
+                {"fetched_at": START, "http_status": status, "body": body}
+                for status in (200, 200, 504, None)
+            ),
             *({"fetched_at": START, "http_status": 200, "body": text} for text in BROKEN_JSON),
         ],
         "pois": [
             *(
-                {"id": poi_id, **dict(zip(("lon", "lat"), spot(*steps))), "type": kind, "name": name}
+                {
+                    "id": poi_id,
+                    **dict(zip(("lon", "lat"), spot(*steps))),
+                    "type": kind,
+                    "name": name,
+                }
                 for poi_id, names in (("1", NAMES), (None, NAMES[::-1]), ("1", NAMES[2:]))
                 for steps, kind, name in zip(points, TYPES * 2, names)
             ),
@@ -192,9 +292,18 @@ def awkward_tables() -> dict[str, list[dict]]:
             for no, alert in enumerate(alerts[:40])
         ],
         "alert_messages": [
-            *(message(alert, at(minutes=10 * no)) for no, alert in enumerate(alerts[20:] + alerts[:3])),
-            *(message(alerts[0] | {"event_time": text, "building_geom": str(text)}) for text in ODD_TIMES),
-            *(message(alerts[1] | {name: None}) for name in ("event_id", "building_name", "building_geom")),
+            *(
+                message(alert, at(minutes=10 * no))
+                for no, alert in enumerate(alerts[20:] + alerts[:3])
+            ),
+            *(
+                message(alerts[0] | {"event_time": text, "building_geom": str(text)})
+                for text in ODD_TIMES
+            ),
+            *(
+                message(alerts[1] | {name: None})
+                for name in ("event_id", "building_name", "building_geom")
+            ),
             *map(message, BROKEN_JSON),
         ],
         "cities": [

@@ -75,7 +75,9 @@ def wkt(shape: Shape) -> str:
     """The shape as WKT."""
 
     def spell(part) -> str:
-        return "{!r} {!r}".format(*part) if isinstance(part, tuple) else f"({', '.join(map(spell, part))})"
+        if isinstance(part, tuple):
+            return "{!r} {!r}".format(*part)
+        return f"({', '.join(map(spell, part))})"
 
     return f"POLYGON {spell(shape[0])}" if len(shape) == 1 else f"MULTIPOLYGON {spell(shape)}"
 
@@ -127,7 +129,9 @@ def weather(fetched_at: datetime = START, mph: object = 10, from_deg: object = 0
 def arrow_table(layout: Layout, rows: Iterable[dict], first_no: int = 1) -> pa.Table:
     """The rows in a layout. Missing fields are null, but a leading ``bigint`` numbers the rows."""
     key, kind = next(iter(layout.items()))
-    numbered = [{key: no, **row} if kind == "bigint" else row for no, row in enumerate(rows, first_no)]
+    numbered = [
+        {key: no, **row} if kind == "bigint" else row for no, row in enumerate(rows, first_no)
+    ]
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in layout.items()])
     return pa.Table.from_pylist(numbered, schema)
 

@@ -50,7 +50,9 @@ def test_ids_are_those_of_the_standard(spark, resolution):
 def test_parent_and_ring_are_those_of_the_standard(spark):
     place = spark.createDataFrame([(37.7752702151959, -122.418307270836)], "lat double, lon double")
     disk = hexagon_disks(place, "lon", "lat", rings=1, resolution=9)
-    parents = dict(disk.select(*map(cell_to_hex, ["hexagon", hexagon_parent("hexagon", 5)])).collect())
+    parents = dict(
+        disk.select(*map(cell_to_hex, ["hexagon", hexagon_parent("hexagon", 5)])).collect()
+    )
     assert set(parents) == {f"892830828{end}ffff" for end in "0f 0b 73 77 3b 07 03".split()}
     assert set(parents.values()) == {"85283083fffffff"}
 
@@ -80,7 +82,10 @@ def test_wide_disks_are_complete_across_the_edges_of_faces(spark):
 
 
 def test_index_overview_and_view_agree(spark, sample_data):
-    index = {row.facility_id: row for row in hexagon_maps.hexagon_cell_index(spark, sample_data).collect()}
+    index = {
+        row.facility_id: row
+        for row in hexagon_maps.hexagon_cell_index(spark, sample_data).collect()
+    }
     overview = dict(hexagon_maps.hexagon_density_overview(spark, sample_data).collect())
     assert overview == Counter(row.h3_res4_hex for row in index.values())
     assert all(len(row.neighbours) == 6 for row in index.values())

@@ -22,7 +22,9 @@ def results(request, spark, sample_data, awkward_data, empty_data):
     def run(query: str, data: str):
         return queries[query](spark, folders[data]).toArrow(), folders[data]
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
     yield {(case["query"], case["data"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
