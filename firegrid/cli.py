@@ -25,6 +25,9 @@ SHOWN_ROWS = 50
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. SIGINT and SIGTERM stop a stream cleanly."""
     options = vars(build_parser().parse_args(argv))
+    if not inspect.signature(options["function"]).parameters:
+        options["function"]()
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("firegrid").setLevel(logging.INFO)
     spark, stop = build_session(), Event()

@@ -156,6 +156,12 @@ def _is_query(function: Callable) -> bool:
     return required == ["spark", "data_dir"] and gives_rows and not is_reader
 
 
+def list_queries() -> None:
+    """List the named queries with their purpose."""
+    for name, function in named_queries().items():
+        print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a named query on a data folder; show its first rows, and save all to a new folder."""
     queries = named_queries()
@@ -205,6 +211,7 @@ REPORTS = {
     "what-if": what_if,
     "latency": monitoring.check_latency,
     "replay-alerts": alert_topic.replay_alerts,
+    "list-queries": list_queries,
     "query": query,
 }
 DEFAULT_INTERVALS_S = dict.fromkeys(

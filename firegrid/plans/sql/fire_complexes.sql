@@ -2,7 +2,8 @@ WITH RECURSIVE
 ${hotspots},
 links AS MATERIALIZED (
     SELECT a.detection_id AS src, b.detection_id AS dst
-    FROM detections a JOIN detections b ON b.latitude BETWEEN a.latitude - 0.01 AND a.latitude + 0.01
+    FROM detections a JOIN detections b
+        ON b.latitude BETWEEN a.latitude - 0.01 AND a.latitude + 0.01
     WHERE abs(epoch(a.acquired_at) - epoch(b.acquired_at)) <= 86400
         AND 2 * 6378137 * asin(least(1, sqrt(sin(radians(b.latitude - a.latitude) / 2) ** 2
             + cos(radians(a.latitude)) * cos(radians(b.latitude))

@@ -7,14 +7,18 @@ near AS MATERIALIZED (
 ),
 edge_tests AS (
     SELECT a_id, b_id, identical,
-        bool_or(least(a.x1, a.x2) <= greatest(b.x1, b.x2) AND least(b.x1, b.x2) <= greatest(a.x1, a.x2)
-            AND least(a.y1, a.y2) <= greatest(b.y1, b.y2) AND least(b.y1, b.y2) <= greatest(a.y1, a.y2)
+        bool_or(least(a.x1, a.x2) <= greatest(b.x1, b.x2)
+            AND least(b.x1, b.x2) <= greatest(a.x1, a.x2)
+            AND least(a.y1, a.y2) <= greatest(b.y1, b.y2)
+                AND least(b.y1, b.y2) <= greatest(a.y1, a.y2)
             AND sign((b.x2 - b.x1) * (a.y1 - b.y1) - (b.y2 - b.y1) * (a.x1 - b.x1))
                 * sign((b.x2 - b.x1) * (a.y2 - b.y1) - (b.y2 - b.y1) * (a.x2 - b.x1)) <= 0
             AND sign((a.x2 - a.x1) * (b.y1 - a.y1) - (a.y2 - a.y1) * (b.x1 - a.x1))
-                * sign((a.x2 - a.x1) * (b.y2 - a.y1) - (a.y2 - a.y1) * (b.x2 - a.x1)) <= 0) AS meets,
+                * sign((a.x2 - a.x1) * (b.y2 - a.y1) - (a.y2 - a.y1) * (b.x2 - a.x1)) <= 0)
+                    AS meets,
         count(*) FILTER ((b.y1 > a.y1) != (b.y2 > a.y1)
-            AND a.x1 < b.x1 + (b.x2 - b.x1) * (a.y1 - b.y1) / (b.y2 - b.y1)) % 2 = 1 AS starts_inside
+            AND a.x1 < b.x1 + (b.x2 - b.x1) * (a.y1 - b.y1) / (b.y2 - b.y1)) % 2 = 1
+                AS starts_inside
     FROM near JOIN edges a ON a.id = a_id JOIN edges b ON b.id = b_id
     GROUP BY a_id, b_id, identical, a.polygon_no, a.ring_no, a.edge_no
 )

@@ -6,7 +6,8 @@ SELECT response_no, element_no, element_type, id, lat, lon,
             'hospital|clinic|doctors|school|college|university|fire_station|police|pharmacy')
             THEN 'amenity'
         WHEN element_type IN ('node', 'way')
-            AND regexp_matches(emergency, 'hospital|ambulance_station|fire_station') THEN 'emergency'
+            AND regexp_matches(emergency, 'hospital|ambulance_station|fire_station')
+                THEN 'emergency'
         WHEN element_type IN ('node', 'way')
             AND regexp_matches(building, 'hospital|school|university|college|clinic|fire_station')
             THEN 'building'

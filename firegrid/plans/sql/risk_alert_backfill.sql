@@ -3,7 +3,8 @@ ${events},
 origins AS (
     SELECT arrival_no AS id, * FROM fires
     WHERE event_time IS NOT NULL
-        AND (event_id IS NULL OR arrival_no IN (SELECT min(arrival_no) FROM events GROUP BY event_id))
+        AND (event_id IS NULL OR arrival_no IN (SELECT min(arrival_no) FROM events
+            GROUP BY event_id))
 ),
 ${cones},
 ${facility_shapes},

@@ -28,7 +28,8 @@ elements AS (
         string_split(replace(coalesce(amenity, building, emergency, 'Unknown'), '_', ' '), '')
             AS letters,
         array_to_string(list_transform(letters, lambda letter, i: if(
-            regexp_matches(letters[i - 1], '[\p{Ll}\p{Lu}\p{Lt}]'), lower(letter), upper(letter))), '')
+            regexp_matches(letters[i - 1], '[\p{Ll}\p{Lu}\p{Lt}]'), lower(letter), upper(letter))),
+                '')
             AS type
     FROM typed
 )

@@ -1,4 +1,4 @@
--- The rows of `places` with the weather last fetched in their cell by `event_time`, or the defaults.
+-- The rows of `places` with their cell's last weather by `event_time`, or the defaults.
 ${weather},
 enriched AS (
     SELECT places.*, response_no, fetched_at,

@@ -3,7 +3,8 @@ shapes AS MATERIALIZED (
     SELECT id, shape, flatten(flatten(shape)) AS points,
         list_min([p[1] FOR p IN points]) AS min_x, list_min([p[2] FOR p IN points]) AS min_y,
         list_max([p[1] FOR p IN points]) AS max_x, list_max([p[2] FOR p IN points]) AS max_y,
-        translate(regexp_replace(shape::VARCHAR, '\[([^][,]+), ([^][,]+)\]', '\1 \2', 'g'), '[]', '()')
+        translate(regexp_replace(shape::VARCHAR, '\[([^][,]+), ([^][,]+)\]', '\1 \2', 'g'), '[]',
+            '()')
             AS nested,
         if(len(shape) > 1, 'MULTIPOLYGON ' || nested, 'POLYGON ' || nested[2:-2]) AS wkt
     FROM parsed

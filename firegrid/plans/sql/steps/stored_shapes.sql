@@ -28,17 +28,20 @@ binary_rings AS (
             ::BIT::DOUBLE FOR i IN [p, p + 8]] FOR p IN range(ring_pos, pos, 16)] AS ring
     FROM walk
     WHERE ring_no > 0 AND pos <= len(bytes) + 1 AND id IN (
-        SELECT id FROM walk WHERE polygon_no = polygons AND ring_no = rings AND pos = len(bytes) + 1)
+        SELECT id FROM walk WHERE polygon_no = polygons AND ring_no = rings
+            AND pos = len(bytes) + 1)
 ),
 parsed AS (
     SELECT id, list(polygon ORDER BY polygon_no) AS shape
-    FROM (SELECT id, polygon_no, list(ring ORDER BY ring_no) AS polygon FROM binary_rings GROUP BY ALL)
+    FROM (SELECT id, polygon_no, list(ring ORDER BY ring_no) AS polygon FROM binary_rings
+        GROUP BY ALL)
     GROUP BY id
     UNION ALL
     SELECT id, TRY_CAST(if(kind = 'POLYGON', '[' || nested || ']', nested) AS DOUBLE[][][][])
     FROM (
         SELECT id, upper(regexp_extract(wkt, '\pL+')) AS kind, translate(regexp_replace(
-            regexp_replace(wkt, '\pL+', ''), '([^\s(),]+)\s+([^\s(),]+)', '[\1,\2]', 'g'), '()', '[]')
+            regexp_replace(wkt, '\pL+', ''), '([^\s(),]+)\s+([^\s(),]+)', '[\1,\2]', 'g'), '()',
+                '[]')
             AS nested
         FROM stored WHERE geometry IS NULL
     )

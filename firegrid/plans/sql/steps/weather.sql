@@ -22,7 +22,8 @@ weather AS (
         FROM fields
     )
     SELECT *,
-        temperature_f + humidity_percent + wind_speed_mph + wind_direction_deg IS NOT NULL AS complete,
+        temperature_f + humidity_percent + wind_speed_mph + wind_direction_deg IS NOT NULL
+            AS complete,
         CASE WHEN abs(latitude) < 90 AND abs(longitude) <= 180 THEN
             [floor((longitude + 180) / (360 / 4096)), floor((latitude + 90) / (360 / 4096))]
         END AS cell

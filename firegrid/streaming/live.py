@@ -46,7 +46,7 @@ def start_risk_alerts(
         with cached(batch) as fires:
             output.publish(alert_messages(risk_alerts(fires, targets, base_m)), label)
 
-    decoded = decode_events(open_topic(spark, events).stream(settings.limit))
+    decoded = decode_events(_follow(spark, events, settings))
     return start_stream(located_fires(decoded).drop("msg_key", "payload"), publish, settings)
 
 
@@ -63,8 +63,13 @@ def start_alert_sink(
         rate = total / (time.monotonic() - started)
         log.info("stored %d alerts; %d in all, %.1f per second", written, total, rate)
 
-    messages = open_topic(spark, alerts).stream(settings.limit)
-    return start_stream(storable_alerts(messages), upsert, settings)
+    return start_stream(storable_alerts(_follow(spark, alerts, settings)), upsert, settings)
+
+
+def _follow(spark: SparkSession, location: str, settings: StreamSettings) -> DataFrame:
+    """A topic's messages. A stream that keeps running may start before the topic's producer."""
+    topic = open_topic(spark, location)
+    return (topic if settings.drain else topic.create()).stream(settings.limit)
 
 
 def run_live_system(

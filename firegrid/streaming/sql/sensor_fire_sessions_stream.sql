@@ -6,7 +6,8 @@ readings AS (
     FROM events WHERE is_fire AND starts_with(sensor_id, 'sensor_') AND event_time IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY sensor_id ORDER BY event_time) AS episode
+    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY sensor_id ORDER BY event_time)
+        AS episode
     FROM readings
 )
 SELECT sensor_id, min(event_time) AS first_time, max(event_time) AS last_time,
