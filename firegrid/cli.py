@@ -14,7 +14,7 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from firegrid.commands import DEFAULT_INTERVALS_S, JOBS, REPORTS, STREAMS
+from firegrid.commands import JOBS, REPORTS, STREAMS
 from firegrid.session import build_session
 from firegrid.sources.topics import BatchLimit
 from firegrid.streaming.runtime import StreamSettings, run_stages
@@ -25,13 +25,14 @@ SHOWN_ROWS = 50
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. SIGINT and SIGTERM stop a stream cleanly."""
     options = vars(build_parser().parse_args(argv))
-    if not inspect.signature(options["function"]).parameters:
+    parameters = inspect.signature(options["function"]).parameters
+    if "spark" not in parameters:
         options["function"]()
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("firegrid").setLevel(logging.INFO)
     spark, stop = build_session(), Event()
-    if "progress" in options:
+    if "settings" in parameters or "stop" in parameters:
         for request in (signal.SIGINT, signal.SIGTERM):
             signal.signal(request, lambda *_: stop.set())
     try:
@@ -52,7 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(function=function)
         for parameter in inspect.signature(function).parameters.values():
             if parameter.name == "settings":
-                _add_stream_options(command, DEFAULT_INTERVALS_S.get(name, 0))
+                _add_stream_options(command)
             elif parameter.name not in ("spark", "stop"):
                 _add_argument(command, parameter)
     return parser
@@ -96,11 +97,9 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         )
 
 
-def _add_stream_options(command: argparse.ArgumentParser, interval_s: float) -> None:
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--progress", required=True, help="folder for saved progress and state")
-    command.add_argument(
-        "--interval-s", type=float, default=interval_s, help="between batches; default: %(default)s"
-    )
+    command.add_argument("--interval-s", type=float, help="seconds from one batch to the next")
     command.add_argument("--batch-files", type=int, help="the most input files in one batch")
     command.add_argument("--drain", action="store_true", help="work off the input, then end")
     command.add_argument("--fresh", action="store_true", help="ignore all progress saved so far")

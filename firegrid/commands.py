@@ -7,6 +7,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,7 @@ from firegrid.plans import (
     deliveries,
     essential_buildings,
     footprints,
+    hexagon_maps,
     hotspots,
     maintenance,
     monitoring,
@@ -96,6 +98,14 @@ def panel(spark: SparkSession, store: str) -> DataFrame:
     return alert_panel(read_alerts(spark, store)).orderBy("source", "place")
 
 
+def watch_panel(spark: SparkSession, stop: Event, store: str, refresh_s: float = 5) -> None:
+    """Show the panel again and again, until stopped."""
+    while True:
+        panel(spark, store).show(truncate=False)
+        if stop.wait(refresh_s):
+            return
+
+
 def city(
     spark: SparkSession,
     place: str,
@@ -180,6 +190,7 @@ JOBS = {
     "extract-pois": pois.extract_pois,
     "build-facilities": essential_buildings.build_essential_buildings,
     "build-from-raw": essential_buildings.build_from_raw,
+    "export-hexagons": hexagon_maps.export_by_hexagon,
     "extract-viewport": footprints.extract_viewport,
     "land-poll": hotspots.land_poll,
     "publish-events": publish_history,
@@ -206,6 +217,7 @@ STREAMS = {
 }
 REPORTS = {
     "panel": panel,
+    "watch-panel": watch_panel,
     "city": city,
     "search": search,
     "what-if": what_if,
@@ -214,6 +226,3 @@ REPORTS = {
     "list-queries": list_queries,
     "query": query,
 }
-DEFAULT_INTERVALS_S = dict.fromkeys(
-    ["hotspot-ingest", "satellite-alerts"], satellite.POLL_INTERVAL_S
-)

@@ -62,7 +62,7 @@ def direction(step: np.ndarray) -> np.ndarray:
 def base_cell(face: np.ndarray, point: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
     """The base cell at a lattice point, and the turn from this face's axes to those of its home.
 
-    The five faces round a pentagon stand for its five directions, so there the turn also depends
+    The five faces around a pentagon stand for its five directions, so there the turn also depends
     on the ``first`` direction in which a path leaves the centre.
     """
     base = (on_sphere(face, point) @ _CENTRES.T).argmax(axis=-1)
@@ -81,7 +81,7 @@ def _in_plane(face: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def _faces() -> np.ndarray:
-    """The corners of each face: five faces round the top corner, five below them, ten opposite."""
+    """The corners of each face: five around the top corner, five below them, ten opposite."""
     lat, lon, bearing = FIRST_FACE
     centre, east = unit_vectors(lat, lon), unit_vectors(0.0, lon + math.pi / 2)
     top, *ring = (

@@ -3,11 +3,12 @@
 ``from_json`` alone is too forgiving for a message feed: it ignores whatever follows the first
 value, and it turns any value into text. Here a payload is *readable* only if it is exactly one
 object, and a field of the wrong JSON type is null without costing the payload its other fields.
+A whole number in a text field stands for its digits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ Fields = Mapping[str, "str | Fields"]
 """Field names with their Spark SQL types; a nested mapping stands for a nested object."""
 
 _END = "_end_of_payload"
+_MAYBE_NOT_TEXT = r'^(?:[\[{]|true|false|"?-?(?:NaN|Infinity)|-?\d++(?:\.|[eE][-+]?\d++\z))'
 
 
 def decode_object(df: DataFrame, text: str, fields: Fields, into: str) -> DataFrame:
@@ -28,19 +30,14 @@ def decode_object(df: DataFrame, text: str, fields: Fields, into: str) -> DataFr
     """
     parsed = F.from_json(
         F.expr(f"""concat('[', {text}, ',{{"{_END}":', xxhash64({text}), '}}]')"""),
-        f"array<{_parsed_type({**fields, _END: 'bigint'})}>",
+        f"array<{_sql_type({**fields, _END: 'bigint'})}>",
         {"allowSingleQuotes": "false"},
     )
     typed = F.expr(f"""if(
         size(_parsed) = 2 AND get(_parsed, 1).{_END} = xxhash64({text}),
-        {_typed("get(_parsed, 0)", fields)},
+        {_typed(text, "", fields)},
         NULL)""")
-    # Asking a variant for its type is slow. It is done only if the name of a text field is followed
-    # by something other than a text or null, or may be hidden behind an escape.
-    not_text = rf'"(?:{"|".join(_text_fields(fields))})"\s*+:\s*+[^"n]'
-    doubtful = F.col(text).contains(r"\u00") | F.col(text).rlike(not_text)
-    steps = {"_parsed": parsed, "_doubtful": doubtful}
-    return compute_once(df.withColumns(steps), into, typed).drop(*steps)
+    return compute_once(df.withColumn("_parsed", parsed), into, typed).drop("_parsed")
 
 
 def encode_object(*columns: Column | str) -> Column:
@@ -48,28 +45,25 @@ def encode_object(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
 
 
-def _text_fields(fields: Fields) -> Iterator[str]:
-    for name, kind in fields.items():
-        if not isinstance(kind, str):
-            yield from _text_fields(kind)
-        elif kind == "string":
-            yield name
-
-
-def _parsed_type(kind: str | Fields) -> str:
-    """Text is parsed as a variant, which remembers the JSON type that the value really had."""
+def _sql_type(kind: str | Fields) -> str:
     if isinstance(kind, str):
-        return "variant" if kind == "string" else kind
-    return f"struct<{', '.join(f'`{name}`: {_parsed_type(kind[name])}' for name in kind)}>"
+        return kind
+    return f"struct<{', '.join(f'`{name}`: {_sql_type(kind[name])}' for name in kind)}>"
 
 
-def _typed(value: str, kind: str | Fields) -> str:
+def _typed(text: str, path: str, kind: str | Fields) -> str:
+    """SQL for the parsed value at ``path``, or null if the payload holds another type there."""
+    value = f"get(_parsed, 0){path}"
     if not isinstance(kind, str):
-        fields = ", ".join(f"'{name}', {_typed(f'{value}.`{name}`', kind[name])}" for name in kind)
-        return f"if({value} IS NULL, NULL, named_struct({fields}))"
+        fields = (f"'{name}', {_typed(text, f'{path}.{name}', kind[name])}" for name in kind)
+        return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
     if kind == "double":
         return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
     if kind == "string":
-        text_or_whole = rf"schema_of_variant({value}) RLIKE r'^(STRING|BIGINT|DECIMAL\(\d+,0\))$'"
-        return f"if(NOT _doubtful OR {text_or_whole}, try_cast({value} AS STRING), NULL)"
+        # Only for the rare text that looks like another type is the payload parsed a second time.
+        json_type = f"schema_of_variant(variant_get(try_parse_json({text}), '${path}'))"
+        return f"""CASE
+            WHEN left({value}, 32) NOT RLIKE r'{_MAYBE_NOT_TEXT}' THEN {value}
+            WHEN {value} IS NOT NULL AND {json_type} = 'STRING' THEN {value}
+        END"""
     return value

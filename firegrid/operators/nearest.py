@@ -16,7 +16,9 @@ from firegrid.functions.measures import planar_distance
 from firegrid.operators.frames import first_per_key, union_all
 from firegrid.sources.storage import materialize
 
-LEVELS = (4, 7, 10, 13, 16)
+LEVELS = tuple(range(4, 29, 3))
+SITES_PER_CELL = 8
+"""The descent ends on the first grid whose cells all hold at most this many sites."""
 
 
 def nearest_join(points: DataFrame, sites: DataFrame, point_id: str, site_id: str) -> DataFrame:
@@ -27,7 +29,8 @@ def nearest_join(points: DataFrame, sites: DataFrame, point_id: str, site_id: st
     """
     details = [name for name in sites.columns if name not in ("x", "y", site_id)]
     sites = materialize(first_per_key(sites, ["x", "y"], [site_id]), "sites")
-    summaries = materialize(_summaries(points, sites), "site-grids")
+    levels = _levels(sites)
+    summaries = materialize(_summaries(points, sites, levels), "site-grids")
 
     def grid(kind: str, level: int) -> DataFrame:
         return summaries.where(f"kind = '{kind}' AND level = {level}").selectExpr(
@@ -35,14 +38,14 @@ def nearest_join(points: DataFrame, sites: DataFrame, point_id: str, site_id: st
         )
 
     # On the coarsest grid, 16 by 8 cells, every cell's parent is the whole map.
-    candidates = grid("point", LEVELS[0]).selectExpr("point_cell", "point_cell AS site_cell")
+    candidates = grid("point", levels[0]).selectExpr("point_cell", "point_cell AS site_cell")
     candidates = candidates.distinct()
-    for level in LEVELS:
+    for level in levels:
         pairs = candidates.join(grid("point", level), "point_cell")
         pairs = _could_be_nearest(pairs.join(grid("site", level), "site_cell"))
         candidates = pairs.selectExpr("point_child AS point_cell", "site_child AS site_cell")
 
-    finest = _cell("x", "y", LEVELS[-1])
+    finest = _cell("x", "y", levels[-1])
     shortlists = candidates.join(
         sites.select(finest.alias("site_cell"), F.struct(*sites.columns).alias("site")), "site_cell"
     )
@@ -66,7 +69,15 @@ def _cell(x: str, y: str, level: int) -> Column:
     return F.expr(f"shiftleft({column}, {INDEX_BITS}) | {row}")
 
 
-def _summaries(points: DataFrame, sites: DataFrame) -> DataFrame:
+def _levels(sites: DataFrame) -> tuple[int, ...]:
+    """The grids on which some cell is crowded with sites, and the next one."""
+    cells = sites.select(F.posexplode(F.array(*(_cell("x", "y", level) for level in LEVELS))))
+    crowded = cells.groupBy("pos", "col").count().where(F.col("count") > SITES_PER_CELL)
+    (last,) = crowded.agg(F.coalesce(F.max("pos"), F.lit(-1))).first()
+    return LEVELS[: last + 2]
+
+
+def _summaries(points: DataFrame, sites: DataFrame, levels: tuple[int, ...]) -> DataFrame:
     """The tight box of every occupied cell of every level, for both kinds."""
     limits = {f"{end}_{axis}": (end, axis) for end in ("min", "max") for axis in "xy"}
     finest = (
@@ -74,13 +85,13 @@ def _summaries(points: DataFrame, sites: DataFrame) -> DataFrame:
             df.select(F.lit(kind).alias("kind"), "x", "y")
             for kind, df in (("point", points), ("site", sites))
         )
-        .groupBy("kind", _cell("x", "y", LEVELS[-1]))
+        .groupBy("kind", _cell("x", "y", levels[-1]))
         .agg(*(F.expr(f"{end}({axis}) AS {name}") for name, (end, axis) in limits.items()))
     )
-    cells = [_cell("min_x", "min_y", level) for level in LEVELS]
+    cells = [_cell("min_x", "min_y", level) for level in levels]
     ancestors = [
         F.struct(F.lit(level).alias("level"), parent.alias("parent"), cell.alias("cell"))
-        for level, parent, cell in zip(LEVELS, [F.lit(0).cast("bigint"), *cells], cells)
+        for level, parent, cell in zip(levels, [F.lit(0).cast("bigint"), *cells], cells)
     ]
     box = F.struct(*(F.expr(f"{end}({name})").alias(name) for name, (end, _) in limits.items()))
     return (

@@ -2,17 +2,18 @@
 
 Catalyst can run a join on a geometric predicate only as a nested loop. Here each row goes to the
 cells that its box touches and rows meet cell by cell (Patel and DeWitt, "Partition Based
-Spatial-Merge Join", 1996). Three things make that hold on uneven data:
+Spatial-Merge Join", 1996). Four things make that hold on uneven data:
 
 * A pair that shares several cells is kept only in the first of them, so no second shuffle has to
   remove repeats (Dittrich and Seeger, "Data Redundancy and Duplicate Detection in Spatial Join
   Processing", 2000).
 * An outsized box moves to a coarser grid instead of filling millions of cells, and a pair meets
   on the coarser grid of its two rows.
-* A census of the cells finds the crowded ones and cuts them into blocks for separate tasks.
+* A census of the cells finds the crowded ones, which are cut into blocks for separate tasks.
   Adaptive execution alone would miss them: it measures bytes, while the work is the product of
-  the two row counts. If the sides share only a few cells, as a small batch of fires does with a
-  large table, the census also keeps all other rows out of the shuffle.
+  the two row counts.
+* If the census shows that one side occupies few cells, as a batch of fires does, their ids are
+  broadcast to keep the rest of the other side out of the shuffle.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from firegrid.functions.grid import INDEX_BITS, cell_side
@@ -32,19 +33,26 @@ from firegrid.operators.frames import union_all
 MAX_SPAN_CELLS = 16
 """A box wider or higher than this many cells moves to the next coarser grid."""
 COARSER_BY_LEVELS = 5
+
 BLOCK_ROWS = 2_000
 """A cell with more rows of one side than this is crowded."""
 BLOCKS_PER_TASK = 4
 """Blocks grow beyond ``BLOCK_ROWS`` where one cell would fill more than this many per task."""
-CENSUS_CELLS = 1000
-"""The busiest cells of each lane that the census reports; the others stay whole."""
+MAX_SPLIT_CELLS = 1000
+"""The busiest crowded cells are split; any further ones stay whole."""
+
+MAX_BROADCAST_CELLS = 1_000_000
+MIN_PRUNED_ROWS = 100_000
+
+_OTHER = {"left": "right", "right": "left"}
+
 
+class _Census(NamedTuple):
+    """The lanes in which rows meet, the busiest crowded cells, and the sides worth pruning."""
 
-class _Cell(NamedTuple):
-    lane: int
-    group: int
-    left: int
-    right: int
+    lanes: list[int]
+    crowded: list[Row]
+    prunable: list[str]
 
 
 def spatial_join(
@@ -73,15 +81,15 @@ def spatial_join(
             for side, (df, box) in sides.items()
         }
 
-    census = _census(in_cells([2 * level + own for level in levels for own in (0, 1)]))
-    rows = in_cells(sorted({cell.lane for cell in census}) or [2 * level])
-    if len(census) < CENSUS_CELLS:
-        shared = ", ".join(f"{cell.group}L" for cell in census) or "NULL"
-        rows = {side: df.where(f"_group IN ({shared})") for side, df in rows.items()}
-    crowded = [cell for cell in census if max(cell.left, cell.right) > block_rows]
-    if sum(cell.left * cell.right for cell in crowded) > block_rows**2:
+    census = _census(in_cells([2 * z + own for z in levels for own in (0, 1)]), block_rows)
+    placed = in_cells(census.lanes or [2 * level])
+    rows = dict(placed)
+    for side in census.prunable:
+        occupied = F.broadcast(placed[_OTHER[side]].select("_group").distinct())
+        rows[side] = placed[side].join(occupied, "_group", "left_semi")
+    if sum(cell.left_rows * cell.right_rows for cell in census.crowded) > block_rows**2:
         tasks, on = _join_tasks(left.sparkSession), [*on, "_block"]
-        parts = [_parts(cell, block_rows, BLOCKS_PER_TASK * tasks) for cell in crowded]
+        parts = [_parts(cell, block_rows, BLOCKS_PER_TASK * tasks) for cell in census.crowded]
         # A fixed number of tasks keeps adaptive execution from merging the blocks again.
         rows = {side: _in_blocks(rows[side], side, parts).repartition(tasks, *on) for side in rows}
 
@@ -93,7 +101,7 @@ def spatial_join(
     # Catalyst takes a decoded shape for a few bytes and would broadcast far too large a table.
     return (
         left_rows.join(right_rows.hint("merge"), on)
-        .where(in_first_shared_cell & boxes_overlap(left_box, right_box))
+        .where(in_first_shared_cell & boxes_overlap(left_box, right_box) & bool(census.lanes))
         .select(*dict.fromkeys([*left.columns, *right.columns]))
     )
 
@@ -122,8 +130,7 @@ def _in_cells(df: DataFrame, box: str, side: str, levels: list[int], lanes: list
         return f"posexplode(sequence({first}, {last})) AS (_{axis}_step, _{axis})"
 
     return (
-        df.selectExpr("*", f"{own_level} AS _own")
-        .selectExpr("*", f"inline(array({grids}))")
+        df.selectExpr("*", f"{own_level} AS _own", f"inline(array({grids}))")
         .where(f"if((_lane & 1) = 0, _own {even_lane} _level, _own {odd_lane} _level)")
         .selectExpr("*", indices("x", 180), indices("y", 90))
         .selectExpr(
@@ -135,22 +142,41 @@ def _in_cells(df: DataFrame, box: str, side: str, levels: list[int], lanes: list
     )
 
 
-def _census(rows: dict[str, DataFrame]) -> list[_Cell]:
-    """The busiest cells in which both sides have rows: at most ``CENSUS_CELLS`` for each lane."""
-    marked = union_all(
-        df.selectExpr("_lane", "_group", f"{side == 'left'} AS is_left")
-        for side, df in rows.items()
-    )
-    busiest_first = Window.partitionBy("_lane").orderBy(F.expr("double(lefts) * rights").desc())
-    cells = (
+def _census(rows: dict[str, DataFrame], block_rows: int) -> _Census:
+    """One job that returns a row of totals for each lane and a row for each cell to be split."""
+    marked = union_all(df.selectExpr("_lane", "_group", f"'{s}' AS side") for s, df in rows.items())
+    is_crowded = f"least(lefts, rights) > 0 AND greatest(lefts, rights) > {block_rows}"
+    totals = [
+        F.expr(total)
+        for side, other in _OTHER.items()
+        for total in (
+            f"sum({side}s) AS {side}_rows",
+            f"sum(if({other}s = 0, {side}s, 0)) AS {side}_unmatched",
+            f"count_if({side}s > 0) AS {side}_cells",
+        )
+    ]
+    found = (
         marked.groupBy("_lane", "_group")
-        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
-        .where("lefts > 0 AND rights > 0")
-        .withColumn("place", F.row_number().over(busiest_first))
-        .where(f"place <= {CENSUS_CELLS}")
-        .drop("place")
+        .agg(*(F.expr(f"count_if(side = '{side}') AS {side}s") for side in rows))
+        .selectExpr("*", f"explode(if({is_crowded}, array(NULL, _group), array(NULL))) AS cell")
+        .groupBy("_lane", "cell")
+        .agg(*totals)
+        .orderBy(F.isnotnull("cell"), F.expr("-double(left_rows) * right_rows"))
+        .take(MAX_SPLIT_CELLS)
     )
-    return [_Cell(*row) for row in cells.collect()]
+    lanes = [row for row in found if row.cell is None and row.left_rows > row.left_unmatched]
+
+    def total(name: str) -> int:
+        return sum(lane[name] for lane in lanes)
+
+    prunable = [
+        side
+        for side, other in _OTHER.items()
+        if total(f"{other}_cells") <= MAX_BROADCAST_CELLS
+        and total(f"{side}_unmatched") > max(MIN_PRUNED_ROWS, total(f"{other}_rows"))
+    ]
+    crowded = [row for row in found if row.cell is not None]
+    return _Census([lane["_lane"] for lane in lanes], crowded, prunable)
 
 
 def _join_tasks(spark: SparkSession) -> int:
@@ -158,23 +184,22 @@ def _join_tasks(spark: SparkSession) -> int:
     return max(partitions, 2 * spark.sparkContext.defaultParallelism)
 
 
-def _parts(cell: _Cell, block_rows: int, max_blocks: int) -> dict[str, int]:
+def _parts(cell: Row, block_rows: int, max_blocks: int) -> dict[str, int]:
     """Into how many parts each side of a crowded cell is dealt."""
-    sizes = {"_left": cell.left, "_right": cell.right}
-    side = max(block_rows, math.sqrt(cell.left * cell.right / max_blocks))
-    parts = {name: min(math.ceil(rows / side), max_blocks) for name, rows in sizes.items()}
-    return {"_group": cell.group, **parts}
+    sizes = {"_left": cell.left_rows, "_right": cell.right_rows}
+    part_rows = max(block_rows, math.sqrt(math.prod(sizes.values()) / max_blocks))
+    parts = {name: min(math.ceil(rows / part_rows), max_blocks) for name, rows in sizes.items()}
+    return {"_group": cell.cell, **parts}
 
 
 def _in_blocks(rows: DataFrame, side: str, parts: list[dict[str, int]]) -> DataFrame:
     """Deal the rows of each crowded cell into its parts; every two parts meet in one ``_block``."""
     layout = "array<struct<_group: bigint, _left: bigint, _right: bigint>>"
     plan = rows.sparkSession.range(1).select(F.inline(constant(parts, layout)))
-    other = "right" if side == "left" else "left"
     return (
         rows.join(F.broadcast(plan), "_group", "left")
         .fillna(1, ["_left", "_right"])
         .withColumn(f"_{side}_part", F.pmod(F.xxhash64(*rows.columns), F.col(f"_{side}")))
-        .withColumn(f"_{other}_part", F.expr(f"explode(sequence(0, _{other} - 1))"))
+        .withColumn(f"_{_OTHER[side]}_part", F.expr(f"explode(sequence(0, _{_OTHER[side]} - 1))"))
         .withColumn("_block", F.expr("_left_part * _right + _right_part"))
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from firegrid.sources.buildings import read_footprints, replace_by_cell
 from firegrid.sources.files import export_csv, table_path
 from firegrid.sources.storage import require, scratch_folder
 
-log = logging.getLogger(__name__)
-
 _LABELS = ["poi_id", "building_type", "building_name", "centroid_lon", "centroid_lat", "cell"]
 
 
@@ -58,9 +54,7 @@ def build_from_raw(spark: SparkSession, deliveries: str, responses: str, output:
     ingest_footprints(spark, deliveries, f"{output}/footprints")
     pois = extract_pois(spark, responses, f"{output}/pois")
     facilities = label_footprints(read_footprints(spark, f"{output}/footprints"), pois)
-    table = replace_by_cell(facilities, f"{output}/facilities")
-    log.info("wrote %d facilities to %s/facilities", table.count(), output)
-    return table
+    return replace_by_cell(facilities, f"{output}/facilities")
 
 
 def essential_buildings_build(spark: SparkSession, data_dir: str) -> DataFrame:

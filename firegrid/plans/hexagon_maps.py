@@ -10,9 +10,9 @@ from firegrid.functions.hexagons import disk_steps, hexagon_of, hexagon_parent
 from firegrid.functions.text import category
 from firegrid.functions.values import valid_position
 from firegrid.operators.frames import compute_once
-from firegrid.operators.geometry import readable_shapes
+from firegrid.operators.geometry import with_shape
 from firegrid.plans.cities import CITY_MARGIN_DEG
-from firegrid.sources.buildings import facilities_in
+from firegrid.sources.buildings import facilities_in, read_facilities, replace_by_cell
 from firegrid.sources.files import read_table
 from firegrid.sources.storage import materialize
 
@@ -26,10 +26,9 @@ _CENTROID = ("centroid_lon", "centroid_lat")
 
 def in_hexagons(facilities: DataFrame) -> DataFrame:
     """The facilities whose centroid is a valid position, with that centroid and its ``hexagon``."""
-    placed = readable_shapes(facilities).where(valid_position("centroid_lat", "centroid_lon"))
-    columns = ("facility_id", "building_type", "building_name", *_CENTROID)
+    placed = with_shape(facilities).where(valid_position("centroid_lat", "centroid_lon"))
     hexagon = hexagon_of(*_CENTROID, BUILDING_RESOLUTION)
-    return compute_once(placed.select(*columns), "hexagon", hexagon)
+    return compute_once(placed.select(*facilities.columns, *_CENTROID), "hexagon", hexagon)
 
 
 def hexagon_disks(
@@ -46,9 +45,8 @@ def hexagon_index(facilities: DataFrame) -> DataFrame:
 
     A ring is worked out once per occupied hexagon, from any one of its facilities.
     """
-    placed = materialize(
-        in_hexagons(facilities).withColumnRenamed("hexagon", "h3_res7"), "hexagons"
-    )
+    placed = in_hexagons(facilities).selectExpr("facility_id", *_CENTROID, "hexagon AS h3_res7")
+    placed = materialize(placed, "hexagons")
     occupied = placed.select("h3_res7", *_CENTROID).dropDuplicates(["h3_res7"])
     rings = (
         hexagon_disks(occupied, *_CENTROID, rings=1)
@@ -91,6 +89,12 @@ def hexagon_views(
     )
 
 
+def export_by_hexagon(spark: SparkSession, facilities: str, output: str) -> DataFrame:
+    """Write the facilities with one folder per ``h3_res7`` id, replacing earlier output."""
+    placed = in_hexagons(read_facilities(spark, facilities)).withColumnRenamed("hexagon", "h3_res7")
+    return replace_by_cell(placed, output, "h3_res7")
+
+
 def hexagon_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every facility's resolution-7 hexagon, its resolution-4 parent and its neighbours."""
     return hexagon_index(facilities_in(spark, data_dir))

@@ -11,7 +11,7 @@ from firegrid.functions.grid import WEATHER_LEVEL, cell_xy
 from firegrid.functions.identity import detection_identity, uuid5
 from firegrid.functions.timestamps import acquisition_time, utc_date
 from firegrid.functions.values import Region, is_true, numeric_text, valid_position
-from firegrid.operators.frames import compute_once, first_per_key
+from firegrid.operators.frames import compute_once, first_per_key, union_all
 from firegrid.operators.running import row_position, with_running
 from firegrid.plans.weather import with_weather_at
 from firegrid.schemas import HOTSPOT_ROW
@@ -151,6 +151,31 @@ def take_unseen(rows: DataFrame, seen_ids: str) -> DataFrame:
     return unseen
 
 
+def poll_yields(rows: DataFrame) -> DataFrame:
+    """What became of the rows that each poll ``delivered``; the other four counts add up to it."""
+    identified = materialize(identified_hotspots(rows), "identified")
+    firsts = first_per_key(identified, ["identity"], ["row_no"])
+    tallies = [
+        rows.selectExpr("polled_at", "true AS is_row"),
+        identified.selectExpr("polled_at", "true AS is_usable"),
+        firsts.select("polled_at", is_confident().alias("is_published")),
+    ]
+    counts = {
+        "delivered": "count(is_row)",
+        "unusable": "count(is_row) - count(is_usable)",
+        "repeated": "count(is_usable) - count(is_published)",
+        "low_confidence": "count_if(NOT is_published)",
+        "published": "count_if(is_published)",
+    }
+    per_poll = union_all(tallies).groupBy("polled_at")
+    return per_poll.agg(*(F.expr(count).alias(name) for name, count in counts.items()))
+
+
+def hotspot_poll_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each satellite poll were unusable, repeats, too uncertain, or published."""
+    return poll_yields(hotspots_in(spark, data_dir))
+
+
 def hotspot_region_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the feed, typed, and whether it is usable."""
     rows = typed_hotspots(read_hotspots(spark, export_csv(spark, data_dir, "hotspot_rows")))

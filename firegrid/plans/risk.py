@@ -12,21 +12,25 @@ from firegrid.functions.measures import planar_distance
 from firegrid.functions.shapes import shape_to_wkt
 from firegrid.functions.timestamps import utc_date
 from firegrid.operators.frames import totals_per_key
-from firegrid.operators.geometry import distinct_shapes, join_cones, join_zones, readable_shapes
+from firegrid.operators.geometry import (
+    ZONE_LEVEL,
+    distinct_shapes,
+    join_cones,
+    join_zones,
+    readable_shapes,
+)
 from firegrid.plans.events import fires_in, located_fires
+from firegrid.plans.hotspots import detections, hotspots_in
 from firegrid.schemas import FIRE_EVENT
 from firegrid.sources.buildings import facilities_in, read_facilities
 from firegrid.sources.files import read_parquet, replace_days, table_path
 from firegrid.sources.storage import materialize, scratch_folder
 
-BUFFER_RADIUS_DEG = 500 / 111_000
-
-# The join workload: perimeters of one radius whose centres step north-east from Los Angeles.
-PERIMETERS = 999
-PERIMETER_START_LON, PERIMETER_START_LAT = -118.2437, 34.0522
-PERIMETER_STEP_DEG = 0.0001
-PERIMETER_RADIUS_DEG = 0.05
-PERIMETER_JOIN_LEVEL = 13
+# The plain buffer around a fire, and the rough figure by which its metres become degrees.
+BUFFER_RADIUS_M = 500
+BUFFER_METRES_PER_DEGREE = 111_000
+BUFFER_POWER_MW = 20
+"""Above this radiative power, the area of a satellite detection's buffer grows in proportion."""
 
 
 def alert_targets(facilities: DataFrame) -> DataFrame:
@@ -54,34 +58,26 @@ def risk_alerts(
 def first_deliveries(events: DataFrame) -> DataFrame:
     """The events without later deliveries of the same ``event_id``; those without an id all stay.
 
-    Only ids and arrival numbers are grouped, and only the few repeated ids are joined back.
+    Each column has an aggregate of its own, so the columns that nobody reads are not shuffled.
     """
-    repeated = (
-        events.where("event_id IS NOT NULL")
-        .groupBy(F.col("event_id").alias("_key"))
-        .agg(F.min("arrival_no").alias("_first"), F.count("*").alias("_deliveries"))
-        .where("_deliveries > 1")
-    )
-    # An event without an id takes a key of its own, or all of them would meet in one task.
-    return (
-        events.withColumn("_key", F.expr("coalesce(event_id, string(arrival_no))"))
-        .join(repeated, "_key", "left")
-        .where("event_id IS NULL OR _first IS NULL OR arrival_no = _first")
-        .select(*events.columns)
-    )
+    own_group = F.when(F.isnull("event_id"), F.col("arrival_no"))
+    firsts = [F.min_by(name, "arrival_no").alias(name) for name in events.drop("event_id").columns]
+    return events.groupBy("event_id", own_group).agg(*firsts).select(*events.columns)
 
 
-def stepped_perimeters(spark: SparkSession, count: int = PERIMETERS) -> DataFrame:
-    """``fire_id`` from 1 and ``disc`` for heavily overlapping fire perimeters."""
-    step = F.col("id") * PERIMETER_STEP_DEG
-    disc = zones.disc(step + PERIMETER_START_LON, step + PERIMETER_START_LAT, PERIMETER_RADIUS_DEG)
-    return spark.range(1, count + 1).select(F.col("id").alias("fire_id"), disc.alias("disc"))
+def buffer_alerts(places: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Every position paired with every facility that its buffer of ``radius_m`` touches."""
+    buffer = zones.disc("longitude", "latitude", F.col("radius_m") / BUFFER_METRES_PER_DEGREE)
+    shapes = readable_shapes(facilities)
+    return join_zones(places.withColumn("disc", buffer), zones.disc_zone(), shapes)
 
 
-def count_intersections(perimeters: DataFrame, buildings: DataFrame) -> DataFrame:
-    """The number of buildings under each perimeter, with the sum over all of them on each row."""
+def count_intersections(
+    perimeters: DataFrame, buildings: DataFrame, level: int = ZONE_LEVEL
+) -> DataFrame:
+    """The buildings under the ``disc`` of each ``fire_id``, with the sum over all on each row."""
     shapes = distinct_shapes(buildings, F.count("*").alias("intersections"))
-    pairs = join_zones(perimeters, zones.disc_zone(), shapes, PERIMETER_JOIN_LEVEL)
+    pairs = join_zones(perimeters, zones.disc_zone(), shapes, level)
     hits = pairs.select("fire_id", "intersections")
     counts = materialize(totals_per_key(perimeters.select("fire_id"), hits), "intersections")
     return counts.withColumn("total_intersections", counts.agg(F.sum("intersections")).scalar())
@@ -145,15 +141,18 @@ def risk_alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fire_buffer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facilities within 500 metres of each fire, whatever the wind."""
-    buffer = zones.disc("longitude", "latitude", BUFFER_RADIUS_DEG)
-    facilities = readable_shapes(facilities_in(spark, data_dir))
+    fires = fires_in(spark, data_dir).withColumn("radius_m", F.lit(BUFFER_RADIUS_M))
     distance = planar_distance("longitude", "latitude", "centroid_lon", "centroid_lat")
-    fires = fires_in(spark, data_dir).withColumn("disc", buffer)
-    return join_zones(fires, zones.disc_zone(), facilities).select(
+    return buffer_alerts(fires, facilities_in(spark, data_dir)).select(
         "arrival_no", "facility_id", "event_id", "building_name", distance.alias("distance_deg")
     )
 
 
-def circle_join_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facilities under each of 999 overlapping perimeters, a stress test for the join."""
-    return count_intersections(stepped_perimeters(spark), facilities_in(spark, data_dir))
+def hotspot_buffer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facilities near each satellite detection, within a buffer sized by the fire's power."""
+    growth = F.sqrt(F.greatest(F.col("frp") / BUFFER_POWER_MW, F.lit(1.0)))
+    seen = materialize(detections(hotspots_in(spark, data_dir)), "detections")
+    sized = seen.withColumn("radius_m", BUFFER_RADIUS_M * growth)
+    details = ("acquired_at", "frp", "radius_m", "building_type", "building_name")
+    pairs = buffer_alerts(sized, facilities_in(spark, data_dir))
+    return pairs.select("detection_id", "facility_id", *details)

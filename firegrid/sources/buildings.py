@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firegrid import schemas
@@ -9,6 +11,8 @@ from firegrid.functions.values import Region
 from firegrid.sources.files import read_parquet, spread, table_path
 from firegrid.sources.storage import in_ranges, materialize
 
+log = logging.getLogger(__name__)
+
 
 def read_footprints(spark: SparkSession, path: str, near: Region | None = None) -> DataFrame:
     """Footprints stored as WKB in ``geometry``, as WKT in ``wkt``, or some of each.
@@ -44,13 +48,10 @@ def replace_by_cell(facilities: DataFrame, path: str, cell: str = "cell") -> Dat
 
     Tasks take equal ranges of rows, so an ordinary cell gets one file and a crowded one several.
     """
-    (
-        in_ranges(materialize(facilities, "by-cell"), cell, "facility_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(cell)
-        .parquet(path)
-    )
+    computed = materialize(facilities, "by-cell")
+    writer = in_ranges(computed, cell, "facility_id").write.mode("overwrite").partitionBy(cell)
+    writer.option("partitionOverwriteMode", "static").parquet(path)
+    log.info("wrote %d facilities to %s", computed.count(), path)
     return facilities.sparkSession.read.schema(facilities.schema).parquet(path)
 
 

@@ -22,9 +22,10 @@ def stated_queries() -> list[str]:
 def duckdb_sql(query: str) -> str:
     """The whole statement of a named query."""
     (path,) = _PACKAGE.glob(f"*/sql/{query}.sql")
-    return _expanded(path)
+    return read_statement(path)
 
 
-def _expanded(path: Path) -> str:
+def read_statement(path: Path) -> str:
+    """The text of a SQL file with its steps filled in."""
     text = path.read_text(encoding="utf-8").strip()
-    return re.sub(r"\$\{(\w+)\}", lambda step: _expanded(_STEPS / f"{step[1]}.sql"), text)
+    return re.sub(r"\$\{(\w+)\}", lambda step: read_statement(_STEPS / f"{step[1]}.sql"), text)

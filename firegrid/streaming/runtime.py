@@ -22,13 +22,13 @@ BatchHandler = Callable[[DataFrame, str], object]
 class StreamSettings:
     """Where a stream saves its progress, and at what pace it runs.
 
-    ``drain`` makes it work off what is there and then end. ``fresh`` makes it ignore all progress
-    and state saved so far: it opens a new *run* in the progress folder, and earlier runs stay on
-    disk but are never used again.
+    Without ``interval_s`` a job keeps its own pace, which for most is as fast as it can. ``drain``
+    makes it work off what is there and then end. ``fresh`` discards all progress and state saved so
+    far: it opens a new *run* in the progress folder, and earlier runs are never read again.
     """
 
     progress: str
-    interval_s: float = 0
+    interval_s: float | None = None
     drain: bool = False
     fresh: bool = False
     limit: BatchLimit = field(default_factory=BatchLimit)
@@ -79,7 +79,7 @@ def start_stream(
     writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
     if settings.drain:
         writer = writer.trigger(availableNow=True)
-    else:
+    elif settings.interval_s:
         writer = writer.trigger(processingTime=f"{int(settings.interval_s * 1000)} milliseconds")
     return writer.option("checkpointLocation", checkpoint).start()
 

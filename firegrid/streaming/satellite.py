@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,10 @@ def stream_polls(spark: SparkSession, polls: str, limit: BatchLimit) -> DataFram
 def start_hotspot_ingest(
     spark: SparkSession, polls: str, weather: str, events: str, settings: StreamSettings
 ) -> StreamingQuery:
-    """Publish each new detection once as a weather-enriched fire event, and log how many."""
+    """Publish each new detection once as a weather-enriched fire event, and log how many.
+
+    New polls are picked up every 300 seconds, unless the settings name another interval.
+    """
     output = open_topic(spark, events).create()
 
     def publish(new_events: DataFrame, label: str) -> None:
@@ -80,6 +84,8 @@ def _start_on_new_events(
     The weather table is opened anew for each batch, since answers keep landing in it.
     """
     require(spark, weather, "weather table")
+    if settings.interval_s is None:
+        settings = replace(settings, interval_s=POLL_INTERVAL_S)
 
     def enrich(batch: DataFrame, label: str) -> None:
         responses = read_parquet(spark, weather, WEATHER_RESPONSE, "weather table")

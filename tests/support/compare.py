@@ -25,10 +25,15 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
 
 def stated_result(query: str, data_dir: str) -> pa.Table:
     """What the query's SQL statement gives on a data folder."""
+    return sql_result(duckdb_sql(query), data_dir)
+
+
+def sql_result(statement: str, data_dir: str) -> pa.Table:
+    """What DuckDB gives for a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
-        return connection.sql(duckdb_sql(query)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

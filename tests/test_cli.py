@@ -92,6 +92,8 @@ def test_extracts(spark, run, site, tmp_path, caplog):
         "extract-viewport", site / "built/footprints", tmp_path / "view", "--lat", lat, "--lon", lon
     )
     assert "found 2 buildings" in caplog.text
+    run("export-hexagons", site / "built/facilities", tmp_path / "hexagons")
+    assert len(list(tmp_path.glob("hexagons/h3_res7=*"))) == 2
 
 
 def test_a_what_if_fire_travels_to_the_dashboard_and_is_purged(spark, run, site, tmp_path, capsys):
@@ -175,8 +177,3 @@ def test_a_missing_input_stops_the_job_before_it_writes(run, tmp_path, command,
     with pytest.raises(FileNotFoundError, match=f"{missing} not found"):
         run(name, *(word if word.startswith("--") else tmp_path / word for word in words))
     assert not any(tmp_path.iterdir())
-
-
-def test_satellite_polls_are_taken_every_five_minutes_by_default():
-    options = cli.build_parser().parse_args("hotspot-ingest a b c --progress d".split())
-    assert options.interval_s == 300

@@ -67,6 +67,17 @@ def test_a_crowded_cell_is_shared_among_tasks(spark):
     assert max(shares) < sum(shares) / 2
 
 
+def test_a_few_boxes_keep_a_large_table_out_of_the_shuffle(spark, capsys):
+    corner = "id % 1000 / 10, id div 1000 / 10"
+    table = spark.range(200_000).withColumn("a", F.expr(f"struct({corner}, {corner})").cast(BOX))
+    pairs = spatial_join(table.where("id % 50000 = 7").toDF("few", "b"), table, "b", "a", 15)
+    assert sorted(pairs.select("few", "id").collect()) == [
+        (n, n) for n in range(7, 200_000, 50_000)
+    ]
+    pairs.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+
+
 def test_cones_find_the_shapes_they_touch(spark):
     dice = random.Random(3)
     speeds = [-10, -10, -9.9, -30, 4000, *(dice.uniform(-9, 5) for _ in range(40))]
