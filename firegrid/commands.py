@@ -83,13 +83,15 @@ def start_confirmation(
 
 
 def _on_topic(start: Callable, decode: Callable[[DataFrame], DataFrame] | None = None) -> Callable:
-    """The command for a stream from one topic to one output."""
+    """The command for a stream from one topic to one output, with the stream's own options."""
 
-    def command(spark: SparkSession, topic: str, output: str, settings: StreamSettings):
+    def command(spark: SparkSession, topic: str, output: str, settings: StreamSettings, **options):
         messages = open_topic(spark, topic).stream(settings.limit)
-        return start(decode(messages) if decode else messages, output, settings)
+        return start(decode(messages) if decode else messages, output, settings, **options)
 
-    command.__doc__ = start.__doc__
+    *common, _ = inspect.signature(command).parameters.values()
+    own = [p for p in inspect.signature(start).parameters.values() if p.default is not p.empty]
+    command.__signature__, command.__doc__ = inspect.Signature([*common, *own]), start.__doc__
     return command
 
 

@@ -7,6 +7,7 @@ import time
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firegrid.functions.zones import BASE_LENGTH_M
@@ -44,21 +45,29 @@ def start_risk_alerts(
 
     def publish(batch: DataFrame, label: str) -> None:
         with cached(batch) as fires:
-            output.publish(alert_messages(risk_alerts(fires, targets, base_m)), label)
+            if fires.count():
+                output.publish(alert_messages(risk_alerts(fires, targets, base_m)), label)
 
     decoded = decode_events(_follow(spark, events, settings))
     return start_stream(located_fires(decoded).drop("msg_key", "payload"), publish, settings)
 
 
 def start_alert_sink(
-    spark: SparkSession, alerts: str, store: str, settings: StreamSettings
+    spark: SparkSession, alerts: str, store: str, settings: StreamSettings, stamp: str = "received"
 ) -> StreamingQuery:
-    """Upsert the alert topic into the store, creating it if absent, and log the running total."""
+    """Upsert the alert topic into the store, creating it if absent, and log the running total.
+
+    An alert's ingestion time is when it was ``received``, which a replay reproduces, or with the
+    stamp ``now`` when it is stored, which makes the latency reports cover the whole way.
+    """
+    stamps = {"received": F.col("ingestion_ts"), "now": F.current_timestamp()}
+    if stamp not in stamps:
+        raise ValueError(f"expected the stamp {' or '.join(stamps)}, got {stamp}")
     live, started, total = AlertStore(spark, store).create(), time.monotonic(), 0
 
     def upsert(batch: DataFrame, label: str) -> None:
         nonlocal total
-        written = live.upsert(batch, label)
+        written = live.upsert(batch.withColumn("ingestion_ts", stamps[stamp]), label)
         total += written
         rate = total / (time.monotonic() - started)
         log.info("stored %d alerts; %d in all, %.1f per second", written, total, rate)
@@ -80,11 +89,12 @@ def run_live_system(
     store: str,
     settings: StreamSettings,
     stop: Event | None = None,
+    stamp: str = "received",
 ) -> None:
     """Run the risk stream and the alert sink, each from its own progress, until stopped."""
     stages = [
         lambda: start_risk_alerts(spark, events, facilities, alerts, settings.stage("risk")),
-        lambda: start_alert_sink(spark, alerts, store, settings.stage("sink")),
+        lambda: start_alert_sink(spark, alerts, store, settings.stage("sink"), stamp),
     ]
     run_stages(stages, settings.drain, stop)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from firegrid.functions.text import category, is_ground_sensor, is_real_label
 from firegrid.models import fire_readings, name_categories, wind
 from firegrid.sources.files import read_table
-from tests.support.rows import at
+from tests.support.rows import at, weather, write_data_dir
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -78,6 +78,16 @@ def test_predicted_wind_beats_the_last_known_wind(spark, data_dir):
     assert (test.predicted_mph >= 0).all()
 
 
+def test_the_last_known_wind_is_the_newest_of_the_cell_that_is_an_hour_old(spark, tmp_path):
+    speeds = [(-60, 1), (-60, 2), (-59, 3), (-30, None), (0, 4), (59, 5), (60, 6)]
+    answers = [weather(at(days=2, minutes=minutes), mph) for minutes, mph in speeds]
+    elsewhere = weather(at(days=3), latitude=10.0)
+    rows = wind.wind_nowcast(
+        spark, write_data_dir(tmp_path, weather_responses=[*answers, elsewhere])
+    )
+    assert sorted(rows.collect()) == [(5, 4, 2, 2), (6, 5, 3, 3), (7, 6, 4, 4)]
+
+
 def test_wind_predictions_do_not_see_the_last_hour(spark, sample_data):
     responses, change = read_table(spark, sample_data, "weather_responses"), at(days=3)
     gale = F.regexp_replace("body", r'("wind_speed_10m": ?)(\d)', "$19$2")

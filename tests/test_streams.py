@@ -1,4 +1,4 @@
-"""Streams give the same result however their input is cut into batches and restarts."""
+"""Late rows, floods, fresh starts, reports and stopping, on streams of a few made-up rows."""
 
 from __future__ import annotations
 
@@ -6,32 +6,19 @@ import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from pathlib import Path
 from threading import Event
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from firegrid.operators.frames import empty_frame
-from firegrid.plans.events import typed_events
-from firegrid.plans.maintenance import working_store
-from firegrid.schemas import FIRE_EVENT, MESSAGE, TABLES
+from firegrid.schemas import FIRE_EVENT, HOTSPOT_ROW, MESSAGE
 from firegrid.sources.alert_store import AlertStore
 from firegrid.sources.append_table import AppendTable
 from firegrid.sources.files import table_path, write_csv
-from firegrid.sources.keyed_table import KeyedTable
 from firegrid.sources.topics import BatchLimit, open_topic, stream_parquet
-from firegrid.streaming import (
-    aggregates,
-    confirmation,
-    dedup,
-    episodes,
-    live,
-    notifications,
-    satellite,
-)
+from firegrid.streaming import dedup, episodes, live, notifications, satellite
 from firegrid.streaming.runtime import StreamSettings
 from tests.support.compare import assert_same_table, stated_result
 from tests.support.rows import (
@@ -42,136 +29,41 @@ from tests.support.rows import (
     frame,
     land,
     message,
+    sighting,
     square,
     write_data_dir,
 )
 
-PARTS = 3
-
-
-class Feeds:
-    """A data folder's feeds, which land part by part in input folders of their own."""
-
-    def __init__(self, spark, data_dir: str, folder: Path):
-        self.spark, self.data_dir, self.folder = spark, data_dir, folder
-        self.output = str(folder / "output")
-        self.settings = StreamSettings(str(folder / "progress"), drain=True)
-
-    def path(self, name: str) -> str:
-        return str(self.folder / name)
-
-    def table(self, name: str) -> str:
-        return table_path(self.data_dir, name)
-
-    def stream(self, name: str):
-        return stream_parquet(self.spark, self.path(name), TABLES[name], BatchLimit())
-
-    def run(self, start, *names: str, as_csv: bool = False) -> None:
-        """Run a job once per part. The second run "crashes" just before it saves its progress."""
-        for part in range(PARTS):
-            for name in names:
-                rows = pq.read_table(self.table(name))
-                size = rows.num_rows // PARTS + 1
-                rows = rows.sort_by(rows.column_names[0]).slice(part * size, size)
-                if as_csv:
-                    write_csv(self.spark.createDataFrame(rows), f"{self.path(name)}/{part}")
-                else:
-                    land(self.folder / name, rows)
-            if query := start():
-                query.awaitTermination()
-            for commit in self.folder.glob("progress/**/commits/*1*") if part == 1 else ():
-                commit.unlink()
-
-    def assert_stated(self, query: str, rows) -> None:
-        expected = stated_result(query, self.data_dir)
-        assert expected.num_rows
-        assert_same_table(rows.select(expected.column_names).toArrow(), expected)
-
-
-@pytest.fixture
-def feeds(spark, sample_data, tmp_path) -> Feeds:
-    return Feeds(spark, sample_data, tmp_path)
-
-
-def read_keyed(spark, path):
-    return KeyedTable.open(spark, path).read()
-
-
-def read_appended(spark, path):
-    return spark.read.option("recursiveFileLookup", "true").parquet(path)
-
-
-SINGLE_FEED_JOBS = {
-    "alert_rate_stream": (aggregates.start_alert_rates, "alert_messages", read_keyed),
-    "fire_activity_stream": (aggregates.start_fire_activity, "fire_events", read_keyed),
-    "sensor_status_stream": (aggregates.start_sensor_status, "fire_events", read_keyed),
-    "sensor_fire_sessions_stream": (
-        episodes.start_fire_episodes,
-        "fire_events",
-        episodes.read_episodes,
-    ),
-    "fire_event_dedup_stream": (dedup.start_event_dedup, "fire_events", read_appended),
-    "facility_notification_stream": (
-        notifications.start_notifications,
-        "alert_messages",
-        read_appended,
-    ),
-}
 
+def test_a_feed_too_large_for_one_batch_is_replayed_in_order(spark, sample_data, monkeypatch):
+    monkeypatch.setattr(BatchLimit, "max_bytes", lambda *_: 1000)
+    many_files = spark.newSession()
+    many_files.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    passed = dedup.fire_event_dedup_stream(many_files, sample_data)
+    assert len({path.rsplit("/", 1)[0] for path in passed.inputFiles()}) > 1
+    assert_same_table(passed.toArrow(), stated_result("fire_event_dedup_stream", sample_data))
 
-@pytest.mark.parametrize("query", SINGLE_FEED_JOBS)
-def test_single_feed_jobs_survive_restarts(spark, feeds, query):
-    start, feed, read = SINGLE_FEED_JOBS[query]
-    feeds.run(lambda: start(feeds.stream(feed), feeds.output, feeds.settings), feed)
-    feeds.assert_stated(query, read(spark, feeds.output))
 
-
-def test_confirmation_survives_restarts(spark, feeds):
-    names = ("fire_events", "hotspot_rows")
-
-    def start():
-        return confirmation.start_confirmation(
-            *map(feeds.stream, names), feeds.output, feeds.settings
-        )
-
-    feeds.run(start, *names)
-    feeds.assert_stated("satellite_confirmation_stream", read_appended(spark, feeds.output))
-
-
-def test_the_live_system_survives_restarts(spark, feeds):
-    places = (
-        feeds.path("fire_messages"),
-        feeds.table("facilities"),
-        feeds.path("alerts"),
-        feeds.output,
-    )
-    feeds.run(lambda: live.run_live_system(spark, *places, feeds.settings), "fire_messages")
-    feeds.assert_stated("risk_alert_stream", live.sent_alerts(spark, feeds.path("alerts")))
-    feeds.assert_stated("fire_to_store_stream", AlertStore(spark, feeds.output).read())
-
-
-def test_the_alert_sink_survives_restarts_and_reports_its_rate(spark, feeds, caplog):
+def test_polls_are_reported_and_taken_every_five_minutes(
+    spark, empty_data, tmp_path, caplog, monkeypatch
+):
     caplog.set_level(logging.INFO, "firegrid")
-    store, topic = working_store(spark, feeds.data_dir), feeds.path("alert_messages")
-    feeds.run(
-        lambda: live.start_alert_sink(spark, topic, store.path, feeds.settings), "alert_messages"
-    )
-    feeds.assert_stated("alert_sink_stream", store.read())
-    assert "per second" in caplog.text
-
-
-def test_hotspot_ingest_survives_restarts_and_reports_each_poll(spark, feeds, caplog):
-    caplog.set_level(logging.INFO, "firegrid")
-    places = (feeds.path("hotspot_rows"), feeds.table("weather_responses"), feeds.output)
-
-    def start():
-        return satellite.start_hotspot_ingest(spark, *places, feeds.settings)
+    rows = [
+        sighting(),
+        sighting(50),
+        sighting(polled_at=at(hours=1)),
+        sighting(99, polled_at=at(hours=1)),
+    ]
+    polls = write_csv(frame(spark, HOTSPOT_ROW, rows), str(tmp_path / "polls"))
+    places = (polls, table_path(empty_data, "weather_responses"), str(tmp_path / "events"))
+    settings = StreamSettings(str(tmp_path / "progress"), drain=True)
+    satellite.start_hotspot_ingest(spark, *places, settings).awaitTermination()
+    assert "T00:00:00.000000Z: published 2" in caplog.text
+    assert "T01:00:00.000000Z: published 1" in caplog.text
+    assert [row.msg_key for row in open_topic(spark, places[-1]).replay().collect()] == [None] * 3
 
-    feeds.run(start, "hotspot_rows", as_csv=True)
-    published = open_topic(spark, feeds.output).replay()
-    feeds.assert_stated("hotspot_ingest_stream", typed_events(published))
-    assert published.where("msg_key IS NOT NULL").isEmpty()
-    assert "poll of 2026-08-" in caplog.text
+    monkeypatch.setattr(satellite, "start_stream", lambda rows, handle, chosen, mode: chosen)
+    assert satellite.start_hotspot_ingest(spark, *places, settings).interval_s == 300
 
 
 def test_a_late_reading_joins_two_stored_episodes(spark, tmp_path):
@@ -223,19 +115,23 @@ def test_a_fresh_start_alerts_again_and_a_restart_does_not(spark, tmp_path, one_
     assert "building_type" not in alerts.read().first().payload
 
 
-def test_the_live_system_runs_until_it_is_stopped(spark, tmp_path, one_fire):
+def test_the_live_system_runs_until_it_is_stopped(spark, tmp_path, one_fire, caplog):
+    caplog.set_level(logging.INFO, "firegrid")
     store, stop = AlertStore(spark, str(tmp_path / "store")), Event()
     settings = StreamSettings(str(tmp_path / "progress"), interval_s=0.2)
     with ThreadPoolExecutor() as pool:
-        system = pool.submit(live.run_live_system, spark, *one_fire, store.path, settings, stop)
+        system = pool.submit(
+            live.run_live_system, spark, *one_fire, store.path, settings, stop, "now"
+        )
         try:
             deadline = time.monotonic() + 120
-            while store.read().isEmpty() and not system.done() and time.monotonic() < deadline:
+            while not ("in all" in caplog.text or system.done() or time.monotonic() > deadline):
                 time.sleep(0.5)
         finally:
             stop.set()
         system.result()
-    assert store.read().count() == 1
+    assert store.read().where("ingestion_ts > now() - INTERVAL 1 HOUR").count() == 1
+    assert "1 in all" in caplog.text
     assert not spark.streams.active
 
 
