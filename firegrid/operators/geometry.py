@@ -6,7 +6,7 @@ Rows *with shapes* carry ``shape``, ``box``, ``centroid_lon``, ``centroid_lat``
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +18,14 @@ from firegrid.functions.sphere import METRES_PER_DEGREE, great_circle_m, longitu
 from firegrid.functions.zones import Zone, cone_zone
 from firegrid.operators.frames import compute_once, filter_last
 from firegrid.operators.spatial_join import spatial_join
+from firegrid.sources.storage import materialize
 
 ZONE_LEVEL = 15
 """Join cells about 1 km wide, the size of a usual cone."""
 FOOTPRINT_LEVEL = 18
 """Join cells about 140 m wide, a few houses."""
+PILE_ROWS = 50_000
+"""About the most rows with equal cones that are tested as one."""
 
 
 def with_measures(df: DataFrame, measures: Column) -> DataFrame:
@@ -82,6 +85,33 @@ def join_cones(cones: DataFrame, shapes: DataFrame, keep_shape: Column | bool =
     return join_zones(cones, cone_zone(), shapes, keep_shape=keep_shape)
 
 
+def sum_in_cones(
+    cones: DataFrame,
+    key: str,
+    shapes: DataFrame,
+    amounts: Mapping[str, Column],
+    keep_shape: Column | bool = False,
+) -> DataFrame:
+    """Add to each row the sums of ``amounts`` over the shapes that its ``cone`` touches, or 0.
+
+    Rows that are equal but for their unique ``key`` enter the join in *piles*. A pile lists its
+    keys, so no join on a hot cone is needed afterwards, and a salt keeps that list short.
+    """
+    shared = cones.drop(key).columns
+    salt = F.pmod(F.xxhash64(key), F.lit(cones.count() // PILE_ROWS + 1))
+    piles = cones.groupBy(*shared, salt.alias("_salt")).agg(
+        F.min(key).alias("_pile"), F.collect_list(key).alias("_keys")
+    )
+    piles = materialize(piles, "piles")
+    sums = (
+        join_cones(piles, shapes, keep_shape)
+        .groupBy("_pile")
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    )
+    summed = piles.join(sums, "_pile", "left").fillna(0, list(amounts))
+    return summed.select(F.explode("_keys").alias(key), *shared, *amounts)
+
+
 def join_contained(points: DataFrame, shapes: DataFrame, lon: str, lat: str) -> DataFrame:
     """Pair each point with every shape that it lies strictly inside."""
     boxed = points.withColumn("_spot", point_box(lon, lat))

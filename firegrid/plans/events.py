@@ -16,6 +16,8 @@ from firegrid.sources.files import read_table, replace_parquet, spread
 from firegrid.sources.storage import materialize, scratch_folder
 from firegrid.sources.topics import FolderTopic, Topic
 
+HISTORY_TASK_BYTES = 4 * 1024 * 1024
+
 
 def located_fires(events: DataFrame) -> DataFrame:
     """The events that report a fire at a valid position."""
@@ -24,7 +26,7 @@ def located_fires(events: DataFrame) -> DataFrame:
 
 def fires_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The located fires of a data folder's event history."""
-    return located_fires(read_table(spark, data_dir, "fire_events"))
+    return located_fires(spread(read_table(spark, data_dir, "fire_events"), HISTORY_TASK_BYTES))
 
 
 def decode_events(messages: DataFrame) -> DataFrame:

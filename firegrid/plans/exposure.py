@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firegrid.functions.predicates import box_holds, contains_point
@@ -10,17 +10,17 @@ from firegrid.functions.text import CATEGORY_TERMS, OTHER_CATEGORY, category, is
 from firegrid.functions.timestamps import utc_date
 from firegrid.functions.zones import wind_cone
 from firegrid.operators.coverage import covered_area_km2
-from firegrid.operators.frames import totals_per_key
-from firegrid.operators.geometry import distinct_shapes, join_cones
+from firegrid.operators.frames import union_all
+from firegrid.operators.geometry import distinct_shapes, join_cones, sum_in_cones
 from firegrid.operators.running import running_sum, with_running
 from firegrid.plans.events import fires_in
-from firegrid.plans.risk import threatened
 from firegrid.sources.buildings import facilities_in, footprints_in
 from firegrid.sources.storage import materialize
 
 CATEGORY_COLUMNS = {
     name: name.lower().replace("/", "_") for name in (*CATEGORY_TERMS, OTHER_CATEGORY)
 }
+_THREAT_TIMES = {"first_threat": F.min, "last_threat": F.max}
 
 
 def impact_summary(fires: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -29,9 +29,9 @@ def impact_summary(fires: DataFrame, facilities: DataFrame) -> DataFrame:
         facilities.withColumn("category", category()),
         *(F.count_if(F.col("category") == name).alias(to) for name, to in CATEGORY_COLUMNS.items()),
     )
-    hits = threatened(fires, shapes).select("arrival_no", *CATEGORY_COLUMNS.values())
-    counts = totals_per_key(fires.select("arrival_no"), hits)
-    return counts.withColumn("total", F.expr(" + ".join(CATEGORY_COLUMNS.values())))
+    amounts = {name: F.col(name) for name in CATEGORY_COLUMNS.values()}
+    counts = sum_in_cones(_cones(fires), "arrival_no", shapes, amounts)
+    return counts.selectExpr("arrival_no", *amounts, f"{' + '.join(amounts)} AS total")
 
 
 def structure_exposure(fires: DataFrame, footprints: DataFrame) -> DataFrame:
@@ -39,13 +39,14 @@ def structure_exposure(fires: DataFrame, footprints: DataFrame) -> DataFrame:
     origin = ("cone.x", "cone.y")
     at_origin = box_holds("box", *origin)
     holds_origin = at_origin & contains_point("shape", *origin)
-    shapes = distinct_shapes(footprints, F.count("*").alias("structures"))
-    hits = join_cones(fires.withColumn("cone", wind_cone()), shapes, keep_shape=at_origin).select(
-        "arrival_no", "structures", holds_origin.cast("int").alias("origins")
-    )
-    return totals_per_key(fires.select("arrival_no"), hits).selectExpr(
-        "arrival_no", "structures", "origins > 0 AS origin_in_building"
-    )
+    shapes = distinct_shapes(footprints, F.count("*").alias("copies"))
+    amounts = {"structures": F.col("copies"), "origins": holds_origin.cast("int")}
+    counts = sum_in_cones(_cones(fires), "arrival_no", shapes, amounts, keep_shape=at_origin)
+    return counts.selectExpr("arrival_no", "structures", "origins > 0 AS origin_in_building")
+
+
+def _cones(fires: DataFrame) -> DataFrame:
+    return fires.select("arrival_no", wind_cone().alias("cone"))
 
 
 def exposure_ranking(fires: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -59,13 +60,14 @@ def exposure_ranking(fires: DataFrame, facilities: DataFrame) -> DataFrame:
         by_shape, F.first("shape_id").alias("shape_id"), F.count("*").alias("copies")
     )
     threats = materialize(
-        threatened(fires.where(~is_simulated()), shapes)
+        join_cones(_daily_cones(fires.where(~is_simulated())), shapes)
+        .groupBy("shape_id", "copies", "day", "event_id")
+        .agg(F.sum("events").alias("events"), *_time_span())
         .groupBy("shape_id", "copies")
         .agg(
-            F.count_distinct("event_id").alias("fires"),
-            F.count_distinct(utc_date("event_time")).alias("days"),
-            F.min("event_time").alias("first_threat"),
-            F.max("event_time").alias("last_threat"),
+            (F.sum("events") + F.count_distinct("event_id")).alias("fires"),
+            F.count_distinct("day").alias("days"),
+            *_time_span(),
         ),
         "threats",
     )
@@ -77,6 +79,35 @@ def exposure_ranking(fires: DataFrame, facilities: DataFrame) -> DataFrame:
     )
 
 
+def _daily_cones(fires: DataFrame) -> DataFrame:
+    """The distinct cones of each day, from which distinct events can still be counted.
+
+    Most events have one cone on one day, so they can simply be added up, in ``events``. Only those
+    whose deliveries differ keep their ``event_id``.
+    """
+    inputs = ["latitude", "longitude", "wind_speed_mph", "wind_direction_deg", "day"]
+    times = {"day": utc_date("event_time")} | dict.fromkeys(_THREAT_TIMES, F.col("event_time"))
+    deliveries = fires.withColumns(times)
+    alike = [f"min({name}) <=> max({name}) AND count({name}) IN (0, count(*))" for name in inputs]
+    events = deliveries.groupBy("event_id").agg(
+        F.expr(" AND ".join(alike)).alias("alike"),
+        *(F.min(name).alias(name) for name in inputs),
+        *_time_span(),
+    )
+    events = materialize(events, "events")
+    simple = events.where("alike").groupBy(*inputs).agg(F.count("*").alias("events"), *_time_span())
+    varied = (
+        deliveries.join(events.where("NOT alike"), "event_id", "left_semi")
+        .groupBy("event_id", *inputs)
+        .agg(F.lit(0).alias("events"), *_time_span())
+    )
+    return materialize(union_all([simple, varied]), "daily-cones").withColumn("cone", wind_cone())
+
+
+def _time_span() -> list[Column]:
+    return [pick(name).alias(name) for name, pick in _THREAT_TIMES.items()]
+
+
 def daily_risk_area(fires: DataFrame) -> DataFrame:
     """For each day, its located fires and an estimate of the ground under their cones."""
     cones = fires.where("event_time IS NOT NULL").select(

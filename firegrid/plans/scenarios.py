@@ -12,7 +12,13 @@ from firegrid.functions import zones
 from firegrid.functions.text import category, is_ground_sensor
 from firegrid.functions.values import valid_position
 from firegrid.operators.frames import compute_once, last_per_key, totals_per_key
-from firegrid.operators.geometry import distinct_shapes, join_cones, join_zones, readable_shapes
+from firegrid.operators.geometry import (
+    distinct_shapes,
+    join_cones,
+    join_zones,
+    readable_shapes,
+    sum_in_cones,
+)
 from firegrid.plans.events import fires_in, located_fires
 from firegrid.plans.sensors import with_celsius
 from firegrid.plans.weather import DEFAULT_WEATHER, Weather, with_current_weather
@@ -171,21 +177,14 @@ def severity_cones(events: DataFrame, facilities: DataFrame) -> DataFrame:
     length_m = zones.cone_length_m() * stretch
     wide = zones.cone_toward(length_m, zones.travel_deg(), half_angle_deg=half_angle)
     report = ["temperature_c", "humidity_percent", "burning_index", "severity", "half_angle_deg"]
-    cones = materialize(
-        graded_fires(events).select(
-            "arrival_no", *report, zones.wind_cone().alias("usual"), wide.alias("cone")
-        ),
-        "severity",
+    cones = graded_fires(events).select(
+        "arrival_no", *report, zones.wind_cone().alias("usual"), wide.alias("cone")
     )
-    usual = zones.cone_zone("usual")
-    shapes = distinct_shapes(facilities, F.count("*").alias("facilities"))
-    hits = join_cones(cones, shapes, keep_shape=usual.doubtful).select(
-        "arrival_no",
-        F.when(usual.touches, F.col("facilities")).alias("usual_facilities"),
-        "facilities",
-    )
-    counts = totals_per_key(cones.select("arrival_no"), hits)
-    return cones.select("arrival_no", *report).join(counts, "arrival_no")
+    usual, copies = zones.cone_zone("usual"), F.col("copies")
+    shapes = distinct_shapes(facilities, F.count("*").alias("copies"))
+    amounts = {"usual_facilities": F.when(usual.touches, copies), "facilities": copies}
+    counts = sum_in_cones(cones, "arrival_no", shapes, amounts, keep_shape=usual.doubtful)
+    return counts.drop("usual", "cone")
 
 
 def what_if_ignitions(spark: SparkSession, data_dir: str) -> DataFrame:

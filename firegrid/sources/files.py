@@ -83,7 +83,9 @@ def replace_days(df: DataFrame, path: str, day: str, first: date, last: date) ->
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def spread(
+    scan: DataFrame, task_bytes: int = MIN_TASK_BYTES, like: DataFrame | None = None
+) -> DataFrame:
     """Share a scan of a few files among all cores, ahead of costly work on each row.
 
     A Parquet row group cannot be split, so such input would keep most cores idle. Input with a
@@ -91,11 +93,11 @@ def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
     has no files yet, so it is judged by those of the scan ``like``.
     """
     spark = scan.sparkSession
-    cores, paths = spark.sparkContext.defaultParallelism, (like or scan).inputFiles()
+    cores, paths = spark.sparkContext.defaultParallelism, storage.scanned_files(like or scan)
     if len(paths) >= cores:
         return scan
     size = sum(storage.size_bytes(spark, unquote(path)) for path in paths)
-    tasks = min(cores, size // MIN_TASK_BYTES)
+    tasks = min(cores, size // task_bytes)
     return scan.repartition(tasks) if tasks > max(len(paths), size // ROW_GROUP_BYTES) else scan
 
 

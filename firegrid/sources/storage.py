@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -48,6 +48,11 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(located).getLength()
 
 
+def scanned_files(df: DataFrame) -> Sequence[str]:
+    """Like ``inputFiles``, but a path leaves the JVM only when it is asked for."""
+    return df._jdf.inputFiles()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder with its parents, unless it exists."""
     files, located = _locate(spark, path)

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from firegrid.functions.values import Region
-from firegrid.plans import alerts, cities, events, exposure, footprints, risk
+from firegrid.plans import alerts, cities, events, footprints, risk, scenarios
 from firegrid.sources.buildings import facilities_in, read_footprints
 from firegrid.sources.files import read_table, table_path
 
@@ -25,7 +25,7 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-@pytest.mark.parametrize("query", [exposure.fire_impact_summary, risk.fire_buffer_alerts])
+@pytest.mark.parametrize("query", [scenarios.projected_risk_zone, risk.fire_buffer_alerts])
 def test_spatial_joins_are_equi_joins_that_decode_once_and_broadcast_nothing(
     spark, small_data, explain, query
 ):

@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from firegrid.functions import zones
-from firegrid.operators.geometry import join_cones, join_within, join_zones, readable_shapes
+from firegrid.operators.geometry import (
+    join_cones,
+    join_within,
+    join_zones,
+    readable_shapes,
+    sum_in_cones,
+)
 from firegrid.operators.nearest import nearest_join
 from firegrid.operators.spatial_join import BLOCK_ROWS, spatial_join
 from firegrid.schemas import FOOTPRINT
@@ -93,6 +99,19 @@ def test_cones_find_the_shapes_they_touch(spark):
     assert sorted(pairs.collect()) == touching(outlines)
 
 
+def test_a_pile_of_equal_cones_is_tested_only_a_few_times(spark):
+    lon, lat = spot(0, 50)
+    cone = zones.wind_cone(F.lit(lat), F.lit(lon), F.lit(0.0), F.col("id") % 2 * 180.0)
+    cones = spark.range(0, 180_000 * 999_983, 999_983).withColumn("cone", cone)
+    amounts = {"hits": F.lit(1), "draws": F.rand(1)}
+    sums = sum_in_cones(cones, "id", footprints(spark), amounts)
+    found = sums.groupBy(F.col("id") % 2, "hits").agg(F.count("*"), F.count_distinct("draws") <= 4)
+    assert sorted(found.collect()) == [
+        (odd, len(touching([brute_force.cone((lon, lat), 0, odd * 180)])), 90_000, True)
+        for odd in (0, 1)
+    ]
+
+
 def test_discs_are_polygons_not_circles(spark):
     discs = [(*spot(radius, 3), radius * STEP) for radius in (0.25, 7.3, 20.1, 300.7, 5000.2)]
     discs.append((*spot(-4975, -490), 5000 * STEP))
