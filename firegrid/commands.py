@@ -29,10 +29,10 @@ from firegrid.plans import (
 )
 from firegrid.plans.alerts import alert_panel
 from firegrid.plans.events import publish_events, typed_events, validate_messages
-from firegrid.plans.facilities import search_facilities
+from firegrid.plans.facilities import density_overview, search_facilities
 from firegrid.plans.weather import DEFAULT_WEATHER
 from firegrid.sources.alert_store import AlertStore, read_alerts
-from firegrid.sources.buildings import read_facilities, read_facilities_by_cell
+from firegrid.sources.buildings import read_facilities
 from firegrid.sources.files import read_parquet
 from firegrid.sources.topics import open_topic
 from firegrid.streaming import (
@@ -108,6 +108,12 @@ def watch_panel(spark: SparkSession, stop: Event, store: str, refresh_s: float =
             return
 
 
+def overview(spark: SparkSession, facilities: str) -> DataFrame:
+    """Show the facility counts of the state-wide heat map, the fullest cells first."""
+    counts = density_overview(read_facilities(spark, facilities))
+    return counts.orderBy(counts.building_count.desc())
+
+
 def city(
     spark: SparkSession,
     place: str,
@@ -117,7 +123,7 @@ def city(
     margin: float = cities.CITY_MARGIN_DEG,
 ) -> DataFrame:
     """Show the facilities around a named place or "lat,lon", those at risk first."""
-    by_cell = read_facilities_by_cell(spark, facilities)
+    by_cell = cities.with_cell(read_facilities(spark, facilities))
     near = cities.facilities_near(cities.one_city(spark, place), by_cell, margin)
     flagged = cities.flag_at_risk(near, read_alerts(spark, store), source)
     return flagged.drop("city_id").orderBy(flagged.at_risk.desc(), "building_name")
@@ -220,6 +226,7 @@ STREAMS = {
 REPORTS = {
     "panel": panel,
     "watch-panel": watch_panel,
+    "overview": overview,
     "city": city,
     "search": search,
     "what-if": what_if,

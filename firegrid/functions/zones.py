@@ -133,6 +133,7 @@ def polygon_zone(corners: Sequence[Corner]) -> Zone:
     sides = list(zip(corners, [*corners[1:], corners[0]]))
 
     def depths(x: str, y: str) -> list[str]:
+        """For each side, a number that is positive if the point lies within it, and 0 if on it."""
         return [
             f"({x2} - {x1}) * ({y} - {y1}) - ({y2} - {y1}) * ({x} - {x1})"
             for (x1, y1), (x2, y2) in sides
@@ -140,9 +141,11 @@ def polygon_zone(corners: Sequence[Corner]) -> Zone:
 
     def holds(point: str) -> str:
         within = [f"{depth} >= 0" for depth in depths(f"{point}.x", f"{point}.y")]
-        return " AND ".join([*within, f"{depths(*corners[-1])[0]} > 0"])
+        has_area = f"{depths(*corners[-1])[0]} > 0"
+        return " AND ".join([*within, has_area])
 
     def box_depths(far: str, close: str) -> list[str]:
+        """For each side, the depth of the box's deepest corner, or reversed of its shallowest."""
         return [
             depths(
                 f"if({y2} > {y1}, box.{close}_x, box.{far}_x)",

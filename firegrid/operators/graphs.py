@@ -19,7 +19,7 @@ HOPS_PER_JOB = 4
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """``node`` and ``component`` for every end of an edge; one of its nodes names a component.
 
-    Each pass contracts the graph: tasks merge what their own chunk of edges connects, and only the
+    Each pass shrinks the graph: tasks merge what their own chunk of edges connects, and only the
     links between the merged groups go on to the next pass. Nodes are ranked by a fresh hash each
     time, so even a long chain needs only a logarithmic number of passes (Lacki, Mirrokni and
     Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).

@@ -49,7 +49,9 @@ def one_city(spark: SparkSession, place: str) -> DataFrame:
 
 
 def with_cell(facilities: DataFrame) -> DataFrame:
-    """The facilities with a readable shape, and the ``cell`` of their centroid."""
+    """The facilities with the ``cell`` of their centroid: as stored, or from a readable shape."""
+    if "cell" in facilities.columns:
+        return facilities
     placed = with_shape(facilities).where("box IS NOT NULL")
     cell = grid.cell_of("centroid_lon", "centroid_lat")
     return placed.select(*facilities.columns, cell.alias("cell"))
@@ -131,14 +133,14 @@ def visible_facilities(
     first, last = (grid.cell_xy(*at, BUILDING_LEVEL) for at in ((west, south), (east, north)))
     windows = cities.withColumn("cell", F.explode(grid.cell_block(*first, *last, BUILDING_LEVEL)))
     lon, lat = F.col("centroid_lon"), F.col("centroid_lat")
-    visible = materialize(
-        readable_shapes(facilities)
-        .withColumn("cell", grid.cell_of(lon, lat))
-        .join(windows, "cell")
-        .where((west < lon) & (lon < east) & (south < lat) & (lat < north))
-        .select("city_id", "facility_id", "building_name", lon, lat),
-        "visible",
-    )
+    if "cell" in facilities.columns:
+        near = readable_shapes(facilities.join(windows, "cell"))
+    else:
+        placed = readable_shapes(facilities).withColumn("cell", grid.cell_of(lon, lat))
+        near = placed.join(windows, "cell")
+    inside = near.where((west < lon) & (lon < east) & (south < lat) & (lat < north))
+    columns = ("city_id", "facility_id", "building_name", lon, lat)
+    visible = materialize(inside.select(*columns), "visible")
     counts = visible.groupBy("city_id").agg(F.count("*").alias("viewport_count"))
     return visible.join(counts, "city_id")
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firegrid.functions.grid import OVERVIEW_LEVEL, cell_xy
+from firegrid.functions.grid import OVERVIEW_LEVEL, cell_parent, cell_xy, unpack_cell
 from firegrid.functions.text import category, contains_ignoring_case
 from firegrid.operators.geometry import readable_shapes
 from firegrid.operators.running import row_position, with_running
@@ -42,13 +42,18 @@ def search_facilities(facilities: DataFrame, searches: Mapping[str, str | None])
 
 
 def density_overview(facilities: DataFrame, level: int = OVERVIEW_LEVEL) -> DataFrame:
-    """Facilities per cell of their centroid, with the total and the number of cells on each row."""
-    cells = materialize(
-        readable_shapes(facilities)
-        .groupBy(*cell_xy("centroid_lon", "centroid_lat", level))
-        .agg(F.count("*").alias("building_count")),
-        "density",
-    )
+    """Facilities per cell of their centroid, with the total and the number of cells on each row.
+
+    A table stored by cell is counted without reading any shape.
+    """
+    if "cell" in facilities.columns:
+        places = facilities.select(
+            *(i.cast("int") for i in unpack_cell(cell_parent("cell", level)))
+        )
+    else:
+        places = readable_shapes(facilities).select(*cell_xy("centroid_lon", "centroid_lat", level))
+    counts = places.toDF("cell_x", "cell_y").groupBy("cell_x", "cell_y")
+    cells = materialize(counts.agg(F.count("*").alias("building_count")), "density")
     totals = cells.selectExpr("struct(sum(building_count) AS state_total, count(*) AS cells)")
     return cells.withColumn("totals", totals.scalar()).select(*cells.columns, "totals.*")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firegrid import schemas
 from firegrid.functions.values import Region
 from firegrid.sources.files import read_parquet, spread, table_path
-from firegrid.sources.storage import in_ranges, materialize
+from firegrid.sources.storage import in_ranges, materialize, require
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +29,12 @@ def read_footprints(spark: SparkSession, path: str, near: Region | None = None)
 
 
 def read_facilities(spark: SparkSession, path: str) -> DataFrame:
-    """Essential buildings, from a flat table or from one stored by cell."""
-    return spread(read_parquet(spark, path, schemas.FACILITY, "facility table"))
+    """Essential buildings, from a flat table or from one stored by cell.
+
+    The latter also gives its ``cell``, and a filter or join on that skips the other cells' files.
+    """
+    reader = spark.read.schema(schemas.ddl(schemas.FACILITY))
+    return spread(reader.parquet(require(spark, path, "facility table")))
 
 
 def footprints_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +57,3 @@ def replace_by_cell(facilities: DataFrame, path: str, cell: str = "cell") -> Dat
     writer.option("partitionOverwriteMode", "static").parquet(path)
     log.info("wrote %d facilities to %s", computed.count(), path)
     return facilities.sparkSession.read.schema(facilities.schema).parquet(path)
-
-
-def read_facilities_by_cell(spark: SparkSession, path: str) -> DataFrame:
-    """Facilities with their ``cell``; a filter or join on it skips the other cells' files."""
-    return read_parquet(spark, path, {**schemas.FACILITY, "cell": "bigint"}, "facility table")

@@ -91,7 +91,10 @@ def read_episodes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_fire_episodes(events: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
-    """Keep the episodes of a stream of typed events current at ``output``."""
+    """Keep the episodes of a stream of typed events current at ``output``.
+
+    Readings add to what is stored there, so a fresh start on the same events needs a new output.
+    """
     spark = events.sparkSession
     table = _episode_table(spark, output).create()
 

@@ -32,9 +32,11 @@ HOME = "{1},{0}".format(*spot(0, 0))
 
 @pytest.fixture(scope="module")
 def run(spark):
-    def command(*arguments) -> None:
-        options = vars(cli.build_parser().parse_args(list(map(str, arguments))))
-        cli.run_command(spark, Event(), **options)
+    def command(*arguments, stopped: bool = False) -> None:
+        options, stop = vars(cli.build_parser().parse_args(list(map(str, arguments)))), Event()
+        if stopped:
+            stop.set()
+        cli.run_command(spark, stop, **options)
 
     return command
 
@@ -156,6 +158,31 @@ def test_raw_messages_are_validated_and_followed(spark, run, tmp_path, caplog):
     assert KeyedTable.open(spark, str(tmp_path / "status")).read().first().readings == 2
 
 
+def test_a_backlog_is_merged_reported_archived_and_cleared(spark, run, tmp_path, caplog, capsys):
+    alerts = [
+        message({"event_id": "e", "building_name": f"day {day}", "event_time": at()}, at(days=day))
+        for day in (0, 5)
+    ]
+    topic = table_path(write_data_dir(tmp_path, alert_messages=alerts), "alert_messages")
+    store = tmp_path / "store"
+    run("merge-alerts", topic, store)
+    assert "{'insert': 2}" in caplog.text
+    run("watch-panel", store, stopped=True)
+    assert "day 5" in capsys.readouterr().out
+    run("retention", store, tmp_path / "archive", "--now", "2026-08-20")
+    assert "2 alerts before, 1 archived, 1 after" in caplog.text
+    run("clear-alerts", store)
+    assert AlertStore(spark, str(store)).read().isEmpty()
+
+
+def test_the_exit_status_tells_whether_a_command_ran(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    assert cli.main(["list-queries"]) == 0
+    assert cli.main(["overview", str(tmp_path / "absent")]) == 1
+    shown = capsys.readouterr()
+    assert "wind_cones" in shown.out and "error: facility table not found" in shown.err
+
+
 def test_a_named_query_can_be_saved(spark, run, small_data, tmp_path):
     run("query", "alert_counts_by_source", small_data, "--output", tmp_path / "counts")
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 3

@@ -8,7 +8,13 @@ import pytest
 
 from firegrid.functions.values import Region
 from firegrid.plans import alerts, cities, events, footprints, risk, scenarios
-from firegrid.sources.buildings import facilities_in, read_footprints
+from firegrid.plans.facilities import density_overview
+from firegrid.sources.buildings import (
+    facilities_in,
+    read_facilities,
+    read_footprints,
+    replace_by_cell,
+)
 from firegrid.sources.files import read_table, table_path
 
 
@@ -64,3 +70,15 @@ def test_a_city_view_reads_only_the_folders_near_the_cities(spark, sample_data,
     view = cities.facilities_near(read_table(spark, sample_data, "cities"), by_region)
     assert re.search(r"PartitionFilters: .*dynamicpruning", explain(view))
     assert "geometry" not in explain(view)
+
+
+def test_a_table_stored_by_cell_gives_the_same_maps(spark, small_data, tmp_path):
+    flat, places = facilities_in(spark, small_data), read_table(spark, small_data, "cities")
+    replace_by_cell(cities.with_cell(flat), str(tmp_path))
+    by_cell = read_facilities(spark, str(tmp_path))
+    shapeless = by_cell.drop("geometry")
+    assert set(density_overview(shapeless).collect()) == set(density_overview(flat).collect())
+    stored, decoded = (
+        cities.visible_facilities(places, table).collect() for table in (by_cell, flat)
+    )
+    assert stored and set(stored) == set(decoded)

@@ -103,9 +103,9 @@ def test_a_pile_of_equal_cones_is_tested_only_a_few_times(spark):
     lon, lat = spot(0, 50)
     cone = zones.wind_cone(F.lit(lat), F.lit(lon), F.lit(0.0), F.col("id") % 2 * 180.0)
     cones = spark.range(0, 180_000 * 999_983, 999_983).withColumn("cone", cone)
-    amounts = {"hits": F.lit(1), "draws": F.rand(1)}
+    amounts = {"hits": F.lit(1), "piles": F.col("_pile")}
     sums = sum_in_cones(cones, "id", footprints(spark), amounts)
-    found = sums.groupBy(F.col("id") % 2, "hits").agg(F.count("*"), F.count_distinct("draws") <= 4)
+    found = sums.groupBy(F.col("id") % 2, "hits").agg(F.count("*"), F.count_distinct("piles") <= 4)
     assert sorted(found.collect()) == [
         (odd, len(touching([brute_force.cone((lon, lat), 0, odd * 180)])), 90_000, True)
         for odd in (0, 1)

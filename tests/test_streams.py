@@ -17,8 +17,9 @@ from firegrid.schemas import FIRE_EVENT, HOTSPOT_ROW, MESSAGE
 from firegrid.sources.alert_store import AlertStore
 from firegrid.sources.append_table import AppendTable
 from firegrid.sources.files import table_path, write_csv
+from firegrid.sources.keyed_table import KeyedTable
 from firegrid.sources.topics import BatchLimit, open_topic, stream_parquet
-from firegrid.streaming import dedup, episodes, live, notifications, satellite
+from firegrid.streaming import aggregates, dedup, episodes, live, notifications, satellite
 from firegrid.streaming.runtime import StreamSettings
 from tests.support.compare import assert_same_table, stated_result
 from tests.support.rows import (
@@ -81,6 +82,19 @@ def test_a_late_reading_joins_two_stored_episodes(spark, tmp_path):
     ]
 
 
+def test_a_horizon_closes_old_windows_and_frees_their_state(spark, tmp_path):
+    for day in (0, 3, 3, 0):
+        alert = message({"event_id": "e", "event_time": at(days=day)})
+        topic = land(tmp_path / "in", arrow_table(MESSAGE, [alert]))
+    messages, output = open_topic(spark, topic).stream(BatchLimit(files=1)), str(tmp_path / "out")
+    settings = StreamSettings(str(tmp_path / "progress"), drain=True)
+    query = aggregates.start_alert_rates(messages, output, settings, horizon="1 day")
+    query.awaitTermination()
+    rates = KeyedTable.open(spark, output).read().orderBy("window_start")
+    assert [row.alerts for row in rates.collect()] == [1, 2]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
 def test_a_flooded_building_is_throttled_across_runs(spark):
     minutes = [0, 10, 20, 30, 40, 50, 59, 5, 60, 61, 119, 120, 500, 130, 131, 132, 133]
     messages = frame(
