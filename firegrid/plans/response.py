@@ -60,16 +60,17 @@ def structure_spread(
     """The buildings that fire reaches by jumping between centroids: how soon, and from which seed.
 
     Buildings on one spot burn together, so they enter the graph as one node, named by the lowest
-    of their ids: a pile of copies adds no edges.
+    of their ids: a pile of copies adds no edges. Nor does a crowd of seeds, which burn already.
     """
     here, there = ("centroid_lon", "centroid_lat"), ("longitude", "latitude")
     buildings = readable_shapes(footprints).select("footprint_id", *here)
     buildings = materialize(buildings, "centroids")
     nodes = materialize(buildings.groupBy(*here).agg(F.min("footprint_id").alias("node")), "nodes")
-    jumps = join_within(nodes, nodes.toDF(*there, "dst"), here, there, jump_m)
-    edges = materialize(jumps.where("node != dst").selectExpr("node AS src", "dst"), "jumps")
     ignited = join_within(nodes, fires.select(*there).distinct(), here, there, ignition_m)
-    seeds = ignited.selectExpr("node", "node AS seed").distinct()
+    seeds = materialize(ignited.selectExpr("node", "node AS seed").distinct(), "seeds")
+    unburnt = nodes.join(seeds, "node", "left_anti").select(*here, "node").toDF(*there, "dst")
+    jumps = join_within(nodes, unburnt, here, there, jump_m)
+    edges = materialize(jumps.where("node != dst").selectExpr("node AS src", "dst"), "jumps")
     return (
         hops_from_seeds(edges, seeds, max_jumps)
         .join(nodes, "node")

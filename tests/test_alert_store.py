@@ -124,6 +124,17 @@ def test_compaction_keeps_the_rows_and_earlier_readers(spark, tmp_path, pairs, m
     assert len(storage.children(spark, f"{table.path}/layers")) - len(table.unused_paths()) <= 2
 
 
+def test_a_job_removes_only_the_replaced_files_that_it_wrote(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(keyed_table, "GRACE_COMMITS", 0)
+    earlier_job, job = (KeyedTable(spark, str(tmp_path), PAIR, ["key"]) for _ in range(2))
+    earlier_job.upsert(pairs((1, 1)))
+    (inherited,) = tmp_path.glob("layers/*")
+    job.upsert(pairs((2, 2)))
+    job.rewrite(lambda rows: rows)
+    assert job.unused_paths() == [str(inherited)]
+    assert sorted(job.read().collect()) == [(1, 1), (2, 2)]
+
+
 def test_a_rewrite_keeps_concurrent_upserts_and_yields_to_another_rewrite(spark, tmp_path, pairs):
     ours, theirs = (KeyedTable(spark, str(tmp_path), PAIR, ["key"]) for _ in range(2))
     ours.upsert(pairs((1, 1), (2, 2)))
