@@ -42,15 +42,14 @@ class Zone(NamedTuple):
     inside: Column
     exact: Column
 
-    @property
-    def doubtful(self) -> Column:
-        """Whether it takes the shape itself to decide."""
-        return self.near & ~self.inside
+    def around(self, inner: Zone) -> Zone:
+        """This zone for a join after which :attr:`touches` of a zone within it can be asked."""
+        return self._replace(inside=inner.inside)
 
     @property
     def touches(self) -> Column:
-        """Whether the shape overlaps or touches the zone."""
-        return self.near & (self.inside | self.exact)
+        """Whether the shape, which is null where it lies inside, overlaps or touches the zone."""
+        return F.isnull("shape") | (self.near & self.exact)
 
 
 def cone_length_m(

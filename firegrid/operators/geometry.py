@@ -25,7 +25,7 @@ ZONE_LEVEL = 15
 FOOTPRINT_LEVEL = 18
 """Join cells about 140 m wide, a few houses."""
 PILE_ROWS = 50_000
-"""About the most rows with equal cones that are tested as one."""
+"""About the most rows with equal zones that are tested as one."""
 
 
 def with_measures(df: DataFrame, measures: Column) -> DataFrame:
@@ -79,32 +79,32 @@ def join_zones(
     return pairs.where(F.isnull("shape") | zone.exact)
 
 
-def join_cones(cones: DataFrame, shapes: DataFrame, keep_shape: Column | bool = False) -> DataFrame:
+def join_cones(cones: DataFrame, shapes: DataFrame) -> DataFrame:
     """Like :func:`join_zones`, for the zone of each row's ``cone``."""
-    cones = compute_once(cones, "cone", F.col("cone"))
-    return join_zones(cones, cone_zone(), shapes, keep_shape=keep_shape)
+    return join_zones(compute_once(cones, "cone", F.col("cone")), cone_zone(), shapes)
 
 
-def sum_in_cones(
-    cones: DataFrame,
+def sum_in_zones(
+    rows: DataFrame,
     key: str,
+    zone: Zone,
     shapes: DataFrame,
     amounts: Mapping[str, Column],
     keep_shape: Column | bool = False,
 ) -> DataFrame:
-    """Add to each row the sums of ``amounts`` over the shapes that its ``cone`` touches, or 0.
+    """Add to each row the sums of ``amounts`` over the shapes that its zone touches, or 0.
 
     Rows that are equal but for their unique ``key`` enter the join in *piles*. A pile lists its
-    keys, so no join on a hot cone is needed afterwards, and a salt keeps that list short.
+    keys, so no join on a hot zone is needed afterwards, and a salt keeps that list short.
     """
-    shared = cones.drop(key).columns
-    salt = F.pmod(F.xxhash64(key), F.lit(cones.count() // PILE_ROWS + 1))
-    piles = cones.groupBy(*shared, salt.alias("_salt")).agg(
+    shared = rows.drop(key).columns
+    salt = F.pmod(F.xxhash64(key), F.lit(rows.count() // PILE_ROWS + 1))
+    piles = rows.groupBy(*shared, salt.alias("_salt")).agg(
         F.min(key).alias("_pile"), F.collect_list(key).alias("_keys")
     )
     piles = materialize(piles, "piles")
     sums = (
-        join_cones(piles, shapes, keep_shape)
+        join_zones(piles, zone, shapes, keep_shape=keep_shape)
         .groupBy("_pile")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     )

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from firegrid.functions.predicates import box_holds, contains_point
 from firegrid.functions.text import CATEGORY_TERMS, OTHER_CATEGORY, category, is_simulated
 from firegrid.functions.timestamps import utc_date
-from firegrid.functions.zones import wind_cone
+from firegrid.functions.zones import cone_zone, wind_cone
 from firegrid.operators.coverage import covered_area_km2
 from firegrid.operators.frames import union_all
-from firegrid.operators.geometry import distinct_shapes, join_cones, sum_in_cones
+from firegrid.operators.geometry import distinct_shapes, join_cones, sum_in_zones
 from firegrid.operators.running import running_sum, with_running
 from firegrid.plans.events import fires_in
 from firegrid.sources.buildings import facilities_in, footprints_in
@@ -30,7 +30,7 @@ def impact_summary(fires: DataFrame, facilities: DataFrame) -> DataFrame:
         *(F.count_if(F.col("category") == name).alias(to) for name, to in CATEGORY_COLUMNS.items()),
     )
     amounts = {name: F.col(name) for name in CATEGORY_COLUMNS.values()}
-    counts = sum_in_cones(_cones(fires), "arrival_no", shapes, amounts)
+    counts = sum_in_zones(_cones(fires), "arrival_no", cone_zone(), shapes, amounts)
     return counts.selectExpr("arrival_no", *amounts, f"{' + '.join(amounts)} AS total")
 
 
@@ -41,7 +41,9 @@ def structure_exposure(fires: DataFrame, footprints: DataFrame) -> DataFrame:
     holds_origin = at_origin & contains_point("shape", *origin)
     shapes = distinct_shapes(footprints, F.count("*").alias("copies"))
     amounts = {"structures": F.col("copies"), "origins": holds_origin.cast("int")}
-    counts = sum_in_cones(_cones(fires), "arrival_no", shapes, amounts, keep_shape=at_origin)
+    counts = sum_in_zones(
+        _cones(fires), "arrival_no", cone_zone(), shapes, amounts, keep_shape=at_origin
+    )
     return counts.selectExpr("arrival_no", "structures", "origins > 0 AS origin_in_building")
 
 

@@ -17,7 +17,7 @@ from firegrid.operators.geometry import (
     join_cones,
     join_zones,
     readable_shapes,
-    sum_in_cones,
+    sum_in_zones,
 )
 from firegrid.plans.events import fires_in, located_fires
 from firegrid.plans.sensors import with_celsius
@@ -117,13 +117,17 @@ def projected_threats(
     advance_m = wind_mph * (SPREAD_PER_WIND * METRES_PER_MILE * minutes / 60)
     east, north = zones.displacement(advance_m, zones.travel_deg(), F.col("latitude"))
     moving = compute_once(fires.withColumn("advance_m", advance_m), "cone", zones.wind_cone())
-    moving = compute_once(moving, "move", F.struct(east.alias("x"), north.alias("y")))
+    far_corners = [
+        (F.col(f"cone.{side}_{axis}") + shift).alias(f"{side}_{axis}")
+        for side in ("right", "left")
+        for axis, shift in (("x", east), ("y", north))
+    ]
+    moving = compute_once(moving, "moved", F.struct(*far_corners))
 
-    tip, right, left = zones.cone_corners()
-    moved = [(f"({x} + move.x)", f"({y} + move.y)") for x, y in (right, left)]
+    (tip, right, left), (_, *moved) = zones.cone_corners(), zones.cone_corners("moved")
     shapes = readable_shapes(facilities).withColumn("category", category())
     present, swept = zones.cone_zone(), zones.polygon_zone([tip, right, *moved, left])
-    return join_zones(moving, swept, shapes, keep_shape=present.doubtful).select(
+    return join_zones(moving, swept.around(present), shapes).select(
         "arrival_no",
         "facility_id",
         "event_id",
@@ -183,7 +187,7 @@ def severity_cones(events: DataFrame, facilities: DataFrame) -> DataFrame:
     usual, copies = zones.cone_zone("usual"), F.col("copies")
     shapes = distinct_shapes(facilities, F.count("*").alias("copies"))
     amounts = {"usual_facilities": F.when(usual.touches, copies), "facilities": copies}
-    counts = sum_in_cones(cones, "arrival_no", shapes, amounts, keep_shape=usual.doubtful)
+    counts = sum_in_zones(cones, "arrival_no", zones.cone_zone().around(usual), shapes, amounts)
     return counts.drop("usual", "cone")
 
 

@@ -14,7 +14,7 @@ from firegrid.operators.geometry import (
     join_within,
     join_zones,
     readable_shapes,
-    sum_in_cones,
+    sum_in_zones,
 )
 from firegrid.operators.nearest import nearest_join
 from firegrid.operators.spatial_join import BLOCK_ROWS, spatial_join
@@ -104,7 +104,7 @@ def test_a_pile_of_equal_cones_is_tested_only_a_few_times(spark):
     cone = zones.wind_cone(F.lit(lat), F.lit(lon), F.lit(0.0), F.col("id") % 2 * 180.0)
     cones = spark.range(0, 180_000 * 999_983, 999_983).withColumn("cone", cone)
     amounts = {"hits": F.lit(1), "piles": F.col("_pile")}
-    sums = sum_in_cones(cones, "id", footprints(spark), amounts)
+    sums = sum_in_zones(cones, "id", zones.cone_zone(), footprints(spark), amounts)
     found = sums.groupBy(F.col("id") % 2, "hits").agg(F.count("*"), F.count_distinct("piles") <= 4)
     assert sorted(found.collect()) == [
         (odd, len(touching([brute_force.cone((lon, lat), 0, odd * 180)])), 90_000, True)
