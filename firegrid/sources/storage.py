@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROWS_PER_RANGE = 1_000_000
 
 _short_lived: ContextVar[list[NewPath] | None] = ContextVar("short_lived", default=None)
@@ -34,6 +35,12 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI that means the same on every machine and to readers other than Spark."""
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toUri().toASCIIString()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
     files, located = _locate(spark, path)
@@ -157,14 +164,31 @@ def short_lived_scratch() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as the action ends.
+
+    Otherwise the files of all steps of a long job pile up until a garbage collection finds them.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true":
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+
+
+def materialize(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute the rows once into a scratch table and return that table.
 
     This cuts the lineage in a way that survives the loss of executors, and tells the optimizer
     the true size of the rows, so it broadcasts them only if they are small.
     """
     path = f"{scratch_folder(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
+    with short_lived_shuffles(df.sparkSession):
+        df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
