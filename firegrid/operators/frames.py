@@ -52,6 +52,13 @@ def filter_last(df: DataFrame, condition: Column) -> DataFrame:
     return fenced.where(F.col("_fence") | condition).drop("_fence")
 
 
+def repeat_rows(df: DataFrame, count: str, number: str, block: int = 10_000) -> DataFrame:
+    """Each row ``count`` times, numbered from 0 in ``number``; no array holds all the numbers."""
+    starts = F.expr(f"explode(sequence(0, {count} - 1, {block}))")
+    numbers = F.expr(f"explode(sequence({number}, least({number} + {block}, {count}) - 1))")
+    return df.withColumn(number, starts).withColumn(number, numbers).drop(count)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes first by ``order``, nulls first."""
     return _one_per_key(df, keys, order, F.min)

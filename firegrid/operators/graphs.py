@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firegrid.operators.frames import union_all
+from firegrid.operators.hot_keys import with_key_totals
 from firegrid.sources.storage import materialize
 
 EDGES_PER_CHUNK = 2_000_000
@@ -22,31 +23,32 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     Each pass shrinks the graph: tasks merge what their own chunk of edges connects, and only the
     links between the merged groups go on to the next pass. Nodes are ranked by a fresh hash each
     time, so even a long chain needs only a logarithmic number of passes (Lacki, Mirrokni and
-    Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
+    Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018). The last pass is the
+    one whose edges are a single chunk.
     """
     passes = []
     while True:
+        edges = materialize(edges, "edges")
         rank = {end: F.xxhash64(end, F.lit(len(passes))) for end in ("src", "dst", "root")}
-        groups = materialize(
-            edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-            .hint("rebalance", "src")
-            .sortWithinPartitions("src")
-            .select("src", "dst", rank["src"].alias("src_rank"), rank["dst"].alias("dst_rank"))
-            .mapInArrow(lambda rows: _merge_chunks(rows, edges_per_chunk), "node long, root long"),
-            "components",
+        if is_last := edges.count() <= edges_per_chunk:
+            dealt = edges.coalesce(1)
+        else:
+            both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+            dealt = both_ways.hint("rebalance", "src").sortWithinPartitions("src")
+        ranked = dealt.select("src", "dst", rank["src"].alias("of_src"), rank["dst"].alias("of_dst"))
+        groups = ranked.mapInArrow(
+            lambda rows: _merge_chunks(rows, edges_per_chunk), "node long, root long"
         )
-        chosen = groups.groupBy("node").agg(F.min_by("root", rank["root"]).alias("component"))
-        passes.append(chosen)
-        edges = (
-            groups.join(chosen, "node")
-            .where("root != component")
-            .selectExpr("root AS src", "component AS dst")
-            .distinct()
-        )
-        if edges.isEmpty():
+        groups = materialize(groups, "components")
+        if is_last:
             break
+        best = {"component": F.min_by("root", rank["root"])}
+        groups = with_key_totals(groups, "node", "root", best)
+        passes.append(groups.select("node", "component").distinct())
+        edges = groups.where("root != component").selectExpr("root AS src", "component AS dst")
+        edges = edges.distinct()
 
-    labels = passes.pop()
+    labels = groups.withColumnRenamed("root", "component")
     for earlier in reversed(passes):
         later = labels.selectExpr("node AS component", "component AS merged")
         labels = earlier.join(later, "component", "left").selectExpr(

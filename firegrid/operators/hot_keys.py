@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firegrid.sources.storage import materialize
+
 SALTS = 64
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -18,24 +20,26 @@ def with_key_totals(
     totals: Mapping[str, Column],
     having: str = "true",
     how: str = "inner",
+    store: bool = True,
 ) -> DataFrame:
     """Add aggregates over all rows of the same ``key``, as a window would, but without its skew.
 
-    A key's rows are dealt out by a hash of column ``member``, and its totals are copied only to
-    the salts that it really has, so small keys cost nothing extra. Keys that are null or whose
-    totals fail ``having`` match nothing. ``rows`` is read twice.
+    The totals are stored at once, and broadcast if they prove small. Otherwise, or without
+    ``store``, a key's rows are dealt out by a hash of column ``member``, and its totals are copied
+    only to the salts that it really has. Keys that are null or whose totals fail ``having`` match
+    nothing. ``rows`` is read twice.
     """
     salted = _salted(rows, member)
     named = [total.alias(name) for name, total in totals.items()]
     per_key = salted.groupBy(key).agg(_salts_in_use(), *named).where(having)
-    return _join_by_salt(salted, per_key, key, how)
+    return _join_back(salted, per_key, key, how, store)
 
 
 def with_key_values(rows: DataFrame, key: str, member: str, values: DataFrame) -> DataFrame:
-    """Left-join ``values``, which may be large, dealing out each key's rows by ``member``."""
+    """Left-join ``values``, which may be large, in the way of :func:`with_key_totals`."""
     salted = _salted(rows, member)
     per_key = salted.groupBy(key).agg(_salts_in_use()).join(values, key)
-    return _join_by_salt(salted, per_key, key, "left")
+    return _join_back(salted, per_key, key, "left", store=True)
 
 
 def lookup_join(
@@ -51,26 +55,37 @@ def lookup_join(
     The table is measured and broadcast if it has at most ``broadcast_bytes``. A larger one is
     copied to every salt, and the rows are dealt out by a hash of column ``member``.
     """
-    if measured_bytes(table) <= broadcast_bytes:
+    if _fits(table, broadcast_bytes):
         return rows.join(F.broadcast(table), list(keys), how)
     copies = table.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
     return _salted(rows, member).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The size of the rows as JSON text, which unlike a file's size is not compressed."""
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if it is measured to be small enough."""
+    return F.broadcast(table) if _fits(table, BROADCAST_BYTES) else table.hint("merge")
+
+
+def row_bytes(*columns: str) -> Column:
+    """The size of the columns as JSON text, which unlike a file's size is not compressed."""
+    return F.octet_length(F.to_json(F.struct(*columns)))
+
+
+def _fits(table: DataFrame, broadcast_bytes: int) -> bool:
+    return (table.agg(F.sum(row_bytes("*"))).first()[0] or 0) <= broadcast_bytes
 
 
 def _salted(rows: DataFrame, member: str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.hash(member), F.lit(SALTS)))
+    return rows.withColumn("_salt", F.hash(member).bitwiseAND(SALTS - 1))
 
 
 def _salts_in_use() -> Column:
     return F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts")
 
 
-def _join_by_salt(salted: DataFrame, per_key: DataFrame, key: str, how: str) -> DataFrame:
+def _join_back(salted: DataFrame, per_key: DataFrame, key: str, how: str, store: bool) -> DataFrame:
+    if store and _fits(per_key := materialize(per_key, "key-totals"), BROADCAST_BYTES):
+        return salted.join(F.broadcast(per_key), key, how).drop("_salt", "_salts")
     in_use = F.expr(f"filter(sequence(0, {SALTS - 1}), salt -> bit_get(_salts, salt) = 1)")
     copies = per_key.withColumn("_salt", F.explode(in_use)).drop("_salts")
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

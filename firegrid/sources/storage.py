@@ -14,6 +14,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROWS_PER_RANGE = 1_000_000
 
+# The steps of a plan that cost little more to repeat than reading a stored copy would.
+_SCAN_STEPS = {"Project", "Filter", "Union", "LogicalRelation", "InMemoryRelation", "LocalRelation"}
+
 _short_lived: ContextVar[list[NewPath] | None] = ContextVar("short_lived", default=None)
 
 
@@ -192,6 +195,17 @@ def materialize(df: DataFrame, label: str, compression: str | None = None) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rereadable(df: DataFrame, label: str) -> DataFrame:
+    """Rows that are cheap to read several times: a plain scan as it is, anything else stored."""
+    waiting = [df._jdf.queryExecution().optimizedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName() not in _SCAN_STEPS:
+            return materialize(df, label)
+        waiting += map(step.children().apply, range(step.children().size()))
+    return df
+
+
 def in_ranges(table: DataFrame, *order: str) -> DataFrame:
     """A stored table cut into sorted ranges of equal size, at least one for each core.
 
