@@ -2,33 +2,34 @@
 
 Catalyst can run a join on a geometric predicate only as a nested loop. Here each row goes to the
 cells that its box touches and rows meet cell by cell (Patel and DeWitt, "Partition Based
-Spatial-Merge Join", 1996). Four things make that hold on uneven data:
+Spatial-Merge Join", 1996). Five things make that hold on uneven data:
 
 * A pair that shares several cells is kept only in the first of them, so no second shuffle has to
   remove repeats (Dittrich and Seeger, "Data Redundancy and Duplicate Detection in Spatial Join
   Processing", 2000).
 * An outsized box moves to a coarser grid instead of filling millions of cells, and a pair meets
   on the coarser grid of its two rows.
-* A census of the cells finds the crowded ones, which are cut into blocks for separate tasks.
-  Adaptive execution alone would miss them: it measures bytes, while the work is the product of
-  the two row counts.
-* If the census shows that one side occupies few cells, as a batch of fires does, their ids are
-  broadcast to keep the rest of the other side out of the shuffle.
+* A side that is measured to be small and nowhere crowded, as a batch of fires is, is broadcast.
+  The other side then streams by once, without a shuffle.
+* Otherwise a census of the cells finds all crowded ones, which are cut into blocks for separate
+  tasks. Adaptive execution alone would miss them: it measures bytes, while the work is the product
+  of the two row counts.
+* If the census shows that the sides meet in few cells, their ids are broadcast to keep the other
+  rows out of the shuffle.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firegrid.functions.grid import INDEX_BITS, cell_side
 from firegrid.functions.predicates import boxes_overlap
-from firegrid.functions.values import constant
 from firegrid.operators.frames import union_all
+from firegrid.operators.hot_keys import BROADCAST_BYTES, lookup_join, row_bytes
+from firegrid.sources.storage import materialize, rereadable
 
 MAX_SPAN_CELLS = 16
 """A box wider or higher than this many cells moves to the next coarser grid."""
@@ -38,23 +39,14 @@ BLOCK_ROWS = 2_000
 """A cell with more rows of one side than this is crowded."""
 BLOCKS_PER_TASK = 4
 """Blocks grow beyond ``BLOCK_ROWS`` where one cell would fill more than this many per task."""
-MAX_SPLIT_CELLS = 1000
-"""The busiest crowded cells are split; any further ones stay whole."""
 
 MAX_BROADCAST_CELLS = 1_000_000
 MIN_PRUNED_ROWS = 100_000
+_MIN_ROW_BYTES = 64
 
 _OTHER = {"left": "right", "right": "left"}
 
 
-class _Census(NamedTuple):
-    """The lanes in which rows meet, the busiest crowded cells, and the sides worth pruning."""
-
-    lanes: list[int]
-    crowded: list[Row]
-    prunable: list[str]
-
-
 def spatial_join(
     left: DataFrame,
     right: DataFrame,
@@ -63,45 +55,53 @@ def spatial_join(
     level: int,
     keys: Sequence[str] = (),
     block_rows: int = BLOCK_ROWS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Every pair of rows with equal ``keys`` whose boxes share a point, exactly once.
 
-    The sides must share no column names but the keys. Rows without a box match nothing. ``level``
-    only affects speed: its cells should be about as large as the usual box of the larger kind. The
-    census runs at once and reads the boxes of both sides; the join itself is lazy, and Catalyst
-    makes a filter on its result a part of it.
+    The sides must share no column names but the keys, and ``left`` should be the smaller. Rows
+    without a box match nothing. ``level`` only affects speed: its cells should be about as large as
+    the usual box of the larger kind. Each side is computed once: one that has to be measured is
+    stored at once, unless it is a plain scan. The join itself is lazy, and Catalyst makes a filter
+    on its result a part of it.
     """
     levels = [*range(level, 0, -COARSER_BY_LEVELS), 0]
-    sides = {"left": (left, left_box), "right": (right, right_box)}
+    lanes = [2 * z + own for z in levels for own in (0, 1)]
+    sides, boxes = {"left": left, "right": right}, {"left": left_box, "right": right_box}
     on = ["_cell", *keys]
 
-    def in_cells(lanes: list[int]) -> dict[str, DataFrame]:
-        return {
-            side: _in_cells(df, box, side, levels, lanes).withColumn("_group", F.xxhash64(*on))
-            for side, (df, box) in sides.items()
-        }
-
-    census = _census(in_cells([2 * z + own for z in levels for own in (0, 1)]), block_rows)
-    placed = in_cells(census.lanes or [2 * level])
-    rows = dict(placed)
-    for side in census.prunable:
-        occupied = F.broadcast(placed[_OTHER[side]].select("_group").distinct())
-        rows[side] = placed[side].join(occupied, "_group", "left_semi")
-    if sum(cell.left_rows * cell.right_rows for cell in census.crowded) > block_rows**2:
-        tasks, on = _join_tasks(left.sparkSession), [*on, "_block"]
-        parts = [_parts(cell, block_rows, BLOCKS_PER_TASK * tasks) for cell in census.crowded]
-        # A fixed number of tasks keeps adaptive execution from merging the blocks again.
-        rows = {side: _in_blocks(rows[side], side, parts).repartition(tasks, *on) for side in rows}
-
+    def placed(side: str) -> DataFrame:
+        in_cells = _in_cells(sides[side], boxes[side], side, levels, lanes)
+        return in_cells.withColumn("_group", F.xxhash64(*on))
+
+    hints = {"left": "merge", "right": "merge"}
+    for side in sides:
+        sides[side] = rereadable(sides[side], f"{side}-boxes")
+        if _is_small(sides[side], placed(side), block_rows, broadcast_bytes):
+            rows, hints[side] = {name: placed(name) for name in sides}, "broadcast"
+            break
+    else:
+        cells = materialize(_census({side: placed(side) for side in sides}), "census")
+        met = cells.where("lefts > 0 AND rights > 0")
+        lanes = [lane for (lane,) in met.select("_lane").distinct().collect()] or [2 * level]
+        cells = cells.where(F.col("_lane").isin(lanes))
+        rows = _pruned({side: placed(side) for side in sides}, cells)
+        crowded = cells.where(F.greatest("lefts", "rights") > block_rows)
+        if not crowded.isEmpty():
+            tasks, on = _join_tasks(left.sparkSession), [*on, "_block"]
+            plan = materialize(_parts(crowded, block_rows, BLOCKS_PER_TASK * tasks), "blocks")
+            # A fixed number of tasks keeps adaptive execution from merging the blocks again.
+            rows = {side: _in_blocks(rows[side], side, plan).repartition(tasks, *on) for side in rows}
+
+    # Without the hints, Catalyst would take a decoded shape for a few bytes and broadcast too much.
     left_rows, right_rows = (
-        rows[side].select(*dict.fromkeys([*df.columns, *on]), f"_{side}_starts")
-        for side, (df, _) in sides.items()
+        rows[side].select(*dict.fromkeys([*df.columns, *on]), f"_{side}_starts").hint(hints[side])
+        for side, df in sides.items()
     )
     in_first_shared_cell = F.expr("(_left_starts | _right_starts) = 3")
-    # Catalyst takes a decoded shape for a few bytes and would broadcast far too large a table.
     return (
-        left_rows.join(right_rows.hint("merge"), on)
-        .where(in_first_shared_cell & boxes_overlap(left_box, right_box) & bool(census.lanes))
+        left_rows.join(right_rows, on)
+        .where(in_first_shared_cell & boxes_overlap(left_box, right_box))
         .select(*dict.fromkeys([*left.columns, *right.columns]))
     )
 
@@ -136,47 +136,43 @@ def _in_cells(df: DataFrame, box: str, side: str, levels: list[int], lanes: list
         .selectExpr(
             *(f"`{name}`" for name in df.columns),
             "_lane",
+            "_own = _level AS _on_own_grid",
             f"shiftleft(shiftleft(bigint(_lane), {INDEX_BITS}) | _x, {INDEX_BITS}) | _y AS _cell",
             f"if(_x_step = 0, 1, 0) | if(_y_step = 0, 2, 0) AS _{side}_starts",
         )
     )
 
 
-def _census(rows: dict[str, DataFrame], block_rows: int) -> _Census:
-    """One job that returns a row of totals for each lane and a row for each cell to be split."""
-    marked = union_all(df.selectExpr("_lane", "_group", f"'{s}' AS side") for s, df in rows.items())
-    is_crowded = f"least(lefts, rights) > 0 AND greatest(lefts, rights) > {block_rows}"
-    totals = [
-        F.expr(total)
-        for side, other in _OTHER.items()
-        for total in (
-            f"sum({side}s) AS {side}_rows",
-            f"sum(if({other}s = 0, {side}s, 0)) AS {side}_unmatched",
-            f"count_if({side}s > 0) AS {side}_cells",
-        )
-    ]
-    found = (
-        marked.groupBy("_lane", "_group")
-        .agg(*(F.expr(f"count_if(side = '{side}') AS {side}s") for side in rows))
-        .selectExpr("*", f"explode(if({is_crowded}, array(NULL, _group), array(NULL))) AS cell")
-        .groupBy("_lane", "cell")
-        .agg(*totals)
-        .orderBy(F.isnotnull("cell"), F.expr("-double(left_rows) * right_rows"))
-        .take(MAX_SPLIT_CELLS)
+def _is_small(rows: DataFrame, placed: DataFrame, block_rows: int, broadcast_bytes: int) -> bool:
+    """Whether a side fits in a broadcast, with all its copies, and has no crowded cell."""
+    if rows.count() * _MIN_ROW_BYTES > broadcast_bytes:
+        return False
+    cells = placed.groupBy("_group").agg(
+        F.count_if("_on_own_grid").alias("rows"), F.sum(row_bytes(*rows.columns)).alias("bytes")
     )
-    lanes = [row for row in found if row.cell is None and row.left_rows > row.left_unmatched]
+    most, size = cells.selectExpr("nvl(max(rows), 0)", "nvl(sum(bytes), 0)").first()
+    return most <= block_rows and size <= broadcast_bytes
+
 
-    def total(name: str) -> int:
-        return sum(lane[name] for lane in lanes)
+def _census(rows: dict[str, DataFrame]) -> DataFrame:
+    """The ``lefts`` and ``rights`` of every occupied cell."""
+    marked = union_all(df.selectExpr("_lane", "_group", f"'{s}' AS side") for s, df in rows.items())
+    counts = (F.expr(f"count_if(side = '{side}') AS {side}s") for side in rows)
+    return marked.groupBy("_lane", "_group").agg(*counts)
 
-    prunable = [
-        side
-        for side, other in _OTHER.items()
-        if total(f"{other}_cells") <= MAX_BROADCAST_CELLS
-        and total(f"{side}_unmatched") > max(MIN_PRUNED_ROWS, total(f"{other}_rows"))
-    ]
-    crowded = [row for row in found if row.cell is not None]
-    return _Census([lane["_lane"] for lane in lanes], crowded, prunable)
+
+def _pruned(rows: dict[str, DataFrame], cells: DataFrame) -> dict[str, DataFrame]:
+    """Each side without the cells where it meets nothing, if that spares the shuffle many rows."""
+    shared = cells.where("lefts > 0 AND rights > 0").select("_group")
+    lonely = (f"nvl(sum(if({other}s = 0, {side}s, 0)), 0) AS {side}" for side, other in _OTHER.items())
+    totals = cells.selectExpr("count_if(lefts > 0 AND rights > 0) AS shared", *lonely).first()
+    worth = totals.shared <= MAX_BROADCAST_CELLS
+    return {
+        side: df.join(F.broadcast(shared), "_group", "left_semi")
+        if worth and totals[side] > max(MIN_PRUNED_ROWS, totals.shared)
+        else df
+        for side, df in rows.items()
+    }
 
 
 def _join_tasks(spark: SparkSession) -> int:
@@ -184,22 +180,22 @@ def _join_tasks(spark: SparkSession) -> int:
     return max(partitions, 2 * spark.sparkContext.defaultParallelism)
 
 
-def _parts(cell: Row, block_rows: int, max_blocks: int) -> dict[str, int]:
-    """Into how many parts each side of a crowded cell is dealt."""
-    sizes = {"_left": cell.left_rows, "_right": cell.right_rows}
-    part_rows = max(block_rows, math.sqrt(math.prod(sizes.values()) / max_blocks))
-    parts = {name: min(math.ceil(rows / part_rows), max_blocks) for name, rows in sizes.items()}
-    return {"_group": cell.cell, **parts}
+def _parts(crowded: DataFrame, block_rows: int, max_blocks: int) -> DataFrame:
+    """Into how many parts, ``_left`` and ``_right``, each side of a crowded cell is dealt."""
+    part_rows = f"greatest({block_rows}, sqrt(double(lefts) * rights / {max_blocks}))"
+    parts = (
+        f"least(greatest(ceil({side}s / {part_rows}), 1), {max_blocks}) AS _{side}" for side in _OTHER
+    )
+    return crowded.selectExpr("_group", *parts)
 
 
-def _in_blocks(rows: DataFrame, side: str, parts: list[dict[str, int]]) -> DataFrame:
+def _in_blocks(rows: DataFrame, side: str, plan: DataFrame) -> DataFrame:
     """Deal the rows of each crowded cell into its parts; every two parts meet in one ``_block``."""
-    layout = "array<struct<_group: bigint, _left: bigint, _right: bigint>>"
-    plan = rows.sparkSession.range(1).select(F.inline(constant(parts, layout)))
+    dealt = rows.withColumn("_ticket", F.xxhash64(*rows.columns))
     return (
-        rows.join(F.broadcast(plan), "_group", "left")
+        lookup_join(dealt, plan, ["_group"], "_ticket", "left")
         .fillna(1, ["_left", "_right"])
-        .withColumn(f"_{side}_part", F.pmod(F.xxhash64(*rows.columns), F.col(f"_{side}")))
+        .withColumn(f"_{side}_part", F.pmod("_ticket", F.col(f"_{side}")))
         .withColumn(f"_{_OTHER[side]}_part", F.expr(f"explode(sequence(0, _{_OTHER[side]} - 1))"))
         .withColumn("_block", F.expr("_left_part * _right + _right_part"))
     )
