@@ -63,6 +63,16 @@ def cell_of(lon: ColumnOrName, lat: ColumnOrName, level: int = BUILDING_LEVEL) -
     return pack_cell(cell_x(lon, level), cell_y(lat, level), level)
 
 
+def z_order(lon: ColumnOrName, lat: ColumnOrName, level: int = 26) -> Column:
+    """The position along a curve that finishes each cell of every level before it leaves it.
+
+    Reading an index's binary digits in base 4 spreads them out, so that the two can interleave.
+    """
+    indices = unpack_cell(cell_of(lon, lat, level))
+    x, y = (F.conv(F.bin(index), 4, 10).cast("bigint") for index in indices)
+    return F.shiftleft(x, 1).bitwiseOR(y)
+
+
 def cell_parent(cell: ColumnOrName, parent_level: int, level: int = BUILDING_LEVEL) -> Column:
     """The id of the cell at ``parent_level`` that holds a cell of ``level``."""
     x, y = (F.shiftright(index, level - parent_level) for index in unpack_cell(cell))

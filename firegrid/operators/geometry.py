@@ -11,13 +11,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firegrid.functions.grid import cell_of, z_order
 from firegrid.functions.measures import measured, measured_wkb
 from firegrid.functions.predicates import boxes_overlap, contains_point
 from firegrid.functions.shapes import box_of, point_box, shape_from_wkt
 from firegrid.functions.sphere import METRES_PER_DEGREE, great_circle_m, longitude_reach
 from firegrid.functions.zones import Zone, cone_zone
 from firegrid.operators.frames import compute_once, filter_last
-from firegrid.operators.spatial_join import spatial_join
+from firegrid.operators.running import row_position, with_running
+from firegrid.operators.spatial_join import BLOCK_ROWS, spatial_join
 from firegrid.sources.storage import materialize
 
 ZONE_LEVEL = 15
@@ -26,6 +28,8 @@ FOOTPRINT_LEVEL = 18
 """Join cells about 140 m wide, a few houses."""
 PILE_ROWS = 50_000
 """About the most rows with equal zones that are tested as one."""
+BUNDLE_ROWS = 24
+"""Neighbouring shapes that a counting join takes as one wherever a zone holds them all."""
 
 
 def with_measures(df: DataFrame, measures: Column) -> DataFrame:
@@ -74,6 +78,10 @@ def join_zones(
     condition ``keep_shape`` asks for it.
     """
     near = spatial_join(rows.withColumn("_zone", zone.box), shapes, "_zone", "box", level)
+    return _touching(near, zone, keep_shape)
+
+
+def _touching(near: DataFrame, zone: Zone, keep_shape: Column | bool) -> DataFrame:
     needed = F.when(~zone.inside | keep_shape, F.col("shape"))
     pairs = compute_once(near.where(zone.near).drop("_zone"), "shape", needed)
     return pairs.where(F.isnull("shape") | zone.exact)
@@ -91,11 +99,17 @@ def sum_in_zones(
     shapes: DataFrame,
     amounts: Mapping[str, Column],
     keep_shape: Column | bool = False,
+    counts: Sequence[str] = (),
+    crowd: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add to each row the sums of ``amounts`` over the shapes that its zone touches, or 0.
 
     Rows that are equal but for their unique ``key`` enter the join in *piles*. A pile lists its
     keys, so no join on a hot zone is needed afterwards, and a salt keeps that list short.
+
+    ``counts`` names columns of the shapes that the amounts merely add up. Where more than ``crowd``
+    zones then gather in one cell, neighbouring shapes are bundled, and only the bundles on a zone's
+    border are opened.
     """
     shared = rows.drop(key).columns
     salt = F.pmod(F.xxhash64(key), F.lit(rows.count() // PILE_ROWS + 1))
@@ -103,15 +117,43 @@ def sum_in_zones(
         F.min(key).alias("_pile"), F.collect_list(key).alias("_keys")
     )
     piles = materialize(piles, "piles")
-    sums = (
-        join_zones(piles, zone, shapes, keep_shape=keep_shape)
-        .groupBy("_pile")
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    )
+    zoned = piles.drop("_keys").withColumn("_zone", zone.box)
+    gathered = zoned.groupBy(cell_of("_zone.min_x", "_zone.min_y", ZONE_LEVEL)).count()
+    if counts and not gathered.where(F.col("count") > crowd).isEmpty():
+        bundles = spatial_join(zoned, _bundles(shapes, counts), "_zone", "box", ZONE_LEVEL)
+        parts = F.when(zone.inside & ~F.lit(keep_shape), F.col("_whole")).otherwise(F.col("_parts"))
+        near = bundles.where(zone.near).select(*zoned.columns, F.inline(parts))
+        near = near.where(boxes_overlap("_zone", "box"))
+    else:
+        near = spatial_join(zoned, shapes, "_zone", "box", ZONE_LEVEL)
+    totals = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    sums = _touching(near, zone, keep_shape).groupBy("_pile").agg(*totals)
     summed = piles.join(sums, "_pile", "left").fillna(0, list(amounts))
     return summed.select(F.explode("_keys").alias(key), *shared, *amounts)
 
 
+def _bundles(shapes: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Runs of shapes along a space-filling curve: their ``_parts``, and all as one ``_whole``."""
+    corner = "box.min_x", "box.min_y"
+    placed = shapes.select(
+        "box",
+        "shape",
+        *counts,
+        cell_of(*corner, ZONE_LEVEL).alias("_cell"),
+        z_order(*corner).alias("_along"),
+        F.xxhash64("shape").alias("_tie"),
+    )
+    numbered = {"_no": row_position()}
+    placed = with_running(materialize(placed, "shapes"), ["_cell"], ["_along", "_tie"], numbered)
+    box = box_of("min(box.min_x)", "min(box.min_y)", "max(box.max_x)", "max(box.max_y)").alias("box")
+    no_shape = F.lit(None).cast(shapes.schema["shape"].dataType).alias("shape")
+    whole = F.struct(box, no_shape, *(F.sum(name).alias(name) for name in counts))
+    parts = F.collect_list(F.struct("box", "shape", *counts))
+    bundles = placed.groupBy("_cell", F.expr(f"_no DIV {BUNDLE_ROWS}"))
+    bundles = bundles.agg(box, F.array(whole).alias("_whole"), parts.alias("_parts"))
+    return bundles.select("box", "_whole", "_parts")
+
+
 def join_contained(points: DataFrame, shapes: DataFrame, lon: str, lat: str) -> DataFrame:
     """Pair each point with every shape that it lies strictly inside."""
     boxed = points.withColumn("_spot", point_box(lon, lat))

@@ -30,7 +30,9 @@ def impact_summary(fires: DataFrame, facilities: DataFrame) -> DataFrame:
         *(F.count_if(F.col("category") == name).alias(to) for name, to in CATEGORY_COLUMNS.items()),
     )
     amounts = {name: F.col(name) for name in CATEGORY_COLUMNS.values()}
-    counts = sum_in_zones(_cones(fires), "arrival_no", cone_zone(), shapes, amounts)
+    counts = sum_in_zones(
+        _cones(fires), "arrival_no", cone_zone(), shapes, amounts, counts=list(amounts)
+    )
     return counts.selectExpr("arrival_no", *amounts, f"{' + '.join(amounts)} AS total")
 
 
@@ -42,7 +44,7 @@ def structure_exposure(fires: DataFrame, footprints: DataFrame) -> DataFrame:
     shapes = distinct_shapes(footprints, F.count("*").alias("copies"))
     amounts = {"structures": F.col("copies"), "origins": holds_origin.cast("int")}
     counts = sum_in_zones(
-        _cones(fires), "arrival_no", cone_zone(), shapes, amounts, keep_shape=at_origin
+        _cones(fires), "arrival_no", cone_zone(), shapes, amounts, at_origin, counts=["copies"]
     )
     return counts.selectExpr("arrival_no", "structures", "origins > 0 AS origin_in_building")
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firegrid.functions.grid import cell_side
+from firegrid.functions.sphere import METRES_PER_DEGREE
 from firegrid.functions.text import contains_ignoring_case
 from firegrid.operators.geometry import join_within, readable_shapes
 from firegrid.operators.graphs import hops_from_seeds
@@ -21,6 +25,8 @@ STAGING_TOLERANCE_DEG = 0.001
 IGNITION_METRES = 100.0
 JUMP_METRES = 50.0
 MAX_JUMPS = 20
+REACH_LEVEL = 17
+"""Cells about 300 metres wide, by which buildings far from every seed are set aside."""
 
 
 def nearest_stations(fires: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -60,7 +66,8 @@ def structure_spread(
     """The buildings that fire reaches by jumping between centroids: how soon, and from which seed.
 
     Buildings on one spot burn together, so they enter the graph as one node, named by the lowest
-    of their ids: a pile of copies adds no edges. Nor does a crowd of seeds, which burn already.
+    of their ids: a pile of copies adds no edges. Nor does a crowd of seeds, which burn already,
+    or a block that is further from every seed than all the jumps together.
     """
     here, there = ("centroid_lon", "centroid_lat"), ("longitude", "latitude")
     buildings = readable_shapes(footprints).select("footprint_id", *here)
@@ -68,6 +75,7 @@ def structure_spread(
     nodes = materialize(buildings.groupBy(*here).agg(F.min("footprint_id").alias("node")), "nodes")
     ignited = join_within(nodes, fires.select(*there).distinct(), here, there, ignition_m)
     seeds = materialize(ignited.selectExpr("node", "node AS seed").distinct(), "seeds")
+    nodes = materialize(_within_reach(nodes, seeds, max_jumps * jump_m), "reachable")
     unburnt = nodes.join(seeds, "node", "left_anti").select(*here, "node").toDF(*there, "dst")
     jumps = join_within(nodes, unburnt, here, there, jump_m)
     edges = materialize(jumps.where("node != dst").selectExpr("node AS src", "dst"), "jumps")
@@ -79,6 +87,18 @@ def structure_spread(
     )
 
 
+def _within_reach(nodes: DataFrame, seeds: DataFrame, metres: float) -> DataFrame:
+    """At least the nodes within ``metres`` of a seed, judged by the corners of their cells."""
+    side = cell_side(REACH_LEVEL)
+    corner = {"x": "centroid_lon", "y": "centroid_lat"}
+    placed = nodes.withColumns({to: F.floor(F.col(at) / side) * side for to, at in corner.items()})
+    burning = placed.join(seeds, "node", "left_semi").select(*corner).distinct().toDF("u", "v")
+    slack = 2 * math.sqrt(2) * side * METRES_PER_DEGREE
+    cells = placed.select(*corner).distinct()
+    near = join_within(burning, cells, ("u", "v"), ("x", "y"), metres + slack)
+    return placed.join(near.select(*corner).distinct(), list(corner), "left_semi").drop(*corner)
+
+
 def nearest_fire_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest fire station for every fire, however far away it is."""
     return nearest_stations(fires_in(spark, data_dir), facilities_in(spark, data_dir))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firegrid.functions import zones
+from firegrid.operators import spatial_join as grid_join
 from firegrid.operators.geometry import (
     join_cones,
     join_within,
@@ -16,6 +17,7 @@ from firegrid.operators.geometry import (
     readable_shapes,
     sum_in_zones,
 )
+from firegrid.operators.hot_keys import BROADCAST_BYTES
 from firegrid.operators.nearest import nearest_join
 from firegrid.operators.spatial_join import BLOCK_ROWS, spatial_join
 from firegrid.schemas import FOOTPRINT
@@ -52,12 +54,13 @@ def touching(outlines: list) -> list[tuple[int, int]]:
 @pytest.mark.parametrize(
     ("level", "block_rows"), [(15, BLOCK_ROWS), (15, 7), (8, 20), (0, BLOCK_ROWS)]
 )
-def test_every_pair_of_boxes_comes_exactly_once(spark, level, block_rows):
+@pytest.mark.parametrize("broadcast_bytes", [0, 150_000, BROADCAST_BYTES])
+def test_every_pair_of_boxes_comes_exactly_once(spark, level, block_rows, broadcast_bytes):
     a, b = random_boxes(300, seed=1), random_boxes(200, seed=2)
     left = spark.createDataFrame(enumerate([*a, None]), f"i long, a {BOX}")
     right = spark.createDataFrame(enumerate([*b, None]), f"j long, b {BOX}")
-    pairs = spatial_join(left, right, "a", "b", level, block_rows=block_rows).select("i", "j")
-    assert sorted(pairs.collect()) == [
+    pairs = spatial_join(left, right, "a", "b", level, (), block_rows, broadcast_bytes)
+    assert sorted(pairs.select("i", "j").collect()) == [
         (i, j)
         for i, p in enumerate(a)
         for j, q in enumerate(b)
@@ -73,15 +76,42 @@ def test_a_crowded_cell_is_shared_among_tasks(spark):
     assert max(shares) < sum(shares) / 2
 
 
-def test_a_few_boxes_keep_a_large_table_out_of_the_shuffle(spark, capsys):
+def test_every_crowded_cell_is_split_however_many_there_are(spark):
+    corner = "id % 1500 / 10, 1"
+    crowds = spark.range(1500 * 24).withColumn("a", F.expr(f"struct({corner}, {corner})").cast(BOX))
+    pairs = spatial_join(crowds, crowds.toDF("other", "b"), "a", "b", 15, block_rows=4)
+    cells = pairs.selectExpr("id % 1500 AS cell", "spark_partition_id() AS task").groupBy("cell")
+    found = cells.agg(F.count("*"), F.count_distinct("task") > 1).collect()
+    assert sorted(found) == [(cell, 24 * 24, True) for cell in range(1500)]
+
+
+def test_a_cell_crowded_on_one_side_only_is_split_too(spark, monkeypatch):
+    plans, in_blocks = [], grid_join._in_blocks
+
+    def recorded(rows, side, plan):
+        plans.append(plan.drop("_group").collect())
+        return in_blocks(rows, side, plan)
+
+    monkeypatch.setattr(grid_join, "_in_blocks", recorded)
+    corner = "least(id, 1), 1"
+    rows = spark.range(401).withColumn("a", F.expr(f"struct({corner}, {corner})").cast(BOX))
+    pairs = spatial_join(rows, rows.where("id = 0").toDF("j", "b"), "a", "b", 15, (), 50, 0)
+    assert pairs.select("id", "j").collect() == [(0, 0)] and plans[0] == [(8, 1)]
+
+
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "step"), [(0, "LeftSemi, BuildRight"), (BROADCAST_BYTES, "Inner, BuildLeft")]
+)
+def test_a_few_boxes_keep_a_large_table_out_of_the_shuffle(spark, capsys, broadcast_bytes, step):
     corner = "id % 1000 / 10, id div 1000 / 10"
     table = spark.range(200_000).withColumn("a", F.expr(f"struct({corner}, {corner})").cast(BOX))
-    pairs = spatial_join(table.where("id % 50000 = 7").toDF("few", "b"), table, "b", "a", 15)
+    few = table.where("id % 50000 = 7").toDF("few", "b")
+    pairs = spatial_join(few, table, "b", "a", 15, broadcast_bytes=broadcast_bytes)
     assert sorted(pairs.select("few", "id").collect()) == [
         (n, n) for n in range(7, 200_000, 50_000)
     ]
     pairs.explain()
-    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+    assert step in capsys.readouterr().out
 
 
 def test_cones_find_the_shapes_they_touch(spark):
@@ -112,6 +142,25 @@ def test_a_pile_of_equal_cones_is_tested_only_a_few_times(spark):
     ]
 
 
+def test_bundled_shapes_are_counted_like_single_ones(spark):
+    dice = random.Random(6)
+    fires = [
+        (*spot(dice.randint(-90, 90), dice.randint(0, 300)), dice.uniform(-8, 40), dice.gauss(0, 20))
+        for _ in range(60)
+    ]
+    layout = "no long, lon double, lat double, mph double, deg double"
+    cones = spark.createDataFrame([(no, *fire) for no, fire in enumerate(fires)], layout)
+    cones = cones.select("no", zones.wind_cone("lat", "lon", "mph", "deg").alias("cone"))
+    amounts = {"ids": F.col("footprint_id")}
+    sums = sum_in_zones(
+        cones, "no", zones.cone_zone(), footprints(spark), amounts, counts=["footprint_id"], crowd=0
+    )
+    hits = touching([brute_force.cone(fire[:2], *fire[2:]) for fire in fires])
+    assert dict(sums.select("no", "ids").collect()) == {
+        no: sum(shape_no for zone_no, shape_no in hits if zone_no == no) for no in range(60)
+    }
+
+
 def test_discs_are_polygons_not_circles(spark):
     discs = [(*spot(radius, 3), radius * STEP) for radius in (0.25, 7.3, 20.1, 300.7, 5000.2)]
     discs.append((*spot(-4975, -490), 5000 * STEP))
