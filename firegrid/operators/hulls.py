@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firegrid.functions.shapes import points_text
-from firegrid.functions.wkb import SHAPE_TYPE
+from firegrid.functions.wkb import SHAPE_TYPE, offsets
 
 POINTS_PER_PART = 2000
+PARTS_PER_MERGE = 16
 
 
 def convex_hulls(
@@ -18,19 +20,20 @@ def convex_hulls(
     """``key``, ``size`` and ``corners``, the counter-clockwise hull of the group's ``x`` and ``y``.
 
     ``size`` holds each group's number of points. A large group is dealt into parts of about
-    ``per_part`` points, and only the corners of the parts' hulls meet in one place. The hull of
-    points on one line has two corners, that of a single spot one.
+    ``per_part`` points, whose hulls are merged in rounds, ``PARTS_PER_MERGE`` at a time. The hull
+    of points on one line has two corners, that of a single spot one.
     """
     hull = F.arrow_udf(_hulls, SHAPE_TYPE.elementType.elementType)
-    part = F.pmod(F.xxhash64("x", "y"), F.ceil(F.col(size) / per_part)).alias("part")
-    return (
-        points.groupBy(key, size, part)
-        .agg(F.collect_set(F.struct("x", "y")).alias("points"))
-        .select(key, size, hull(F.sort_array("points")).alias("corners"))
-        .groupBy(key, size)
-        .agg(F.flatten(F.collect_list("corners")).alias("points"))
-        .select(key, size, hull(F.sort_array("points")).alias("corners"))
-    )
+    part = F.pmod(F.xxhash64("x", "y"), F.ceil(F.col(size) / per_part))
+    gathered = F.collect_set(F.struct("x", "y"))
+    parts = -(-(points.agg(F.max(size)).first()[0] or 1) // per_part)
+    while True:
+        points = points.groupBy(key, size, part.alias("part")).agg(gathered.alias("corners"))
+        points = points.withColumn("corners", hull(F.sort_array("corners")))
+        if parts == 1:
+            return points.drop("part")
+        parts, part = -(-parts // PARTS_PER_MERGE), F.expr(f"part DIV {PARTS_PER_MERGE}")
+        gathered = F.flatten(F.collect_list("corners"))
 
 
 def hull_shape(corners: str = "corners") -> Column:
@@ -51,19 +54,23 @@ def hull_wkt(corners: str = "corners") -> Column:
 
 
 def _hulls(groups: pa.Array) -> pa.Array:
-    """Andrew's monotone chain over each list of distinct, sorted points."""
-    hulls = [_chain(points) + _chain(points[::-1]) or points for points in groups.to_pylist()]
-    return pa.array(hulls, groups.type)
-
-
-def _chain(points: list[dict]) -> list[dict]:
-    chain: list[dict] = []
-    for point in points:
-        while len(chain) > 1 and not _turns_left(chain[-2], chain[-1], point):
-            chain.pop()
-        chain.append(point)
-    return chain[:-1]
-
-
-def _turns_left(a: dict, b: dict, c: dict) -> bool:
-    return (b["x"] - a["x"]) * (c["y"] - a["y"]) > (b["y"] - a["y"]) * (c["x"] - a["x"])
+    """The lower and upper chain of each list of distinct, sorted points, for all lists at once."""
+    points, sizes = groups.flatten(), groups.value_lengths().to_numpy()
+    xy = np.array([points.field(axis).to_numpy() for axis in "xy"])
+    group, forward = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(points))
+    chains = [_chain(xy, group, forward), _chain(xy, group, forward[::-1])]
+    corners = np.concatenate([*chains, forward[sizes[group] == 1]])
+    corners = corners[np.argsort(group[corners], kind="stable")]
+    counts = np.bincount(group[corners], minlength=len(sizes))
+    return pa.ListArray.from_arrays(offsets(counts), points.take(corners), groups.type)
+
+
+def _chain(xy: np.ndarray, group: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """Drop the points where the path does not turn left until none remains, then each last one."""
+    while True:
+        a, b, c = kept[:-2], kept[1:-1], kept[2:]
+        (x, y), (far_x, far_y) = xy[:, b] - xy[:, a], xy[:, c] - xy[:, a]
+        dented = np.flatnonzero((group[a] == group[c]) & ~(x * far_y > y * far_x))
+        if not len(dented):
+            return kept[:-1][group[kept[:-1]] == group[kept[1:]]]
+        kept = np.delete(kept, dented + 1)

@@ -10,6 +10,7 @@ from firegrid.functions.predicates import intersects
 from firegrid.functions.timestamps import DAY_S
 from firegrid.operators.frames import filter_last
 from firegrid.operators.geometry import ZONE_LEVEL, distinct_shapes
+from firegrid.operators.hot_keys import with_key_totals
 from firegrid.operators.hulls import convex_hulls, hull_shape, hull_wkt
 from firegrid.operators.linkage import linked_clusters
 from firegrid.operators.spatial_join import spatial_join
@@ -33,13 +34,13 @@ def group_detections(
     )
     clustered = linked_clusters(materialize(points, "detections"), metres, seconds)
     members = materialize(clustered, "members")
-    complexes = members.groupBy("cluster").agg(
-        F.min("id").alias("complex_id"),
-        F.count("*").alias("complex_size"),
-        F.min("moment").alias("started_at"),
-        F.max("moment").alias("last_seen_at"),
-    )
-    grouped = members.join(complexes, "cluster").drop("cluster", "moment")
+    totals = {
+        "complex_id": F.min("id"),
+        "complex_size": F.count("*"),
+        "started_at": F.min("moment"),
+        "last_seen_at": F.max("moment"),
+    }
+    grouped = with_key_totals(members, "cluster", "id", totals).drop("cluster", "moment")
     return grouped.withColumnRenamed("id", "detection_id")
 
 
