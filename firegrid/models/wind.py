@@ -26,7 +26,8 @@ LEAD_S = HOUR_S
 RECENT_S = 4 * HOUR_S
 """The end of a history whose mean shows the current departure with less noise than one value."""
 FADING_S = 12 * HOUR_S
-MIN_EXAMPLES = 100
+PRIOR_EXAMPLES = 4
+"""The penalty on the weights counts as much as this many examples, so a few cannot mislead."""
 
 _SIGNALS = ["mph", "sin", "cos"]
 
@@ -74,12 +75,13 @@ def _features() -> list[Column]:
 def predict_wind(responses: DataFrame, predict_from: datetime = PREDICT_FROM) -> DataFrame:
     """``predicted_mph`` for the answers from ``predict_from`` on, learned from the earlier ones.
 
-    With too few earlier answers to learn from, the prediction is the last known speed.
+    Only without any earlier example is the prediction the last known speed.
     """
     examples = materialize(wind_examples(responses), "wind-examples")
     training, predicted = examples.where(F.col("fetched_at") < predict_from), F.col("last_mph")
-    if training.count() >= MIN_EXAMPLES:
-        solver = LinearRegression(labelCol="actual_mph", solver="normal", regParam=1e-3)
+    if count := training.count():
+        penalty = PRIOR_EXAMPLES / count
+        solver = LinearRegression(labelCol="actual_mph", solver="normal", regParam=penalty)
         model = solver.fit(training.withColumn("features", array_to_vector(F.col("features"))))
         weights = model.coefficients.toArray().tolist()
         terms = (weight * F.col("features")[at] for at, weight in enumerate(weights))

@@ -17,13 +17,13 @@ from firegrid.functions.values import constant
 SUMMARY_CELLS = 4096
 SUMMARY_LEVELS = (*range(0, 32, 2), 40, 62)
 STARTS = 24
-MAX_STEPS = 100
 
 
 def kmeans_centres(points: DataFrame, k: int, tolerance: float, seed: int = 0) -> np.ndarray:
     """Up to ``k`` centres for points with ``x``, ``y`` and a whole ``weight``, sorted by x and y.
 
     Every centre is the nearest one for some point, and within ``tolerance`` of its points' mean.
+    Each step lowers the cost, so the steps go on until that holds.
     """
     summary = _means(points, _summary_cell(points))
     if not len(summary):
@@ -31,15 +31,17 @@ def kmeans_centres(points: DataFrame, k: int, tolerance: float, seed: int = 0) -
     random = np.random.default_rng(seed)
     starts = (_fit_summary(summary[:, :2], summary[:, 2], k, random) for _ in range(STARTS))
     centres = np.unique(min(starts, key=lambda start: start[0])[1], axis=0)
-    for _ in range(MAX_STEPS):
+    tried = set()
+    while centres.tobytes() not in tried:
+        tried.add(centres.tobytes())
         moved = _means(with_nearest_centre(points, centres), F.col("centre_no"))[:, :2]
         if len(moved) == len(centres) and np.hypot(*(moved - centres).T).max() <= tolerance:
-            break
+            return centres
         if lost := len(centres) - len(moved):
             worst_served = with_nearest_centre(points, moved).orderBy(F.desc("cost"), "x", "y")
             moved = np.vstack([moved, worst_served.select("x", "y").take(lost)])
         centres = np.unique(moved, axis=0)
-    return centres
+    raise ArithmeticError(f"rounding keeps the centres from settling within {tolerance}")
 
 
 def with_nearest_centre(points: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -99,12 +101,12 @@ def _fit_summary(
     while len(centres) < k and odds.any():
         centres = np.vstack([centres, random.choice(spots, p=odds / odds.sum())])
         odds = weights * costs(centres).min(axis=1)
-    for _ in range(MAX_STEPS):
+    tried = set()
+    while centres.tobytes() not in tried:
+        tried.add(centres.tobytes())
         member = (costs(centres).argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
         mass = member.sum(axis=1, keepdims=True)
         if len(spots) <= k or not mass.all():
             break
-        centres, before = member @ spots / mass, centres
-        if (centres == before).all():
-            break
+        centres = member @ spots / mass
     return float(weights @ costs(centres).min(axis=1)), centres

@@ -78,6 +78,14 @@ def test_predicted_wind_beats_the_last_known_wind(spark, data_dir):
     assert (test.predicted_mph >= 0).all()
 
 
+def test_wind_is_learned_from_few_examples_too(spark, small_data, tmp_path):
+    test = wind.wind_nowcast(spark, small_data).toPandas()
+    assert len(test) and (test.predicted_mph != test.last_mph).all()
+    answers = [weather(at(days=days), mph) for days, mph in ((0, 4), (1, 6), (2, 9))]
+    rows = wind.wind_nowcast(spark, write_data_dir(tmp_path, weather_responses=answers))
+    assert rows.collect() == [(3, 9, 6, 6)]
+
+
 def test_the_last_known_wind_is_the_newest_of_the_cell_that_is_an_hour_old(spark, tmp_path):
     speeds = [(-60, 1), (-60, 2), (-59, 3), (-30, None), (0, 4), (59, 5), (60, 6)]
     answers = [weather(at(days=2, minutes=minutes), mph) for minutes, mph in speeds]
