@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from firegrid.functions.values import ColumnOrName
 from firegrid.functions.wkb import SHAPE_TYPE, decode_batch, offsets, unnest
 
+ROUNDING_DEG = 2.0**-45
+"""How far rounding can move a point. An area below this times its border's length counts as 0."""
+
 _BOX = ["min_x", "min_y", "max_x", "max_y"]
 MEASURES = {
     "shape": SHAPE_TYPE.simpleString(),
@@ -103,9 +106,10 @@ def _centroids(
         return np.add.reduceat(np.vstack([weight, weight * at]), ring_start[:-1], axis=1)
 
     by_area = ring_moments((tail[0] * head[1] - head[0] * tail[1]) / 2, (tail + head) / 3)
-    by_area *= -np.sign(by_area[0])
-    by_area[:, offsets(rings)[:-1]] *= -1
     by_length = ring_moments(np.hypot(*(head - tail)), (tail + head) / 2)
+    by_area *= -np.sign(by_area[0]) * (np.abs(by_area[0]) > ROUNDING_DEG * by_length[0])
+    by_area[:, offsets(rings)[:-1]] *= -1
     area, length = (np.add.reduceat(sums, first_ring[:-1], axis=1) for sums in (by_area, by_length))
+    area *= np.abs(area[0]) > ROUNDING_DEG * length[0]
     weight, *moment = np.where(area[0] != 0, area, length)
     return origin + moment / np.where(weight != 0, weight, 1), area[0] + 0.0

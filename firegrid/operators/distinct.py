@@ -1,0 +1,38 @@
+"""HyperLogLog as two plain aggregations, with one row for each register in use.
+
+The estimate depends only on the set of values, unlike that of Spark's mergeable sketches, which
+also depends on the order in which they were seen.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+PRECISION = 16
+"""2**16 registers, whose standard error is below half a percent."""
+_REGISTERS = 2**PRECISION
+_MAX_RANK = 62 - PRECISION
+
+
+def register_of(name: str) -> Column:
+    """The ``number`` of the value's register and the ``rank`` that it offers; null for null."""
+    bits = F.xxhash64(name)
+    tail = F.shiftright(bits, PRECISION).bitwiseOR(1 << _MAX_RANK - 1)
+    number, rank = bits.bitwiseAND(_REGISTERS - 1), F.bit_count(tail.bitwiseXOR(tail - 1))
+    return F.when(F.isnotnull(name), F.struct(number.alias("number"), rank.alias("rank")))
+
+
+def estimate_distinct(rank: Column) -> Column:
+    """An aggregate over the greatest rank of each register in use.
+
+    It sums whole numbers, so not even rounding depends on the order of the rows.
+    """
+    unused = _REGISTERS - F.count(rank)
+    shares = F.sum(F.pow(2, _MAX_RANK - rank).cast("bigint")) / 2**_MAX_RANK
+    by_unused = _REGISTERS * F.log(_REGISTERS / unused)
+    by_ranks = _REGISTERS**2 / math.log(4) / (shares + unused)
+    few = unused > _REGISTERS * math.exp(-4)
+    return F.round(F.when(few, by_unused).otherwise(by_ranks)).cast("bigint")

@@ -19,6 +19,7 @@ Fields = Mapping[str, "str | Fields"]
 """Field names with their Spark SQL types; a nested mapping stands for a nested object."""
 
 _END = "_end_of_payload"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MAYBE_NOT_TEXT = r'^(?:[\[{]|true|false|"?-?(?:NaN|Infinity)|-?\d++(?:\.|[eE][-+]?\d++\z))'
 
 
@@ -31,7 +32,7 @@ def decode_object(df: DataFrame, text: str, fields: Fields, into: str) -> DataFr
     parsed = F.from_json(
         F.expr(f"""concat('[', {text}, ',{{"{_END}":', xxhash64({text}), '}}]')"""),
         f"array<{_sql_type({**fields, _END: 'bigint'})}>",
-        {"allowSingleQuotes": "false"},
+        _STRICT,
     )
     typed = F.expr(f"""if(
         size(_parsed) = 2 AND get(_parsed, 1).{_END} = xxhash64({text}),
@@ -61,9 +62,16 @@ def _typed(text: str, path: str, kind: str | Fields) -> str:
         return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
     if kind == "string":
         # Only for the rare text that looks like another type is the payload parsed a second time.
-        json_type = f"schema_of_variant(variant_get(try_parse_json({text}), '${path}'))"
         return f"""CASE
             WHEN left({value}, 32) NOT RLIKE r'{_MAYBE_NOT_TEXT}' THEN {value}
-            WHEN {value} IS NOT NULL AND {json_type} = 'STRING' THEN {value}
+            WHEN {value} IS NOT NULL AND {_json_type(text, path)} = 'STRING' THEN {value}
         END"""
     return value
+
+
+def _json_type(text: str, path: str) -> str:
+    """SQL for the type of the one field at ``path``, whatever the other fields hold."""
+    kind = "variant"
+    for name in reversed(path.split(".")[1:]):
+        kind = {name: kind}
+    return f"schema_of_variant(from_json({text}, '{_sql_type(kind)}'){path})"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from firegrid.functions.grid import cell_of
 from firegrid.functions.wkb import shape_to_wkb
+from firegrid.operators.frames import repeat_rows
 from firegrid.operators.geometry import join_contained, readable_shapes
 from firegrid.plans.deliveries import ingest_footprints
 from firegrid.plans.pois import extract_pois, read_pois
@@ -20,20 +21,23 @@ _LABELS = ["poi_id", "building_type", "building_name", "centroid_lon", "centroid
 def label_footprints(footprints: DataFrame, pois: DataFrame) -> DataFrame:
     """A facility for each pair of a footprint and a point strictly inside it.
 
-    ``facility_id`` is a hash of the pair, so it stays the same from one build to the next.
+    ``facility_id`` is a hash of the pair and of the copy's number among repeated points, so it is
+    unique and stays the same from one build to the next.
     """
-    pairs = join_contained(pois, readable_shapes(footprints), "lon", "lat")
+    distinct = pois.groupBy(*pois.columns).agg(F.count("*").alias("copies"))
+    pairs = join_contained(distinct, readable_shapes(footprints), "lon", "lat")
+    point = F.to_json(F.struct(*pois.columns))
     return (
-        pairs
+        repeat_rows(pairs, "copies", "copy_no")
         .withColumns(
             {
-                "facility_id": F.xxhash64("footprint_id", *pois.columns),
+                "facility_id": F.xxhash64("footprint_id", point, "copy_no"),
                 "geometry": shape_to_wkb("shape", F.lit(False)),
                 "cell": cell_of("centroid_lon", "centroid_lat"),
             }
         )
         .withColumnsRenamed({"id": "poi_id", "type": "building_type", "name": "building_name"})
-        .drop("lat", "lon", "shape", "box", "area_deg2")
+        .drop("lat", "lon", "shape", "box", "area_deg2", "copy_no")
     )
 
 

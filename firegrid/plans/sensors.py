@@ -9,14 +9,13 @@ from firegrid.functions.grid import OVERVIEW_LEVEL, cell_xy
 from firegrid.functions.text import is_ground_sensor
 from firegrid.functions.timestamps import HOUR_S, period_no, seconds_between, utc_date
 from firegrid.functions.values import is_true
+from firegrid.operators.distinct import estimate_distinct, register_of
 from firegrid.operators.running import running_max, with_running
 from firegrid.plans.events import fires_in
 from firegrid.sources.files import read_table
 
 OUTAGE_HOURS = 12
 LATE_AFTER_S = 30
-SKETCH_PRECISION = 14
-"""HyperLogLog sketches with 2**14 registers, whose standard error is below one percent."""
 
 LOWEST_READING = -100.0
 """Anything below this is a sensor's error code, not a temperature."""
@@ -75,26 +74,19 @@ def distinct_activity(fires: DataFrame, level: int = OVERVIEW_LEVEL) -> DataFram
 
     The fires are read once: the figures for all days come from merging the daily sketches.
     """
-
-    def sketch(name: str) -> Column:
-        # Hashed first, because the sketch would ignore an empty text.
-        return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_PRECISION)
-
-    day = utc_date("event_time").cast("string").alias("day")
+    day, cell = utc_date("event_time").cast("string"), ["period", "cell_x", "cell_y"]
+    ids = F.posexplode(F.array(register_of("event_id"), register_of("sensor_id")))
     return (
         fires.where("event_time IS NOT NULL")
-        .groupBy(day, *cell_xy("longitude", "latitude", level))
-        .agg(
-            F.count("*").alias("readings"),
-            sketch("event_id").alias("events"),
-            sketch("sensor_id").alias("sensors"),
-        )
-        .withColumn("period", F.explode(F.array("day", F.lit("all"))))
-        .groupBy("period", "cell_x", "cell_y")
+        .withColumn("period", F.explode(F.array(day, F.lit("all"))))
+        .select("period", *cell_xy("longitude", "latitude", level), ids.alias("kind", "register"))
+        .groupBy(*cell, "kind", "register.number")
+        .agg(F.count("*").alias("rows"), F.max("register.rank").alias("rank"))
+        .groupBy(*cell)
         .agg(
-            F.sum("readings").alias("readings"),
-            F.hll_sketch_estimate(F.hll_union_agg("events")).alias("events"),
-            F.hll_sketch_estimate(F.hll_union_agg("sensors")).alias("sensors"),
+            F.expr("sum(rows) FILTER (WHERE kind = 0) AS readings"),
+            estimate_distinct(F.expr("if(kind = 0, rank, NULL)")).alias("events"),
+            estimate_distinct(F.expr("if(kind = 1, rank, NULL)")).alias("sensors"),
         )
     )
 

@@ -31,7 +31,9 @@ edges AS MATERIALIZED (
     )
 ),
 ring_sums AS (
-    SELECT id, x0, y0, sign(sum(cross_product)) * if(ring_no = 1, 1, -1) AS way,
+    SELECT id, x0, y0,
+        if(abs(sum(cross_product)) / 2 > sum(length) / 2 ** 45, sign(sum(cross_product)), 0)
+            * if(ring_no = 1, 1, -1) AS way,
         sum(cross_product) / 2 AS area, sum(length) AS length,
         sum((ax + bx) * cross_product) / 6 AS area_x, sum((ay + b_y) * cross_product) / 6 AS area_y,
         sum((ax + bx) * length) / 2 AS length_x, sum((ay + b_y) * length) / 2 AS length_y
@@ -43,7 +45,7 @@ ring_sums AS (
     GROUP BY id, x0, y0, polygon_no, ring_no
 ),
 centroids AS (
-    SELECT id, sum(way * area) AS weight,
+    SELECT id, if(abs(sum(way * area)) > sum(length) / 2 ** 45, sum(way * area), 0) AS weight,
         x0 + CASE WHEN weight != 0 THEN sum(way * area_x) / weight
             WHEN sum(length) > 0 THEN sum(length_x) / sum(length) ELSE 0 END AS x,
         y0 + CASE WHEN weight != 0 THEN sum(way * area_y) / weight

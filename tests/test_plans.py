@@ -32,13 +32,12 @@ def operators(plan: str) -> list[str]:
 
 
 @pytest.mark.parametrize("query", [scenarios.projected_risk_zone, risk.fire_buffer_alerts])
-def test_spatial_joins_are_equi_joins_that_decode_once_and_broadcast_nothing(
+def test_spatial_joins_are_equi_joins_that_broadcast_a_measured_small_side(
     spark, small_data, explain, query
 ):
     steps = operators(explain(query(spark, small_data)))
-    assert [
-        step for step in steps if re.search("Join|Cartesian|Broadcast", step)
-    ] == ["SortMergeJoin"]
+    joins = [step for step in steps if re.search("Join|Cartesian|Broadcast", step)]
+    assert joins == ["BroadcastExchange", "BroadcastHashJoin"]
     assert [step for step in steps if "Python" in step] == ["ArrowEvalPython"]
 
 
@@ -50,7 +49,9 @@ def test_cones_need_no_shuffle_and_only_their_own_columns_and_rows(spark, small_
 
 def test_a_payload_is_parsed_once_however_many_fields_are_filtered(spark, small_data, explain):
     decoded = events.decode_events(read_table(spark, small_data, "fire_messages"))
-    assert explain(events.located_fires(decoded)).count("from_json") == 1
+    plan = explain(events.located_fires(decoded))
+    rare_type_checks = len(re.findall(r"from_json\(StructField\(\w+,VariantType", plan))
+    assert (plan.count("from_json") - rare_type_checks, rare_type_checks) == (1, 3)
 
 
 def test_latest_alerts_are_never_sorted_as_a_whole(spark, small_data, explain):
