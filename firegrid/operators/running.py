@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firegrid.operators.frames import union_all
+from firegrid.sources.storage import materialize
 
 SLICE_ROWS = 100_000
 MAX_SLICES = 20_000
@@ -112,8 +113,8 @@ def asof_join(
 
     ``history_order`` names the history's time column and then the columns that break its ties.
     ``latest`` is null where no such row exists. For each history column in ``sums``, the probe also
-    gets ``sum_<column>`` over all of those rows. Both sides are merged into one timeline, so the
-    work is a sort however many probes and history rows a key has.
+    gets ``sum_<column>`` over all of those rows. Both sides are computed once, into one stored
+    timeline, so the work is a sort however many probes and history rows a key has.
     """
     history_time = history_order[0]
     rest = [name for name in history.columns if name not in (*keys, *history_order)]
@@ -133,9 +134,8 @@ def asof_join(
     )
     columns = {"latest": running_max(F.col("_known"))}
     columns |= {f"sum_{name}": running_sum(F.col(f"_known.{name}")) for name in sums}
-    timeline = with_running(
-        union_all([known, asked]), keys, ["_time", "_is_probe", "_tie"], columns, slice_rows
-    )
+    timeline = materialize(union_all([known, asked]), "timeline")
+    timeline = with_running(timeline, keys, ["_time", "_is_probe", "_tie"], columns, slice_rows)
     return timeline.where("_is_probe").select("_probe.*", *columns)
 
 

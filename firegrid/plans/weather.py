@@ -88,21 +88,16 @@ def with_current_weather(
 
 
 def _by_cell(places: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The places with their ``_cell``, and the still undecoded answers for just those cells."""
-    probes = places.withColumn("_cell", weather_cell())
-    answers = responses.where(valid_position()).select(
-        weather_cell().alias("_cell"), "response_no", "fetched_at", "body"
+    """The places and the answers with their ``_cell``; no body outlives the scan that reads it."""
+    answers = flatten_weather(responses.where(valid_position())).select(
+        weather_cell().alias("_cell"), "response_no", "fetched_at", *Weather._fields
     )
-    return probes, answers.join(probes.select("_cell").distinct(), "_cell", "left_semi")
+    return places.withColumn("_cell", weather_cell()), answers
 
 
 def _with_measures(answered: DataFrame, defaults: Weather) -> DataFrame:
-    return (
-        flatten_weather(answered)
-        .withColumn("used_defaults", ~F.col("complete"))
-        .drop("complete", "local_time", "observed_at")
-        .fillna(defaults._asdict())
-    )
+    used_defaults = F.isnull(Weather._fields[0])
+    return answered.withColumn("used_defaults", used_defaults).fillna(defaults._asdict())
 
 
 def weather_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
