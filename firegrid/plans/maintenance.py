@@ -47,17 +47,24 @@ def archive_old_alerts(
     now = now or datetime.now(UTC)
     live, cold = AlertStore(spark, store).create(), AlertArchive(spark, archive)
     expired = F.col("ingestion_ts") < now - timedelta(days=days)
-    before, archived = live.read().agg(F.count("*"), F.count_if(expired)).first()
-    if archived:
-        live.delete(expired, first=lambda alerts: cold.add(alerts, archive_label(now)))
+    before = live.read().count()
+    archived = live.delete(expired, first=lambda alerts: cold.add(alerts, archive_label(now)))
     report = RetentionReport(before, archived, before - archived)
     log.info("retention: %d alerts before, %d archived, %d after", *report)
+    _report_obsolete(live)
     return report
 
 
 def purge_simulations(spark: SparkSession, store: str) -> None:
     """Delete the alerts of what-if runs and load tests; an absent store stays absent."""
-    AlertStore(spark, store).delete(is_simulated())
+    live = AlertStore(spark, store)
+    log.info("purged %d simulated alerts", live.delete(is_simulated()))
+    _report_obsolete(live)
+
+
+def _report_obsolete(store: AlertStore) -> None:
+    if obsolete := store.table.unused_paths():
+        log.info("%d folders of the store are obsolete; obsolete-files lists them", len(obsolete))
 
 
 def merge_alerts(messages: DataFrame, store: AlertStore) -> DataFrame:

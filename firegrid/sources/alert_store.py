@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firegrid.functions.values import is_true
 from firegrid.operators.frames import empty_frame
 from firegrid.schemas import ALERT_KEY, STORED_ALERT
 from firegrid.sources import storage
@@ -16,19 +16,20 @@ from firegrid.sources.files import read_parquet
 from firegrid.sources.keyed_table import KeyedTable
 
 ARCHIVED_ALERT = {**STORED_ALERT, "archive_label": "string"}
+_VERSION = {"feed": "string", "msg_no": "bigint"}
 
 
 class AlertStore:
     """Alerts by ``(event_id, building_name)``. Reading or emptying an absent store is no error.
 
-    The store remembers the ``msg_no`` that each alert came with and the greatest one wins, so the
-    order and repetition of batches do not matter. Alerts loaded without one rank below those.
+    The last writer wins. Only within one *feed*, such as a run of a stream, does the greatest
+    ``msg_no`` win instead, so that the order and repetition of its batches do not matter.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        layout = {**STORED_ALERT, "msg_no": "bigint"}
+        layout = {**STORED_ALERT, **_VERSION}
         self.path = path
-        self.table = KeyedTable(spark, path, layout, ALERT_KEY, version="msg_no")
+        self.table = KeyedTable(spark, path, layout, ALERT_KEY, version=list(_VERSION))
 
     def exists(self) -> bool:
         """Whether the store has been created."""
@@ -41,29 +42,33 @@ class AlertStore:
 
     def read(self) -> DataFrame:
         """The twelve alert columns as of now."""
-        return self.table.read().drop("msg_no")
-
-    def upsert(self, alerts: DataFrame, batch: str | None = None, unique: bool = False) -> int:
-        """Add or replace whole rows, skipping those without a key; returns the keys written."""
+        return self.table.read().drop(*_VERSION)
+
+    def upsert(
+        self,
+        alerts: DataFrame,
+        batch: str | None = None,
+        unique: bool = False,
+        feed: str | None = None,
+    ) -> int:
+        """Add or replace whole rows, skipping those without a key; returns the keys written.
+
+        Without a ``feed``, the alerts are one of their own.
+        """
         if "msg_no" not in alerts.columns:
             alerts = alerts.withColumn("msg_no", F.lit(None).cast("bigint"))
         if "ingestion_ts" not in alerts.columns:
             alerts = alerts.withColumn("ingestion_ts", F.current_timestamp())
+        alerts = alerts.withColumn("feed", F.lit(feed or uuid.uuid4().hex))
         return self.table.upsert(alerts.dropna(subset=ALERT_KEY), batch, unique)
 
-    def delete(self, condition: Column, first: Callable[[DataFrame], None] | None = None) -> None:
-        """Delete the matching alerts, but only after ``first`` has dealt with exactly those."""
-
-        def remaining(alerts: DataFrame) -> DataFrame:
-            if first:
-                first(alerts.where(condition).drop("msg_no"))
-            return alerts.where(~is_true(condition))
-
-        self.table.rewrite(remaining)
+    def delete(self, condition: Column, first: Callable[[DataFrame], None] | None = None) -> int:
+        """Delete the matching alerts after ``first`` has dealt with them; returns their number."""
+        return self.table.delete(condition, first and (lambda rows: first(rows.drop(*_VERSION))))
 
     def clear(self) -> None:
         """Delete all alerts; the store and its columns stay."""
-        self.delete(F.lit(True))
+        self.table.clear()
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:

@@ -9,10 +9,10 @@ is renamed into place: a job that stops halfway leaves the table as it was.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firegrid.operators.frames import empty_frame, last_per_key, union_all
@@ -41,8 +41,8 @@ def _manifest_path(table: str, number: int) -> str:
 class KeyedTable:
     """A stored table with one row per non-null key.
 
-    The row with the greatest ``version`` wins if that column is named, nulls lowest; otherwise, and
-    among equals, the row written last does.
+    The row written last wins. If ``version`` names the columns of a row's feed and of its number
+    in that feed, then the feed that wrote last wins, with its row of the greatest number.
     """
 
     def __init__(
@@ -51,10 +51,10 @@ class KeyedTable:
         path: str,
         layout: Layout,
         keys: Sequence[str],
-        version: str | None = None,
+        version: Sequence[str] = (),
     ):
         self.spark, self.path, self.layout = spark, path.rstrip("/"), layout
-        self._keys, self._version = list(keys), [version] if version else []
+        self._keys, self._version = list(keys), list(version)
         self._written: dict[str, storage.NewPath] = {}
         self._replaced_at: dict[str, int] = {}
 
@@ -63,7 +63,7 @@ class KeyedTable:
         """An existing table, with the columns and keys that it was created with."""
         first = storage.require(spark, _manifest_path(path.rstrip("/"), 1), "keyed table")
         declared = json.loads(storage.read_text(spark, first))
-        return cls(spark, path, declared["columns"], declared["keys"], *declared["version"])
+        return cls(spark, path, declared["columns"], declared["keys"], declared["version"])
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -75,9 +75,12 @@ class KeyedTable:
             self._commit(lambda current: current)
         return self
 
-    def read(self) -> DataFrame:
-        """The rows as of now, whatever is written later; none if the table is absent."""
-        return self._merged(self._manifest().layers)
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The rows as of now, whatever is written later; none if the table is absent.
+
+        ``wanted`` holds some or all key columns. Other rows are dropped before layers are merged.
+        """
+        return self._merged(self._manifest().layers, wanted)
 
     def has_batch(self, batch: str) -> bool:
         """Whether ``batch`` is the label of the last labelled upsert."""
@@ -106,10 +109,35 @@ class KeyedTable:
             self._compact(manifest.layers)
         return written
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows by ``change(rows)``. Upserts that land in the meantime are kept."""
-        if layers := self._manifest().layers:
-            self._replace(layers, change(self._merged(layers)))
+    def delete(self, condition: Column, first: Callable[[DataFrame], None] | None = None) -> int:
+        """Delete the matching rows after ``first`` has dealt with exactly those; returns how many.
+
+        Only the layers that hold their keys are written anew, and none if there is no such row.
+        Upserts that land in the meantime are kept.
+        """
+        if not (layers := self._manifest().layers):
+            return 0
+        with storage.short_lived_scratch():
+            doomed = self._merged(layers).where(condition)
+            doomed = storage.materialize(doomed if first else doomed.select(*self._keys), "doomed")
+            if deleted := doomed.count():
+                if first:
+                    first(doomed)
+                keys = doomed.select(*self._keys)
+                named = union_all(self._scan(name).withColumn("_in", F.lit(name)) for name in layers)
+                holders = named.join(keys, self._keys, "left_semi").select("_in").distinct()
+                self._replace(
+                    {
+                        (name,): self._scan(name).join(keys, self._keys, "left_anti")
+                        for (name,) in holders.collect()
+                    }
+                )
+        return deleted
+
+    def clear(self) -> None:
+        """Delete all rows without reading any."""
+        if self._manifest().layers:
+            self._commit(lambda now: now._replace(layers=[]))
 
     def unused_paths(self) -> list[str]:
         """Layers that the table no longer lists, for housekeeping to expire while no job writes.
@@ -120,17 +148,28 @@ class KeyedTable:
         names = storage.children(self.spark, f"{self.path}/layers")
         return [f"{self.path}/layers/{name}" for name in names if name not in used]
 
-    def _merged(self, layers: list[str]) -> DataFrame:
+    def _merged(self, layers: list[str], wanted: DataFrame | None = None) -> DataFrame:
         """Only keys that later layers touch are aggregated; the rest of the oldest streams by."""
-        if len(layers) < 2:
-            return self._scan(layers[0]) if layers else empty_frame(self.spark, self.layout)
-        oldest, *later = (
-            self._scan(layer).withColumn("_layer", F.lit(age)) for age, layer in enumerate(layers)
-        )
-        touched = union_all(later).select(*self._keys)
+        scans = [self._scan(layer) for layer in layers] or [empty_frame(self.spark, self.layout)]
+        if wanted is not None:
+            scans = [scan.join(wanted, wanted.columns, "left_semi") for scan in scans]
+        if len(scans) == 1:
+            return scans[0].select(*self.layout)
+        oldest, *later = (scan.withColumn("_layer", F.lit(age)) for age, scan in enumerate(scans))
+        rivals = union_all(later)
+        touched = rivals.select(*self._keys)
         if self._version:
-            later.append(oldest.dropna(subset=self._version).join(touched, self._keys, "left_semi"))
-        winners = last_per_key(union_all(later), self._keys, [*self._version, "_layer"])
+            feed, number = self._version
+            earlier = oldest.dropna(subset=self._version).join(touched, self._keys, "left_semi")
+            rest = [name for name in self.layout if name not in (*self._keys, feed, number)]
+            best = F.max(F.struct(number, "_layer", *rest)).dropFields("_layer")
+            rivals = (
+                union_all([rivals, earlier])
+                .groupBy(*self._keys, feed)
+                .agg(best.alias("_best"), F.max("_layer").alias("_layer"))
+                .select(*self._keys, feed, "_best.*", "_layer")
+            )
+        winners = last_per_key(rivals, self._keys, ["_layer"])
         untouched = oldest.join(touched, self._keys, "left_anti")
         return union_all([untouched, winners]).select(*self.layout)
 
@@ -141,19 +180,22 @@ class KeyedTable:
         while start and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
         try:
-            self._replace(layers[start:], self._merged(layers[start:]).hint("rebalance"))
+            self._replace({tuple(layers[start:]): self._merged(layers[start:]).hint("rebalance")})
         except ConcurrentRewrite:
             return
 
-    def _replace(self, old: list[str], rows: DataFrame) -> None:
-        new = self._write(rows)
+    def _replace(self, changes: Mapping[tuple[str, ...], DataFrame]) -> None:
+        """In one step, put each run of adjoining layers' new rows in its place."""
+        old = {name for names in changes for name in names}
+        new = {names[0]: self._write(rows) for names, rows in changes.items()}
 
         def swap(now: _Manifest) -> _Manifest:
-            if not set(old) <= set(now.layers):
-                self._written.pop(new).remove()
+            if not old <= set(now.layers):
+                for name in new.values():
+                    self._written.pop(name).remove()
                 raise ConcurrentRewrite(f"{self.path} was rewritten by another job; run again")
-            start = now.layers.index(old[0])
-            return now._replace(layers=[*now.layers[:start], new, *now.layers[start + len(old) :]])
+            staying = [name for name in now.layers if name in new or name not in old]
+            return now._replace(layers=[new.get(name, name) for name in staying])
 
         number = self._commit(swap).number
         self._replaced_at |= {name: number for name in old if name in self._written}

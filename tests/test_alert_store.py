@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from firegrid.plans import alerts, maintenance, monitoring
 from firegrid.schemas import STORED_ALERT
@@ -49,10 +50,10 @@ def test_insert_replace_list_and_clear(spark, store):
     assert dict(store.read().dtypes) == STORED_ALERT
 
 
-def test_an_older_message_never_replaces_a_newer_one(spark, store):
+def test_an_older_message_never_replaces_a_newer_one_of_its_feed(spark, store):
     for msg_no in (None, 7, 3):
         row = alert("e1", msg_no=msg_no, building_type=str(msg_no))
-        store.upsert(frame(spark, {**STORED_ALERT, "msg_no": "bigint"}, [row]))
+        store.upsert(frame(spark, {**STORED_ALERT, "msg_no": "bigint"}, [row]), feed="run")
     assert [row.building_type for row in store.read().collect()] == ["7"]
 
 
@@ -127,29 +128,33 @@ def test_compaction_keeps_the_rows_and_earlier_readers(spark, tmp_path, pairs, m
 def test_a_job_removes_only_the_replaced_files_that_it_wrote(spark, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr(keyed_table, "GRACE_COMMITS", 0)
     earlier_job, job = (KeyedTable(spark, str(tmp_path), PAIR, ["key"]) for _ in range(2))
-    earlier_job.upsert(pairs((1, 1)))
+    earlier_job.upsert(pairs((1, 1), (9, 1)))
     (inherited,) = tmp_path.glob("layers/*")
-    job.upsert(pairs((2, 2)))
-    job.rewrite(lambda rows: rows)
+    job.upsert(pairs((2, 2), (9, 2)))
+    job.delete(F.col("key") == 9)
     assert job.unused_paths() == [str(inherited)]
     assert sorted(job.read().collect()) == [(1, 1), (2, 2)]
 
 
-def test_a_rewrite_keeps_concurrent_upserts_and_yields_to_another_rewrite(spark, tmp_path, pairs):
+def test_a_delete_keeps_concurrent_upserts_and_yields_to_another_delete(spark, tmp_path, pairs):
     ours, theirs = (KeyedTable(spark, str(tmp_path), PAIR, ["key"]) for _ in range(2))
-    ours.upsert(pairs((1, 1), (2, 2)))
+    ours.upsert(pairs((1, 1), (2, 2), (4, 4)))
 
-    def drop_first_key_after(interruption):
-        def change(rows):
-            interruption()
-            return rows.where("key != 1")
-
-        return change
-
-    ours.rewrite(drop_first_key_after(lambda: theirs.upsert(pairs((3, 3)))))
-    assert sorted(ours.read().collect()) == [(2, 2), (3, 3)]
+    ours.delete(F.col("key") == 1, lambda _: theirs.upsert(pairs((3, 3))))
+    assert sorted(ours.read().collect()) == [(2, 2), (3, 3), (4, 4)]
     with pytest.raises(ConcurrentRewrite):
-        ours.rewrite(
-            drop_first_key_after(lambda: theirs.rewrite(lambda rows: rows.where("key = 3")))
-        )
+        ours.delete(F.col("key") == 2, lambda _: theirs.delete(F.col("key") != 3))
     assert ours.read().collect() == [(3, 3)]
+
+
+def test_a_delete_rewrites_only_the_layers_that_hold_its_keys(spark, tmp_path, pairs):
+    table, layers = KeyedTable(spark, str(tmp_path), PAIR, ["key"]), []
+    for rows in ([(1, 1), (2, 2)], [(3, 3)], [(1, 5), (4, 4)]):
+        table.upsert(pairs(*rows))
+        layers += set(map(str, tmp_path.glob("layers/*"))) - set(layers)
+
+    assert table.delete(F.col("value") == 1) == 0 and table.unused_paths() == []
+    assert table.delete(F.col("value") == 5) == 1
+    assert set(table.unused_paths()) == {layers[0], layers[2]}
+    assert sorted(table.read().collect()) == [(2, 2), (3, 3), (4, 4)]
+    assert table.read(pairs((3, 0), (7, 0)).select("key")).collect() == [(3, 3)]
