@@ -24,6 +24,7 @@ from firegrid.plans.hotspots import detections, hotspots_in
 from firegrid.schemas import FIRE_EVENT
 from firegrid.sources.buildings import facilities_in, read_facilities
 from firegrid.sources.files import read_parquet, replace_days, table_path
+from firegrid.sources.sorted_table import TiledTable
 from firegrid.sources.storage import materialize, scratch_folder
 
 # The plain buffer around a fire, and the rough figure by which its metres become degrees.
@@ -48,10 +49,15 @@ def threatened(
 
 
 def risk_alerts(
-    events: DataFrame, targets: DataFrame, base_m: float = zones.BASE_LENGTH_M
+    events: DataFrame, targets: TiledTable, base_m: float = zones.BASE_LENGTH_M
 ) -> DataFrame:
-    """One alert for each fire and each of the :func:`alert_targets` in its cone."""
-    pairs = threatened(events, targets, base_m).drop("cone", "shape", "box", "is_fire")
+    """One alert for each fire and each of the :func:`alert_targets` in its cone.
+
+    Only the targets near the fires are read, so the cost follows the batch and not the table.
+    """
+    cones = located_fires(events).select(zones.wind_cone(base_m=base_m).alias("cone"))
+    nearby = targets.near(cones, zones.cone_zone().box)
+    pairs = threatened(events, nearby, base_m).drop("cone", "shape", "box", "is_fire")
     return pairs.withColumnsRenamed({"latitude": "fire_lat", "longitude": "fire_lon"})
 
 

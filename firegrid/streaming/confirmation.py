@@ -19,12 +19,14 @@ from firegrid.plans.events import located_fires
 from firegrid.plans.hotspots import sightings
 from firegrid.sources.append_table import AppendTable
 from firegrid.sources.keyed_table import KeyedTable
+from firegrid.sources.sorted_table import within_ranges
 from firegrid.sources.storage import materialize, scratch_folder
 from firegrid.streaming.replay import replay_in_order, replay_settings, replay_table
 from firegrid.streaming.runtime import StreamSettings, start_stream
 
 MATCH_METRES = 1000.0
 MATCH_SECONDS = 6 * HOUR_S
+SPAN_BINS = 100_000
 
 REPORT = {
     "moment": "timestamp",
@@ -86,7 +88,7 @@ def start_confirmation(
 
     def confirm(batch: DataFrame, label: str) -> None:
         new = materialize(batch, "reports")
-        known = _within_reach(past.read(), new) if past.exists() else past.read()
+        known = materialize(within_reach(past.read(), new), "known") if past.exists() else past.read()
         new = materialize(_without_repeated_polls(new, known), "new-reports")
         found = confirmations(new, union_all([known, new]))
         if past.exists():
@@ -97,11 +99,19 @@ def start_confirmation(
     return start_stream(fire_reports(events, hotspot_rows), confirm, settings)
 
 
-def _within_reach(past: DataFrame, new: DataFrame) -> DataFrame:
-    first, last = new.selectExpr("unix_seconds(min(moment))", "unix_seconds(max(moment))").first()
-    reach = MATCH_SECONDS + 1
-    span = F.timestamp_seconds(F.lit(first) - reach), F.timestamp_seconds(F.lit(last) + reach)
-    return materialize(past.where(F.col("moment").between(*span)), "known-reports")
+def within_reach(past: DataFrame, new: DataFrame) -> DataFrame:
+    """The past reports of the six-hour periods that new ones lie in or next to.
+
+    The scan skips the periods in between. At most ``SPAN_BINS`` ranges describe them to it.
+    """
+    period = period_no("moment", MATCH_SECONDS)
+    periods = new.select(F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct()
+    periods = materialize(periods, "periods")
+    (width,) = periods.selectExpr(f"nvl(max(period) - min(period), 0) DIV {SPAN_BINS} + 1").first()
+    bins = periods.groupBy(F.floor(F.col("period") / width)).agg(F.min("period"), F.max("period") + 1)
+    ranges = [(low * MATCH_SECONDS, high * MATCH_SECONDS) for _, low, high in bins.collect()]
+    scanned = past.where(within_ranges("moment", ranges, lambda at: F.timestamp_seconds(F.lit(at))))
+    return scanned.join(periods, period == periods.period, "left_semi")
 
 
 def _without_repeated_polls(new: DataFrame, known: DataFrame) -> DataFrame:

@@ -13,9 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firegrid.functions.text import is_ground_sensor
 from firegrid.functions.timestamps import MICROS, MINUTE_S, micros_between, period_no
-from firegrid.operators.frames import cached
 from firegrid.sources.keyed_table import KeyedTable
-from firegrid.sources.storage import scratch_folder
+from firegrid.sources.storage import exists, materialize, scratch_folder
 from firegrid.streaming.replay import replay_settings, replay_table
 from firegrid.streaming.runtime import StreamSettings, start_stream
 
@@ -93,14 +92,17 @@ def read_episodes(spark: SparkSession, path: str) -> DataFrame:
 def start_fire_episodes(events: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
     """Keep the episodes of a stream of typed events current at ``output``.
 
-    Readings add to what is stored there, so a fresh start on the same events needs a new output.
+    Readings add to what is stored there, so a start without saved progress needs a new output.
     """
-    spark = events.sparkSession
+    spark, settings = events.sparkSession, settings.pinned(events.sparkSession)
     table = _episode_table(spark, output).create()
+    if not exists(spark, settings.state_path("checkpoint")) and not table.read().isEmpty():
+        raise ValueError(f"{output} holds episodes, and a fresh start would count them again")
 
     def merge(batch: DataFrame, label: str) -> None:
-        with cached(episode_pieces(batch)) as pieces:
-            table.upsert(stitch_episodes(pieces, read_episodes(spark, output)), label, unique=True)
+        pieces = materialize(episode_pieces(batch), "pieces")
+        stored = table.read(pieces.select("sensor_id")).where("readings > 0")
+        table.upsert(stitch_episodes(pieces, stored), label, unique=True)
 
     fires = events.where(F.col("is_fire") & is_ground_sensor() & F.isnotnull("event_time"))
     return start_stream(fires.select("sensor_id", "event_time", "temperature"), merge, settings)

@@ -19,7 +19,8 @@ from firegrid.plans.risk import alert_targets, risk_alerts
 from firegrid.sources.alert_store import AlertStore
 from firegrid.sources.buildings import read_facilities
 from firegrid.sources.files import table_path
-from firegrid.sources.storage import materialize, scratch_folder
+from firegrid.sources.sorted_table import TiledTable
+from firegrid.sources.storage import scratch_folder
 from firegrid.sources.topics import open_topic
 from firegrid.streaming.replay import replay_settings
 from firegrid.streaming.runtime import StreamSettings, run_stages, start_stream
@@ -27,9 +28,9 @@ from firegrid.streaming.runtime import StreamSettings, run_stages, start_stream
 log = logging.getLogger(__name__)
 
 
-def load_targets(spark: SparkSession, facilities: str) -> DataFrame:
-    """The facility table, decoded once for all micro-batches; fails if it is missing."""
-    return materialize(alert_targets(read_facilities(spark, facilities)), "targets")
+def load_targets(spark: SparkSession, facilities: str) -> TiledTable:
+    """The facility table, decoded and sorted once for all micro-batches; fails if it is missing."""
+    return TiledTable.store(alert_targets(read_facilities(spark, facilities)), "targets")
 
 
 def start_risk_alerts(
@@ -53,21 +54,29 @@ def start_risk_alerts(
 
 
 def start_alert_sink(
-    spark: SparkSession, alerts: str, store: str, settings: StreamSettings, stamp: str = "received"
+    spark: SparkSession,
+    alerts: str,
+    store: str,
+    settings: StreamSettings,
+    stamp: str = "now",
+    feed: str | None = None,
 ) -> StreamingQuery:
     """Upsert the alert topic into the store, creating it if absent, and log the running total.
 
-    An alert's ingestion time is when it was ``received``, which a replay reproduces, or with the
-    stamp ``now`` when it is stored, which makes the latency reports cover the whole way.
+    An alert's ingestion time is ``now``, when it is stored, which makes the latency reports cover
+    the whole way, or with the stamp ``received`` that of its message, which a replay reproduces.
+    Message numbers are compared within a ``feed``, by default this run of the stream.
     """
     stamps = {"received": F.col("ingestion_ts"), "now": F.current_timestamp()}
     if stamp not in stamps:
         raise ValueError(f"expected the stamp {' or '.join(stamps)}, got {stamp}")
     live, started, total = AlertStore(spark, store).create(), time.monotonic(), 0
+    settings = settings.pinned(spark)
 
     def upsert(batch: DataFrame, label: str) -> None:
         nonlocal total
-        written = live.upsert(batch.withColumn("ingestion_ts", stamps[stamp]), label)
+        stamped = batch.withColumn("ingestion_ts", stamps[stamp])
+        written = live.upsert(stamped, label, feed=feed or settings.run)
         total += written
         rate = total / (time.monotonic() - started)
         log.info("stored %d alerts; %d in all, %.1f per second", written, total, rate)
@@ -89,7 +98,7 @@ def run_live_system(
     store: str,
     settings: StreamSettings,
     stop: Event | None = None,
-    stamp: str = "received",
+    stamp: str = "now",
 ) -> None:
     """Run the risk stream and the alert sink, each from its own progress, until stopped."""
     stages = [
@@ -129,7 +138,8 @@ def risk_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_sink_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert store after the sink has worked off the waiting alert messages."""
     alerts, store = table_path(data_dir, "alert_messages"), working_store(spark, data_dir)
-    start_alert_sink(spark, alerts, store.path, replay_settings(spark)).awaitTermination()
+    settings = replay_settings(spark)
+    start_alert_sink(spark, alerts, store.path, settings, "received").awaitTermination()
     return store.read()
 
 
@@ -137,5 +147,6 @@ def fire_to_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert store that the live system builds from the raw event messages."""
     events, facilities = table_path(data_dir, "fire_messages"), table_path(data_dir, "facilities")
     alerts, store = scratch_folder(spark, "alert-topic"), scratch_folder(spark, "store")
-    run_live_system(spark, events, facilities, alerts, store, replay_settings(spark))
+    settings = replay_settings(spark)
+    run_live_system(spark, events, facilities, alerts, store, settings, stamp="received")
     return AlertStore(spark, store).read()

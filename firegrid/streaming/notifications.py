@@ -113,7 +113,8 @@ def start_notifications(
     waits = KeyedTable(spark, settings.state_path("waits"), WAIT, ["building"])
 
     def notify(batch: DataFrame, label: str) -> None:
-        throttled = throttle(materialize(batch, "alerts"), waits.read(), quiet_s)
+        alerts = materialize(batch, "alerts")
+        throttled = throttle(alerts, waits.read(alerts.select("building").distinct()), quiet_s)
         sent.append(throttled.notifications, label)
         waits.upsert(throttled.waits, label, unique=True)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firegrid.functions.timestamps import iso_utc, parse_iso
+from firegrid.operators.frames import totals_per_key, union_all
 from firegrid.plans.alert_topic import alert_messages
 from firegrid.plans.events import decode_events, event_messages
 from firegrid.plans.hotspots import hotspot_events, identified_hotspots
@@ -38,16 +39,17 @@ def stream_polls(spark: SparkSession, polls: str, limit: BatchLimit) -> DataFram
 def start_hotspot_ingest(
     spark: SparkSession, polls: str, weather: str, events: str, settings: StreamSettings
 ) -> StreamingQuery:
-    """Publish each new detection once as a weather-enriched fire event, and log how many.
+    """Publish each new detection once as a weather-enriched fire event; log each poll's count.
 
     New polls are picked up every 300 seconds, unless the settings name another interval.
     """
     output = open_topic(spark, events).create()
 
-    def publish(new_events: DataFrame, label: str) -> None:
+    def publish(new_events: DataFrame, new_polls: DataFrame, label: str) -> None:
         output.publish(event_messages(new_events), label)
         if log.isEnabledFor(logging.INFO):
-            per_poll = new_events.groupBy(iso_utc("event_time").alias("poll")).count()
+            published = new_events.select(iso_utc("event_time").alias("poll"), F.expr("1 AS events"))
+            per_poll = totals_per_key(new_polls.select(iso_utc("polled_at").alias("poll")), published)
             for poll, count in per_poll.orderBy("poll").toLocalIterator():
                 log.info("poll of %s: published %d events", poll, count)
 
@@ -65,7 +67,7 @@ def start_satellite_alerts(
     """Publish an alert for every facility in the cone of every new satellite detection."""
     targets, output = load_targets(spark, facilities), open_topic(spark, alerts).create()
 
-    def publish(new_events: DataFrame, label: str) -> None:
+    def publish(new_events: DataFrame, new_polls: DataFrame, label: str) -> None:
         sent = {"msg_no": F.col("arrival_no"), "event_time": iso_utc("event_time")}
         output.publish(alert_messages(risk_alerts(new_events.withColumns(sent), targets)), label)
 
@@ -76,7 +78,7 @@ def _start_on_new_events(
     spark: SparkSession,
     polls: str,
     weather: str,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, DataFrame, str], None],
     settings: StreamSettings,
 ) -> StreamingQuery:
     """A detection counts as seen even if its first row is dropped for its low confidence.
@@ -89,11 +91,15 @@ def _start_on_new_events(
 
     def enrich(batch: DataFrame, label: str) -> None:
         responses = read_parquet(spark, weather, WEATHER_RESPONSE, "weather table")
-        new_events = hotspot_events(materialize(batch, "first-rows"), responses)
-        handle(materialize(new_events, "new-events"), label)
-
-    rows = identified_hotspots(stream_polls(spark, polls, settings.limit))
-    return start_stream(first_seen(rows, ["identity"], "row_no"), enrich, settings, "update")
+        first_rows = materialize(batch, "first-rows")
+        new_events = hotspot_events(first_rows.where("latitude IS NOT NULL"), responses)
+        handle(materialize(new_events, "new-events"), first_rows.where("latitude IS NULL"), label)
+
+    # Each poll also passes as a row without a position, so that one of only repeats is noticed.
+    rows = stream_polls(spark, polls, settings.limit)
+    marks = rows.select(iso_utc("polled_at").alias("identity"), "row_no", "polled_at")
+    firsts = first_seen(union_all([identified_hotspots(rows), marks]), ["identity"], "row_no")
+    return start_stream(firsts, enrich, settings, "update")
 
 
 def hotspot_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

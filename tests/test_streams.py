@@ -54,6 +54,7 @@ def test_polls_are_reported_and_taken_every_five_minutes(
         sighting(50),
         sighting(polled_at=at(hours=1)),
         sighting(99, polled_at=at(hours=1)),
+        sighting(polled_at=at(hours=2)),
     ]
     polls = write_csv(frame(spark, HOTSPOT_ROW, rows), str(tmp_path / "polls"))
     places = (polls, table_path(empty_data, "weather_responses"), str(tmp_path / "events"))
@@ -61,6 +62,7 @@ def test_polls_are_reported_and_taken_every_five_minutes(
     satellite.start_hotspot_ingest(spark, *places, settings).awaitTermination()
     assert "T00:00:00.000000Z: published 2" in caplog.text
     assert "T01:00:00.000000Z: published 1" in caplog.text
+    assert "T02:00:00.000000Z: published 0" in caplog.text
     assert [row.msg_key for row in open_topic(spark, places[-1]).replay().collect()] == [None] * 3
 
     monkeypatch.setattr(satellite, "start_stream", lambda rows, handle, chosen, mode: chosen)
