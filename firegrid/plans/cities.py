@@ -1,8 +1,8 @@
 """What the map shows around a city.
 
 A city's view is a block of building cells, so every query here is an equi-join on the cell. On a
-facility table stored by ``cell``, or by the coarser ``region``, that join reads only the folders
-of the wanted cells.
+facility table stored by ``cell``, or sorted by it within the coarser ``region``, the scan reads
+only the folders and pages of the wanted cells.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from firegrid.functions.grid import BUILDING_LEVEL
 from firegrid.functions.text import category
 from firegrid.functions.values import valid_position
 from firegrid.operators.geometry import readable_shapes, with_shape
+from firegrid.operators.hot_keys import with_key_totals
 from firegrid.plans.alerts import alerts_in, newest_alerts
-from firegrid.sources.buildings import facilities_in, replace_by_cell
+from firegrid.sources.buildings import facilities_in
 from firegrid.sources.files import read_table
+from firegrid.sources.sorted_table import SMALL_PAGES, within_blocks
 from firegrid.sources.storage import materialize, scratch_folder
 
 CITY_MARGIN_DEG = 0.1
@@ -27,6 +29,8 @@ ZOOM_MARGINS_DEG = (0.1, 0.3, 0.6)
 WINDOW_MARGIN_DEG = 0.05
 REGION_LEVEL = 9
 """Cells about 70 kilometres wide: a city's view lies in at most four of them."""
+VIEW_RANGES = 160
+"""A view is 21 ranges of cell ids or more, so a scan can tell those of several cities apart."""
 
 # Latitude and longitude of the places that the command line knows by name.
 PLACES = {
@@ -58,8 +62,12 @@ def with_cell(facilities: DataFrame) -> DataFrame:
 
 
 def store_by_region(facilities: DataFrame, path: str) -> DataFrame:
-    """Write the facilities with their ``cell`` into a few large folders, one per ``region``."""
-    return replace_by_cell(_with_region(with_cell(facilities)), path, "region")
+    """Write the facilities into a few large folders, one per ``region``, sorted by ``cell``."""
+    placed = _with_region(with_cell(facilities))
+    in_order = placed.hint("rebalance", "region").sortWithinPartitions("region", "cell")
+    writer = in_order.write.options(partitionOverwriteMode="static", **SMALL_PAGES)
+    writer.parquet(path, "overwrite", partitionBy="region")
+    return facilities.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def _with_region(cells: DataFrame) -> DataFrame:
@@ -78,6 +86,15 @@ def facilities_near(
     )
 
 
+def scan_near(cities: DataFrame, stored: DataFrame, margin_deg: float = CITY_MARGIN_DEG) -> DataFrame:
+    """A table with a stored ``cell``, narrowed at the scan to about the cells of the cities' views."""
+    x, y = grid.cell_xy("longitude", "latitude", BUILDING_LEVEL)
+    rings = grid.rings_for_margin(margin_deg)
+    first = (F.greatest(index - rings, F.lit(0)) for index in (x, y))
+    views = cities.where(valid_position()).select(*first, x + rings, y + rings)
+    return stored.where(within_blocks("cell", views, BUILDING_LEVEL, VIEW_RANGES))
+
+
 def flag_at_risk(facilities: DataFrame, alerts: DataFrame, source: str = "all") -> DataFrame:
     """Add ``at_risk``: whether one of the feed's 500 latest alerts carries the facility's name."""
     names = newest_alerts(alerts, source=source).where("building_name != ''")
@@ -140,16 +157,18 @@ def visible_facilities(
         near = placed.join(windows, "cell")
     inside = near.where((west < lon) & (lon < east) & (south < lat) & (lat < north))
     columns = ("city_id", "facility_id", "building_name", lon, lat)
-    visible = materialize(inside.select(*columns), "visible")
-    counts = visible.groupBy("city_id").agg(F.count("*").alias("viewport_count"))
-    return visible.join(counts, "city_id")
+    # The rows and their counts share the shuffle of this step, so the facilities are read once.
+    visible = inside.select(*columns).distinct()
+    counts = {"viewport_count": F.count("*")}
+    return with_key_totals(visible, "city_id", "facility_id", counts, store=False)
 
 
 def city_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categorised facilities around each city, flagged if the latest alerts name them."""
     folder = f"{scratch_folder(spark, 'facilities')}/by-region"
     by_cell = store_by_region(facilities_in(spark, data_dir), folder)
-    views = facilities_near(read_table(spark, data_dir, "cities"), by_cell)
+    cities = read_table(spark, data_dir, "cities")
+    views = facilities_near(cities, scan_near(cities, by_cell))
     return flag_at_risk(views, alerts_in(spark, data_dir))
 
 

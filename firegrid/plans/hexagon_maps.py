@@ -9,17 +9,20 @@ from firegrid.functions.grid import cell_to_hex, rings_for_margin
 from firegrid.functions.hexagons import disk_steps, hexagon_of, hexagon_parent
 from firegrid.functions.text import category
 from firegrid.functions.values import valid_position
-from firegrid.operators.frames import compute_once
+from firegrid.operators.frames import compute_once, union_all
 from firegrid.operators.geometry import with_shape
-from firegrid.plans.cities import CITY_MARGIN_DEG
+from firegrid.plans.cities import CITY_MARGIN_DEG, ZOOM_MARGINS_DEG, one_city
+from firegrid.schemas import FACILITY
 from firegrid.sources.buildings import facilities_in, read_facilities, replace_by_cell
-from firegrid.sources.files import read_table
-from firegrid.sources.storage import materialize
+from firegrid.sources.files import read_parquet, read_table, table_path
+from firegrid.sources.storage import materialize, scratch_folder
 
 BUILDING_RESOLUTION = 7
 """Hexagons of about 5 square kilometres."""
 OVERVIEW_RESOLUTION = 4
 """Hexagons of about 1,800 square kilometres, for state-wide maps."""
+MAX_LISTED_HEXAGONS = 50_000
+"""Up to this many wanted hexagons are named to the scan; more are left to the join."""
 
 _CENTROID = ("centroid_lon", "centroid_lat")
 
@@ -31,6 +34,13 @@ def in_hexagons(facilities: DataFrame) -> DataFrame:
     return compute_once(placed.select(*facilities.columns, *_CENTROID), "hexagon", hexagon)
 
 
+def with_hexagon(facilities: DataFrame) -> DataFrame:
+    """The facilities with their ``hexagon``: as stored in ``h3_res7``, or from their shape."""
+    if "h3_res7" in facilities.columns:
+        return facilities.withColumnRenamed("h3_res7", "hexagon")
+    return in_hexagons(facilities).drop(*_CENTROID)
+
+
 def hexagon_disks(
     places: DataFrame, lon: str, lat: str, rings: int, resolution: int = BUILDING_RESOLUTION
 ) -> DataFrame:
@@ -69,23 +79,35 @@ def hexagon_index(facilities: DataFrame) -> DataFrame:
 def hexagon_density(facilities: DataFrame, resolution: int = OVERVIEW_RESOLUTION) -> DataFrame:
     """The number of facilities below each occupied hexagon of a coarser resolution."""
     parent = cell_to_hex(hexagon_parent("hexagon", resolution)).alias("h3_index")
-    return in_hexagons(facilities).groupBy(parent).agg(F.count("*").alias("building_count"))
+    return with_hexagon(facilities).groupBy(parent).agg(F.count("*").alias("building_count"))
+
+
+def map_loads(cities: DataFrame, facilities: DataFrame, *rings: int) -> DataFrame:
+    """For each city and number of ``rings``, the categorised facilities in that disk of hexagons.
+
+    Of a table stored by hexagon, only the folders of those disks are read.
+    """
+    centres = cities.where(valid_position()).select("city_id", "longitude", "latitude")
+    disks = union_all(
+        hexagon_disks(centres, "longitude", "latitude", count).withColumn("rings", F.lit(count))
+        for count in rings
+    )
+    if "h3_res7" in facilities.columns:
+        wanted = disks.select("hexagon").distinct().take(MAX_LISTED_HEXAGONS + 1)
+        if 0 < len(wanted) <= MAX_LISTED_HEXAGONS:
+            listed = ", ".join(str(row.hexagon) for row in wanted)
+            facilities = facilities.where(f"h3_res7 IN ({listed})")
+    loaded = with_hexagon(facilities).join(disks, "hexagon")
+    index = cell_to_hex("hexagon").alias("h3_index")
+    return loaded.select("city_id", "rings", index, *FACILITY, category().alias("category"))
 
 
 def hexagon_views(
     cities: DataFrame, facilities: DataFrame, margin_deg: float = CITY_MARGIN_DEG
 ) -> DataFrame:
     """For each city, the facilities in the disk of hexagons that its view loads, categorised."""
-    centres = cities.where(valid_position())
-    disks = hexagon_disks(centres, "longitude", "latitude", rings_for_margin(margin_deg))
-    views = in_hexagons(facilities).join(disks, "hexagon")
-    return views.select(
-        "city_id",
-        "facility_id",
-        cell_to_hex("hexagon").alias("h3_index"),
-        "building_type",
-        "building_name",
-        category().alias("category"),
+    return map_loads(cities, facilities, rings_for_margin(margin_deg)).select(
+        "city_id", "facility_id", "h3_index", "building_type", "building_name", "category"
     )
 
 
@@ -95,6 +117,38 @@ def export_by_hexagon(spark: SparkSession, facilities: str, output: str) -> Data
     return replace_by_cell(placed, output, "h3_res7")
 
 
+def read_by_hexagon(spark: SparkSession, table: str) -> DataFrame:
+    """The table that :func:`export_by_hexagon` wrote."""
+    return read_parquet(spark, table, {**FACILITY, "h3_res7": "bigint"}, "table of hexagons")
+
+
+def load_map(spark: SparkSession, place: str, table: str, rings: int = 10) -> DataFrame:
+    """Show the facilities around a named place or "lat,lon", from a table stored by hexagon."""
+    loaded = map_loads(one_city(spark, place), read_by_hexagon(spark, table), rings)
+    return loaded.drop("city_id", "rings")
+
+
+def load_overview(spark: SparkSession, table: str) -> DataFrame:
+    """Show the facilities per resolution-4 hexagon, from the ids of a table stored by hexagon."""
+    return hexagon_density(read_by_hexagon(spark, table))
+
+
+def hexagon_map_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city's maps at three zooms and the overview, all served from one stored table."""
+    table = f"{scratch_folder(spark, 'hexagons')}/table"
+    export_by_hexagon(spark, table_path(data_dir, "facilities"), table)
+    cities, zooms = read_table(spark, data_dir, "cities"), map(rings_for_margin, ZOOM_MARGINS_DEG)
+    maps = (
+        map_loads(cities, read_by_hexagon(spark, table), *zooms)
+        .groupBy(F.lit("city").alias("map_view"), "city_id", "rings", "h3_index")
+        .agg(
+            F.count("*").alias("building_count"),
+            F.sort_array(F.collect_list("facility_id")).alias("facility_ids"),
+        )
+    )
+    return union_all([maps, load_overview(spark, table).withColumn("map_view", F.lit("state"))])
+
+
 def hexagon_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every facility's resolution-7 hexagon, its resolution-4 parent and its neighbours."""
     return hexagon_index(facilities_in(spark, data_dir))
