@@ -18,6 +18,7 @@ from firegrid.plans import (
     cities,
     deliveries,
     essential_buildings,
+    footprint_merge,
     footprints,
     hexagon_maps,
     hotspots,
@@ -34,6 +35,7 @@ from firegrid.plans.weather import DEFAULT_WEATHER
 from firegrid.sources.alert_store import AlertStore, read_alerts
 from firegrid.sources.buildings import read_facilities
 from firegrid.sources.files import read_parquet
+from firegrid.sources.keyed_table import KeyedTable
 from firegrid.sources.topics import open_topic
 from firegrid.streaming import (
     aggregates,
@@ -43,6 +45,7 @@ from firegrid.streaming import (
     live,
     notifications,
     satellite,
+    tiers,
 )
 from firegrid.streaming.runtime import StreamSettings
 
@@ -73,6 +76,12 @@ def clear_store(spark: SparkSession, store: str) -> None:
     AlertStore(spark, store).clear()
 
 
+def obsolete_files(spark: SparkSession, store: str) -> None:
+    """List the folders that a store no longer uses; they may be deleted while no job runs."""
+    for path in KeyedTable.open(spark, store).unused_paths():
+        print(path)
+
+
 def start_confirmation(
     spark: SparkSession, events: str, polls: str, output: str, settings: StreamSettings
 ) -> StreamingQuery:
@@ -195,6 +204,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 JOBS = {
     "extract-features": deliveries.extract_features,
     "ingest-footprints": deliveries.ingest_footprints,
+    "merge-footprints": footprint_merge.merge_deliveries,
     "extract-pois": pois.extract_pois,
     "build-facilities": essential_buildings.build_essential_buildings,
     "build-from-raw": essential_buildings.build_from_raw,
@@ -213,6 +223,7 @@ STREAMS = {
     "live": live.run_live_system,
     "risk-alerts": live.start_risk_alerts,
     "alert-sink": live.start_alert_sink,
+    "catch-up": tiers.catch_up,
     "hotspot-ingest": satellite.start_hotspot_ingest,
     "satellite-alerts": satellite.start_satellite_alerts,
     "confirm-fires": start_confirmation,
@@ -228,10 +239,14 @@ REPORTS = {
     "watch-panel": watch_panel,
     "overview": overview,
     "city": city,
+    "hexagon-overview": hexagon_maps.load_overview,
+    "hexagon-map": hexagon_maps.load_map,
     "search": search,
     "what-if": what_if,
+    "history": tiers.alert_history,
     "latency": monitoring.check_latency,
     "replay-alerts": alert_topic.replay_alerts,
+    "obsolete-files": obsolete_files,
     "list-queries": list_queries,
     "query": query,
 }
