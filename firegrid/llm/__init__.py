@@ -1,5 +1,5 @@
 """Operators that turn a text corpus into training data for language models.
 
 Each operator reads only the columns that it is told to, so other columns never clash with its own.
-The rest of the library does not depend on this package.
+Ids are whole numbers. The rest of the library does not depend on this package.
 """

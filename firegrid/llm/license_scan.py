@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firegrid.llm.rows import constant_table, row_number
+from firegrid.llm.rows import constant_table, row_key
 from firegrid.llm.texts import clean_text
 from firegrid.operators.hot_keys import lookup_join
 from firegrid.sources.storage import materialize
@@ -26,6 +26,11 @@ from firegrid.sources.storage import materialize
 GRAM_WORDS = 4
 CONTEXT_WORDS = 8
 
+_SPAN = (
+    "row_key struct<id: bigint, value: bigint>, label string, template string, first_word bigint, "
+    "last_word bigint, similarity double"
+)
+
 
 class Template(NamedTuple):
     """A license's name, notice or full text, and the label that it gives."""
@@ -35,7 +40,7 @@ class Template(NamedTuple):
 
 
 class LicenseScan(NamedTuple):
-    """The result of a scan, as two tables that share ``row_no``.
+    """The result of a scan, as two tables that share ``row_key``.
 
     ``documents`` has the id and ``n_words`` of every input row. ``spans`` has, for every place
     found, ``label``, ``template`` (its words), ``first_word`` and ``last_word`` (from 0) and
@@ -62,8 +67,8 @@ def scan_licenses(
 
     Similarity is 1 minus the words changed, added or dropped, over the template's words. A
     template of up to ``GRAM_WORDS`` words is a phrase, which is found at every place where its
-    exact words stand. Words further than ``CONTEXT_WORDS`` from any hit count as changed. Of equally
-    good spans in one band, the first is reported.
+    exact words stand. Words further than ``CONTEXT_WORDS`` from any hit count as changed. Of
+    equally good spans in one band, the first is reported.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A
     null text is empty. Repeated rows and null ids are scanned like any other, and no rows give no
@@ -73,32 +78,29 @@ def scan_licenses(
     sizes = [size for (size,) in templates.select("gram_words").distinct().collect()] or [1]
     index = (
         _with_grams(templates, sizes)
-        .where("size = gram_words AND position + size <= size(words)")
+        .where("size = gram_words AND position BETWEEN 0 AND size(words) - size")
         .selectExpr("gram", "template_no", "position AS template_position", "edits", "min_votes")
     )
-    texts = docs.select(row_number(), F.col(id_col).alias("id"), _words(text_col).alias("words"))
+    texts = docs.select(
+        row_key(id_col, text_col), F.col(id_col).alias("id"), _words(text_col).alias("words")
+    )
     grams = _with_grams(texts, sizes).selectExpr(
-        "row_no",
+        "row_key",
         "id",
         "gram",
         "position",
         "bigint(size(words)) AS n_words",
-        f"position = 0 AND size = {sizes[0]} AS is_first",
+        "position < 0 AND size_no = 0 AS is_document",
         f"slice(words, greatest(position - {CONTEXT_WORDS}, 0) + 1, "
         f"{GRAM_WORDS + 2 * CONTEXT_WORDS}) AS context",
     )
-    seen = lookup_join(grams, materialize(index, "template-grams"), ["gram"], "row_no", "left")
-    seen = materialize(seen.where("is_first OR template_no IS NOT NULL").drop("gram"), "hits")
-
-    bands = _vote(seen.where("template_no IS NOT NULL"))
-    bands = lookup_join(bands, templates, ["template_no"], "row_no")
-    spans = bands.mapInArrow(
-        _verify,
-        "row_no bigint, label string, template string, first_word bigint, last_word bigint, "
-        "similarity double",
-    )
-    documents = seen.where("is_first").select("row_no", F.col("id").alias(id_col), "n_words")
-    return LicenseScan(documents.distinct(), spans)
+    seen = lookup_join(grams, materialize(index, "template-grams"), ["gram"], "row_key", "left")
+    seen = materialize(seen.where("is_document OR template_no IS NOT NULL").drop("gram"), "hits")
+
+    bands = _vote(seen.where("template_no IS NOT NULL").distinct())
+    spans = lookup_join(bands, templates, ["template_no"], "row_key").mapInArrow(_verify, _SPAN)
+    documents = seen.where("is_document").select("row_key", F.col("id").alias(id_col), "n_words")
+    return LicenseScan(documents, spans)
 
 
 def _words(text: str) -> Column:
@@ -118,17 +120,20 @@ def _prepare(templates: DataFrame, min_similarity: float) -> DataFrame:
         .where("label IS NOT NULL AND size(words) > 0")
         .distinct()
         .withColumn("template_no", F.monotonically_increasing_id())
-        .withColumns({"gram_words": F.least(length, F.lit(GRAM_WORDS)), "edits": edits.otherwise(0)})
+        .withColumns(
+            {"gram_words": F.least(length, F.lit(GRAM_WORDS)), "edits": edits.otherwise(0)}
+        )
         .withColumn("min_votes", F.expr("size(words) + 1 - (edits + 1) * gram_words"))
     )
 
 
 def _with_grams(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Add ``position``, ``size`` and hash ``gram``; a text without words still has position 0."""
-    words = [f"get(words, position + {place})" for place in range(GRAM_WORDS)]
-    grams = F.array(*(F.expr(f"xxhash64({size}, {', '.join(words[:size])})") for size in sizes))
+    """Add ``position``, ``size`` and hash ``gram``. Every text has a position -1 without a gram."""
+    words = [F.get("words", F.col("position") + place) for place in range(GRAM_WORDS)]
+    hashes = [F.xxhash64(F.lit(size), *words[:size]) for size in sizes]
+    grams = F.array(*(F.when(F.col("position") >= 0, gram) for gram in hashes))
     return (
-        texts.withColumn("position", F.expr("explode(sequence(0, greatest(size(words) - 1, 0)))"))
+        texts.withColumn("position", F.expr("explode(sequence(-1, size(words) - 1))"))
         .select("*", F.posexplode(grams).alias("size_no", "gram"))
         .withColumn("size", F.lit(list(sizes))[F.col("size_no")])
     )
@@ -136,7 +141,7 @@ def _with_grams(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 def _vote(hits: DataFrame) -> DataFrame:
     """The ``evidence`` of each band with enough votes; no group is larger than one document."""
-    pair = ["row_no", "template_no"]
+    pair = ["row_key", "template_no"]
     diagonal = F.expr("position - template_position AS diagonal")
     diagonals = hits.repartition(*pair).groupBy(*pair, "edits", "min_votes", diagonal)
     diagonals = diagonals.agg(
@@ -161,7 +166,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _span(
-    row_no: int, label: str, words: list, gram_words: int, edits: int, evidence: list, **_
+    row_key: dict, label: str, words: list, gram_words: int, edits: int, evidence: list, **_
 ) -> dict | None:
     known = {}
     for hit in evidence:
@@ -173,7 +178,7 @@ def _span(
     if distance > edits:
         return None
     return {
-        "row_no": row_no,
+        "row_key": row_key,
         "label": label,
         "template": " ".join(words),
         "first_word": first + start,

@@ -15,15 +15,17 @@ from firegrid.llm.embedding_dedup import cosine_components
 from firegrid.llm.jaccard_join import jaccard_classes
 from firegrid.llm.license_scan import scan_licenses, template_table
 from firegrid.llm.license_templates import BASE_PHRASES, COMMON_LICENSES
-from firegrid.llm.tables import read_spread, read_table
+from firegrid.llm.tables import COLUMNS, read_spread, read_table
 from firegrid.llm.token_counts import tokens_by_section
 from firegrid.llm.tokenizer import Tokenizer
 from firegrid.llm.url_filter import Rule, judge_urls, rule_table
+from firegrid.operators.frames import last_per_key
 from firegrid.sources.storage import scratch_folder
 
 BYTE_VOCABULARY, END_OF_TEXT = "byte_bpe_50k.json", "<|endoftext|>"
 PACKING_VOCABULARY, PACKING_END_ID = "word_bpe_49k.json", 2
 SHUFFLE_KEY = "epoch-0"
+INSTRUCTION_LIMITS = packing.Limits(tokens=2048, segments=8, loss_tokens=1792)
 PASS_SCORE = 0.3
 FOLDS = 5
 
@@ -137,7 +139,7 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(label: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(label)), ",")
 
-    found = scan.spans.groupBy("row_no").agg(
+    found = scan.spans.groupBy("row_key").agg(
         F.count(base_start).alias("n_base"),
         F.min(base_start).alias("first_word"),
         F.max(base_start).alias("last_word"),
@@ -145,7 +147,7 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("label")).alias("labels"),
         F.max("similarity").alias("score"),
     )
-    mentions = scan.documents.join(found, "row_no", "left").drop("row_no")
+    mentions = scan.documents.join(found, "row_key", "left").drop("row_key")
     return mentions.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 
@@ -161,3 +163,18 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 4,096 tokens."""
     return pack_documents(read_spread(spark, data_dir, "documents"))
+
+
+def packed_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every assistant turn, with the turn before it as its prompt, as padded training sequences.
+
+    Only the answers bear loss. Of several rows for one turn, the last by role and text counts.
+    """
+    turns = read_table(spark, data_dir, "conversations").select(*COLUMNS["conversations"])
+    turns = last_per_key(turns, ["conv_id", "turn"], ["role", "text"])
+    prompts = turns.selectExpr("conv_id", "turn + 1 AS turn", "text AS prompt")
+    examples = turns.where("role = 'assistant'").join(prompts, ["conv_id", "turn"], "left")
+    tokenizer, limits = Tokenizer(spark, BYTE_VOCABULARY), INSTRUCTION_LIMITS
+    end_id = tokenizer.token_id(END_OF_TEXT)
+    pieces = packing.cut_examples(examples, tokenizer, end_id, limits, "conv_id", "text", "prompt")
+    return packing.assemble_sequences(packing.pack_pieces(pieces, limits), limits, end_id)

@@ -23,7 +23,7 @@ def closest(template: list[str], text: list[str]) -> int:
 
 def spans(spark, rows, templates, *names):
     scan = scan_licenses(documents(spark, rows), template_table(spark, templates))
-    return tuples(scan.documents.join(scan.spans, "row_no"), "doc_id", *names)
+    return tuples(scan.documents.join(scan.spans, "row_key"), "doc_id", *names)
 
 
 def test_alignment_gives_the_closest_stretch():
@@ -52,7 +52,9 @@ def test_edited_notices_are_found_if_they_are_similar_enough(spark):
 
 def test_votes_without_the_right_order_do_not_count(spark):
     notice = NOTICES[0].text.split()
-    swapped = [word for at in range(0, 70, 14) for word in notice[at + 7 : at + 14] + notice[at : at + 7]]
+    swapped = [
+        word for at in range(0, 70, 14) for word in notice[at + 7 : at + 14] + notice[at : at + 7]
+    ]
     rows = [(1, " ".join(swapped)), (2, f"Some code. {NOTICES[0].text.upper()} {NOTICES[0].text}")]
     found = spans(spark, rows, COMMON_LICENSES, "label", "first_word", "last_word", "similarity")
     size = len(re.findall(r"\w+", NOTICES[0].text))
@@ -60,14 +62,16 @@ def test_votes_without_the_right_order_do_not_count(spark):
 
 
 def test_odd_rows(spark):
-    templates = [Template("mit", "MIT License")] * 2 + [Template(None, "one"), Template("none", None)]
+    templates = [Template("mit", "MIT License")] * 2 + [
+        Template(None, "one"), Template("none", None)
+    ]
     long = "word " * 300_000 + "mit license"
     rows = [*enumerate(ODD_TEXTS), (20, "mit-license MIT_LICENSE mit"), (None, long)]
     rows += [(21, "the mit license")] * 2 + [(22, "mit licenses, submit license, mİt license")]
     scan = scan_licenses(documents(spark, rows), template_table(spark, templates))
     counts = tuples(scan.documents, "doc_id", "n_words")
     assert len(counts) == len(rows) and {(0, 0), (1, 0), (3, 0), (4, 1), (20, 5)} <= set(counts)
-    found = tuples(scan.documents.join(scan.spans, "row_no"), "doc_id", "first_word")
+    found = tuples(scan.documents.join(scan.spans, "row_key"), "doc_id", "first_word")
     assert found == [(20, 0), (20, 2), (21, 1), (21, 1), (None, 300_000)]
 
 

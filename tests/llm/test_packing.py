@@ -5,13 +5,21 @@ from __future__ import annotations
 import random
 import zlib
 from collections import defaultdict
+from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from firegrid.llm.packing import Limits, assemble_sequences, cut_examples, pack_pieces, place
-from firegrid.llm.queries import PACKING_VOCABULARY, pack_documents, packed_documents
+from firegrid.llm.queries import (
+    BYTE_VOCABULARY,
+    INSTRUCTION_LIMITS,
+    PACKING_VOCABULARY,
+    pack_documents,
+    packed_documents,
+    packed_instructions,
+)
 from firegrid.llm.tables import read_table
 from firegrid.llm.tokenizer import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, plain_tokenizer, prose, table, tuples
@@ -44,8 +52,12 @@ def test_the_sample_corpus_is_packed_whole_and_tightly(spark, sample_data):
 def test_instructions_keep_all_three_limits_and_round_trip(spark):
     # Prompts and answers made up for the test.
     random_, limits = random.Random(0), Limits(tokens=128, segments=5, loss_tokens=64)
-    sizes = [(random_.choice([0, 2, 20, 70]), random_.choice([0, 1, 3, 12, 40])) for _ in range(300)]
-    rows = [(at, prose(random_, asked), prose(random_, told)) for at, (asked, told) in enumerate(sizes)]
+    sizes = [
+        (random_.choice([0, 2, 20, 70]), random_.choice([0, 1, 3, 12, 40])) for _ in range(300)
+    ]
+    rows = [
+        (at, prose(random_, asked), prose(random_, told)) for at, (asked, told) in enumerate(sizes)
+    ]
     rows += [(at, text, text) for at, text in enumerate(ODD_TEXTS, 1000)]
     examples = table(spark, rows, doc_id=pa.int64(), prompt=pa.string(), text=pa.string())
     tokenizer, model = Tokenizer(spark, PACKING_VOCABULARY), plain_tokenizer(PACKING_VOCABULARY)
@@ -58,7 +70,8 @@ def test_instructions_keep_all_three_limits_and_round_trip(spark):
         assert len(ids) == 128 and set(ids[own[-1].offset + own[-1].length :]) <= {7}
         for piece, (offset, length, loss_tokens) in zip(own, row.segments, strict=True):
             for at in range(length):
-                marked[piece.doc_id][piece.start + at] = ids[offset + at], at >= length - loss_tokens
+                bears_loss = at >= length - loss_tokens
+                marked[piece.doc_id][piece.start + at] = ids[offset + at], bears_loss
     for doc_id, prompt, text in rows:
         expected = [(token, False) for token in model.encode(prompt or "").ids]
         expected += [(token, True) for token in [*model.encode(text or "").ids, 2]]
@@ -67,6 +80,16 @@ def test_instructions_keep_all_three_limits_and_round_trip(spark):
     assert np.max(used, axis=0).tolist() == [128, 5, 64]
 
 
+def test_the_sample_conversations_need_few_more_sequences_than_their_limits_do(spark, sample_data):
+    sequences = packed_instructions(spark, sample_data).collect()
+    used = np.array([np.sum([(s[1], 1, s[2]) for s in row.segments], 0) for row in sequences])
+    answers = read_table(spark, sample_data, "conversations").where("role = 'assistant'").collect()
+    model = plain_tokenizer(BYTE_VOCABULARY)
+    assert used[:, 2].sum() == sum(len(model.encode(row.text)) + 1 for row in answers)
+    assert (used <= astuple(INSTRUCTION_LIMITS)).all()
+    assert len(sequences) <= 1.15 * (used.sum(axis=0) / astuple(INSTRUCTION_LIMITS)).max()
+
+
 def test_the_dot_product_pairs_opposite_demands():
     demands = np.array([(70, 1, 10), (70, 1, 10), (30, 1, 30), (30, 1, 30), (30, 1, 0)]).T
     bins, offsets = place(demands, np.array([100, 8, 40]))
