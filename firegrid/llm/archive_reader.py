@@ -61,7 +61,9 @@ def read_packages(spark: SparkSession, path: str, task_bytes: int = TASK_BYTES)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{wacz,zip}")
     files = files.load(storage.require(spark, path, "archives"))
     packages = files.selectExpr("_metadata.file_path AS package")
-    plans = _per_package(packages, _plan, f"package string, index {_MEMBER}, warcs array<{_MEMBER}>")
+    plans = _per_package(
+        packages, _plan, f"package string, index {_MEMBER}, warcs array<{_MEMBER}>"
+    )
     total = files.agg(F.sum("length")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, total // task_bytes)
     ranges = _per_package(plans.repartition(tasks), _locate, _RANGE)
@@ -168,7 +170,7 @@ def _scanned(file: pa.NativeFile, warc: Member) -> Iterator[tuple[Member, int, i
 
 
 def _gunzip(parts: Iterable[bytes]) -> Iterator[tuple[bytes, int | None]]:
-    """The content of joined gzip streams; the last part of each comes with the offset of its end."""
+    """The content of joined gzip streams; each one's last part comes with its end offset."""
     inflater, read, ended = zlib.decompressobj(_GZIP), 0, 0
     for part in parts:
         for at in range(0, len(part), _FEED_BYTES):

@@ -27,7 +27,9 @@ PAGE_ID_HEADER = "X-Page-ID"
 
 _WARC, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _ESCAPES = {code: f"%{code:02X}" for code in (*range(33), 127)}
 
 
@@ -89,7 +91,9 @@ def _revisits(rows: DataFrame) -> DataFrame:
 
 def _index_key(url: Column) -> Column:
     """The URL in sort-friendly form: the host's labels from right to left, then the rest."""
-    host, rest = (F.regexp_extract(F.lower(url), r"^(?:\w+://)?([^/?#]*)([^#]*)", n) for n in (1, 2))
+    host, rest = (
+        F.regexp_extract(F.lower(url), r"^(?:\w+://)?([^/?#]*)([^#]*)", n) for n in (1, 2)
+    )
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest)
 
 

@@ -133,7 +133,9 @@ def pack_pieces(
     layout = rows.selectExpr("piece", "hash AS sequence_id", "hash AS offset").schema
     packed = rows.groupBy("pool").applyInArrow(pack, layout)
     kept = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    return packed.select(*(packed.piece[name].alias(name) for name in kept), "sequence_id", "offset")
+    return packed.select(
+        *(packed.piece[name].alias(name) for name in kept), "sequence_id", "offset"
+    )
 
 
 def place(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

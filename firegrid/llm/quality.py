@@ -141,7 +141,9 @@ def train_quality_model(
     rows = docs.select(
         F.col(id_col).cast("bigint").alias("id"), texts.clean_text(text_col).alias("text")
     )
-    described = materialize(rows.mapInArrow(describe, "id long, features array<double>"), "features")
+    described = materialize(
+        rows.mapInArrow(describe, "id long, features array<double>"), "features"
+    )
     ranker = _fit(described, preferences, max_pairs)
 
     @F.arrow_udf("double")

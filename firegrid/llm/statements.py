@@ -3,7 +3,8 @@
 URL_VERDICTS_SQL = r"""
 WITH urls AS (
     SELECT row_number() OVER () AS row_no, page_id,
-           translate(parts.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           translate(parts.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS host,
            parts.path AS path, parts.rest AS rest
     FROM (
         SELECT page_id, regexp_extract(

@@ -20,7 +20,9 @@ _BYTE_CLASSES = {
     "sentence_marks": _SENTENCE_MARKS.encode(),
     "symbols": bytes(ord(mark) for mark in string.punctuation if mark not in _SENTENCE_MARKS),
 }
-_IN_CLASS = np.array([[byte in some for some in _BYTE_CLASSES.values()] for byte in range(256)], float)
+_IN_CLASS = np.array(
+    [[byte in some for some in _BYTE_CLASSES.values()] for byte in range(256)], float
+)
 _WORD_FEATURES = (
     "log_words",
     "word_length",

@@ -252,8 +252,8 @@ def stream_sequences(folder_uri: str, first_slot: int = 0) -> Iterator[tuple[int
 def read_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFrame:
     """The sequences from ``first_slot`` on, one task for each shard.
 
-    A row has ``slot``, ``sequence_no`` in the stream, ``shard``, ``byte_offset`` there, ``n_tokens``
-    without the padding, and ``ids`` as stored.
+    A row has ``slot``, ``sequence_no`` in the stream, ``shard``, ``byte_offset`` there,
+    ``n_tokens`` without the padding, and ``ids`` as stored.
     """
     uri = storage.full_uri(spark, folder)
     manifest = read_manifest(uri)
@@ -289,5 +289,7 @@ def _read_shard(
             raise OSError(f"{shard_name(shard)} has not the size that the manifest gives")
         for start in range(max(held.start, first_slot), held.stop, _SLOTS_PER_READ):
             slots = np.arange(start, min(start + _SLOTS_PER_READ, held.stop))
-            data = file.read_at(len(slots) * manifest.stride, (start - held.start) * manifest.stride)
+            data = file.read_at(
+                len(slots) * manifest.stride, (start - held.start) * manifest.stride
+            )
             yield slots, np.frombuffer(data, manifest.dtype)

@@ -51,7 +51,7 @@ def judge_urls(
     url_col: str = "url",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """The id, ``host``, ``path``, winning ``pattern`` and ``priority``, and ``verdict`` of each row.
+    """Each row's id, ``host``, ``path``, winning ``pattern`` and ``priority``, and ``verdict``.
 
     Of the rules that fit, the highest priority wins, then the longest pattern, then ``block``, then
     the last pattern in text order. Without any, the pattern is null and the verdict is ``default``.

@@ -18,8 +18,8 @@ from firegrid.sources.files import table_path
 SYLLABLES = "ka lo mi ne ru sa te vo zu pé ña ba do fi gu".split()
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "id value row row_no row_key node words start size score kept host offset length part task hash "
-    "digest _salt a.b"
+    "id value row row_no row_key node words start size score kept host offset length part task "
+    "hash digest _salt a.b"
 ).split()
 ODD_TEXTS = [
     None,

@@ -65,7 +65,9 @@ def test_a_damaged_directory_is_refused():
 def test_foreign_packages_are_read_by_their_index_or_scanned(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 100)
     random_ = random.Random(0)
-    payloads = [b"", b"\r\n\r\nWARC/1.0\r\n", *(random_.randbytes(n) for n in (9, 40_000, 1_200_000))]
+    payloads = [
+        b"", b"\r\n\r\nWARC/1.0\r\n", *(random_.randbytes(n) for n in (9, 40_000, 1_200_000))
+    ]
     plain = [record(f"x://{at}", payload) for at, payload in enumerate(payloads)]
     packed = [gzip.compress(one) for one in plain]
     places = [
@@ -75,9 +77,13 @@ def test_foreign_packages_are_read_by_their_index_or_scanned(spark, tmp_path, mo
     index = "\n".join(["!meta 0 {}", *(f"key 2026 {json.dumps(place)}" for place in places * 2)])
     indexed = {"archive/a.warc.gz": b"".join(packed), "i.cdx.gz": gzip.compress(index.encode())}
     (tmp_path / "with index.wacz").write_bytes(zipped(indexed, deflated=["i.cdx.gz"]))
-    (tmp_path / "bare.zip").write_bytes(zipped({"b.warc.gz": b"".join(packed), "c.warc": b"".join(plain)}))
+    (tmp_path / "bare.zip").write_bytes(
+        zipped({"b.warc.gz": b"".join(packed), "c.warc": b"".join(plain)})
+    )
     (tmp_path / "notes.txt").write_text("no package")
-    assert tuples(read_packages(spark, str(tmp_path), 50_000), "member", "url", "payload") == tuples(
+    assert tuples(
+        read_packages(spark, str(tmp_path), 50_000), "member", "url", "payload"
+    ) == tuples(
         (member, f"x://{at}", payload)
         for member in ("archive/a.warc.gz", "b.warc.gz", "c.warc")
         for at, payload in enumerate(payloads)
@@ -107,10 +113,14 @@ def test_odd_pages_round_trip_with_revisits(spark, tmp_path):
     rows += [(at, "x://small", "y" * 99) for at in (40, 41)]
     write_packages(pages(spark, rows), str(tmp_path), CAPTURED_AT, package_bytes=1500)
 
-    kept = {"id": F.expr("bigint(headers['x-page-id'])"), "url": F.col("url"), "html": F.col("payload")}
+    kept = {
+        "id": F.expr("bigint(headers['x-page-id'])"), "url": F.col("url"), "html": F.col("payload")
+    }
     found = resolve_revisits(read_packages(spark, str(tmp_path)), kept)
     urls = {20: "about:blank", 21: "x://a%20b%0D%0AWARC-Type:%20no"}
-    assert tuples(found, "own.id", "own.url", "original.html", "record_type", "original.id") == tuples(
+    assert tuples(
+        found, "own.id", "own.url", "original.html", "record_type", "original.id"
+    ) == tuples(
         (at, urls.get(at, url), (html or "").encode())
         + (("revisit", 30) if at in (31, 32, None) else ("response", at))
         for at, url, html in rows
@@ -119,7 +129,9 @@ def test_odd_pages_round_trip_with_revisits(spark, tmp_path):
     for path in written:
         with zipfile.ZipFile(path) as package:
             for listed in json.loads(package.read("datapackage.json"))["resources"]:
-                assert listed["hash"].endswith(hashlib.sha256(package.read(listed["path"])).hexdigest())
+                assert listed["hash"].endswith(
+                    hashlib.sha256(package.read(listed["path"])).hexdigest()
+                )
 
 
 def test_no_pages(spark, tmp_path):

@@ -30,7 +30,9 @@ def signed(bits: int) -> int:
 
 def test_a_fingerprint_holds_the_majority_of_each_bit(spark):
     text = spark.createDataFrame(pa.table({"words": [words(random.Random(0), 140)]}))
-    hashes = text.selectExpr("transform(words, (w, i) -> xxhash64(w, get(words, i + 1)))").first()[0]
+    hashes = text.selectExpr(
+        "transform(words, (w, i) -> xxhash64(w, get(words, i + 1)))"
+    ).first()[0]
     windows = fingerprint_windows(text, [8, 20, 128], 4, 2).drop("words").collect()
     assert len(windows) == 3 * 35
     for row in windows:
@@ -76,7 +78,9 @@ def test_the_sample_corpus_is_flagged_where_it_holds_an_item(spark, sample_data)
 
 def test_items_of_any_length_are_found_at_any_offset_with_the_index_in_parts(spark):
     random_, rows, expected = random.Random(2), [], []
-    items = [[f"{word}{size}" for word in words(random_, size)] for size in (1, 3, 10, 11, 14, 38, 300)]
+    items = [
+        [f"{word}{size}" for word in words(random_, size)] for size in (1, 3, 10, 11, 14, 38, 300)
+    ]
     for item_id, item in enumerate(items):
         for before, after in ((0, 0), (1, 9), (2, 0), (3, 1), (40, 30)):
             text = " ".join([*words(random_, before), *item, *words(random_, after)])
@@ -94,7 +98,9 @@ def test_near_copies_count_by_weighted_shingles_and_odd_rows_are_judged(spark):
     random_ = random.Random(3)
     item, instruction = words(random_, 64), words(random_, 60)
     endings = [words(random_, 4) for _ in range(10)]
-    items = [(1, item), (0, item), *((10 + at, instruction + end) for at, end in enumerate(endings))]
+    items = [
+        (1, item), (0, item), *((10 + at, instruction + end) for at, end in enumerate(endings))
+    ]
     items = benchmark(spark, [*((at, " ".join(own)) for at, own in items), (7, None), (8, "?")])
     texts = {
         20: [*item[:30], "changed", *item[31:]],

@@ -31,7 +31,9 @@ def brute_force(texts: list[str], threshold: float = 0.8, size: int = 5) -> list
         if shared / (len(sets[a]) + len(sets[b]) - shared) >= threshold:
             links[a].add(b)
             links[b].add(a)
-    return tuples((at, first, len(links[at]), at == first) for at, first in enumerate(components(links)))
+    return tuples(
+        (at, first, len(links[at]), at == first) for at, first in enumerate(components(links))
+    )
 
 
 def varied_copies(random_: random.Random) -> list[str]:

@@ -57,7 +57,9 @@ def test_graded_preferences_rank_unseen_documents_and_the_quantile_cuts_them(spa
 def test_odd_rows(spark):
     random_ = random.Random(1)
     rows = [(at, littered(random_, at % 2)) for at in range(60)]
-    odd = [*enumerate(ODD_TEXTS, 100), rows[0], (None, rows[0][1]), (200, littered(random_, 1) * 3000)]
+    odd = [
+        *enumerate(ODD_TEXTS, 100), rows[0], (None, rows[0][1]), (200, littered(random_, 1) * 3000)
+    ]
     marks = [(at, 1 - at % 2) for at in range(60)] * 2
     marks += [(0, None), (None, 1), (2, 0), (100, 1), (999, 0)]
     pairs = pairs_from_labels(table(spark, marks, doc_id=pa.int64(), quality=pa.int32()))

@@ -40,7 +40,9 @@ URLS = {
 def odd_corpus(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd-corpus")
     texts = [*ODD_TEXTS, "MIT\nLicense mit license; GNU General-Public License, apache license"]
-    vectors = [None, [0, 0], [1, None], [1, float("nan")], [1, 0], [1, 0.8], [1, 0.4], [2, 0], [0, 1]]
+    vectors = [
+        None, [0, 0], [1, None], [1, float("nan")], [1, 0], [1, 0.8], [1, 0.4], [2, 0], [0, 1]
+    ]
     bodies = [None, "", "a" * 99, "é" * 50, "b" * 500]
     tables = {
         "documents": {"doc_id": range(len(texts)), "text": texts},

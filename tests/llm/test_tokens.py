@@ -29,7 +29,8 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(spark, monkeypatch, name,
     bits = [*"aZé7.,!'<| \n\t\u00a0\u0301Σ🔥\x1c\x85", "  ", "'s", "'ll", "the", "<|endoftext|>"]
     tokenizer, model = Tokenizer(spark, name, plain_specials), plain_tokenizer(name, plain_specials)
     random_ = random.Random(0)
-    assert tokenizer._in_pieces and encoded(tokenizer, []) == [] and encoded(tokenizer, [""]) == [[]]
+    assert tokenizer._in_pieces
+    assert encoded(tokenizer, []) == [] and encoded(tokenizer, [""]) == [[]]
     for _ in range(4):
         texts = ["".join(random_.choices(bits, k=random_.randrange(30))) for _ in range(1500)]
         texts += ODD_TEXTS[1:]
@@ -57,7 +58,8 @@ def brute_force(model, doc_id, parts: list[str], rule: str) -> list[tuple]:
         for at in touched:
             crossing[at] += len(touched) > 1
     return [
-        (doc_id, at, *sections[at], counts[at], crossing[at], len(spans)) for at in range(len(parts))
+        (doc_id, at, *sections[at], counts[at], crossing[at], len(spans))
+        for at in range(len(parts))
     ]
 
 
@@ -85,7 +87,9 @@ def test_fields_are_sections_and_may_be_null(spark):
     assert tuples(counted) == tuples(
         (*row, field)
         for doc_id, *parts in rows
-        for row, field in zip(brute_force(model, doc_id, [p or "" for p in parts], "overlap"), fields)
+        for row, field in zip(
+            brute_force(model, doc_id, [p or "" for p in parts], "overlap"), fields
+        )
     )
 
 
@@ -97,8 +101,11 @@ def test_a_very_long_text_is_counted_whole(spark):
 
 
 def test_paragraphs_add_up_to_their_documents(spark, small_data):
-    totals = paragraph_token_counts(spark, small_data).groupBy("doc_id", "doc_tokens").sum("n_tokens")
-    model, docs = plain_tokenizer(BYTE_VOCABULARY), spark.read.parquet(f"{small_data}/documents.parquet")
+    paragraphs = paragraph_token_counts(spark, small_data)
+    totals = paragraphs.groupBy("doc_id", "doc_tokens").sum("n_tokens")
+    model, docs = plain_tokenizer(BYTE_VOCABULARY), spark.read.parquet(
+        f"{small_data}/documents.parquet"
+    )
     sizes = {row.doc_id: len(model.encode(row.text)) for row in docs.collect()}
     assert tuples(totals) == tuples((doc_id, size, size) for doc_id, size in sizes.items())
 

@@ -56,7 +56,9 @@ def test_odd_rows_round_trip_and_reading_resumes(spark, tmp_path):
     slots = manifest.order.forward(np.arange(manifest.sequences))
     stream = np.concatenate([in_order[slot][1] for slot in slots]).tolist()
     assert set(stream[manifest.tokens :]) <= {END}
-    index, model = spark.read.parquet(str(folder / DOCUMENT_INDEX)), plain_tokenizer(BYTE_VOCABULARY)
+    index, model = spark.read.parquet(
+        str(folder / DOCUMENT_INDEX)
+    ), plain_tokenizer(BYTE_VOCABULARY)
     found = [(doc_id, stream[first : first + count]) for doc_id, first, count in index.collect()]
     assert tuples(found) == tuples((at, [*model.encode(text or "").ids, END]) for at, text in rows)
     assert sum(len(ids) for _, ids in found) == manifest.tokens
@@ -89,11 +91,17 @@ def test_shards_do_not_depend_on_how_the_files_are_split(spark, tmp_path):
 
 
 def test_the_sample_corpus_is_written_whole(spark, small_data):
-    model, texts = plain_tokenizer(BYTE_VOCABULARY), pq.read_table(f"{small_data}/documents.parquet")
-    stream = [token for text in texts["text"].to_pylist() for token in [*model.encode(text).ids, END]]
+    model, texts = plain_tokenizer(BYTE_VOCABULARY), pq.read_table(
+        f"{small_data}/documents.parquet"
+    )
+    stream = [
+        token for text in texts["text"].to_pylist() for token in [*model.encode(text).ids, END]
+    ]
     sequences = np.array(stream + [END] * (-len(stream) % 2048), "<u2").reshape(-1, 2048)
     listed = training_shards(spark, small_data)
-    assert tuples(listed, "sequence_no", "ids_crc32") == tuples(enumerate(map(zlib.crc32, sequences)))
+    assert tuples(listed, "sequence_no", "ids_crc32") == tuples(
+        enumerate(map(zlib.crc32, sequences))
+    )
 
 
 def test_no_documents(spark, tmp_path):

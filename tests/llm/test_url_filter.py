@@ -32,7 +32,9 @@ def test_verdicts_are_those_of_trying_all_rules(spark, broadcast_bytes):
         parts = [random_.choice(tokens) + random_.choice(separators) for _ in range(count)]
         return "".join(parts)[: random_.choice([-1, None])]
 
-    urls = [f"https://{joined(3, '..-')}/{joined(random_.randrange(4), '/?=.(+')}" for _ in range(400)]
+    urls = [
+        f"https://{joined(3, '..-')}/{joined(random_.randrange(4), '/?=.(+')}" for _ in range(400)
+    ]
     rules = [
         Rule(
             random_.choice(["||", "", "^", "/"]) + joined(random_.randint(1, 3), "./-^*(+?"),
@@ -43,7 +45,9 @@ def test_verdicts_are_those_of_trying_all_rules(spark, broadcast_bytes):
     ]
     expected = []
     for at, url in enumerate(urls):
-        ranks = [(r.priority, len(r.pattern), r.verdict, r.pattern) for r in rules if fits(r[0], url)]
+        ranks = [
+            (r.priority, len(r.pattern), r.verdict, r.pattern) for r in rules if fits(r[0], url)
+        ]
         expected.append((at, *max(ranks, default=(0, 0, "allow", None))[2:]))
     judged = judge_urls(
         pages(spark, enumerate(urls)), rule_table(spark, rules), broadcast_bytes=broadcast_bytes
@@ -71,7 +75,9 @@ def test_odd_rows(spark):
         Rule("*", None, 9),
     ]
     long = "/" + "a" * 200_000
-    rows = [(1, None), (2, "a.org/x"), (3, "x://A.Org"), (3, "x://A.Org"), (None, "x://É.a.org?q/r")]
+    rows = [
+        (1, None), (2, "a.org/x"), (3, "x://A.Org"), (3, "x://A.Org"), (None, "x://É.a.org?q/r")
+    ]
     judged = judge_urls(pages(spark, [*rows, (4, f"x://h{long}")]), rule_table(spark, rules), "ask")
     assert tuples(judged, "page_id", "host", "path", "verdict") == tuples(
         [
