@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from firegrid.llm.rows import keyed_rows, row_key, row_number
 from firegrid.operators.frames import compute_once, empty_frame, union_all
-from firegrid.operators.hot_keys import lookup_join, with_key_totals
+from firegrid.operators.hot_keys import broadcast_if_small, lookup_join, with_key_totals
 from firegrid.sources.storage import materialize
 
 # The votes for the 64 bits are counted in the bytes of eight bigints.
@@ -89,7 +89,7 @@ def find_leaks(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The passages that resemble an item of ``benchmark`` (``item_id``, ``text``).
+    """Each document's best passage for each item of ``benchmark`` (``item_id``, ``text``) in it.
 
     The result has the document's ``row_key``, ``item_id``, ``first_word`` (from 0), ``passage`` and
     ``similarity``: the weighted Jaccard similarity of their shingles. An item's shingle weighs one
@@ -97,7 +97,7 @@ def find_leaks(
 
     Words are runs of letters and digits in lower case, and an item's exact words are always found,
     however few or many. Items with equal words count once, under their smallest id. Null texts and
-    texts without words match nothing.
+    texts without words match nothing. Of equally good passages, the first counts.
     """
     items = benchmark.groupBy(_words("text").alias("words")).agg(F.min("item_id").alias("item_id"))
     items = materialize(items.where("size(words) > 0").withColumn("item_no", row_number()), "items")
@@ -126,7 +126,7 @@ def flag_leaks(
     """
     best = "min(struct(-similarity, first_word, item_id, similarity)) AS best"
     leaks = find_leaks(docs, benchmark, settings, id_col, text_col).groupBy("row_key")
-    leaks = leaks.agg(F.count_distinct(F.struct("item_id")).alias("n_items"), F.expr(best))
+    leaks = leaks.agg(F.count("*").alias("n_items"), F.expr(best))
     rows = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col))
     return rows.join(leaks, "row_key", "left").select(
         F.col("id").alias(id_col),
@@ -147,8 +147,8 @@ def drop_leaks(
 ) -> DataFrame:
     """The input rows that ``flag_leaks`` finds clean, with all their columns."""
     leaked = find_leaks(docs, benchmark, settings, id_col, text_col).select("row_key").distinct()
-    rows = keyed_rows(docs, id_col, text_col)
-    return rows.join(materialize(leaked, "leaked"), "row_key", "left_anti").select("row.*")
+    leaked = broadcast_if_small(materialize(leaked, "leaked"))
+    return keyed_rows(docs, id_col, text_col).join(leaked, "row_key", "left_anti").select("row.*")
 
 
 def _words(text: str) -> Column:
@@ -163,7 +163,9 @@ def _candidates(
     spare = F.size("words") - scan.stride + 1
     size = F.array_max(F.filter(F.lit(list(scan.sizes)), lambda size: size <= spare))
     items = items.withColumn("own_size", size)
-    counts = dict(items.groupBy("own_size").agg(F.expr("sum(size(words) - own_size + 1)")).collect())
+    counts = dict(
+        items.groupBy("own_size").agg(F.expr("sum(size(words) - own_size + 1)")).collect()
+    )
     if not counts:
         return
     sizes = sorted(counts)
@@ -198,7 +200,9 @@ def fingerprint_windows(
     run = ", ".join(f"get(words, at + {place})" for place in range(gram))
     rows = (
         texts.withColumn("features", F.expr(f"transform(words, (word, at) -> xxhash64({run}))"))
-        .withColumn("start", F.expr(f"explode(sequence(0, greatest(size(words) - 1, 0), {stride}))"))
+        .withColumn(
+            "start", F.expr(f"explode(sequence(0, greatest(size(words) - 1, 0), {stride}))")
+        )
         .withColumns(dict.fromkeys(_LANES, F.lit(0).cast("bigint")))
     )
     counted = 0
@@ -208,7 +212,9 @@ def fingerprint_windows(
             rows = _add_votes(rows, range(first, min(first + _FEATURES_PER_STEP, wanted)))
         rows, counted = rows.withColumn(f"fingerprint{size}", _majority(wanted)), wanted
     fingerprints = F.array(*(f"fingerprint{size}" for size in sizes))
-    rows = rows.select(*texts.columns, "start", F.posexplode(fingerprints).alias("at", "fingerprint"))
+    rows = rows.select(
+        *texts.columns, "start", F.posexplode(fingerprints).alias("at", "fingerprint")
+    )
     return rows.withColumn("size", F.lit(list(sizes))[F.col("at")]).drop("at")
 
 
@@ -228,7 +234,7 @@ def _add_votes(rows: DataFrame, places: range) -> DataFrame:
 
 
 def _majority(features: int) -> Column:
-    """After adding the bias, a byte reaches 64 exactly if it counted more than half the features."""
+    """With the bias, a byte reaches 64 exactly if it counted more than half the features."""
     bias = (63 - features // 2) * _LOW_BITS
     won = [_bit_of_each_byte(f"{lane} + {bias}", 6) for lane in _LANES]
     return F.expr(" | ".join(f"shiftleft({bits}, {bit})" for bit, bits in enumerate(won)))
@@ -286,7 +292,9 @@ def _verify(candidates: DataFrame, items: DataFrame, settings: LeakSettings) ->
         compute_once(pairs, "similarity", weight(shared) / either)
         .where(F.col("similarity") >= settings.threshold)
         .withColumn("passage", F.array_join("passage", " "))
-        .select("row_key", "item_id", "first_word", "passage", "similarity")
+        .groupBy("row_key", "item_no", "item_id")
+        .agg(F.expr("min(struct(-similarity, first_word, passage, similarity)) AS best"))
+        .select("row_key", "item_id", "best.first_word", "best.passage", "best.similarity")
     )
 
 
