@@ -145,7 +145,8 @@ def _bundles(shapes: DataFrame, counts: Sequence[str]) -> DataFrame:
     )
     numbered = {"_no": row_position()}
     placed = with_running(materialize(placed, "shapes"), ["_cell"], ["_along", "_tie"], numbered)
-    box = box_of("min(box.min_x)", "min(box.min_y)", "max(box.max_x)", "max(box.max_y)").alias("box")
+    limits = "min(box.min_x)", "min(box.min_y)", "max(box.max_x)", "max(box.max_y)"
+    box = box_of(*limits).alias("box")
     no_shape = F.lit(None).cast(shapes.schema["shape"].dataType).alias("shape")
     whole = F.struct(box, no_shape, *(F.sum(name).alias(name) for name in counts))
     parts = F.collect_list(F.struct("box", "shape", *counts))

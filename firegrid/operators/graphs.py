@@ -35,7 +35,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         else:
             both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
             dealt = both_ways.hint("rebalance", "src").sortWithinPartitions("src")
-        ranked = dealt.select("src", "dst", rank["src"].alias("of_src"), rank["dst"].alias("of_dst"))
+        ranked = dealt.select(
+            "src", "dst", rank["src"].alias("of_src"), rank["dst"].alias("of_dst")
+        )
         groups = ranked.mapInArrow(
             lambda rows: _merge_chunks(rows, edges_per_chunk), "node long, root long"
         )

@@ -91,7 +91,9 @@ def spatial_join(
             tasks, on = _join_tasks(left.sparkSession), [*on, "_block"]
             plan = materialize(_parts(crowded, block_rows, BLOCKS_PER_TASK * tasks), "blocks")
             # A fixed number of tasks keeps adaptive execution from merging the blocks again.
-            rows = {side: _in_blocks(rows[side], side, plan).repartition(tasks, *on) for side in rows}
+            rows = {
+                side: _in_blocks(rows[side], side, plan).repartition(tasks, *on) for side in rows
+            }
 
     # Without the hints, Catalyst would take a decoded shape for a few bytes and broadcast too much.
     left_rows, right_rows = (
@@ -164,7 +166,9 @@ def _census(rows: dict[str, DataFrame]) -> DataFrame:
 def _pruned(rows: dict[str, DataFrame], cells: DataFrame) -> dict[str, DataFrame]:
     """Each side without the cells where it meets nothing, if that spares the shuffle many rows."""
     shared = cells.where("lefts > 0 AND rights > 0").select("_group")
-    lonely = (f"nvl(sum(if({other}s = 0, {side}s, 0)), 0) AS {side}" for side, other in _OTHER.items())
+    lonely = (
+        f"nvl(sum(if({other}s = 0, {side}s, 0)), 0) AS {side}" for side, other in _OTHER.items()
+    )
     totals = cells.selectExpr("count_if(lefts > 0 AND rights > 0) AS shared", *lonely).first()
     worth = totals.shared <= MAX_BROADCAST_CELLS
     return {
@@ -184,7 +188,8 @@ def _parts(crowded: DataFrame, block_rows: int, max_blocks: int) -> DataFrame:
     """Into how many parts, ``_left`` and ``_right``, each side of a crowded cell is dealt."""
     part_rows = f"greatest({block_rows}, sqrt(double(lefts) * rights / {max_blocks}))"
     parts = (
-        f"least(greatest(ceil({side}s / {part_rows}), 1), {max_blocks}) AS _{side}" for side in _OTHER
+        f"least(greatest(ceil({side}s / {part_rows}), 1), {max_blocks}) AS _{side}"
+        for side in _OTHER
     )
     return crowded.selectExpr("_group", *parts)
 

@@ -58,7 +58,9 @@ def backtest_cones(fires: DataFrame, hotspot_rows: DataFrame, horizon_s: int = D
 def _pairs(forecasts: DataFrame, detections: DataFrame, horizon_s: int) -> DataFrame:
     """The pairs, with how far ``windward`` the detection lies and whether it is ``in_a_cone``."""
     wide = "reach / cos(radians(latitude))"
-    around = box_of(f"longitude - {wide}", "latitude - reach", f"longitude + {wide}", "latitude + reach")
+    around = box_of(
+        f"longitude - {wide}", "latitude - reach", f"longitude + {wide}", "latitude + reach"
+    )
     period = period_no("event_time", horizon_s)
     asked = forecasts.select("*", around.alias("around"))
     asked = asked.withColumn("period", F.explode(F.array(period, period + 1)))

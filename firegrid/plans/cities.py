@@ -86,8 +86,10 @@ def facilities_near(
     )
 
 
-def scan_near(cities: DataFrame, stored: DataFrame, margin_deg: float = CITY_MARGIN_DEG) -> DataFrame:
-    """A table with a stored ``cell``, narrowed at the scan to about the cells of the cities' views."""
+def scan_near(
+    cities: DataFrame, stored: DataFrame, margin_deg: float = CITY_MARGIN_DEG
+) -> DataFrame:
+    """A table with a stored ``cell``, narrowed at the scan to about the cities' views."""
     x, y = grid.cell_xy("longitude", "latitude", BUILDING_LEVEL)
     rings = grid.rings_for_margin(margin_deg)
     first = (F.greatest(index - rings, F.lit(0)) for index in (x, y))

@@ -30,7 +30,7 @@ def merge_deliveries(
 
     A delivered and a stored building match if they share at least ``min_overlap`` of the ground
     that either covers. The former is then ``replacing`` and the latter ``retired``; the others are
-    ``added`` and ``kept``. Unreadable lines and shapes are left out, and earlier output is replaced.
+    ``added`` and ``kept``. Unreadable lines and shapes are left out. Earlier output is replaced.
     """
     delivered = delivered_footprints(read_delivery_lines(spark, deliveries))
     sides = [
@@ -56,7 +56,8 @@ def merge_deliveries(
         "overlap",
     )
     changes = replace_parquet(changes, f"{output}/changes")
-    staying = buildings.join(changes.where("action = 'retired'"), ["origin", "source_id"], "left_anti")
+    retired = changes.where("action = 'retired'")
+    staying = buildings.join(retired, ["origin", "source_id"], "left_anti")
     replace_parquet(staying.select("origin", "source_id", "geometry"), f"{output}/footprints")
     return changes
 

@@ -70,7 +70,8 @@ def _border_distance_m() -> Column:
         WHEN {along[1]} >= 0 THEN hypot({", ".join(ends[1])})
         ELSE {across} / hypot({dx}, {dy})
     END"""
-    return F.expr(f"array_min(transform({shape_edges('shape')}, _e -> {degrees}))") * METRES_PER_DEGREE
+    nearest = F.expr(f"array_min(transform({shape_edges('shape')}, _e -> {degrees}))")
+    return nearest * METRES_PER_DEGREE
 
 
 def poi_footprint_snap(spark: SparkSession, data_dir: str) -> DataFrame:

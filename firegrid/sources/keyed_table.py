@@ -124,7 +124,9 @@ class KeyedTable:
                 if first:
                     first(doomed)
                 keys = doomed.select(*self._keys)
-                named = union_all(self._scan(name).withColumn("_in", F.lit(name)) for name in layers)
+                named = union_all(
+                    self._scan(name).withColumn("_in", F.lit(name)) for name in layers
+                )
                 holders = named.join(keys, self._keys, "left_semi").select("_in").distinct()
                 self._replace(
                     {

@@ -45,7 +45,9 @@ def within_ranges(
     return tests[0]
 
 
-def within_blocks(column: str, blocks: DataFrame, level: int, max_ranges: int = MAX_RANGES) -> Column:
+def within_blocks(
+    column: str, blocks: DataFrame, level: int, max_ranges: int = MAX_RANGES
+) -> Column:
     """Like :func:`within_ranges`, for the cells of blocks given as their four limiting indices.
 
     One range comes to the driver for each column of the grid that a block touches.
@@ -53,7 +55,9 @@ def within_blocks(column: str, blocks: DataFrame, level: int, max_ranges: int =
     blocks = blocks.toDF("west", "south", "east", "north").where("west <= east AND south <= north")
     columns = blocks.withColumn("x", F.explode(F.sequence("west", "east"))).groupBy("x")
     ends = (grid.pack_cell(F.col("x"), y, level) for y in (F.min("south"), F.max("north")))
-    return within_ranges(column, [row[1:] for row in columns.agg(*ends).collect()], F.lit, max_ranges)
+    return within_ranges(
+        column, [row[1:] for row in columns.agg(*ends).collect()], F.lit, max_ranges
+    )
 
 
 class TiledTable(NamedTuple):
@@ -86,5 +90,7 @@ class TiledTable(NamedTuple):
 
 def _tile(lon: Column, lat: Column) -> list[Column]:
     """The indices of the tile that holds a position, or of the nearest one on the map."""
-    on_map = (F.greatest(F.least(at, F.lit(end)), F.lit(-end)) for at, end in ((lon, 180), (lat, 90)))
+    on_map = (
+        F.greatest(F.least(at, F.lit(end)), F.lit(-end)) for at, end in ((lon, 180), (lat, 90))
+    )
     return grid.cell_xy(*on_map, TILE_LEVEL)

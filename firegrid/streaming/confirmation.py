@@ -88,7 +88,9 @@ def start_confirmation(
 
     def confirm(batch: DataFrame, label: str) -> None:
         new = materialize(batch, "reports")
-        known = materialize(within_reach(past.read(), new), "known") if past.exists() else past.read()
+        known = past.read()
+        if past.exists():
+            known = materialize(within_reach(known, new), "known-reports")
         new = materialize(_without_repeated_polls(new, known), "new-reports")
         found = confirmations(new, union_all([known, new]))
         if past.exists():
@@ -108,7 +110,8 @@ def within_reach(past: DataFrame, new: DataFrame) -> DataFrame:
     periods = new.select(F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct()
     periods = materialize(periods, "periods")
     (width,) = periods.selectExpr(f"nvl(max(period) - min(period), 0) DIV {SPAN_BINS} + 1").first()
-    bins = periods.groupBy(F.floor(F.col("period") / width)).agg(F.min("period"), F.max("period") + 1)
+    bins = periods.groupBy(F.floor(F.col("period") / width))
+    bins = bins.agg(F.min("period"), F.max("period") + 1)
     ranges = [(low * MATCH_SECONDS, high * MATCH_SECONDS) for _, low, high in bins.collect()]
     scanned = past.where(within_ranges("moment", ranges, lambda at: F.timestamp_seconds(F.lit(at))))
     return scanned.join(periods, period == periods.period, "left_semi")

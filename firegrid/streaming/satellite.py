@@ -48,8 +48,9 @@ def start_hotspot_ingest(
     def publish(new_events: DataFrame, new_polls: DataFrame, label: str) -> None:
         output.publish(event_messages(new_events), label)
         if log.isEnabledFor(logging.INFO):
-            published = new_events.select(iso_utc("event_time").alias("poll"), F.expr("1 AS events"))
-            per_poll = totals_per_key(new_polls.select(iso_utc("polled_at").alias("poll")), published)
+            published = new_events.selectExpr("event_time AS polled_at", "1 AS events")
+            per_poll = totals_per_key(new_polls.select("polled_at"), published)
+            per_poll = per_poll.select(iso_utc("polled_at").alias("poll"), "events")
             for poll, count in per_poll.orderBy("poll").toLocalIterator():
                 log.info("poll of %s: published %d events", poll, count)
 

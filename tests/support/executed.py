@@ -39,7 +39,9 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
     yield work
     as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
     for execution in range(first, last_execution() + 1):
-        values = {pair._1(): pair._2() for pair in as_java(history.executionMetrics(execution).toList())}
+        values = {
+            pair._1(): pair._2() for pair in as_java(history.executionMetrics(execution).toList())
+        }
         for node in as_java(history.planGraph(execution).allNodes()):
             work.steps.append(node.desc())
             for metric in as_java(node.metrics()):

@@ -52,7 +52,9 @@ def poi(name: str | None, east: float, north: float) -> dict:
 
 def test_a_ring_whose_loops_cancel_has_one_centroid_however_it_is_written(spark):
     corners = [(-118.2001, 34.1001), (-118.1996, 34.1006), (-118.1997, 34.1002), (-118.2, 34.1005)]
-    rings = [[*way[start:], *way[: start + 1]] for way in (corners, corners[::-1]) for start in range(4)]
+    rings = [
+        [*way[start:], *way[: start + 1]] for way in (corners, corners[::-1]) for start in range(4)
+    ]
     shapes = readable_shapes(frame(spark, FOOTPRINT, [{"geometry": wkb([[one]])} for one in rings]))
     # The edges' midpoints lie 2.5, 4.5, 2.5 and 0.5 ten-thousandths east of the first corner, and
     # 2.5, 3, 2.5 and 2 north of it; the second and the fourth edge are equally long.
@@ -93,7 +95,9 @@ def test_a_later_backlog_wins_although_its_numbers_are_lower(spark, tmp_path):
     for msg_no, temperature, action in ((900, 70, "insert"), (5, 95, "update"), (5, 95, "refresh")):
         alert = {"event_id": "e", "building_name": "Oak School", "temperature": temperature}
         backlog = frame(spark, MESSAGE, [message(alert) | {"msg_no": msg_no}])
-        assert [row.action for row in maintenance.merge_alerts(backlog, store).collect()] == [action]
+        assert [
+            row.action for row in maintenance.merge_alerts(backlog, store).collect()
+        ] == [action]
         assert [row.temperature for row in store.read().collect()] == [temperature]
 
 
@@ -129,7 +133,9 @@ def test_deliveries_retire_the_outlines_that_they_retrace(spark, tmp_path):
         {"geometry": b"junk"},
     ]
     diamond = ring((102, -1), (105, 2), (102, 5), (99, 2))
-    delivered = [square(2, 0, 6), square(23, 0, 6), square(40, 0), square(60, 0), flat, diamond, diamond]
+    delivered = [
+        square(2, 0, 6), square(23, 0, 6), square(40, 0), square(60, 0), flat, diamond, diamond
+    ]
     lines = [{"file_name": "a", "line_text": f"{feature([[one]])},"} for one in delivered]
     data = write_data_dir(tmp_path, footprints=stored, footprint_lines=[*lines, {"file_name": "a"}])
     inputs = table_path(data, "footprints"), table_path(data, "footprint_lines")
@@ -154,7 +160,9 @@ def test_deliveries_retire_the_outlines_that_they_retrace(spark, tmp_path):
 
 
 def test_points_outside_snap_to_the_nearest_outline(spark, tmp_path):
-    yard, house = [[square(0, 0, 40), ring((4, 10), (36, 10), (36, 12), (4, 12))]], [[square(0, 43)]]
+    yard, house = [
+        [square(0, 0, 40), ring((4, 10), (36, 10), (36, 12), (4, 12))]
+    ], [[square(0, 43)]]
     points = [poi("in", 2, 2), poi("border", 20, 0), poi("hole", 20, 10.5), poi("far", 20, -5)]
     points += [poi(None, 2, 42), poi(None, 2, 42), poi("between", 2, 41.5), {"id": "nowhere"}]
     outlines = [{"geometry": wkb(yard)}, {"wkt": wkt(house)}, {"geometry": wkb(house)}]
@@ -171,7 +179,9 @@ def test_points_outside_snap_to_the_nearest_outline(spark, tmp_path):
 def test_the_backtest_counts_detections_on_either_side_of_the_fire(spark, tmp_path):
     # A north wind of 10 mph gives a cone with sides of 147 steps that opens to the south.
     windy = fire(wind_speed_mph=10.0, wind_direction_deg=0.0)
-    fires = [windy, windy, windy | {"event_id": "sim_1"}, fire(), windy | {"event_time": at(days=3)}]
+    fires = [
+        windy, windy, windy | {"event_id": "sim_1"}, fire(), windy | {"event_time": at(days=3)}
+    ]
     places = [(0, -100), (10, -50), (0, 100), (100, 0), (0, -140), (0, -150), (0, 0), (0, 0)]
     seen = [sighting(*place, acq_time="0100") for place in places]
     seen += [sighting(0, -20), sighting(0, -20, acq_date="2026-08-11")]
@@ -203,11 +213,15 @@ def test_calibration_takes_the_nearest_complete_weather_and_exact_medians(spark,
     ]
 
 
-def test_the_tiered_history_survives_a_stop_in_the_middle_of_retention(spark, tmp_path, monkeypatch):
+def test_the_tiered_history_survives_a_stop_in_the_middle_of_retention(
+    spark, tmp_path, monkeypatch
+):
     def alert(name: str, temperature: float) -> dict:
         return {"event_id": "e", "building_name": name, "temperature": temperature}
 
-    stored = [alert(name, 1) | {"ingestion_ts": at(days=-6.5)} for name in ("again", "saved", "gone")]
+    stored = [
+        alert(name, 1) | {"ingestion_ts": at(days=-6.5)} for name in ("again", "saved", "gone")
+    ]
     sent = [("again", 2, 1.5), ("saved", 3, 0.5), ("overtaken", 4, 1.5), ("overtaken", 5, 0.5)]
     messages = [message(alert(name, value), at(days=days)) for name, value, days in sent]
     data = write_data_dir(tmp_path / "data", alerts_live=stored, alert_messages=messages)
@@ -220,7 +234,9 @@ def test_the_tiered_history_survives_a_stop_in_the_middle_of_retention(spark, tm
         tiers.catch_up(spark, *job, settings)
     tiers.catch_up(spark, *job, settings)
     history = tiers.alert_history(spark, *places)
-    assert sorted(history.select("building_name", "temperature", "stored_in", "is_current").collect()) == [
+    assert sorted(
+        history.select("building_name", "temperature", "stored_in", "is_current").collect()
+    ) == [
         ("again", 1, "2026_08_11", False),
         ("again", 2, "live", True),
         ("gone", 1, "2026_08_11", True),

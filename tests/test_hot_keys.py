@@ -31,9 +31,13 @@ def test_a_hot_key_is_shared_among_tasks(spark, monkeypatch, join, broadcast_byt
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = session.range(0, 3000, 1, 4).selectExpr("id", "if(id % 3 = 0, 0, id DIV 4 + 1) AS key")
-    joined = JOINS[join](rows, rows.groupBy("key").count()).withColumn("task", F.spark_partition_id())
+    joined = JOINS[join](
+        rows, rows.groupBy("key").count()
+    ).withColumn("task", F.spark_partition_id())
     found = sorted(joined.select("id", "key", "count", "task").collect())
-    assert [row[:3] for row in found] == [(number, key, SIZES[key]) for number, key in enumerate(KEYS)]
+    assert [row[:3] for row in found] == [
+        (number, key, SIZES[key]) for number, key in enumerate(KEYS)
+    ]
     assert max(Counter(row.task for row in found if row.key == 0).values()) < SIZES[0] / 2
 
 

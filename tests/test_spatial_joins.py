@@ -100,7 +100,8 @@ def test_a_cell_crowded_on_one_side_only_is_split_too(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("broadcast_bytes", "step"), [(0, "LeftSemi, BuildRight"), (BROADCAST_BYTES, "Inner, BuildLeft")]
+    ("broadcast_bytes", "step"),
+    [(0, "LeftSemi, BuildRight"), (BROADCAST_BYTES, "Inner, BuildLeft")],
 )
 def test_a_few_boxes_keep_a_large_table_out_of_the_shuffle(spark, capsys, broadcast_bytes, step):
     corner = "id % 1000 / 10, id div 1000 / 10"
@@ -145,7 +146,11 @@ def test_a_pile_of_equal_cones_is_tested_only_a_few_times(spark):
 def test_bundled_shapes_are_counted_like_single_ones(spark):
     dice = random.Random(6)
     fires = [
-        (*spot(dice.randint(-90, 90), dice.randint(0, 300)), dice.uniform(-8, 40), dice.gauss(0, 20))
+        (
+            *spot(dice.randint(-90, 90), dice.randint(0, 300)),
+            dice.uniform(-8, 40),
+            dice.gauss(0, 20),
+        )
         for _ in range(60)
     ]
     layout = "no long, lon double, lat double, mph double, deg double"

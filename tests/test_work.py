@@ -136,6 +136,8 @@ def test_a_dense_block_far_from_any_fire_adds_no_jumps(spark, monkeypatch):
     block = [square(3000 + east, north, 2) for east in range(12) for north in range(12)]
     for outlines in (street, street + block):
         footprints = frame(spark, FOOTPRINT, [{"geometry": wkb([[ring]])} for ring in outlines])
-        burnt = response.structure_spread(frame(spark, FIRE_EVENT, [fire()]), footprints, max_jumps=4)
+        burnt = response.structure_spread(
+            frame(spark, FIRE_EVENT, [fire()]), footprints, max_jumps=4
+        )
         assert sorted(row.hops for row in burnt.collect()) == [0, 0, 1, 2, 3, 4]
     assert edge_counts[0] == edge_counts[1] < 2 * len(street)
