@@ -34,6 +34,7 @@ from firegrid.llm.buckets import (
 from firegrid.llm.linking import PACK_ROWS, Pack, link_items
 from firegrid.llm.rows import keyed_rows
 from firegrid.operators.frames import union_all
+from firegrid.operators.hot_keys import broadcast_if_small
 from firegrid.sources.storage import materialize
 
 SAMPLES = 64
@@ -90,9 +91,15 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """The one input row that ``jaccard_classes`` keeps of each class, with all its columns."""
-    kept = _link(docs, settings, id_col, text_col).where("kept")
-    rows = keyed_rows(docs, id_col, texts.clean_text(text_col)).dropDuplicates(["row_key"])
-    return rows.join(kept, "row_key", "left_semi").select("row.*")
+    linked = _link(docs, settings, id_col, text_col).groupBy("row_key")
+    linked = linked.agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
+    surplus = materialize(linked.where("NOT all_stay"), "surplus")
+    rows = keyed_rows(docs, id_col, texts.clean_text(text_col))
+    kept = rows.join(broadcast_if_small(surplus.select("row_key")), "row_key", "left_anti")
+    if not (repeated := surplus.where("one_stays")).isEmpty():
+        once = rows.join(broadcast_if_small(repeated), "row_key", "left_semi")
+        kept = kept.unionByName(once.dropDuplicates(["row_key"]))
+    return kept.select("row.*")
 
 
 def runs_needed(settings: JoinSettings, depth: int) -> int:

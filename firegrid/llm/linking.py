@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from firegrid.llm.buckets import first_connected_rows
 from firegrid.llm.rows import row_key, row_number
 from firegrid.operators.graphs import connected_components
-from firegrid.operators.hot_keys import with_key_totals, with_key_values
+from firegrid.operators.hot_keys import broadcast_if_small, with_key_totals, with_key_values
 from firegrid.sources.storage import materialize
 
 PACK_ROWS = 1024
@@ -126,7 +126,8 @@ def _pack(
         )
 
     values = items.select(row_key("id", "value"), "value")
-    values = values.join(materialize(dealt, "candidates"), "row_key").drop("row_key")
+    values = values.join(broadcast_if_small(materialize(dealt, "candidates")), "row_key")
+    values = values.drop("row_key")
     packs = values.dropDuplicates(["node"]).groupBy("pack").applyInArrow(encode, _PACKS)
     return materialize(packs, "packs")
 
