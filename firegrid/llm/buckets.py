@@ -9,15 +9,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firegrid.llm.texts import bounds_of, scramble
-from firegrid.operators.hot_keys import with_key_totals
+from firegrid.llm.texts import scramble
+from firegrid.operators.hot_keys import lookup_join
 from firegrid.sources.storage import materialize
 
 SKETCH_BITS = 256
@@ -42,23 +41,22 @@ def binomial(trials: int, chance: float) -> np.ndarray:
     )
 
 
-def shared_buckets(members: DataFrame) -> DataFrame:
-    """The stored members of buckets that hold more than one, with the bucket's ``size``."""
-    sized = with_key_totals(members, "bucket", "node", {"size": F.count("*")}, "size > 1")
-    return materialize(sized, "buckets")
+def mark_crowded(members: DataFrame, bucket_rows: int, flip_chance: float) -> DataFrame:
+    """Add ``size`` and ``dense`` to the members of buckets above ``bucket_rows``; else nulls.
 
-
-def rate_density(crowded: DataFrame, flip_chance: float) -> DataFrame:
-    """The stored members with ``dense``: whether their bucket is mostly near copies of one item.
-
-    No hash splits such a bucket, so it is a group as it stands. The mean distance over all pairs
-    follows from how often each bit is set, without looking at any pair. ``flip_chance`` is the
-    chance that a bit differs at the threshold.
+    A dense bucket is mostly near copies of one item. No hash splits it, so it is a group as it
+    stands. The mean distance over all its pairs follows from how often each bit is set, without
+    looking at any pair. ``flip_chance`` is the chance that a bit differs at the threshold.
     """
-    shares = [F.avg(F.bit_get(F.col("sketch")[0], F.lit(bit))) for bit in range(64)]
-    distance = F.aggregate(F.array(*shares), F.lit(0.0), lambda total, p: total + 2 * p * (1 - p))
-    dense = distance <= len(shares) * flip_chance * DENSE_SLACK
-    return materialize(with_key_totals(crowded, "bucket", "node", {"dense": dense}), "crowded")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    crowded = materialize(sizes.where(F.col("size") > bucket_rows), "crowded")
+    if crowded.isEmpty():
+        return members.selectExpr("*", "bigint(NULL) AS size", "boolean(NULL) AS dense")
+    shares = ", ".join(f"avg(bit_get(sketch[0], {bit}))" for bit in range(64))
+    distance = F.expr(f"aggregate(array({shares}), 0D, (total, p) -> total + 2 * p * (1 - p)) / 64")
+    rated = lookup_join(members, crowded, ["bucket"], "node").groupBy("bucket", "size")
+    rated = rated.agg((distance <= flip_chance * DENSE_SLACK).alias("dense"))
+    return lookup_join(members, materialize(rated, "density"), ["bucket"], "node", "left")
 
 
 def dense_groups(rated: DataFrame) -> DataFrame:
@@ -72,25 +70,39 @@ def sketch_groups(small: DataFrame, flip_chance: float, recall: float) -> DataFr
     radius = int(np.searchsorted(reached, 1 - SKETCH_SHARE * (1 - recall)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = batch["members"].flatten()
-            nodes = members.field("node").to_numpy()
-            sketches = members.field("sketch").flatten().to_numpy().view(np.uint64)
+        for batch in _whole_buckets(batches):
+            nodes = batch["node"].to_numpy()
+            sketches = batch["sketch"].flatten().to_numpy().view(np.uint64)
             sketches = sketches.reshape(len(nodes), -1).T.copy()
-            leader = np.empty(len(nodes), np.int64)
-            for start, end in pairwise(bounds_of(batch["members"].value_lengths().to_numpy())):
+            _, starts, sizes = np.unique(batch["bucket"], return_index=True, return_counts=True)
+            leader = np.arange(len(nodes))
+            for start, end in zip(starts[sizes > 1], (starts + sizes)[sizes > 1]):
                 words = sketches[:, start:end]
                 differing = np.bitwise_count(words[:, :, None] ^ words[:, None, :])
                 close = differing.sum(axis=0, dtype=np.uint16) <= radius
-                leader[start:end] = start + first_connected_rows(close)[0]
+                leader[start:end] = start + (0 if close.all() else first_connected_rows(close)[0])
             # A group is named by its members, so that the buckets of other runs repeat the name.
             name, size = np.zeros(len(nodes), np.int64), np.bincount(leader)[leader]
             np.bitwise_xor.at(name, leader, scramble(nodes).view(np.int64))
             groups = pa.record_batch({"group": name[leader], "node": nodes, "size": size})
             yield groups.filter(size > 1)
 
-    buckets = small.groupBy("bucket").agg(F.expr("collect_list(struct(node, sketch)) AS members"))
-    return buckets.mapInArrow(compare, "group bigint, node bigint, size bigint")
+    members = small.select("bucket", "node", "sketch").repartition("bucket")
+    return members.sortWithinPartitions("bucket").mapInArrow(
+        compare, "group long, node long, size long"
+    )
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by bucket, in batches that end only where a bucket does."""
+    held = []
+    for batch in batches:
+        batch = pa.concat_batches([*held, batch])
+        buckets = batch["bucket"].to_numpy()
+        if whole := np.searchsorted(buckets, buckets[-1]):
+            yield batch.slice(0, whole)
+        held = [batch.slice(whole)]
+    yield from held
 
 
 def first_connected_rows(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

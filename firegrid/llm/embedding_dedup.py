@@ -22,9 +22,8 @@ from firegrid.llm.buckets import (
     SKETCH_BITS,
     SKETCH_SHARE,
     dense_groups,
+    mark_crowded,
     pack_bits,
-    rate_density,
-    shared_buckets,
     sketch_groups,
 )
 from firegrid.llm.linking import PACK_ROWS, Pack, link_items
@@ -95,14 +94,12 @@ def table_shape(rows: int, settings: CosineSettings) -> tuple[int, int]:
 
 def _search(nodes: DataFrame, settings: CosineSettings) -> DataFrame:
     hashed = nodes.select("node", "sketch", F.posexplode("codes").alias("table", "code"))
-    members = shared_buckets(
-        hashed.select("node", "sketch", F.xxhash64("table", "code").alias("bucket"))
-    )
-    is_small = F.col("size") <= settings.bucket_rows
-    crowded = rate_density(members.where(~is_small), settings.flip_chance)
-    small = [members.where(is_small), _in_blocks(crowded.where("NOT dense"), settings.bucket_rows)]
-    close = sketch_groups(union_all(small), settings.flip_chance, settings.recall)
-    return close.unionByName(dense_groups(crowded))
+    members = hashed.select("node", "sketch", F.xxhash64("table", "code").alias("bucket"))
+    members = mark_crowded(members, settings.bucket_rows, settings.flip_chance)
+    blocks = _in_blocks(members.where("NOT dense"), settings.bucket_rows)
+    small = union_all([members.where("size IS NULL"), blocks])
+    close = sketch_groups(small, settings.flip_chance, settings.recall)
+    return close.unionByName(dense_groups(members))
 
 
 def _in_blocks(crowded: DataFrame, bucket_rows: int) -> DataFrame:
@@ -141,7 +138,8 @@ class _Cosine:
             units = _unit_vectors(chunk["value"].take(rows))
             usable = np.isfinite(units).all(axis=1)
             rows, units = rows[usable], units[usable]
-            planes = np.random.default_rng(self.seed).standard_normal((length, signs.shape[1]))
+            random = np.random.default_rng([self.seed, length])
+            planes = random.standard_normal((length, signs.shape[1]))
             signs[rows] = units @ planes > 0
             digests[rows] = [blake2b(unit, digest_size=16).digest() for unit in units]
         sketch, keys = np.split(signs, [SKETCH_BITS], axis=1)
@@ -157,11 +155,17 @@ class _Cosine:
         )
 
     def pack(self, values: pa.Array) -> list[Pack]:
-        units = _unit_vectors(values)
-        return [Pack(np.arange(len(units)), np.append(len(units), units).tobytes())]
+        lengths, packs = values.value_lengths().to_numpy(), []
+        for length in np.unique(lengths):
+            members = np.flatnonzero(lengths == length)
+            payload = np.append(length, _unit_vectors(values.take(members)))
+            packs.append(Pack(members, payload.tobytes()))
+        return packs
 
     def linked(self, left: bytes, right: bytes) -> np.ndarray:
-        a, b = (data[1:].reshape(int(data[0]), -1) for data in map(np.frombuffer, (left, right)))
+        a, b = (data[1:].reshape(-1, int(data[0])) for data in map(np.frombuffer, (left, right)))
+        if a.shape[1] != b.shape[1]:
+            return np.zeros((len(a), len(b)), bool)
         return a @ b.T >= self.threshold
 
 

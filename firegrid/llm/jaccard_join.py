@@ -26,9 +26,8 @@ from firegrid.llm.buckets import (
     SKETCH_SHARE,
     binomial,
     dense_groups,
+    mark_crowded,
     pack_bits,
-    rate_density,
-    shared_buckets,
     sketch_groups,
 )
 from firegrid.llm.linking import PACK_ROWS, Pack, link_items
@@ -127,37 +126,31 @@ def _link(docs: DataFrame, settings: JoinSettings, id_col: str, text_col: str) -
 def _search(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Candidate groups. Runs go down side by side; paths longer than planned call for more."""
     flip_chance = (1 - settings.threshold) / 2
-    is_small = F.col("size") <= settings.bucket_rows
     small, dense, runs_done, deepest = [], [], 0, PLANNED_DEPTH
     while runs_done < (runs := runs_needed(settings, deepest)):
-        frontier = sets.withColumn("paths", F.sequence(F.lit(runs_done), F.lit(runs - 1)))
+        roots = F.sequence(F.lit(runs_done), F.lit(runs - 1))
+        frontier = sets.withColumn("bucket", F.explode(roots))
         for depth in count(1):
-            members = shared_buckets(_split(frontier, settings.threshold))
-            small.append(members.where(is_small))
-            if members.where(~is_small).isEmpty():
+            members = _split(frontier, settings.threshold)
+            members = mark_crowded(members, settings.bucket_rows, flip_chance)
+            small.append(members.where("size IS NULL"))
+            dense.append(dense_groups(members))
+            frontier = materialize(members.where("NOT dense"), "paths")
+            if frontier.isEmpty():
                 break
-            crowded = rate_density(members.where(~is_small), flip_chance)
-            dense.append(dense_groups(crowded))
-            if crowded.where("NOT dense").isEmpty():
-                break
-            paths = crowded.where("NOT dense").groupBy("node")
-            paths = paths.agg(F.collect_list("bucket").alias("paths"))
-            frontier = materialize(frontier.drop("paths").join(paths, "node"), "paths")
         runs_done, deepest = runs, max(deepest, depth)
     close = sketch_groups(union_all(small), flip_chance, settings.recall)
     return union_all([close, *dense])
 
 
 def _split(frontier: DataFrame, threshold: float) -> DataFrame:
-    """Extend each path by the set's member at each of the samples that the path's hash chooses."""
-    branches = F.floor(1 / threshold + F.pmod(F.xxhash64("path"), F.lit(2**20)) / 2**20)
+    """A bucket is a path's hash. It chooses samples, and a set's member there extends the path."""
+    branches = F.floor(1 / threshold + F.pmod(F.xxhash64("bucket"), F.lit(2**20)) / 2**20)
+    longer = f"xxhash64(choice, codes[int(pmod(choice, {SAMPLES}))]) AS bucket"
     return (
-        frontier.withColumn("path", F.explode("paths"))
-        .withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
-        .withColumn("choice", F.xxhash64("path", "branch"))
-        .selectExpr(
-            "node", "sketch", f"xxhash64(choice, codes[int(pmod(choice, {SAMPLES}))]) AS bucket"
-        )
+        frontier.withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
+        .withColumn("choice", F.xxhash64("bucket", "branch"))
+        .selectExpr("node", "sketch", "codes", longer)
     )
 
 

@@ -12,6 +12,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ _DESCRIBED = (
 )
 _PACKS = (
     "pack bigint, unit binary, clique boolean, nodes array<bigint>, copies array<bigint>, "
-    "payload binary"
+    "payload binary, groups array<bigint>"
 )
 
 
@@ -55,7 +56,7 @@ class Measure(Protocol):
         """
 
     def pack(self, values: pa.Array) -> list[Pack]:
-        """Encode the values as one pack or two."""
+        """Encode the values as one pack, or a few."""
 
     def linked(self, left: bytes, right: bytes) -> np.ndarray:
         """Which members of one pack reach the threshold with which of another."""
@@ -78,14 +79,11 @@ def link_items(
     )
     described = materialize(described.mapInArrow(measure.describe, _DESCRIBED), "sketches")
     rows = _fold_copies(described.drop("sketch", "codes"))
-    nodes = (
-        described.where("digest IS NOT NULL")
-        .join(rows.where("row_no != node"), "row_no", "left_anti")
-        .selectExpr("row_no AS node", "sketch", "codes")
-    )
-    groups = materialize(search(materialize(nodes, "nodes")).distinct(), "groups")
+    later_copies = broadcast_if_small(rows.where("row_no != node").select("row_no"))
+    nodes = described.where("digest IS NOT NULL").join(later_copies, "row_no", "left_anti")
+    groups = search(materialize(nodes.selectExpr("row_no AS node", "sketch", "codes"), "nodes"))
     packs = _pack(groups, rows.where("row_no = node"), items, measure, pack_rows)
-    links = _compare(_tiles(groups, packs), measure).unionByName(_clique_links(packs))
+    links = _compare(_tiles(packs), measure).unionByName(_clique_links(packs))
     return _classes(rows, materialize(links, "links"))
 
 
@@ -102,45 +100,51 @@ def _pack(
 ) -> DataFrame:
     """Pack each candidate with the others of its largest group.
 
-    A ``unit`` is a pack, or all packs of one clique.
+    A pack lists the ``groups`` that touch it. Its ``unit`` is itself, or the clique that it is of.
     """
-    homes = groups.groupBy("node").agg(F.expr("max(struct(size, group)).group AS home"))
+    homes = groups.groupBy("node").agg(
+        F.expr("max(struct(size, group)).group AS home"), F.collect_set("group").alias("groups")
+    )
     needed = F.ceil(F.greatest(F.count("*") / pack_rows, F.sum("n_bytes") / PACK_BYTES))
-    dealt = with_key_totals(homes.join(nodes, "node"), "home", "node", {"packs": needed})
-    dealt = dealt.selectExpr(
-        "row_key", "node", "copies", "xxhash64(home, pmod(xxhash64(node), packs)) AS pack"
+    homes = materialize(homes.join(nodes, "node"), "homes")
+    dealt = with_key_totals(homes, "home", "node", {"packs": needed}).selectExpr(
+        "row_key", "node", "copies", "groups", "xxhash64(home, pmod(xxhash64(node), packs)) AS pack"
     )
 
     def encode(table: pa.Table) -> pa.Table:
         first, packs = table["pack"][0].as_py(), measure.pack(table["value"].combine_chunks())
         names = [first ^ place for place in range(len(packs))]
+        members = [pack.members for pack in packs]
         return pa.table(
             {
                 "pack": pa.array(names, pa.int64()),
                 "unit": [pack.clique or str(name).encode() for pack, name in zip(packs, names)],
                 "clique": [pack.clique is not None for pack in packs],
-                "nodes": [table["node"].to_numpy()[pack.members] for pack in packs],
-                "copies": [table["copies"].to_numpy()[pack.members] for pack in packs],
+                "nodes": [table["node"].to_numpy()[own] for own in members],
+                "copies": [table["copies"].to_numpy()[own] for own in members],
                 "payload": [pack.payload for pack in packs],
+                "groups": [
+                    np.unique(pc.list_flatten(table["groups"].take(own))) for own in members
+                ],
             }
         )
 
     values = items.select(row_key("id", "value"), "value")
     values = values.join(broadcast_if_small(materialize(dealt, "candidates")), "row_key")
-    values = values.drop("row_key")
-    packs = values.dropDuplicates(["node"]).groupBy("pack").applyInArrow(encode, _PACKS)
-    return materialize(packs, "packs")
+    packs = values.drop("row_key").dropDuplicates(["node"]).groupBy("pack")
+    return materialize(packs.applyInArrow(encode, _PACKS), "packs")
 
 
-def _tiles(groups: DataFrame, packs: DataFrame) -> DataFrame:
+def _tiles(packs: DataFrame) -> DataFrame:
     """The pairs of packs to compare, as structs ``a`` and ``b``; none within a clique."""
-    units = packs.select("unit", "clique", F.explode("nodes").alias("node"))
-    touched = groups.join(units, "node").select("group", "unit", "clique").distinct()
+    touched = packs.select("unit", "clique", F.explode("groups").alias("group"))
+    touched, packs = touched.repartition("group").distinct(), packs.drop("groups")
     return (
         touched.selectExpr("group", "unit AS unit_a", "clique")
         .join(touched.selectExpr("group", "unit AS unit_b"), "group")
         .where("unit_a < unit_b OR unit_a = unit_b AND NOT clique")
         .select("unit_a", "unit_b")
+        .repartition("unit_a")
         .distinct()
         .join(packs.selectExpr("unit AS unit_a", "struct(*) AS a"), "unit_a")
         .join(packs.selectExpr("unit AS unit_b", "struct(*) AS b"), "unit_b")
@@ -181,17 +185,24 @@ def _clique_links(packs: DataFrame) -> DataFrame:
 
 
 def _classes(rows: DataFrame, links: DataFrame) -> DataFrame:
-    edges = links.where("node != root").selectExpr("node AS src", "root AS dst").distinct()
-    per_node = links.groupBy("node").agg(F.sum("links").alias("links"))
-    per_node = per_node.join(connected_components(edges), "node")
+    """Most nodes have a single root, so only the roots that share a node form the graph."""
+    totals = {"n_linked": F.sum("links"), "hub": F.min("root")}
+    links = with_key_totals(links, "node", "root", totals)
+    edges = links.where("root != hub").selectExpr("root AS src", "hub AS dst").distinct()
+    merged = connected_components(edges).withColumnRenamed("node", "hub")
+    per_node = with_key_values(links.where("root = hub"), "hub", "node", merged)
+    per_node = per_node.groupBy("node").agg(
+        F.max("n_linked").alias("n_linked"),
+        F.max(F.coalesce("component", "hub")).alias("component"),
+    )
     rows = with_key_values(rows, "node", "row_no", per_node).selectExpr(
-        "row_no",
-        "id",
         "row_key",
-        "copies - 1 + coalesce(links, 0) AS n_links",
-        "coalesce(component, node) AS component",
+        "struct(id IS NULL AS last, id, row_no) AS own",
+        "copies - 1 + coalesce(n_linked, 0) AS n_links",
+        "if(n_links > 0, coalesce(component, node), NULL) AS component",
     )
-    first = {"first": F.expr("min(struct(id IS NULL, id, row_no))")}
-    return with_key_totals(materialize(rows, "linked"), "component", "row_no", first).selectExpr(
-        "id", "row_key", "n_links", "first.id AS class_id", "row_no = first.row_no AS kept"
+    first = {"first": F.min("own")}
+    rows = with_key_totals(materialize(rows, "linked"), "component", "own", first, how="left")
+    return rows.withColumn("first", F.coalesce("first", "own")).selectExpr(
+        "own.id", "row_key", "n_links", "first.id AS class_id", "first = own AS kept"
     )
