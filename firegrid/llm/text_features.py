@@ -27,9 +27,11 @@ _WORD_FEATURES = (
     "log_words",
     "word_length",
     "short_words",
+    "wide_gaps",
     "distinct_words",
     "commonest_word",
     "doubled_words",
+    "tripled_words",
     "distinct_triples",
 )
 FEATURES = (*_WORD_FEATURES, *_BYTE_CLASSES)
@@ -40,19 +42,22 @@ def text_features(values: pa.Array) -> np.ndarray:
     data, bounds = texts.flat_bytes(values)
     words = texts.hash_words(data, bounds)
     triples = texts.hash_grams(words.hashes, 3)
+    is_wide_gap = np.diff(words.starts) - words.lengths[:-1] > 2
     features = np.zeros((len(values), len(FEATURES)))
     for row, (first, last), (start, end) in zip(features, pairwise(words.bounds), pairwise(bounds)):
         if not (count := last - first):
             continue
         own, lengths = words.hashes[first:last], words.lengths[first:last]
-        repeats = _repeats(own)
+        repeats, doubled = _repeats(own), own[1:] == own[:-1]
         row[: len(_WORD_FEATURES)] = (
             np.log1p(count),
             lengths.sum() / count,
             np.count_nonzero(lengths <= 3) / count,
+            np.count_nonzero(is_wide_gap[first : last - 1]) / count,
             len(repeats) / count,
             (repeats.max() - 1) / count,
-            np.count_nonzero(own[1:] == own[:-1]) / count,
+            np.count_nonzero(doubled) / count,
+            np.count_nonzero(doubled[1:] & doubled[:-1]) / count,
             len(_repeats(triples[first : last - 2])) / (count - 2) if count > 2 else 1,
         )
         shares = np.bincount(data[start:end], minlength=256) @ _IN_CLASS / (end - start)

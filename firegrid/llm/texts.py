@@ -22,6 +22,7 @@ class Words(NamedTuple):
     """The words of several texts; those of text ``i`` lie from ``bounds[i]`` to the next bound."""
 
     hashes: np.ndarray
+    starts: np.ndarray
     lengths: np.ndarray
     bounds: np.ndarray
 
@@ -98,7 +99,7 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     left = lengths[word] - 8 * step
     parts = octets[starts[word] + 8 * step] & _LOW_BYTES[np.minimum(left, 8)]
     hashes = np.add.reduceat(scramble(parts ^ scramble(left)), bounds_of(counts)[:-1])
-    return Words(hashes, lengths, np.searchsorted(starts, bounds))
+    return Words(hashes, starts, lengths, np.searchsorted(starts, bounds))
 
 
 def hash_grams(words: np.ndarray, size: int) -> np.ndarray:
