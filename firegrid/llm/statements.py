@@ -45,8 +45,8 @@ EMBEDDING_COMPONENTS_SQL = """
 WITH RECURSIVE usable AS (
     SELECT vec_id, embedding::DOUBLE[] AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
-      AND len(list_filter(embedding, x -> x <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ), links AS (
     SELECT a.vec_id, b.vec_id AS other
     FROM usable a JOIN usable b ON a.vec_id <> b.vec_id
@@ -87,18 +87,18 @@ WITH texts AS (
     ) AS words
     FROM documents
 ), places AS (
-    SELECT doc_id, len(words) AS n_words, list_filter(list_transform(words, (word, i) -> {
+    SELECT doc_id, len(words) AS n_words, list_filter(list_transform(words, lambda word, i: {
         'start': i - 1,
         'label': CASE WHEN words[i:i + 1] = ['mit', 'license'] THEN 'mit'
                       WHEN words[i:i + 1] = ['apache', 'license'] THEN 'apache'
                       WHEN words[i:i + 2] = ['general', 'public', 'license'] THEN 'gpl' END
-    }), place -> place.label IS NOT NULL) AS found
+    }), lambda place: place.label IS NOT NULL) AS found
     FROM texts
 )
 SELECT doc_id, n_words, len(found) AS n_base,
        found[1].start AS first_word, found[-1].start AS last_word,
        coalesce(array_to_string(
-           list_sort(list_distinct(list_transform(found, place -> place.label))), ','
+           list_sort(list_distinct(list_transform(found, lambda place: place.label))), ','
        ), '') AS base_labels
 FROM places
 """
