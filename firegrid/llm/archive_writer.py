@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firegrid.llm.task_files import create_file, new_output_folder
+from firegrid.llm.task_files import DRAFTS, draft_file, new_output_folder, publish_drafts
 from firegrid.llm.texts import clean_text, in_chunks
 from firegrid.operators.hot_keys import with_key_totals
 from firegrid.sources.storage import materialize
@@ -73,11 +73,11 @@ def write_packages(
         waiting = (row for chunk in in_chunks(batches, "payload") for row in chunk.to_pylist())
         for number, first in enumerate(waiting):
             name = f"part-{first['task']:06d}-{number:04d}.wacz"
-            with create_file(uri, name) as file, zipfile.ZipFile(file, "w") as package:
+            with draft_file(uri) as (file, draft), zipfile.ZipFile(file, "w") as package:
                 _fill(package, chain([first], waiting), captured_at.astimezone(UTC), package_bytes)
-            yield pa.record_batch({"package": [name]})
+            yield pa.record_batch({"draft": [draft], "name": [name]})
 
-    records.mapInArrow(write, "package string").write.format("noop").mode("overwrite").save()
+    publish_drafts(records.mapInArrow(write, DRAFTS), uri)
 
 
 def _revisits(rows: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from firegrid.sources import storage
 
+DRAFTS = "draft string, name string"
+
 
 def new_output_folder(spark: SparkSession, folder: str) -> str:
     """The URI of a folder that is absent or empty, so that no earlier output is replaced."""
@@ -21,13 +23,31 @@ def new_output_folder(spark: SparkSession, folder: str) -> str:
 
 
 @contextmanager
-def create_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
-    """A file that gets its name only once it is whole; a retried task writes it anew."""
+def draft_file(folder_uri: str) -> Iterator[tuple[pa.NativeFile, str]]:
+    """A new file, and its name, which is hidden and belongs to this attempt of a task alone."""
     files, folder = FileSystem.from_uri(folder_uri)
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
-    with files.open_output_stream(unfinished, compression=None, buffer_size=2**20) as stream:
-        yield stream
-    files.move(unfinished, f"{folder}/{name}")
+    draft = f".{uuid.uuid4().hex}.draft"
+    with files.open_output_stream(f"{folder}/{draft}", None, buffer_size=2**20) as stream:
+        yield stream, draft
+
+
+def publish_drafts(drafts: DataFrame, folder_uri: str) -> None:
+    """Run the tasks that write files, and then give each ``draft`` that they report its ``name``.
+
+    Spark keeps the report of one attempt of each task, so a lost or doubled attempt can leave only
+    hidden files behind.
+    """
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = FileSystem.from_uri(folder_uri)
+        for batch in batches:
+            for file in batch.to_pylist():
+                if not files.get_file_info(f"{folder}/{file['name']}").is_file:
+                    files.move(f"{folder}/{file['draft']}", f"{folder}/{file['name']}")
+            yield batch
+
+    renamed = storage.materialize(drafts, "drafts").mapInArrow(rename, DRAFTS)
+    renamed.write.format("noop").mode("overwrite").save()
 
 
 def open_ranges(uri: str) -> pa.NativeFile:

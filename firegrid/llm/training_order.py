@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firegrid.llm import texts
-from firegrid.llm.task_files import create_file, new_output_folder, open_ranges
+from firegrid.llm.task_files import (
+    DRAFTS,
+    draft_file,
+    new_output_folder,
+    open_ranges,
+    publish_drafts,
+)
 from firegrid.llm.tokenizer import CHUNK_BYTES, Tokenizer
 from firegrid.operators.frames import compute_once
 from firegrid.operators.hot_keys import lookup_join
@@ -31,6 +37,8 @@ MANIFEST = "manifest.json"
 DOCUMENT_INDEX = "documents"
 ROUNDS = 8
 _SLOTS_PER_READ = 512
+# Enough for the offsets of millions of input splits; beyond it, the ids take a second shuffle.
+_OFFSET_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -155,41 +163,44 @@ def write_shards(
         index.write.parquet(f"{folder}/{DOCUMENT_INDEX}")
         for wave in batched(range(manifest.shards), max(1, -(-manifest.shards // waves))):
             _write_wave(_fragments(stream, manifest), uri, manifest, wave[0], wave[-1])
-    with create_file(uri, MANIFEST) as file:
-        file.write(json.dumps(asdict(manifest)).encode())
+    draft = storage.NewPath(spark, folder, "_manifest-")
+    draft.write_text(json.dumps(asdict(manifest)))
+    draft.publish(f"{folder}/{MANIFEST}")
     return manifest
 
 
 def _encode(rows: DataFrame, tokenizer: Tokenizer, end_id: int, dtype: str) -> DataFrame:
-    """Each document's ``ids``, and the tokens ``before`` it in its task's share of its part."""
+    """Each document's ``ids``, ``block`` (a task's share of a part) and tokens ``before`` it."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
+        blocks, seen = {}, Counter()
         for chunk in texts.in_chunks(batches, "text", CHUNK_BYTES):
             ids, bounds = tokenizer.encode(chunk["text"])
             ids, n_tokens = np.insert(ids.astype(dtype), bounds[1:], end_id), np.diff(bounds) + 1
-            before = []
+            block, before, first_block = [], [], chunk["task"][0].as_py() << 32
             for part, count in zip(chunk["part"].to_pylist(), n_tokens.tolist()):
+                block.append(blocks.setdefault(part, first_block + len(blocks)))
                 before.append(seen[part])
                 seen[part] += count
             yield pa.record_batch(
-                {name: chunk[name] for name in ("id", "part", "task")}
-                | {"before": before, "n_tokens": n_tokens}
+                {name: chunk[name] for name in ("id", "part")}
+                | {"block": block, "before": before, "n_tokens": n_tokens}
                 | {"ids": texts.binary_slices(ids, texts.bounds_of(n_tokens))}
             )
 
-    layout = "id bigint, part string, task int, before bigint, n_tokens bigint, ids binary"
+    layout = "id bigint, part string, block bigint, before bigint, n_tokens bigint, ids binary"
     return storage.materialize(rows.mapInArrow(encode, layout), "token-ids", compression="zstd")
 
 
 def _number_tokens(encoded: DataFrame) -> tuple[DataFrame, int]:
     """The documents with their ``first_token`` in the whole stream, and the stream's length."""
-    block = ["part", "task"]
+    block = ["part", "block"]
     sizes = encoded.groupBy(*block).agg(F.sum("n_tokens").alias("size"))
     ends = with_running(sizes, [], block, {"end": running_sum(F.col("size"))})
     ends = storage.materialize(ends, "token-blocks")
-    stream = lookup_join(encoded, ends, block, "before")
-    stream = stream.withColumn("first_token", F.expr("end - size + before"))
+    starts = ends.selectExpr("block", "end - size AS start")
+    stream = lookup_join(encoded, starts, ["block"], "before", "inner", _OFFSET_BROADCAST_BYTES)
+    stream = stream.withColumn("first_token", F.expr("start + before"))
     return stream, ends.agg(F.max("end")).first()[0] or 0
 
 
@@ -226,13 +237,13 @@ def _write_wave(fragments: DataFrame, uri: str, manifest: Manifest, first: int,
             for row, offset, ids in zip(rows, batch["offset"].to_numpy(), batch["ids"]):
                 ids = np.frombuffer(ids.as_buffer(), manifest.dtype)
                 sequences[row, offset : offset + len(ids)] = ids
-        with create_file(uri, shard_name(shard)) as file:
+        with draft_file(uri) as (file, draft):
             file.write(sequences[: len(manifest.slots(shard))].ravel())
-        yield pa.record_batch({"shard": [shard]})
+        yield pa.record_batch({"draft": [draft], "name": [shard_name(shard)]})
 
     wave = fragments.where(F.col("shard").between(first, last))
     ranges = wave.repartitionById(last - first + 1, F.col("shard") - first)
-    ranges.mapInArrow(write, "shard bigint").write.format("noop").mode("overwrite").save()
+    publish_drafts(ranges.mapInArrow(write, DRAFTS), uri)
 
 
 def read_manifest(folder_uri: str) -> Manifest:

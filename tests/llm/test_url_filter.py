@@ -1,4 +1,4 @@
-"""The token index gives the verdicts of trying every rule on every URL."""
+"""The token index gives the verdicts of trying every rule on every URL. All URLs are made up."""
 
 from __future__ import annotations
 
