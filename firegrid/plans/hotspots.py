@@ -107,10 +107,10 @@ def with_event_id(identified: DataFrame) -> DataFrame:
     return identified.select(uuid5("identity").alias("event_id"), "*")
 
 
-def hotspot_events(first_rows: DataFrame, weather_responses: DataFrame) -> DataFrame:
+def hotspot_events(first_rows: DataFrame, weather_by_cell: DataFrame) -> DataFrame:
     """A fire event, in the weather of its poll, for each confident first row of a detection."""
     confident = first_rows.where(is_confident())
-    return with_event_id(with_weather_at(confident, "polled_at", weather_responses)).selectExpr(
+    return with_event_id(with_weather_at(confident, "polled_at", weather_by_cell)).selectExpr(
         "row_no AS arrival_no",
         "polled_at AS received_at",
         "event_id",

@@ -34,6 +34,7 @@ RESPONSE_FIELDS = {
     "utc_offset_seconds": "double",
     "current": {"time": "string", **dict.fromkeys(SERVICE_FIELDS, "double")},
 }
+ANSWER_ORDER = ["fetched_at", "response_no"]
 
 
 def weather_cell() -> Column:
@@ -65,16 +66,23 @@ def flatten_weather(responses: DataFrame) -> DataFrame:
     )
 
 
+def weather_by_cell(responses: DataFrame) -> DataFrame:
+    """Each answer's ``_cell``, number, time and measures; no body outlives the scan."""
+    flat = flatten_weather(responses.where(valid_position()))
+    return flat.select(weather_cell().alias("_cell"), "response_no", "fetched_at", *Weather._fields)
+
+
 def with_weather_at(
-    places: DataFrame, moment: str, responses: DataFrame, defaults: Weather = DEFAULT_WEATHER
+    places: DataFrame, moment: str, answers: DataFrame, defaults: Weather = DEFAULT_WEATHER
 ) -> DataFrame:
     """Add the weather last fetched in each place's cell at or before its column ``moment``.
 
-    Adds ``response_no``, ``fetched_at``, the four measures and ``used_defaults``. If the last
-    answer is incomplete the defaults apply, and older ones are not tried.
+    From the ``answers`` of :func:`weather_by_cell` it adds ``response_no``, ``fetched_at``, the
+    four measures and ``used_defaults``. If the last answer is incomplete the defaults apply, and
+    older ones are not tried.
     """
-    probes, nearby = _by_cell(places, responses)
-    chosen = asof_join(probes, nearby, ["_cell"], moment, ["fetched_at", "response_no"])
+    probes = places.withColumn("_cell", weather_cell())
+    chosen = asof_join(probes, answers, ["_cell"], moment, ANSWER_ORDER)
     return _with_measures(chosen.select(*places.columns, "latest.*"), defaults)
 
 
@@ -82,19 +90,11 @@ def with_current_weather(
     places: DataFrame, responses: DataFrame, defaults: Weather = DEFAULT_WEATHER
 ) -> DataFrame:
     """Like :func:`with_weather_at`, with the newest answer of each place's cell."""
-    probes, nearby = _by_cell(places, responses)
-    newest = last_per_key(nearby, ["_cell"], ["fetched_at", "response_no"])
+    probes = places.withColumn("_cell", weather_cell())
+    newest = last_per_key(weather_by_cell(responses), ["_cell"], ANSWER_ORDER)
     return _with_measures(probes.join(newest, "_cell", "left").drop("_cell"), defaults)
 
 
-def _by_cell(places: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The places and the answers with their ``_cell``; no body outlives the scan that reads it."""
-    answers = flatten_weather(responses.where(valid_position())).select(
-        weather_cell().alias("_cell"), "response_no", "fetched_at", *Weather._fields
-    )
-    return places.withColumn("_cell", weather_cell()), answers
-
-
 def _with_measures(answered: DataFrame, defaults: Weather) -> DataFrame:
     used_defaults = F.isnull(Weather._fields[0])
     return answered.withColumn("used_defaults", used_defaults).fillna(defaults._asdict())
@@ -110,8 +110,8 @@ def weather_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def fire_weather_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fire, the weather last known at its place and time, and how old that was."""
     fires = fires_in(spark, data_dir).select("arrival_no", "event_time", "latitude", "longitude")
-    responses = read_table(spark, data_dir, "weather_responses")
-    return with_weather_at(fires.where("event_time IS NOT NULL"), "event_time", responses).select(
+    answers = weather_by_cell(read_table(spark, data_dir, "weather_responses"))
+    return with_weather_at(fires.where("event_time IS NOT NULL"), "event_time", answers).select(
         "arrival_no",
         "response_no",
         seconds_between("fetched_at", "event_time").alias("age_s"),

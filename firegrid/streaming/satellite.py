@@ -16,14 +16,15 @@ from firegrid.plans.alert_topic import alert_messages
 from firegrid.plans.events import decode_events, event_messages
 from firegrid.plans.hotspots import hotspot_events, identified_hotspots
 from firegrid.plans.risk import risk_alerts
-from firegrid.schemas import EVENT_PAYLOAD, HOTSPOT_ROW, WEATHER_RESPONSE
-from firegrid.sources.files import CSV_READ_OPTIONS, read_parquet, table_path
+from firegrid.schemas import EVENT_PAYLOAD, HOTSPOT_ROW
+from firegrid.sources.files import CSV_READ_OPTIONS, table_path
 from firegrid.sources.storage import materialize, require, scratch_folder
 from firegrid.sources.topics import BatchLimit, file_stream, open_topic
 from firegrid.streaming.dedup import first_seen
 from firegrid.streaming.live import load_targets, sent_alerts
 from firegrid.streaming.replay import land_in_order, replay_settings
 from firegrid.streaming.runtime import StreamSettings, start_stream
+from firegrid.streaming.weather_memory import WeatherMemory
 
 log = logging.getLogger(__name__)
 
@@ -84,16 +85,19 @@ def _start_on_new_events(
 ) -> StreamingQuery:
     """A detection counts as seen even if its first row is dropped for its low confidence.
 
-    The weather table is opened anew for each batch, since answers keep landing in it.
+    Answers keep landing in the weather table, so each batch looks for new ones.
     """
-    require(spark, weather, "weather table")
+    memory = WeatherMemory(spark, weather)
     if settings.interval_s is None:
         settings = replace(settings, interval_s=POLL_INTERVAL_S)
 
     def enrich(batch: DataFrame, label: str) -> None:
-        responses = read_parquet(spark, weather, WEATHER_RESPONSE, "weather table")
         first_rows = materialize(batch, "first-rows")
-        new_events = hotspot_events(first_rows.where("latitude IS NOT NULL"), responses)
+        (earliest,) = first_rows.selectExpr("unix_micros(min(polled_at))").first()
+        if earliest is None:
+            return
+        answers = memory.answers_since(earliest)
+        new_events = hotspot_events(first_rows.where("latitude IS NOT NULL"), answers)
         handle(materialize(new_events, "new-events"), first_rows.where("latitude IS NULL"), label)
 
     # Each poll also passes as a row without a position, so that one of only repeats is noticed.

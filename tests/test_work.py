@@ -13,12 +13,14 @@ from firegrid.plans.exposure import footprint_exposure
 from firegrid.plans.footprint_quality import footprint_overlaps
 from firegrid.plans.risk import risk_alerts
 from firegrid.plans.scenarios import what_if_ignitions
-from firegrid.schemas import FACILITY, FIRE_EVENT, FOOTPRINT
+from firegrid.schemas import FACILITY, FIRE_EVENT, FOOTPRINT, WEATHER_RESPONSE
 from firegrid.sources.buildings import facilities_in
 from firegrid.sources.files import read_table, table_path
 from firegrid.sources.keyed_table import KeyedTable
 from firegrid.streaming import confirmation
 from firegrid.streaming.live import load_targets
+from firegrid.streaming.weather_memory import WeatherMemory
+from tests.support import rows as made_up
 from tests.support.executed import measured_work
 from tests.support.rows import HOME_LAT, HOME_LON, at, facility, fire, frame, square, wkb
 
@@ -109,6 +111,26 @@ def test_weather_bodies_are_read_once_and_never_shuffled_or_stored(spark, small_
     assert with_body <= {"FileScan", "Project", "Generate"}
 
 
+def test_a_stream_parses_each_weather_file_once_and_can_still_look_back(spark, tmp_path):
+    def land(*hours: int) -> str:
+        answers = [made_up.weather(at(hours=hour), mph=hour, response_no=hour) for hour in hours]
+        return made_up.land(
+            tmp_path / "the weather", made_up.arrow_table(WEATHER_RESPONSE, answers)
+        )
+
+    def since(hour: int) -> tuple[list[float], int]:
+        with measured_work(spark) as work:
+            answers = memory.answers_since(int(at(hours=hour).timestamp()) * 10**6).collect()
+        return sorted(row.wind_speed_mph for row in answers), work.total("FileScan", "body#")
+
+    memory = WeatherMemory(spark, land(1, 2, 3, 8))
+    assert since(4) == ([3, 8], 4)
+    assert since(5) == ([3, 8], 0)
+    land(4, 9)
+    assert since(6) == ([4, 8, 9], 2)
+    assert since(2) == ([2, 3, 4, 8, 9], 6)
+
+
 def test_one_late_report_does_not_load_the_days_in_between(spark, tmp_path):
     past = KeyedTable(spark, str(tmp_path), confirmation.REPORT, confirmation.REPORT_KEY)
 
