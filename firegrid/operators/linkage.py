@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from firegrid.functions.sphere import cartesian, chord_m
 from firegrid.operators.frames import union_all
 from firegrid.operators.graphs import connected_components
+from firegrid.operators.hot_keys import with_key_values
 from firegrid.sources.storage import materialize
 
 MAX_COMPARISONS = 4096
@@ -41,12 +42,13 @@ def linked_clusters(
     )
     cells = materialize(space.blocks(located, 0), "cells")
     links = space.links(located, cells, max_comparisons)
-    return (
-        located.withColumn("key", space.block_key(0))
-        .join(cells.selectExpr("block.key", "block.first.id AS node"), "key")
+    clusters = (
+        cells.selectExpr("block.key", "block.first.id AS node")
         .join(connected_components(links), "node", "left")
-        .select(*points.columns, F.coalesce("component", "node").alias("cluster"))
+        .select("key", F.coalesce("component", "node").alias("cluster"))
     )
+    keyed = located.select(*points.columns, space.block_key(0).alias("key"))
+    return with_key_values(keyed, "key", "id", clusters).drop("key")
 
 
 class _Space:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from firegrid.functions.grid import INDEX_BITS, cell_side
 from firegrid.functions.measures import planar_distance
 from firegrid.operators.frames import first_per_key, union_all
+from firegrid.operators.hot_keys import with_key_values
 from firegrid.sources.storage import materialize
 
 LEVELS = tuple(range(4, 29, 3))
@@ -51,9 +52,9 @@ def nearest_join(points: DataFrame, sites: DataFrame, point_id: str, site_id: st
     )
     distance = planar_distance("x", "y", "site.x", "site.y").alias("distance")
     choice = F.struct(distance, *(f"site.{name}" for name in (site_id, *details)))
+    placed = points.select(point_id, "x", "y", finest.alias("point_cell"))
     return (
-        points.select(point_id, "x", "y", finest.alias("point_cell"))
-        .join(shortlists, "point_cell", "left")
+        with_key_values(placed, "point_cell", point_id, shortlists)
         .groupBy(point_id)
         .agg(F.min(choice).alias("best"))
         .select(point_id, *(f"best.{name}" for name in (site_id, *details, "distance")))

@@ -11,6 +11,7 @@ from firegrid.functions.text import category
 from firegrid.functions.values import valid_position
 from firegrid.operators.frames import compute_once, union_all
 from firegrid.operators.geometry import with_shape
+from firegrid.operators.hot_keys import with_key_values
 from firegrid.plans.cities import CITY_MARGIN_DEG, ZOOM_MARGINS_DEG, one_city
 from firegrid.schemas import FACILITY
 from firegrid.sources.buildings import facilities_in, read_facilities, replace_by_cell
@@ -65,7 +66,7 @@ def hexagon_index(facilities: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(cell_to_hex("hexagon"))).alias("neighbours"))
     )
     parent = hexagon_parent("h3_res7", OVERVIEW_RESOLUTION)
-    return placed.join(rings, "h3_res7").select(
+    return with_key_values(placed, "h3_res7", "facility_id", rings).select(
         "facility_id",
         *_CENTROID,
         "h3_res7",

@@ -10,9 +10,11 @@ from firegrid.functions.text import is_ground_sensor
 from firegrid.functions.timestamps import HOUR_S, period_no, seconds_between, utc_date
 from firegrid.functions.values import is_true
 from firegrid.operators.distinct import estimate_distinct, register_of
+from firegrid.operators.hot_keys import lookup_join
 from firegrid.operators.running import running_max, with_running
 from firegrid.plans.events import fires_in
 from firegrid.sources.files import read_table
+from firegrid.sources.storage import materialize
 
 OUTAGE_HOURS = 12
 LATE_AFTER_S = 30
@@ -106,9 +108,9 @@ def with_celsius(events: DataFrame) -> DataFrame:
     )
     in_fahrenheit = F.isnotnull("_fahrenheit") | ~is_ground_sensor()
     celsius = F.when(in_fahrenheit, (reading - 32) / 1.8).otherwise(reading)
-    return events.join(fahrenheit_sensors, "sensor_id", "left").select(
-        *events.columns, celsius.alias("temperature_c")
-    )
+    units = materialize(fahrenheit_sensors, "sensor-units")
+    marked = lookup_join(events, units, ["sensor_id"], "arrival_no", "left")
+    return marked.select(*events.columns, celsius.alias("temperature_c"))
 
 
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def within_blocks(
 ) -> Column:
     """Like :func:`within_ranges`, for the cells of blocks given as their four limiting indices.
 
-    One range comes to the driver for each column of the grid that a block touches.
+    One range is collected for each column of the grid that a block touches.
     """
     blocks = blocks.toDF("west", "south", "east", "north").where("west <= east AND south <= north")
     columns = blocks.withColumn("x", F.explode(F.sequence("west", "east"))).groupBy("x")
