@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from firegrid.operators import kmeans
 from firegrid.operators.geometry import readable_shapes
 from firegrid.plans import maintenance
 from firegrid.plans.backtest import cone_forecast_backtest
@@ -90,6 +92,16 @@ def test_repeating_and_reordering_rows_changes_no_estimate(spark, count):
     assert once == pytest.approx(count, rel=0.02)
 
 
+def test_k_means_settles_or_says_that_it_cannot(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SUMMARY_CELLS", 8)
+    points = spark.range(200).selectExpr("pow(id / 100, 3) AS x", "0D AS y", "1 AS weight")
+    centres, xs = kmeans.kmeans_centres(points, 3, 1e-9)[:, 0], (np.arange(200) / 100) ** 3
+    nearest = np.abs(xs[:, None] - centres).argmin(axis=1)
+    assert centres == pytest.approx([xs[nearest == no].mean() for no in range(3)], abs=1e-8)
+    with pytest.raises(ArithmeticError):
+        kmeans.kmeans_centres(points, 1, -1.0)
+
+
 def test_a_later_backlog_wins_although_its_numbers_are_lower(spark, tmp_path):
     store = AlertStore(spark, str(tmp_path))
     for msg_no, temperature, action in ((900, 70, "insert"), (5, 95, "update"), (5, 95, "refresh")):

@@ -131,7 +131,8 @@ def test_json_fields_keep_only_values_of_their_own_type(spark):
         '{"t": 1.5, "n": 1e999, "b": false}': (None, None, False),
         '{"t": {"t": "a"}, "n": [1], "b": true}': (None, None, True),
         '{"n": {"n": 1}, "b": [true], "t": "1.5"}': ("1.5", None, None),
-        '{"\\u0074": true, "n": NaN, "T": "a"}': (None, None, None),
+        '{"\\u0074": true, "n": [], "T": "a"}': (None, None, None),
+        '{"\\u0074": true, "n": NaN, "T": "a"}': None,
         '{"t": "\\"\\u00e9\\n", "n": 1, "n": 2}': ('"é\n', 2.0, None),
     }
     payloads = spark.createDataFrame([(payload,) for payload in cases], "payload string")

@@ -99,13 +99,15 @@ def risk_alerts(feeds: Feeds):
 
 def alert_sink(feeds: Feeds):
     store = working_store(feeds.spark, feeds.data_dir)
-    feeds.run(partial(live.start_alert_sink, feeds.spark, feeds.path(ALERTS), store.path), ALERTS)
+    places = (feeds.path(ALERTS), store.path)
+    feeds.run(partial(live.start_alert_sink, feeds.spark, *places, stamp="received"), ALERTS)
     return store.read()
 
 
 def live_system(feeds: Feeds):
     places = (feeds.path("fire_messages"), feeds.table("facilities"), feeds.path("topic"))
-    feeds.run(partial(live.run_live_system, feeds.spark, *places, feeds.output), "fire_messages")
+    system = partial(live.run_live_system, feeds.spark, *places, feeds.output, stamp="received")
+    feeds.run(system, "fire_messages")
     return AlertStore(feeds.spark, feeds.output).read()
 
 
