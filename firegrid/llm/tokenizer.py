@@ -16,7 +16,8 @@ from firegrid.llm.texts import binary_slices, bounds_of, flat_bytes
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 CHUNK_BYTES = 4 * 1024 * 1024
 MEMO_BYTES = 64 * 1024 * 1024
-_PIECES_PER_CALL = 4096
+# So few that a call's results stay in the processor's cache.
+_PIECES_PER_CALL = 64
 
 _PRINTABLE = np.array([33 <= byte < 127 for byte in range(256)])
 _LETTER = np.array([byte < 127 and chr(byte).isalpha() for byte in range(256)])
@@ -38,7 +39,9 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str, plain_specials: bool = True):
-        with open(os.path.join(os.environ.get(FOLDER_VARIABLE, ""), path), encoding="utf-8") as file:
+        with open(
+            os.path.join(os.environ.get(FOLDER_VARIABLE, ""), path), encoding="utf-8"
+        ) as file:
             definition = file.read()
         encoder = _Encoder(definition, plain_specials)
         self.vocabulary_size = encoder.model.get_vocab_size()
