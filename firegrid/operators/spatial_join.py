@@ -29,7 +29,7 @@ from firegrid.functions.grid import INDEX_BITS, cell_side
 from firegrid.functions.predicates import boxes_overlap
 from firegrid.operators.frames import union_all
 from firegrid.operators.hot_keys import BROADCAST_BYTES, lookup_join, row_bytes
-from firegrid.sources.storage import materialize, rereadable
+from firegrid.sources.storage import estimated_bytes, materialize, rereadable
 
 MAX_SPAN_CELLS = 16
 """A box wider or higher than this many cells moves to the next coarser grid."""
@@ -42,7 +42,6 @@ BLOCKS_PER_TASK = 4
 
 MAX_BROADCAST_CELLS = 1_000_000
 MIN_PRUNED_ROWS = 100_000
-_MIN_ROW_BYTES = 64
 
 _OTHER = {"left": "right", "right": "left"}
 
@@ -147,7 +146,7 @@ def _in_cells(df: DataFrame, box: str, side: str, levels: list[int], lanes: list
 
 def _is_small(rows: DataFrame, placed: DataFrame, block_rows: int, broadcast_bytes: int) -> bool:
     """Whether a side fits in a broadcast, with all its copies, and has no crowded cell."""
-    if rows.count() * _MIN_ROW_BYTES > broadcast_bytes:
+    if estimated_bytes(rows) > broadcast_bytes:
         return False
     cells = placed.groupBy("_group").agg(
         F.count_if("_on_own_grid").alias("rows"), F.sum(row_bytes(*rows.columns)).alias("bytes")

@@ -53,7 +53,9 @@ def replace_by_cell(facilities: DataFrame, path: str, cell: str = "cell") -> Dat
     Tasks take equal ranges of rows, so an ordinary cell gets one file and a crowded one several.
     """
     computed = materialize(facilities, "by-cell")
-    writer = in_ranges(computed, cell, "facility_id").write.mode("overwrite").partitionBy(cell)
+    rows = computed.count()
+    in_order = in_ranges(computed, cell, "facility_id", rows=rows)
+    writer = in_order.write.mode("overwrite").partitionBy(cell)
     writer.option("partitionOverwriteMode", "static").parquet(path)
-    log.info("wrote %d facilities to %s", computed.count(), path)
+    log.info("wrote %d facilities to %s", rows, path)
     return facilities.sparkSession.read.schema(facilities.schema).parquet(path)

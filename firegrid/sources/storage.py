@@ -11,7 +11,12 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FRUGAL_SETTINGS = {
+    # Otherwise the files of all steps of a long job pile up until a garbage collection finds them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 ROWS_PER_RANGE = 1_000_000
 
 # The steps of a plan that cost little more to repeat than reading a stored copy would.
@@ -63,6 +68,11 @@ def scanned_files(df: DataFrame) -> Sequence[str]:
     return df._jdf.inputFiles()
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's guess at the size of the rows. For stored ones it is usually too low."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder with its parents, unless it exists."""
     files, located = _locate(spark, path)
@@ -168,19 +178,16 @@ def short_lived_scratch() -> Iterator[None]:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each action in the block as soon as the action ends.
-
-    Otherwise the files of all steps of a long job pile up until a garbage collection finds them.
-    """
-    if spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true":
-        yield
-        return
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Run the block's actions with those ``FRUGAL_SETTINGS`` that the session leaves open."""
+    unset = [name for name in FRUGAL_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, FRUGAL_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def materialize(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
@@ -190,7 +197,7 @@ def materialize(df: DataFrame, label: str, compression: str | None = None) -> Da
     the true size of the rows, so it broadcasts them only if they are small.
     """
     path = f"{scratch_folder(df.sparkSession, label)}/rows"
-    with short_lived_shuffles(df.sparkSession):
+    with frugal(df.sparkSession):
         df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -206,11 +213,12 @@ def rereadable(df: DataFrame, label: str) -> DataFrame:
     return df
 
 
-def in_ranges(table: DataFrame, *order: str) -> DataFrame:
+def in_ranges(table: DataFrame, *order: str, rows: int | None = None) -> DataFrame:
     """A stored table cut into sorted ranges of equal size, at least one for each core.
 
-    This is for rows that cause far more work than their bytes suggest to adaptive execution.
+    This is for rows that cause far more work than their bytes suggest to adaptive execution. They
+    are counted unless their number is given.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    ranges = max(cores, table.count() // ROWS_PER_RANGE)
+    ranges = max(cores, (table.count() if rows is None else rows) // ROWS_PER_RANGE)
     return table.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
