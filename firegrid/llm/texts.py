@@ -32,15 +32,14 @@ def clean_text(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def in_chunks(
-    batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int = CHUNK_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices with about ``chunk_bytes`` of text, to bound a task's memory."""
+def in_chunks(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices with about ``CHUNK_BYTES`` of text, to bound a task's memory."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // chunk_bytes, prepend=-1))
+        sizes = sum(pc.binary_length(batch[column]).to_numpy() for column in columns)
+        starts = np.flatnonzero(np.diff(bounds_of(sizes)[1:] // CHUNK_BYTES, prepend=-1))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

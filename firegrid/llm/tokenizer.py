@@ -14,8 +14,8 @@ from pyspark.sql import SparkSession
 from firegrid.llm.texts import binary_slices, bounds_of, flat_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-CHUNK_BYTES = 4 * 1024 * 1024
-MEMO_BYTES = 64 * 1024 * 1024
+MEMO_BYTES = 48 * 1024 * 1024
+_MEMO_SEGMENTS = 64
 # So few that a call's results stay in the processor's cache.
 _PIECES_PER_CALL = 64
 
@@ -23,9 +23,7 @@ _PRINTABLE = np.array([33 <= byte < 127 for byte in range(256)])
 _LETTER = np.array([byte < 127 and chr(byte).isalpha() for byte in range(256)])
 _SPACE, _NEWLINE, _MARK = (np.isin(np.arange(256), list(some)) for some in (b" ", b"\n", b".,:;!?"))
 # Whether to cut between two bytes: common pre-tokenizers never join them into one token.
-_CUT_BETWEEN = (
-    np.outer(_PRINTABLE, _SPACE | _NEWLINE) | np.outer(_LETTER, _MARK)
-).ravel()
+_CUT_BETWEEN = (np.outer(_PRINTABLE, _SPACE | _NEWLINE) | np.outer(_LETTER, _MARK)).ravel()
 # Bits of text whose combinations show whether a vocabulary respects those cuts.
 _PROBES = ("of", "The", "é", "12", "'s", ".", ")", " ", "\n", " ")
 
@@ -90,7 +88,7 @@ class _Encoder:
         self.model.encode_special_tokens = plain_specials
         self.model.no_truncation()
         self.model.no_padding()
-        self._pieces = self._ids = pa.array([], pa.binary())
+        self._memo = pa.table(dict.fromkeys(["piece", "ids"], pa.array([], pa.binary())))
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts, counts = [np.empty(0, np.uint32)], []
@@ -117,18 +115,26 @@ class _Encoder:
         return all(map(np.array_equal, self.in_pieces(probes), self.whole(probes)))
 
     def _recall(self, pieces: pa.Array) -> pa.Array:
-        """The ids of distinct pieces. A full memo keeps its older half, the more common pieces."""
-        while self._pieces.nbytes + self._ids.nbytes > MEMO_BYTES:
-            half = len(self._pieces) // 2
-            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
-        asked = pc.index_in(self._pieces, value_set=pieces).fill_null(-1).to_numpy()
-        entry = np.full(len(pieces), -1)
-        entry[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        unknown = pieces.filter(entry < 0)
-        entry[entry < 0] = len(self._pieces) + np.arange(len(unknown))
-        self._ids = pa.concat_arrays([self._ids, binary_slices(*self.whole(unknown))])
-        self._pieces = pa.concat_arrays([self._pieces, unknown])
-        return self._ids.take(entry)
+        """The ids of distinct pieces. The memo grows in segments, so it is never copied.
+
+        A full memo keeps its older half, which holds the more common pieces.
+        """
+        asked = pc.index_in(self._memo["piece"], value_set=pieces)
+        known, known_ids = asked.drop_null().to_numpy(), self._memo["ids"].filter(asked.is_valid())
+        unknown = np.delete(np.arange(len(pieces)), known)
+        new_pieces = pieces.take(unknown)
+        new_ids = binary_slices(*self.whole(new_pieces))
+
+        segments = [
+            *self._memo.to_batches(), pa.record_batch({"piece": new_pieces, "ids": new_ids})
+        ]
+        if len(segments) > 1 and segments[-2].nbytes < MEMO_BYTES / _MEMO_SEGMENTS:
+            segments[-2:] = [pa.concat_batches(segments[-2:])]
+        while sum(segment.nbytes for segment in segments) > MEMO_BYTES:
+            del segments[len(segments) // 2 :]
+        self._memo = pa.Table.from_batches(segments, self._memo.schema)
+        ids = pa.concat_arrays([*known_ids.chunks, new_ids])
+        return ids.take(np.argsort(np.append(known, unknown)))
 
 
 def _probe_texts() -> pa.Array:
