@@ -30,6 +30,8 @@ PILE_ROWS = 50_000
 """About the most rows with equal zones that are tested as one."""
 BUNDLE_ROWS = 24
 """Neighbouring shapes that a counting join takes as one wherever a zone holds them all."""
+CROWDS_WORTH_BUNDLING = 10
+"""With fewer zones in all than fill this many crowds, bundling costs more than it saves."""
 
 
 def with_measures(df: DataFrame, measures: Column) -> DataFrame:
@@ -112,14 +114,16 @@ def sum_in_zones(
     border are opened.
     """
     shared = rows.drop(key).columns
-    salt = F.pmod(F.xxhash64(key), F.lit(rows.count() // PILE_ROWS + 1))
+    zones = rows.count()
+    salt = F.pmod(F.xxhash64(key), F.lit(zones // PILE_ROWS + 1))
     piles = rows.groupBy(*shared, salt.alias("_salt")).agg(
         F.min(key).alias("_pile"), F.collect_list(key).alias("_keys")
     )
     piles = materialize(piles, "piles")
     zoned = piles.drop("_keys").withColumn("_zone", zone.box)
     gathered = zoned.groupBy(cell_of("_zone.min_x", "_zone.min_y", ZONE_LEVEL)).count()
-    if counts and not gathered.where(F.col("count") > crowd).isEmpty():
+    crowds = gathered.where(F.col("count") > crowd)
+    if counts and zones > CROWDS_WORTH_BUNDLING * crowd and not crowds.isEmpty():
         bundles = spatial_join(zoned, _bundles(shapes, counts), "_zone", "box", ZONE_LEVEL)
         parts = F.when(zone.inside & ~F.lit(keep_shape), F.col("_whole")).otherwise(F.col("_parts"))
         near = bundles.where(zone.near).select(*zoned.columns, F.inline(parts))

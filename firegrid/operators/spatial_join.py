@@ -21,6 +21,7 @@ Spatial-Merge Join", 1996). Five things make that hold on uneven data:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,20 @@ MIN_PRUNED_ROWS = 100_000
 _OTHER = {"left": "right", "right": "left"}
 
 
+class _Grid(NamedTuple):
+    """Each side's box column, the levels from fine to coarse, the lanes in use, and the keys."""
+
+    boxes: dict[str, str]
+    levels: list[int]
+    lanes: list[int]
+    keys: Sequence[str]
+
+    def place(self, side: str, df: DataFrame) -> DataFrame:
+        """The rows in their cells; ``_group`` stands for a cell together with the keys."""
+        in_cells = _in_cells(df, self.boxes[side], side, self.levels, self.lanes)
+        return in_cells.withColumn("_group", F.xxhash64("_cell", *self.keys))
+
+
 def spatial_join(
     left: DataFrame,
     right: DataFrame,
@@ -66,37 +81,26 @@ def spatial_join(
     """
     levels = [*range(level, 0, -COARSER_BY_LEVELS), 0]
     lanes = [2 * z + own for z in levels for own in (0, 1)]
-    sides, boxes = {"left": left, "right": right}, {"left": left_box, "right": right_box}
-    on = ["_cell", *keys]
-
-    def placed(side: str) -> DataFrame:
-        in_cells = _in_cells(sides[side], boxes[side], side, levels, lanes)
-        return in_cells.withColumn("_group", F.xxhash64(*on))
-
-    hints = {"left": "merge", "right": "merge"}
+    grid = _Grid({"left": left_box, "right": right_box}, levels, lanes, keys)
+    sides, small, crowded = {"left": left, "right": right}, None, False
     for side in sides:
         sides[side] = rereadable(sides[side], f"{side}-boxes")
-        if _is_small(sides[side], placed(side), block_rows, broadcast_bytes):
-            rows, hints[side] = {name: placed(name) for name in sides}, "broadcast"
-            break
+        if not crowded and estimated_bytes(sides[side]) <= broadcast_bytes:
+            most_in_a_cell, size = _measure(grid, side, sides[side])
+            if not (crowded := most_in_a_cell > block_rows) and size <= broadcast_bytes:
+                small = side
+                break
+    if small:
+        rows = {side: grid.place(side, df) for side, df in sides.items()}
     else:
-        cells = materialize(_census({side: placed(side) for side in sides}), "census")
-        met = cells.where("lefts > 0 AND rights > 0")
-        lanes = [lane for (lane,) in met.select("_lane").distinct().collect()] or [2 * level]
-        cells = cells.where(F.col("_lane").isin(lanes))
-        rows = _pruned({side: placed(side) for side in sides}, cells)
-        crowded = cells.where(F.greatest("lefts", "rights") > block_rows)
-        if not crowded.isEmpty():
-            tasks, on = _join_tasks(left.sparkSession), [*on, "_block"]
-            plan = materialize(_parts(crowded, block_rows, BLOCKS_PER_TASK * tasks), "blocks")
-            # A fixed number of tasks keeps adaptive execution from merging the blocks again.
-            rows = {
-                side: _in_blocks(rows[side], side, plan).repartition(tasks, *on) for side in rows
-            }
+        rows = _ready_to_shuffle(grid, sides, block_rows)
 
+    on = [name for name in ("_cell", *keys, "_block") if name in rows["left"].columns]
     # Without the hints, Catalyst would take a decoded shape for a few bytes and broadcast too much.
     left_rows, right_rows = (
-        rows[side].select(*dict.fromkeys([*df.columns, *on]), f"_{side}_starts").hint(hints[side])
+        rows[side]
+        .select(*dict.fromkeys([*df.columns, *on]), f"_{side}_starts")
+        .hint("broadcast" if side == small else "merge")
         for side, df in sides.items()
     )
     in_first_shared_cell = F.expr("(_left_starts | _right_starts) = 3")
@@ -144,15 +148,34 @@ def _in_cells(df: DataFrame, box: str, side: str, levels: list[int], lanes: list
     )
 
 
-def _is_small(rows: DataFrame, placed: DataFrame, block_rows: int, broadcast_bytes: int) -> bool:
-    """Whether a side fits in a broadcast, with all its copies, and has no crowded cell."""
-    if estimated_bytes(rows) > broadcast_bytes:
-        return False
-    cells = placed.groupBy("_group").agg(
-        F.count_if("_on_own_grid").alias("rows"), F.sum(row_bytes(*rows.columns)).alias("bytes")
+def _measure(grid: _Grid, side: str, df: DataFrame) -> tuple[int, int]:
+    """The most rows that a side has in one cell, and its bytes with all its copies."""
+    cells = grid.place(side, df.withColumn("_bytes", row_bytes("*"))).groupBy("_group")
+    cells = cells.agg(F.count_if("_on_own_grid").alias("rows"), F.sum("_bytes").alias("bytes"))
+    return cells.selectExpr("nvl(max(rows), 0)", "nvl(sum(bytes), 0)").first()
+
+
+def _ready_to_shuffle(
+    grid: _Grid, sides: dict[str, DataFrame], block_rows: int
+) -> dict[str, DataFrame]:
+    """Both sides in the lanes where any rows meet, pruned, and with crowded cells in blocks."""
+    cells = materialize(
+        _census({side: grid.place(side, df) for side, df in sides.items()}), "census"
     )
-    most, size = cells.selectExpr("nvl(max(rows), 0)", "nvl(sum(bytes), 0)").first()
-    return most <= block_rows and size <= broadcast_bytes
+    met = cells.where("lefts > 0 AND rights > 0").select("_lane").distinct()
+    grid = grid._replace(lanes=[lane for (lane,) in met.collect()] or grid.lanes[:1])
+    cells = cells.where(F.col("_lane").isin(grid.lanes))
+    rows = _pruned({side: grid.place(side, df) for side, df in sides.items()}, cells)
+    crowded = cells.where(F.greatest("lefts", "rights") > block_rows)
+    if crowded.isEmpty():
+        return rows
+    tasks = _join_tasks(cells.sparkSession)
+    plan = materialize(_parts(crowded, block_rows, BLOCKS_PER_TASK * tasks), "blocks")
+    # A fixed number of tasks keeps adaptive execution from merging the blocks again.
+    return {
+        side: _in_blocks(df, side, plan).repartition(tasks, "_cell", *grid.keys, "_block")
+        for side, df in rows.items()
+    }
 
 
 def _census(rows: dict[str, DataFrame]) -> DataFrame:

@@ -19,8 +19,13 @@ FRUGAL_SETTINGS = {
 }
 ROWS_PER_RANGE = 1_000_000
 
-# The steps of a plan that cost little more to repeat than reading a stored copy would.
-_SCAN_STEPS = {"Project", "Filter", "Union", "LogicalRelation", "InMemoryRelation", "LocalRelation"}
+# The steps of a plan that need neither a shuffle nor Python, and so are cheap to repeat.
+_SCAN_STEPS = {
+    *("LogicalRelation", "InMemoryRelation", "LocalRelation", "Range"),
+    *("Project", "Filter", "Generate", "Union"),
+}
+# Nobody waits for a scratch table's marker file.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _short_lived: ContextVar[list[NewPath] | None] = ContextVar("short_lived", default=None)
 
@@ -198,7 +203,7 @@ def materialize(df: DataFrame, label: str, compression: str | None = None) -> Da
     """
     path = f"{scratch_folder(df.sparkSession, label)}/rows"
     with frugal(df.sparkSession):
-        df.write.parquet(path, compression=compression)
+        df.write.options(**_NO_MARKER).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
