@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from itertools import batched, chain, product
 
 import numpy as np
@@ -92,7 +93,7 @@ class _Encoder:
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts, counts = [np.empty(0, np.uint32)], []
-        for some in batched(texts.cast(pa.string()).to_pylist(), _PIECES_PER_CALL):
+        for some in _few_at_a_time(texts):
             encoded = self.model.encode_batch_fast(some, add_special_tokens=False)
             ids = [encoding.ids for encoding in encoded]
             parts.append(np.fromiter(chain.from_iterable(ids), np.uint32))
@@ -122,8 +123,11 @@ class _Encoder:
         asked = pc.index_in(self._memo["piece"], value_set=pieces)
         known, known_ids = asked.drop_null().to_numpy(), self._memo["ids"].filter(asked.is_valid())
         unknown = np.delete(np.arange(len(pieces)), known)
-        new_pieces = pieces.take(unknown)
-        new_ids = binary_slices(*self.whole(new_pieces))
+        is_word = np.asarray(pc.match_substring_regex(pieces.take(unknown), "^ [!-~]"))
+        words, others = unknown[is_word], unknown[~is_word]
+        encoded = self._in_a_row(pieces.take(words)), self.whole(pieces.take(others))
+        new_ids = pa.concat_arrays([binary_slices(*some) for some in encoded])
+        new_pieces = pieces.take(np.append(words, others))
 
         segments = [
             *self._memo.to_batches(), pa.record_batch({"piece": new_pieces, "ids": new_ids})
@@ -134,7 +138,23 @@ class _Encoder:
             del segments[len(segments) // 2 :]
         self._memo = pa.Table.from_batches(segments, self._memo.schema)
         ids = pa.concat_arrays([*known_ids.chunks, new_ids])
-        return ids.take(np.argsort(np.append(known, unknown)))
+        return ids.take(np.argsort(np.concatenate([known, words, others])))
+
+    def _in_a_row(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``whole``, but faster, for pieces that start at a cut whatever precedes them."""
+        ids, ends, lengths, before = [], [], [], 0
+        for some in _few_at_a_time(words):
+            text = "".join(some)
+            encoding = self.model.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            ends += [before + end for _, end in encoding.offsets]
+            lengths += map(len, some)
+            before += len(text)
+        return np.array(ids, np.uint32), np.searchsorted(ends, bounds_of(lengths), side="right")
+
+
+def _few_at_a_time(texts: pa.Array) -> Iterator[tuple[str, ...]]:
+    return batched(texts.cast(pa.string()).to_numpy(zero_copy_only=False), _PIECES_PER_CALL)
 
 
 def _probe_texts() -> pa.Array:
