@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from firegrid.llm.buckets import (
     sketch_groups,
 )
 from firegrid.llm.linking import PACK_ROWS, Pack, link_items
-from firegrid.llm.texts import list_rows
+from firegrid.llm.texts import digest, list_rows
 from firegrid.operators.frames import union_all
 
 MIN_BITS, MAX_BITS = 8, 31
@@ -141,7 +140,7 @@ class _Cosine:
             random = np.random.default_rng([self.seed, length])
             planes = random.standard_normal((length, signs.shape[1]))
             signs[rows] = units @ planes > 0
-            digests[rows] = [blake2b(unit, digest_size=16).digest() for unit in units]
+            digests[rows] = [digest(unit) for unit in units]
         sketch, keys = np.split(signs, [SKETCH_BITS], axis=1)
         codes = keys.reshape(-1, self.tables, self.bits) @ 2 ** np.arange(self.bits, dtype=np.int32)
         return pa.record_batch(
@@ -154,12 +153,20 @@ class _Cosine:
             }
         )
 
-    def pack(self, values: pa.Array) -> list[Pack]:
+    def pack(self, values: pa.Array, typical: pa.Array) -> list[Pack]:
+        """Angles are a metric, so the vectors close enough to any one centre are all linked."""
+        central_cosine = math.cos(math.acos(self.threshold) / 2) + 1e-9
         lengths, packs = values.value_lengths().to_numpy(), []
         for length in np.unique(lengths):
             members = np.flatnonzero(lengths == length)
-            payload = np.append(length, _unit_vectors(values.take(members)))
-            packs.append(Pack(members, payload.tobytes()))
+            units = _unit_vectors(values.take(members))
+            voters = typical.filter(typical.value_lengths().to_numpy() == length)
+            centre = (_unit_vectors(voters) if voters else units).sum(axis=0)
+            central = units @ centre > central_cosine * np.linalg.norm(centre)
+            for chosen, clique in ((central, digest(centre)), (~central, None)):
+                if chosen.any():
+                    payload = np.append(length, units[chosen]).tobytes()
+                    packs.append(Pack(members[chosen], payload, clique))
         return packs
 
     def linked(self, left: bytes, right: bytes) -> np.ndarray:

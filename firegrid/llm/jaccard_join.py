@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -202,28 +201,28 @@ class _Jaccard:
             yield pa.record_batch(
                 {name: chunk[name] for name in ("row_no", "id", "row_key")}
                 | {
-                    "digest": [_digest(shingles) for shingles in sets],
+                    "digest": [texts.digest(shingles) for shingles in sets],
                     "n_bytes": pc.binary_length(chunk["value"]).cast(pa.int64()),
                     "sketch": texts.list_rows(pack_bits(samples * _FACTORS >> 63 == 1)),
                     "codes": texts.list_rows((samples[:, :SAMPLES] >> 32).astype(np.int32)),
                 }
             )
 
-    def pack(self, values: pa.Array) -> list[Pack]:
-        """Store each set as its difference from the majority's shingles.
+    def pack(self, values: pa.Array, typical: pa.Array) -> list[Pack]:
+        """Store each set as its difference from the shingles that most typical sets hold.
 
-        Jaccard distance is a metric, so the sets within half the allowed distance of that centre
-        are all linked. The packs of a large group of near copies arrive at the same centre.
+        Jaccard distance is a metric, so the sets close enough to that centre are all linked.
         """
         sets = self._sets(values)
-        shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
-        centre = shingles[2 * holders > len(sets)]
+        voters = sets if typical == values else self._sets(typical)
+        shingles, holders = np.unique(np.concatenate(voters), return_counts=True)
+        centre = shingles[2 * holders > len(voters)]
         edits = [np.setxor1d(own, centre, assume_unique=True) for own in sets]
         sizes, counts = (np.array([len(part) for part in parts]) for parts in (sets, edits))
         unions = (sizes + len(centre) + counts) // 2
         central = (unions - 2 * counts) / unions >= self.threshold
         packs = []
-        for chosen, clique in ((central, _digest(centre)), (~central, None)):
+        for chosen, clique in ((central, texts.digest(centre)), (~central, None)):
             if len(members := np.flatnonzero(chosen)):
                 joined = np.concatenate([edits[member] for member in members])
                 payload = _Edits(centre, sizes[members], counts[members], joined).to_bytes()
@@ -259,14 +258,10 @@ class _Jaccard:
                 sets.append(shingles[np.append(True, shingles[1:] != shingles[:-1])])
             else:
                 whole = words.hashes[first:last] if last > first else data[start:end]
-                sets.append(np.frombuffer(_digest(whole), np.int64, 1))
+                sets.append(np.frombuffer(texts.digest(whole), np.int64, 1))
         return sets
 
 
-def _digest(values: np.ndarray) -> bytes:
-    return blake2b(values, digest_size=16).digest()
-
-
 def _min_hashes(shingles: np.ndarray) -> np.ndarray:
     """The set's first member in each of ``SKETCH_BITS`` random orders."""
     shingles = shingles.view(np.uint64)

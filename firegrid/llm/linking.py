@@ -24,6 +24,7 @@ from firegrid.sources.storage import materialize
 
 PACK_ROWS = 1024
 PACK_BYTES = 4 * 1024 * 1024
+TYPICAL_ROWS = 16
 
 _DESCRIBED = (
     "row_no bigint, id bigint, row_key struct<id: bigint, value: bigint>, "
@@ -55,8 +56,11 @@ class Measure(Protocol):
         Rows with equal digests are copies, and a row without one links with nothing.
         """
 
-    def pack(self, values: pa.Array) -> list[Pack]:
-        """Encode the values as one pack, or a few."""
+    def pack(self, values: pa.Array, typical: pa.Array) -> list[Pack]:
+        """Encode the values as one pack, or a few.
+
+        Those within half the allowed distance of the centre of the ``typical`` values are a clique.
+        """
 
     def linked(self, left: bytes, right: bytes) -> np.ndarray:
         """Which members of one pack reach the threshold with which of another."""
@@ -82,7 +86,7 @@ def link_items(
     later_copies = broadcast_if_small(rows.where("row_no != node").select("row_no"))
     nodes = described.where("digest IS NOT NULL").join(later_copies, "row_no", "left_anti")
     groups = search(materialize(nodes.selectExpr("row_no AS node", "sketch", "codes"), "nodes"))
-    packs = _pack(groups, rows.where("row_no = node"), items, measure, pack_rows)
+    packs = _pack(_deal(groups, rows.where("row_no = node"), pack_rows), items, measure)
     links = _compare(_tiles(packs), measure).unionByName(_clique_links(packs))
     return _classes(rows, materialize(links, "links"))
 
@@ -95,24 +99,45 @@ def _fold_copies(described: DataFrame) -> DataFrame:
     return materialize(rows.drop("digest"), "copies")
 
 
-def _pack(
-    groups: DataFrame, nodes: DataFrame, items: DataFrame, measure: Measure, pack_rows: int
-) -> DataFrame:
-    """Pack each candidate with the others of its largest group.
+def _deal(groups: DataFrame, nodes: DataFrame, pack_rows: int) -> DataFrame:
+    """The stored candidates with their ``pack``, so that like ones lie together.
 
-    A pack lists the ``groups`` that touch it. Its ``unit`` is itself, or the clique that it is of.
+    A node's *home* is its largest group, and its *family* the largest group of any member of that
+    home. A few typical members of a family are sent to all its packs, which thus share a centre.
     """
     homes = groups.groupBy("node").agg(
-        F.expr("max(struct(size, group)).group AS home"), F.collect_set("group").alias("groups")
+        F.max(F.struct("size", "group")).alias("largest"), F.collect_set("group").alias("groups")
     )
+    homes = materialize(homes.join(nodes, "node").selectExpr("*", "largest.group AS home"), "homes")
+    families = homes.withColumn("home", F.explode("groups")).groupBy("home")
+    families = families.agg(F.expr("max(largest).group AS family"))
+    related = with_key_values(homes, "home", "node", families)
     needed = F.ceil(F.greatest(F.count("*") / pack_rows, F.sum("n_bytes") / PACK_BYTES))
-    homes = materialize(homes.join(nodes, "node"), "homes")
-    dealt = with_key_totals(homes, "home", "node", {"packs": needed}).selectExpr(
-        "row_key", "node", "copies", "groups", "xxhash64(home, pmod(xxhash64(node), packs)) AS pack"
+    typical = f"packs > 1 AND pmod(hash(node), rows) < least({TYPICAL_ROWS}, rows DIV packs DIV 2)"
+    dealt = (
+        with_key_totals(related, "family", "node", {"rows": F.count("*"), "packs": needed})
+        .withColumns({"own": F.expr("pmod(xxhash64(node), packs)"), "is_typical": F.expr(typical)})
+        .withColumn("part", F.expr("explode(if(is_typical, sequence(0, packs - 1), array(own)))"))
+        .withColumns({"pack": F.xxhash64("family", "part"), "is_member": F.expr("part = own")})
+        .select("row_key", "node", "copies", "groups", "pack", "is_member", "is_typical")
     )
+    return materialize(dealt, "candidates")
+
 
-    def encode(table: pa.Table) -> pa.Table:
-        first, packs = table["pack"][0].as_py(), measure.pack(table["value"].combine_chunks())
+def _pack(dealt: DataFrame, items: DataFrame, measure: Measure) -> DataFrame:
+    """Fetch the candidates' values and store them pack by pack.
+
+    A pack lists the ``groups`` that touch it. Its ``unit`` is itself, or the clique that it is of.
+    """
+
+    def encode(sent: pa.Table) -> pa.Table:
+        table, typical = sent.filter(sent["is_member"]), sent.filter(sent["is_typical"])
+        if not table:
+            return pa.table({})
+        values = (
+            rows["value"].combine_chunks() for rows in (table, typical.sort_by("node") or table)
+        )
+        first, packs = table["pack"][0].as_py(), measure.pack(*values)
         names = [first ^ place for place in range(len(packs))]
         members = [pack.members for pack in packs]
         return pa.table(
@@ -130,8 +155,8 @@ def _pack(
         )
 
     values = items.select(row_key("id", "value"), "value")
-    values = values.join(broadcast_if_small(materialize(dealt, "candidates")), "row_key")
-    packs = values.drop("row_key").dropDuplicates(["node"]).groupBy("pack")
+    values = values.join(broadcast_if_small(dealt), "row_key")
+    packs = values.drop("row_key").dropDuplicates(["node", "pack"]).groupBy("pack")
     return materialize(packs.applyInArrow(encode, _PACKS), "packs")
 
 
@@ -144,7 +169,6 @@ def _tiles(packs: DataFrame) -> DataFrame:
         .join(touched.selectExpr("group", "unit AS unit_b"), "group")
         .where("unit_a < unit_b OR unit_a = unit_b AND NOT clique")
         .select("unit_a", "unit_b")
-        .repartition("unit_a")
         .distinct()
         .join(packs.selectExpr("unit AS unit_a", "struct(*) AS a"), "unit_a")
         .join(packs.selectExpr("unit AS unit_b", "struct(*) AS b"), "unit_b")

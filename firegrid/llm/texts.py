@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -74,6 +75,11 @@ def list_rows(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def digest(values: np.ndarray) -> bytes:
+    """A 128-bit hash of an array's bytes."""
+    return blake2b(values, digest_size=16).digest()
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Well-mixed 64-bit hashes of whole numbers, by the SplitMix64 finaliser."""
     values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -52,6 +52,15 @@ def test_recall_holds_for_pairs_just_above_the_threshold_and_none_below_is_linke
     assert max(linked) < 2000 and len(linked) >= 0.995 * 2000
 
 
+def test_a_tight_cluster_is_counted_without_comparing_its_packs(spark, tile_counts):
+    random = np.random.default_rng(2)
+    points = random.standard_normal(64) + 0.1 * random.standard_normal((3000, 64))
+    settings = CosineSettings(bucket_rows=100, pack_rows=50)
+    found = cosine_components(vectors(spark, enumerate(points.tolist())), settings)
+    assert tuples(found) == tuples((at, 2999, 0, at == 0) for at in range(3000))
+    assert tile_counts == [0]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = list(enumerate(unusable * 2))

@@ -9,7 +9,7 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
-from firegrid.llm import jaccard_join, linking
+from firegrid.llm import jaccard_join
 from firegrid.llm.jaccard_join import (
     JoinSettings,
     drop_near_duplicates,
@@ -75,20 +75,13 @@ def test_paths_longer_than_planned_add_runs(spark, monkeypatch):
     assert asked[-1] > asked[0]
 
 
-def test_a_tight_group_of_near_copies_is_counted_without_comparing_its_packs(spark, monkeypatch):
-    compare, tile_counts = linking._compare, []
-
-    def counted(tiles, measure):
-        tile_counts.append(tiles.count())
-        return compare(tiles, measure)
-
-    monkeypatch.setattr(linking, "_compare", counted)
+def test_a_tight_group_of_near_copies_is_counted_without_comparing_its_packs(spark, tile_counts):
     random_ = random.Random(3)
     base = words(random_, 200)
     docs = documents(spark, ((at, " ".join(edited(random_, base, 1))) for at in range(3000)))
     found = jaccard_classes(docs, JoinSettings(bucket_rows=100, pack_rows=50))
     assert tuples(found) == tuples((at, 0, 2999, at == 0) for at in range(3000))
-    assert tile_counts[0] <= 3 * 3000 / 50
+    assert tile_counts == [0]
 
 
 def test_odd_rows(spark):
