@@ -76,7 +76,7 @@ def resolve_revisits(records: DataFrame, kept: Mapping[str, Column]) -> DataFram
     """Give each record the struct ``original``: the ``kept`` values of the record with its payload.
 
     That is the record itself or, for a revisit, the one that it refers to; null if that is missing.
-    The result also has ``record_type`` and the record's ``own`` values. Only those are shuffled.
+    The result also has ``record_type`` and the record's ``own`` values. No payload is shuffled.
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     source = F.when(is_revisit, F.col("headers")["warc-refers-to"]).otherwise(F.col("record_id"))
@@ -86,10 +86,11 @@ def resolve_revisits(records: DataFrame, kept: Mapping[str, Column]) -> DataFram
         F.xxhash64("package", "start").alias("place"),
         F.struct(*(value.alias(name) for name, value in kept.items())).alias("own"),
     )
-    original = {"original": F.min(F.when(~is_revisit, F.col("own")))}
+    totals = {"original": F.min(F.when(~is_revisit, F.col("own"))), "used": F.bool_or(is_revisit)}
     rows = storage.materialize(rows, "records")
-    rows = with_key_totals(rows, "source", "place", original, how="left")
-    return rows.select("record_type", "own", "original")
+    rows = with_key_totals(rows, "source", "place", totals, "used", "left")
+    original = F.when(is_revisit, F.col("original")).otherwise(F.col("own"))
+    return rows.select("record_type", "own", original.alias("original"))
 
 
 def _per_package(
