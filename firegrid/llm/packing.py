@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from firegrid.llm import texts
 from firegrid.llm.rows import row_number
-from firegrid.llm.tokenizer import Tokenizer
+from firegrid.llm.tokenizer import CHUNK_BYTES, Tokenizer
 from firegrid.operators.hot_keys import lookup_join
 from firegrid.sources.storage import materialize
 
@@ -58,7 +58,7 @@ def cut_examples(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in texts.in_chunks(batches, "prompt", "text"):
+        for chunk in texts.in_chunks(batches, "prompt", "text", size=CHUNK_BYTES):
             prompts, answers = tokenizer.encode(chunk["prompt"]), tokenizer.encode(chunk["text"])
             parts = texts.binary_slices(*prompts), texts.binary_slices(*answers)
             joined = pc.binary_join_element_wise(*parts, end_id.to_bytes(4, "little"), b"")

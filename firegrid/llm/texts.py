@@ -33,11 +33,14 @@ def clean_text(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices with about ``CHUNK_BYTES`` of text, to bound a task's memory."""
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], *columns: str, size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in even slices of about ``size`` bytes of text, to bound a task's memory."""
     for batch in batches:
-        sizes = sum(pc.binary_length(batch[column]).to_numpy() for column in columns)
-        starts = np.flatnonzero(np.diff(bounds_of(sizes)[1:] // CHUNK_BYTES, prepend=-1))
+        bounds = bounds_of(sum(pc.binary_length(batch[name]).to_numpy() + 1 for name in columns))
+        chunk_no = bounds[:-1] * max(1, round(bounds[-1] / size)) // bounds[-1]
+        starts = np.flatnonzero(np.diff(chunk_no, prepend=-1))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
         pa.default_memory_pool().release_unused()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firegrid.llm import texts
-from firegrid.llm.tokenizer import Tokenizer
+from firegrid.llm.tokenizer import CHUNK_BYTES, Tokenizer
 
 # Which of the parts that a token overlaps gets it: the one with most of its characters (of equals,
 # the first), the one where it starts, or the one where it ends.
@@ -95,7 +95,7 @@ def _count(
     token_bytes = tokenizer.token_bytes()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in texts.in_chunks(batches, "text"):
+        for chunk in texts.in_chunks(batches, "text", size=CHUNK_BYTES):
             ids, token_bounds = tokenizer.encode(chunk["text"])
             starts, ends = _character_spans(texts.flat_bytes(chunk["text"])[0], token_bytes[ids])
             lengths = section_lengths(chunk)

@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 from firegrid.llm.texts import binary_slices, bounds_of, flat_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+# Every call of ``encode`` passes over the whole memo, so it should bring this much text.
+CHUNK_BYTES = 4 * 1024 * 1024
 MEMO_BYTES = 48 * 1024 * 1024
 _MEMO_SEGMENTS = 64
 # So few that a call's results stay in the processor's cache.
@@ -102,6 +104,8 @@ class _Encoder:
 
     def in_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
+        if not len(data):
+            return np.empty(0, np.uint32), bounds
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = _CUT_BETWEEN[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[:-2] |= _SPACE[data[:-1]] & _PRINTABLE[data[1:]]

@@ -27,7 +27,7 @@ from firegrid.llm.task_files import (
     open_ranges,
     publish_drafts,
 )
-from firegrid.llm.tokenizer import Tokenizer
+from firegrid.llm.tokenizer import CHUNK_BYTES, Tokenizer
 from firegrid.operators.frames import compute_once
 from firegrid.operators.hot_keys import lookup_join
 from firegrid.operators.running import running_sum, with_running
@@ -174,7 +174,7 @@ def _encode(rows: DataFrame, tokenizer: Tokenizer, end_id: int, dtype: str) -> D
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, seen = {}, Counter()
-        for chunk in texts.in_chunks(batches, "text"):
+        for chunk in texts.in_chunks(batches, "text", size=CHUNK_BYTES):
             ids, bounds = tokenizer.encode(chunk["text"])
             ids, n_tokens = np.insert(ids.astype(dtype), bounds[1:], end_id), np.diff(bounds) + 1
             block, before, first_block = [], [], chunk["task"][0].as_py() << 32
