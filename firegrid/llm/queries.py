@@ -99,7 +99,7 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as shuffled shards, and list every slot with a checksum as read back."""
     docs, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "shards")
     tokenizer = Tokenizer(spark, BYTE_VOCABULARY)
-    end_id, part = tokenizer.token_id(END_OF_TEXT), training_order.file_order()
+    end_id, part = tokenizer.token_id(END_OF_TEXT), training_order.file_order(docs)
     training_order.write_shards(docs, folder, tokenizer, end_id, SHUFFLE_KEY, part=part)
     sequences = training_order.read_shards(spark, folder)
     return sequences.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -28,7 +28,7 @@ _SPACE, _NEWLINE, _MARK = (np.isin(np.arange(256), list(some)) for some in (b" "
 # Whether to cut between two bytes: common pre-tokenizers never join them into one token.
 _CUT_BETWEEN = (np.outer(_PRINTABLE, _SPACE | _NEWLINE) | np.outer(_LETTER, _MARK)).ravel()
 # Bits of text whose combinations show whether a vocabulary respects those cuts.
-_PROBES = ("of", "The", "é", "12", "'s", ".", ")", " ", "\n", " ")
+_PROBES = ("of", "The", "é", "12", "'s", ".", ")", " ", "\n", "\u00a0")
 
 
 class Tokenizer:
@@ -40,9 +40,8 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str, plain_specials: bool = True):
-        with open(
-            os.path.join(os.environ.get(FOLDER_VARIABLE, ""), path), encoding="utf-8"
-        ) as file:
+        path = os.path.join(os.environ.get(FOLDER_VARIABLE, ""), path)
+        with open(path, encoding="utf-8") as file:
             definition = file.read()
         encoder = _Encoder(definition, plain_specials)
         self.vocabulary_size = encoder.model.get_vocab_size()

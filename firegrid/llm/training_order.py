@@ -119,9 +119,10 @@ def shard_name(shard: int) -> str:
     return f"shard-{shard:07d}.bin"
 
 
-def file_order() -> Column:
+def file_order(scan: DataFrame) -> Column:
     """For a scan of files, the ``part`` that keeps the rows as stored, however they are split."""
-    return F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start")
+    origin = scan.metadataColumn("_metadata")
+    return F.format_string("%s %020d", origin.file_path, origin.file_block_start)
 
 
 def write_shards(

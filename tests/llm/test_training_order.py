@@ -79,13 +79,13 @@ def test_shards_do_not_depend_on_how_the_files_are_split(spark, tmp_path):
     (tmp_path / "docs").mkdir()
     for part in range(3):
         texts = [prose(random_, 100) for _ in range(20 + 30 * part)]
-        rows = pa.table({"doc_id": range(len(texts)), "text": texts})
+        rows = pa.table({"doc_id": range(len(texts)), "text": texts, "_metadata": texts})
         pq.write_table(rows, tmp_path / "docs" / f"{part}.parquet", row_group_size=10)
     for split_bytes in ("8k", "128m"):
         session = spark.newSession()
         session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
         docs, folder = session.read.parquet(str(tmp_path / "docs")), tmp_path / split_bytes
-        write_shards(docs, str(folder), tokenizer, END, "key", 128, part=file_order())
+        write_shards(docs, str(folder), tokenizer, END, "key", 128, part=file_order(docs))
         written.append((folder / shard_name(0)).read_bytes())
     assert written[0] == written[1]
 
