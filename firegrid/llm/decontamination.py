@@ -1,24 +1,28 @@
 """Find benchmark items inside documents, with built-in Spark functions only.
 
-Windows of about an item's size get 64-bit SimHash fingerprints. The items' fingerprints are indexed
-by blocks of bits, so that a lookup finds every one within a Hamming radius (Norouzi, Punjani and
-Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012). A hit lines the whole item up
-with a passage, and their weighted shingles decide.
+A passage that resembles an item holds most of the weight of the item's shingles, so it cannot lack
+all of the heaviest ones (prefix filtering: Chaudhuri, Ganti and Kaushik, "A Primitive Operator for
+Similarity Joins in Data Cleaning", 2006). These *anchors* pair documents with items without missing
+any, and the weighted shingles of the real words decide.
 
-The index is broadcast, so the search is one scan of the corpus that shuffles only its hits.
+The shingles are broadcast, so the search is one scan of the corpus that shuffles only its hits. A
+second scan fetches the words of the documents that were paired.
+
+``fingerprint_windows`` and ``hamming_join`` offer an approximate search by SimHash. Leaks are not
+searched that way, since no useful radius holds every copy that reaches the threshold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations, pairwise
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firegrid.llm.rows import keyed_rows, row_key, row_number
+from firegrid.llm.rows import keyed_rows, row_key, row_number, rows_named_in
 from firegrid.operators.frames import compute_once, empty_frame, union_all
 from firegrid.operators.hot_keys import broadcast_if_small, lookup_join, with_key_totals
 from firegrid.sources.storage import materialize
@@ -27,42 +31,17 @@ from firegrid.sources.storage import materialize
 _LANES = [f"lane{lane}" for lane in range(8)]
 _LOW_BITS = 0x0101010101010101
 _FEATURES_PER_STEP = 8
-_CANDIDATE = {
-    "row_key": "struct<id: bigint, value: bigint>",
-    "item_no": "bigint",
-    "first_word": "int",
-    "passage": "array<string>",
-}
-
-
-class _Scan(NamedTuple):
-    """A document's windows start at every ``stride`` words, and an item's at every word.
-
-    An item takes the largest of the ``sizes`` that leaves ``stride - 1`` words to spare, so every
-    copy of it holds a whole window of the document. Runs of ``gram`` words vote on the bits.
-    """
-
-    stride: int
-    gram: int
-    sizes: tuple[int, ...]
-
-    @property
-    def shortest_item(self) -> int:
-        return self.sizes[0] + self.stride - 1
-
-
-_SCANS = (
-    _Scan(4, 2, (8, 12, 16, 20, 24, 28, 32, 40, 48, 56, 64, 80, 96, 112, 128)),
-    _Scan(1, 1, tuple(range(1, 11))),
-)
+_HIT = {"row_key": "struct<id: bigint, value: bigint>", "position": "int", "gram": "bigint"}
+# Weights are whole numbers, so their sums do not depend on the order of the shingles.
+_FULL_WEIGHT = math.lcm(*range(1, 26))
 
 
 @dataclass(frozen=True)
 class LeakSettings:
     """What counts as a leak, and how it is searched.
 
-    Fingerprints within ``radius`` bits are candidates; they are cut into ``blocks`` for the lookup.
     An index of more than ``index_rows`` is broadcast in parts, each with a scan of its own.
+    ``radius`` and the ``blocks`` that fingerprints are cut into concern only ``hamming_join``.
     """
 
     threshold: float = 0.8
@@ -74,6 +53,8 @@ class LeakSettings:
     def __post_init__(self) -> None:
         if not (2 <= self.blocks <= 64 and self.radius >= 0 and self.shingle_words > 0):
             raise ValueError("need 2 to 64 blocks, a radius of 0 or more and a shingle size")
+        if not 0 < self.threshold <= 1:
+            raise ValueError("need a threshold above 0 and of at most 1")
 
     @property
     def block_bits(self) -> list[tuple[int, int]]:
@@ -95,20 +76,23 @@ def find_leaks(
     ``similarity``: the weighted Jaccard similarity of their shingles. An item's shingle weighs one
     over the number of items that hold it, so shared instructions count little; others weigh 1.
 
-    Words are runs of letters and digits in lower case, and an item's exact words are always found,
-    however few or many. Items with equal words count once, under their smallest id. Null texts and
-    texts without words match nothing. Of equally good passages, the first counts.
+    Words are runs of letters and digits in lower case. Every item with a passage that reaches the
+    threshold is found; one shorter than a shingle needs its exact words. Items with equal words
+    count once, under their smallest id. Null texts and texts without words match nothing. Of
+    equally good passages, the first counts.
     """
     items = benchmark.groupBy(_words("text").alias("words")).agg(F.min("item_id").alias("item_id"))
+    items = items.withColumn("width", F.least(F.size("words"), F.lit(settings.shingle_words)))
     items = materialize(items.where("size(words) > 0").withColumn("item_no", row_number()), "items")
-    texts = docs.select(row_key(id_col, text_col), _words(text_col).alias("words"))
+    widths = [width for (width,) in items.select("width").distinct().collect()] or [1]
+    shingles = materialize(_weigh(items, widths, settings), "item-shingles")
+    texts = docs.select(row_key(id_col, text_col), F.col(text_col).alias("text"))
 
-    found, waiting = [empty_frame(docs.sparkSession, _CANDIDATE)], items
-    for scan in _SCANS:
-        long_enough = F.size("words") >= scan.shortest_item
-        found += _candidates(texts, waiting.where(long_enough), scan, settings)
-        waiting = waiting.where(~long_enough)
-    return materialize(_verify(union_all(found).distinct(), items, settings), "leaks")
+    hits = _hits(texts, shingles, widths, settings)
+    candidates = materialize(_candidates(hits, shingles, settings), "candidates")
+    paired = compute_once(rows_named_in(texts, candidates), "words", _words("text")).drop("text")
+    pairs = paired.join(broadcast_if_small(candidates), "row_key")
+    return materialize(_verify(pairs, shingles, settings), "leaks")
 
 
 def flag_leaks(
@@ -156,36 +140,65 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _candidates(
-    texts: DataFrame, items: DataFrame, scan: _Scan, settings: LeakSettings
-) -> Iterator[DataFrame]:
-    """For each part of the index, the stored passages with a window close to one of an item's."""
-    spare = F.size("words") - scan.stride + 1
-    size = F.array_max(F.filter(F.lit(list(scan.sizes)), lambda size: size <= spare))
-    items = items.withColumn("own_size", size)
-    counts = dict(
-        items.groupBy("own_size").agg(F.expr("sum(size(words) - own_size + 1)")).collect()
-    )
-    if not counts:
-        return
-    sizes = sorted(counts)
-    windows = fingerprint_windows(items, sizes, 1, scan.gram)
-    windows = windows.where("size = own_size AND start + size <= size(words)").selectExpr(
-        "item_no", "size(words) AS n_words", "start AS offset", "size", "fingerprint"
+def _with_grams(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Add ``position``, ``size`` and hash ``gram`` for each run of that many ``words``."""
+    words = [F.get("words", F.col("position") + place) for place in range(max(widths))]
+    grams = [
+        F.struct(F.lit(size).alias("size"), F.xxhash64(F.lit(size), *words[:size]).alias("gram"))
+        for size in widths
+    ]
+    positions = F.expr("explode(sequence(0, greatest(size(words) - 1, 0)))")
+    return texts.withColumn("position", positions).select("*", F.inline(F.array(*grams)))
+
+
+def _weigh(items: DataFrame, widths: Sequence[int], settings: LeakSettings) -> DataFrame:
+    """Each item's distinct shingles. Those that are no anchor fall short of the threshold."""
+    held = _with_grams(items, widths).where("size = width AND position + width <= size(words)")
+    text = F.expr("array_join(slice(words, position + 1, width), ' ') AS text")
+    held = held.select("item_no", "item_id", F.size("words").alias("n_words"), "gram", text)
+    held = held.distinct()
+    weight = F.expr(f"{_FULL_WEIGHT} div count(*)")
+    item = Window.partitionBy("item_no")
+    lighter = F.sum("weight").over(item.orderBy("weight", "gram"))
+    return (
+        with_key_totals(held, "text", "item_no", {"weight": weight})
+        .withColumn("total", F.sum("weight").over(item))
+        .withColumn("is_anchor", lighter / F.col("total") >= settings.threshold)
     )
-    windows = materialize(windows, "item-windows")
-    probes = fingerprint_windows(texts, sizes, scan.stride, scan.gram)
-    keys = sum(len(_flips(width, settings)) for _, width in settings.block_bits)
-    parts = -(-sum(counts.values()) * keys // settings.index_rows)
+
+
+def _hits(
+    texts: DataFrame, shingles: DataFrame, widths: Sequence[int], settings: LeakSettings
+) -> DataFrame:
+    """Every place where a document has a shingle of some item, however many items hold it."""
+    grams = _with_grams(texts.select("row_key", _words("text").alias("words")), widths)
+    index = shingles.select("gram").distinct()
+    parts = -(-index.count() // settings.index_rows)
+    found = [empty_frame(texts.sparkSession, _HIT)]
     for part in range(parts):
-        indexed = windows.where(f"pmod(xxhash64(item_no, offset), {parts}) = {part}")
-        hits = hamming_join(probes, indexed, settings).selectExpr(
-            "row_key",
-            "item_no",
-            "greatest(start - offset, 0) AS first_word",
-            "slice(words, first_word + 1, n_words + least(start - offset, 0)) AS passage",
+        indexed = F.broadcast(index.where(f"pmod(gram, {parts}) = {part}"))
+        found.append(materialize(grams.join(indexed, "gram").select(*_HIT), "hits"))
+    return union_all(found)
+
+
+def _candidates(hits: DataFrame, shingles: DataFrame, settings: LeakSettings) -> DataFrame:
+    """The documents that hold enough of an item, with the places of its shingles and anchors."""
+    anchors = shingles.where("is_anchor").select("gram", "item_no")
+    pairs = lookup_join(hits, anchors, ["gram"], "row_key").select("row_key", "item_no").distinct()
+    wanted = shingles.select("item_no", "gram", "weight", "total", "is_anchor")
+    places = hits.groupBy("row_key", "gram").agg(F.collect_set("position").alias("places"))
+    return (
+        lookup_join(pairs, wanted, ["item_no"], "row_key")
+        .join(places.hint("merge"), ["row_key", "gram"])
+        .groupBy("row_key", "item_no")
+        .agg(
+            F.expr("sum(weight) / max(total) AS share"),
+            F.expr("sort_array(flatten(collect_list(places))) AS places"),
+            F.expr("flatten(collect_list(places) FILTER (WHERE is_anchor)) AS anchors"),
         )
-        yield materialize(hits.distinct(), "candidates")
+        .where(F.col("share") >= settings.threshold)
+        .drop("share")
+    )
 
 
 def fingerprint_windows(
@@ -274,13 +287,15 @@ def _flips(width: int, settings: LeakSettings) -> list[int]:
     return [sum(flipped) for count in counts for flipped in combinations(bits, count)]
 
 
-def _verify(candidates: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
-    held = items.select("item_no", "item_id", F.explode(_shingles("words", settings)).alias("text"))
-    held = with_key_totals(held, "text", "item_no", {"weight": 1 / F.count("*")})
-    weighted = held.groupBy("item_no", "item_id").agg(
+def _verify(pairs: DataFrame, shingles: DataFrame, settings: LeakSettings) -> DataFrame:
+    held = shingles.withColumn("weight", F.col("weight") / _FULL_WEIGHT)
+    weighted = held.groupBy("item_no", "item_id", "n_words").agg(
         F.expr("sort_array(collect_list(struct(text, weight))) AS wanted")
     )
-    pairs = lookup_join(candidates, materialize(weighted, "item-shingles"), ["item_no"], "row_key")
+    pairs = lookup_join(pairs, materialize(weighted, "item-weights"), ["item_no"], "row_key")
+    starts = "transform(anchors, at -> sequence(greatest(at - n_words + 1, 0), at))"
+    pairs = pairs.withColumn("first_word", F.expr(f"explode(array_distinct(flatten({starts})))"))
+    pairs = pairs.withColumn("passage", F.expr("slice(words, first_word + 1, n_words)"))
     pairs = compute_once(pairs, "present", _shingles("passage", settings))
 
     def weight(shingles: Column) -> Column:

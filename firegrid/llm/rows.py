@@ -9,6 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firegrid.operators.hot_keys import broadcast_if_small
+from firegrid.sources.storage import materialize
+
 
 def row_key(id_col: str, value: Column | str) -> Column:
     """Column ``row_key``: never null, and equal only for rows with the same id and value."""
@@ -26,6 +29,12 @@ def keyed_rows(docs: DataFrame, id_col: str, value: Column | str) -> DataFrame:
     return docs.select(row_key(id_col, value), F.struct("*").alias("row"))
 
 
+def rows_named_in(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows whose ``row_key`` is in ``table``; they are shuffled only if the keys are many."""
+    keys = materialize(table.select("row_key").distinct(), "row-keys")
+    return rows.join(broadcast_if_small(keys), "row_key", "left_semi")
+
+
 def constant_table(spark: SparkSession, rows: Iterable[NamedTuple], fields: str) -> DataFrame:
     """A few rows as part of the plan, so that reading them starts no Python worker."""
     text = F.lit(json.dumps([row._asdict() for row in rows]))

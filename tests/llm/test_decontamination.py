@@ -17,7 +17,7 @@ from firegrid.llm.decontamination import (
 )
 from firegrid.llm.queries import benchmark_leaks
 from firegrid.llm.tables import read_table
-from tests.llm.corpus import ODD_TEXTS, documents, table, tuples, words
+from tests.llm.corpus import ODD_TEXTS, documents, edited, table, tuples, words
 
 
 def benchmark(spark, rows):
@@ -124,3 +124,48 @@ def test_no_documents_or_no_items(spark):
     assert flag_leaks(documents(spark, []), benchmark(spark, [(1, "a b")])).collect() == []
     flagged = flag_leaks(documents(spark, [(1, "a b")]), benchmark(spark, []))
     assert tuples(flagged, "doc_id", "contaminated") == [(1, False)]
+
+
+def closest(item: list[str], text: list[str]) -> tuple[int, float]:
+    """The start and similarity of the best of all stretches, if no other item shares a shingle."""
+    wanted = set(zip(*(item[at:] for at in range(5))))
+    present, best = list(zip(*(text[at:] for at in range(5)))), (0, 0.0)
+    for start in range(len(present)):
+        seen = set()
+        for shingle in present[start:]:
+            seen.add(shingle)
+            shared = len(seen & wanted)
+            if (similarity := shared / (len(seen) + len(wanted) - shared)) > best[1]:
+                best = start, similarity
+    return best
+
+
+def found_and_expected(spark, items, copies, settings=LeakSettings()):
+    """The leaks among copies that other words surround: as searched, and by brute force."""
+    random_, rows, expected = random.Random(4), [], []
+    for doc_id, (item_id, copy) in enumerate(copies):
+        text = words(random_, random_.randrange(12)) + copy + words(random_, random_.randrange(12))
+        rows.append((doc_id, " ".join(text)))
+        if (best := closest(items[item_id], text))[1] >= settings.threshold:
+            expected.append((doc_id, item_id, *best))
+    items = benchmark(spark, enumerate(map(" ".join, items)))
+    leaks = flag_leaks(documents(spark, rows), items, settings).where("contaminated")
+    return tuples(leaks, "doc_id", "item_id", "first_word", "similarity"), tuples(expected)
+
+
+def test_no_copy_with_changed_words_is_missed(spark):
+    random_, items, copies = random.Random(5), [], []
+    for size, changed in [(51, 1), (59, 2), (67, 3), (99, 6)] * 50:
+        item, start, end = words(random_, size), size // 2, size // 2 + changed
+        middle = edited(random_, item[start:end], changed)
+        copies.append((len(items), item[:start] + middle + item[end:]))
+        items.append(item)
+    found, expected = found_and_expected(spark, items, copies)
+    assert len(expected) == len(copies)
+    assert found == expected
+
+
+def test_an_item_is_found_when_its_shingles_lie_in_several_parts_of_the_index(spark):
+    item = words(random.Random(6), 60)
+    found, expected = found_and_expected(spark, [item], [(0, item)], LeakSettings(index_rows=20))
+    assert len(expected) == 1 and found == expected
