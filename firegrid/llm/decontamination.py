@@ -76,10 +76,10 @@ def find_leaks(
     ``similarity``: the weighted Jaccard similarity of their shingles. An item's shingle weighs one
     over the number of items that hold it, so shared instructions count little; others weigh 1.
 
-    Words are runs of letters and digits in lower case. Every item with a passage that reaches the
-    threshold is found; one shorter than a shingle needs its exact words. Items with equal words
-    count once, under their smallest id. Null texts and texts without words match nothing. Of
-    equally good passages, the first counts.
+    Words are runs of letters and digits in lower case, and a passage is a stretch of any length.
+    Every item with a passage that reaches the threshold is found; one shorter than a shingle needs
+    its exact words. Items with equal words count once, under their smallest id. Null texts and
+    texts without words match nothing. Of equally good passages, the first and shortest counts.
     """
     items = benchmark.groupBy(_words("text").alias("words")).agg(F.min("item_id").alias("item_id"))
     items = items.withColumn("width", F.least(F.size("words"), F.lit(settings.shingle_words)))
@@ -155,8 +155,7 @@ def _weigh(items: DataFrame, widths: Sequence[int], settings: LeakSettings) -> D
     """Each item's distinct shingles. Those that are no anchor fall short of the threshold."""
     held = _with_grams(items, widths).where("size = width AND position + width <= size(words)")
     text = F.expr("array_join(slice(words, position + 1, width), ' ') AS text")
-    held = held.select("item_no", "item_id", F.size("words").alias("n_words"), "gram", text)
-    held = held.distinct()
+    held = held.select("item_no", "item_id", "width", "gram", text).distinct()
     weight = F.expr(f"{_FULL_WEIGHT} div count(*)")
     item = Window.partitionBy("item_no")
     lighter = F.sum("weight").over(item.orderBy("weight", "gram"))
@@ -288,33 +287,92 @@ def _flips(width: int, settings: LeakSettings) -> list[int]:
 
 
 def _verify(pairs: DataFrame, shingles: DataFrame, settings: LeakSettings) -> DataFrame:
-    held = shingles.withColumn("weight", F.col("weight") / _FULL_WEIGHT)
-    weighted = held.groupBy("item_no", "item_id", "n_words").agg(
-        F.expr("sort_array(collect_list(struct(text, weight))) AS wanted")
+    """Each pair's best passage. One with over ``slack`` foreign shingles misses the threshold."""
+    weighted = shingles.groupBy("item_no", "item_id", "width", "total").agg(
+        F.expr("map_from_entries(collect_list(struct(text, weight))) AS weights")
     )
-    pairs = lookup_join(pairs, materialize(weighted, "item-weights"), ["item_no"], "row_key")
-    starts = "transform(anchors, at -> sequence(greatest(at - n_words + 1, 0), at))"
-    pairs = pairs.withColumn("first_word", F.expr(f"explode(array_distinct(flatten({starts})))"))
-    pairs = pairs.withColumn("passage", F.expr("slice(words, first_word + 1, n_words)"))
-    pairs = compute_once(pairs, "present", _shingles("passage", settings))
-
-    def weight(shingles: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + shingle.weight)
-
-    shared = F.filter("wanted", lambda shingle: F.array_contains("present", shingle.text))
-    either = weight(F.col("wanted")) + F.size(F.array_except("present", "wanted.text"))
+    slack = F.ceil(F.col("total") / _FULL_WEIGHT * (1 / settings.threshold - 1))
+    weighted = materialize(weighted.withColumn("slack", slack.cast("int")), "item-weights")
+    regions = _regions(lookup_join(pairs, weighted, ["item_no"], "row_key"))
     return (
-        compute_once(pairs, "similarity", weight(shared) / either)
+        compute_once(regions, "best", _best_stretch())
+        .selectExpr(
+            "row_key",
+            "item_no",
+            "item_id",
+            "-best.loss AS similarity",
+            "offset + best.first AS first_word",
+            "array_join(slice(words, best.first + 1, best.length), ' ') AS passage",
+        )
         .where(F.col("similarity") >= settings.threshold)
-        .withColumn("passage", F.array_join("passage", " "))
         .groupBy("row_key", "item_no", "item_id")
         .agg(F.expr("min(struct(-similarity, first_word, passage, similarity)) AS best"))
         .select("row_key", "item_id", "best.first_word", "best.passage", "best.similarity")
     )
 
 
-def _shingles(words: str, settings: LeakSettings) -> Column:
-    """The distinct shingles of an array of words; too few words are one shingle."""
-    run = ", ".join(f"get({words}, at + {place})" for place in range(settings.shingle_words))
-    starts = f"sequence(0, greatest(size({words}) - {settings.shingle_words}, 0))"
-    return F.expr(f"array_distinct(transform({starts}, at -> concat_ws(' ', {run})))")
+def _regions(pairs: DataFrame) -> DataFrame:
+    """Cut ``words`` at the gaps that no passage can bridge, and keep the pieces with an anchor.
+
+    A gap counts by its distinct shingles, not by its length. Its first few usually settle that.
+    """
+
+    def too_foreign(last: str) -> str:
+        return f"size(array_distinct({_shingles('places[no - 1] + 1', last)})) > slack"
+
+    cuts = f"""filter(sequence(0, size(places)), no -> CASE
+        WHEN no IN (0, size(places)) THEN true
+        WHEN places[no] - places[no - 1] - 1 <= slack THEN false
+        WHEN {too_foreign("places[no - 1] + 1 + slack")} THEN true
+        ELSE {too_foreign("places[no] - 1")} END)"""
+    pieces = """transform(sequence(1, size(cuts) - 1), no ->
+        struct(places[cuts[no - 1]] AS first, places[cuts[no] - 1] AS last))"""
+    anchored = "piece -> exists(anchors, at -> at >= piece.first AND at <= piece.last)"
+    regions = f"""inline(transform(filter({pieces}, {anchored}), piece -> struct(
+        piece.first AS offset,
+        slice(words, piece.first + 1, piece.last - piece.first + width) AS words)))"""
+    return compute_once(pairs, "cuts", F.expr(cuts)).selectExpr(
+        "row_key", "item_no", "item_id", "width", "total", "weights", "slack", regions
+    )
+
+
+def _best_stretch() -> Column:
+    """The ``loss`` (minus the similarity), ``first`` word and ``length`` of the best stretch.
+
+    The start moves backwards through ``words``. A stretch's similarity changes only where a shingle
+    first occurs in it, so only those ends are kept ``ahead``, as many as a passage can hold. The
+    work is thus linear in the words, also where a text repeats itself.
+    """
+    marks = F.expr(f"""reverse(transform({_shingles("0", "size(words) - width")}, (text, at) ->
+        struct(text AS text, at AS at, coalesce(try_element_at(weights, text), 0L) AS weight)))""")
+
+    def step_back(state: Column, start: Column) -> Column:
+        def extend(sums: Column, end: Column) -> Column:
+            shared = sums.shared + end.weight
+            either = sums.either + F.when(end.weight == 0, _FULL_WEIGHT).otherwise(0)
+            stretch = _struct(
+                loss=-shared / either, first=start.at, length=end.at - start.at + F.col("width")
+            )
+            return _struct(shared=shared, either=either, best=F.least(sums.best, stretch))
+
+        others = F.filter(state.ahead, lambda mark: mark.text != start.text)
+        ahead = F.slice(F.concat(F.array(start), others), 1, F.size("weights") + F.col("slack"))
+        empty = _struct(shared=F.expr("0L"), either=F.col("total"), best=state.best)
+        best = F.when(start.weight > 0, F.aggregate(ahead, empty, extend).best)
+        return _struct(ahead=ahead, best=best.otherwise(state.best))
+
+    nothing = _struct(
+        ahead=F.array().cast("array<struct<text: string, at: int, weight: bigint>>"),
+        best=_struct(loss=F.lit(0.0), first=F.lit(0), length=F.lit(0)),
+    )
+    return F.aggregate(marks, nothing, step_back).best
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _shingles(first: str, last: str) -> str:
+    """SQL for the shingles of ``width`` words that start from ``first`` to ``last``."""
+    shingle = "array_join(slice(words, place + 1, width), ' ')"
+    return f"transform(sequence({first}, {last}), place -> {shingle})"

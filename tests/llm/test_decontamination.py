@@ -169,3 +169,38 @@ def test_an_item_is_found_when_its_shingles_lie_in_several_parts_of_the_index(sp
     item = words(random.Random(6), 60)
     found, expected = found_and_expected(spark, [item], [(0, item)], LeakSettings(index_rows=20))
     assert len(expected) == 1 and found == expected
+
+
+def test_shortened_and_lengthened_copies_score_by_their_own_words(spark):
+    random_ = random.Random(7)
+    short, medium, long = items = [words(random_, size) for size in (40, 45, 100)]
+    copies = [
+        short[:35],
+        [*medium[:22], "added", *medium[22:]],
+        medium[:22] + medium[23:],
+        long[:50] + ["again"] * 1000 + long[50:],
+        short * 200,
+    ]
+    texts = [" ".join(words(random_, 7) + copy + words(random_, 20)) for copy in copies]
+    flagged = flag_leaks(
+        documents(spark, enumerate(texts)), benchmark(spark, enumerate(map(" ".join, items)))
+    )
+    assert tuples(flagged, "doc_id", "first_word", "similarity") == [
+        (doc_id, 7, similarity)
+        for doc_id, similarity in enumerate([31 / 36, 37 / 46, 36 / 45, 92 / 105, 1.0])
+    ]
+
+
+def test_copies_with_edits_anywhere_get_their_best_stretch(spark):
+    random_, copies = random.Random(8), []
+    items = [words(random_, random_.randrange(5, 130)) for _ in range(40)]
+    for item_id in list(range(40)) * 10:
+        copy = list(items[item_id])
+        for _ in range(random_.randint(1, 3)):
+            at = random_.randrange(len(copy) + 1)
+            added = random_.choice([words(random_, random_.randrange(4)), copy[at - 6 : at]])
+            copy[at : at + random_.randrange(4)] = added
+        copies.append((item_id, copy))
+    found, expected = found_and_expected(spark, items, copies)
+    assert 50 < len(expected) < 350
+    assert found == expected
