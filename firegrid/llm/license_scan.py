@@ -3,8 +3,8 @@
 Every run of a few words is hashed and joined to its positions in the templates. The hits of one
 copy share a *diagonal*, the document position minus the template position, and added or dropped
 words move them to a neighbouring one. Bands of diagonals with enough votes are aligned with their
-template word by word. A hit carries the words around it, so the corpus is read once and never
-shuffled.
+template word by word. The hit of a phrase carries all its words; for longer templates, a second scan
+fetches the words of the bands that won.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firegrid.llm.rows import constant_table, row_key
+from firegrid.llm.rows import constant_table, row_key, rows_named_in
 from firegrid.llm.texts import clean_text
-from firegrid.operators.hot_keys import lookup_join
+from firegrid.operators.frames import compute_once
+from firegrid.operators.hot_keys import broadcast_if_small, lookup_join
 from firegrid.sources.storage import materialize
 
 GRAM_WORDS = 4
-CONTEXT_WORDS = 8
 
 _SPAN = (
     "row_key struct<id: bigint, value: bigint>, label string, template string, first_word bigint, "
@@ -67,8 +67,7 @@ def scan_licenses(
 
     Similarity is 1 minus the words changed, added or dropped, over the template's words. A
     template of up to ``GRAM_WORDS`` words is a phrase, which is found at every place where its
-    exact words stand. Words further than ``CONTEXT_WORDS`` from any hit count as changed. Of
-    equally good spans in one band, the first is reported.
+    exact words stand. Of equally good spans in one band, the first is reported.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A
     null text is empty. Repeated rows and null ids are scanned like any other, and no rows give no
@@ -79,7 +78,8 @@ def scan_licenses(
     index = (
         _with_grams(templates, sizes)
         .where("size = gram_words AND position BETWEEN 0 AND size(words) - size")
-        .selectExpr("gram", "template_no", "position AS template_position", "edits", "min_votes")
+        .withColumnRenamed("position", "template_position")
+        .select("gram", "template_no", "template_position", "length", "edits", "min_votes")
     )
     texts = docs.select(
         row_key(id_col, text_col), F.col(id_col).alias("id"), _words(text_col).alias("words")
@@ -91,13 +91,14 @@ def scan_licenses(
         "position",
         "bigint(size(words)) AS n_words",
         "position < 0 AND size_no = 0 AS is_document",
-        f"slice(words, greatest(position - {CONTEXT_WORDS}, 0) + 1, "
-        f"{GRAM_WORDS + 2 * CONTEXT_WORDS}) AS context",
+        "slice(words, greatest(position, 0) + 1, size) AS passage",
     )
     seen = lookup_join(grams, materialize(index, "template-grams"), ["gram"], "row_key", "left")
     seen = materialize(seen.where("is_document OR template_no IS NOT NULL").drop("gram"), "hits")
 
-    bands = _vote(seen.where("template_no IS NOT NULL").distinct())
+    bands = materialize(_vote(seen.where("template_no IS NOT NULL").distinct()), "bands")
+    raw = docs.select(row_key(id_col, text_col), F.col(text_col).alias("text"))
+    bands = _with_passages(bands, raw)
     spans = lookup_join(bands, templates, ["template_no"], "row_key").mapInArrow(_verify, _SPAN)
     documents = seen.where("is_document").select("row_key", F.col("id").alias(id_col), "n_words")
     return LicenseScan(documents, spans)
@@ -112,17 +113,18 @@ def _prepare(templates: DataFrame, min_similarity: float) -> DataFrame:
     """Number the templates and give each the ``edits`` that it allows and its ``min_votes``.
 
     An edit spoils at most ``gram_words`` grams, which bounds the votes of a true span from below.
+    Grams are short enough for one of them to survive all edits.
     """
     length = F.size("words")
     edits = F.when(length > GRAM_WORDS, F.floor(F.round(length * (1 - min_similarity), 9)))
+    intact = F.expr("int(greatest(length div (edits + 1), 1))")
     return (
         templates.select("label", _words("text").alias("words"))
         .where("label IS NOT NULL AND size(words) > 0")
         .distinct()
         .withColumn("template_no", F.monotonically_increasing_id())
-        .withColumns(
-            {"gram_words": F.least(length, F.lit(GRAM_WORDS)), "edits": edits.otherwise(0)}
-        )
+        .withColumns({"length": length, "edits": edits.otherwise(0)})
+        .withColumn("gram_words", F.least(intact, F.lit(GRAM_WORDS)))
         .withColumn("min_votes", F.expr("size(words) + 1 - (edits + 1) * gram_words"))
     )
 
@@ -140,24 +142,44 @@ def _with_grams(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 
 def _vote(hits: DataFrame) -> DataFrame:
-    """The ``evidence`` of each band with enough votes; no group is larger than one document."""
-    pair = ["row_key", "template_no"]
+    """The bands with enough votes; no group is larger than one document.
+
+    A span with a hit in the band stays between the diagonals ``lowest`` and ``highest``.
+    """
+    pair, limits = ["row_key", "template_no"], ["length", "edits", "min_votes"]
     diagonal = F.expr("position - template_position AS diagonal")
-    diagonals = hits.repartition(*pair).groupBy(*pair, "edits", "min_votes", diagonal)
-    diagonals = diagonals.agg(
-        F.count("*").alias("votes"), F.expr("collect_list(struct(position, context)) AS evidence")
-    )
+    passage = F.min("passage").alias("passage")
+    diagonals = hits.repartition(*pair).groupBy(*pair, *limits, diagonal)
+    diagonals = diagonals.agg(F.count("*").alias("votes"), passage)
     ascending = Window.partitionBy(*pair).orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(ascending) > F.col("edits")
     return (
         diagonals.withColumn("band", F.count_if(apart).over(ascending))
-        .groupBy(*pair, "band", "min_votes")
-        .agg(F.sum("votes").alias("votes"), F.expr("flatten(collect_list(evidence)) AS evidence"))
+        .groupBy(*pair, "band", *limits)
+        .agg(
+            F.sum("votes").alias("votes"),
+            F.expr("int(min(diagonal) - edits) AS lowest"),
+            F.expr("int(max(diagonal) + edits) AS highest"),
+            passage,
+        )
         .where("votes >= min_votes")
-        .select(*pair, "evidence")
+        .select(*pair, "length", "lowest", "highest", "passage")
     )
 
 
+def _with_passages(bands: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each stored band, as ``passage``, all the words that its span could cover."""
+    is_phrase = F.col("length") <= GRAM_WORDS
+    notices = bands.where(~is_phrase).drop("passage")
+    passage = "slice(words, greatest(lowest, 0) + 1, highest + length - greatest(lowest, 0))"
+    fetched = (
+        compute_once(rows_named_in(texts, notices), "words", _words("text"))
+        .join(broadcast_if_small(notices), "row_key")
+        .select(*notices.columns, F.expr(passage).alias("passage"))
+    )
+    return bands.where(is_phrase).unionByName(fetched.distinct()).drop("length")
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = [_span(**batch.slice(row, 1).to_pylist()[0]) for row in range(batch.num_rows)]
@@ -166,15 +188,17 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _span(
-    row_key: dict, label: str, words: list, gram_words: int, edits: int, evidence: list, **_
+    row_key: dict,
+    label: str,
+    words: list,
+    edits: int,
+    lowest: int,
+    highest: int,
+    passage: list,
+    **_,
 ) -> dict | None:
-    known = {}
-    for hit in evidence:
-        known.update(enumerate(hit["context"], max(hit["position"] - CONTEXT_WORDS, 0)))
-    positions, margin = [hit["position"] for hit in evidence], CONTEXT_WORDS if edits else 0
-    first = max(min(positions) - margin, 0)
-    last = min(max(positions) + gram_words - 1 + margin, max(known))
-    distance, start, end = align(words, [known.get(at) for at in range(first, last + 1)])
+    first = max(lowest, 0)
+    distance, start, end = align(words, passage, (lowest - first, highest - first))
     if distance > edits:
         return None
     return {
@@ -187,17 +211,25 @@ def _span(
     }
 
 
-def align(template: Sequence[str], text: Sequence[str | None]) -> tuple[int, int, int]:
+def align(
+    template: Sequence[str], text: Sequence[str], band: tuple[int, int] | None = None
+) -> tuple[int, int, int]:
     """The edit distance, start and end of the stretch of ``text`` that is closest to ``template``.
 
+    Words match only from the first to the last diagonal of ``band``, so that no band reports the
+    span of its neighbour again.
+
     A cell of the table holds its distance times ``edit`` plus the start that it came from.
     """
     codes = {word: code for code, word in enumerate(template)}
     coded = np.array([codes.get(word, -1) for word in text])
     edit = len(text) + 1
     cells, skipped = np.arange(edit), np.arange(edit) * edit
-    for word in template:
-        paired = cells[:-1] + edit * (coded != codes[word])
+    lowest, highest = band or (-len(template), len(text))
+    for place, word in enumerate(template):
+        diagonals = np.arange(len(text)) - place
+        differs = (coded != codes[word]) | (diagonals < lowest) | (diagonals > highest)
+        paired = cells[:-1] + edit * differs
         cells = cells + edit
         cells[1:] = np.minimum(cells[1:], paired)
         cells = np.minimum.accumulate(cells - skipped) + skipped

@@ -79,3 +79,38 @@ def test_odd_rows(spark):
 def test_no_documents_or_no_templates(spark, rows, templates):
     scan = scan_licenses(documents(spark, rows), template_table(spark, templates))
     assert scan.documents.count() == len(rows) and scan.spans.collect() == []
+
+
+def test_words_far_from_an_intact_run_still_match(spark):
+    (notice,) = (notice for notice in NOTICES if notice.label == "isc")
+    copy = re.findall(r"\w+", notice.text)
+    copy[3:16:4] = ["changed"] * 4
+    rows = [(1, " ".join(["some", "code", *copy, "more"]))] * 2
+    found = spans(spark, rows, COMMON_LICENSES, "label", "first_word", "last_word", "similarity")
+    assert found == [(1, "isc", 2, 35, 1 - 4 / 34)] * 2
+
+
+def test_edits_at_arbitrary_places_are_counted_exactly(spark):
+    random_, rows, expected = random.Random(2), [], []
+    # Notices made up for the test.
+    notices = [[f"term{size}x{at}" for at in range(size)] for size in (5, 10, 15, 34, 50, 70)]
+    for doc_id, notice in enumerate(notices * 150):
+        copy, allowed = list(notice), len(notice) // 5
+        for _ in range(allowed + random_.randint(-1, 1)):
+            at, (dropped, added) = random_.randrange(len(copy)), divmod(random_.randint(1, 3), 2)
+            copy[at : at + dropped] = words(random_, added)
+        text = words(random_, random_.randrange(9)) + copy + words(random_, random_.randrange(9))
+        rows.append((doc_id, " ".join(text)))
+        if (distance := closest(notice, text)) <= allowed:
+            expected.append((doc_id, 1 - distance / len(notice)))
+    found = spans(spark, rows, [Template("own", " ".join(own)) for own in notices], "similarity")
+    assert 500 < len(expected) < len(rows)
+    assert found == tuples(expected)
+
+
+def test_a_notice_that_repeats_a_clause_is_reported_once(spark):
+    # A notice made up for the test.
+    clause, rest = ([f"{name}{at}" for at in range(12)] for name in ("clause", "rest"))
+    notice = " ".join(clause * 2 + rest + [f"end{at}" for at in range(14)])
+    rows = [(1, f"{'word ' * 30}{notice}{' word' * 30}")]
+    assert spans(spark, rows, [Template("own", notice)], "first_word") == [(1, 30)]
