@@ -9,7 +9,6 @@ from firegrid.functions.grid import OVERVIEW_LEVEL, cell_xy
 from firegrid.functions.text import is_ground_sensor
 from firegrid.functions.timestamps import HOUR_S, period_no, seconds_between, utc_date
 from firegrid.functions.values import is_true
-from firegrid.operators.distinct import estimate_distinct, register_of
 from firegrid.operators.hot_keys import lookup_join
 from firegrid.operators.running import running_max, with_running
 from firegrid.plans.events import fires_in
@@ -72,23 +71,17 @@ def arrival_audit(events: DataFrame, late_after_s: float = LATE_AFTER_S) -> Data
 
 
 def distinct_activity(fires: DataFrame, level: int = OVERVIEW_LEVEL) -> DataFrame:
-    """Readings and estimated distinct events and sensors per cell, by day and for ``all`` days.
-
-    The fires are read once: the figures for all days come from merging the daily sketches.
-    """
-    day, cell = utc_date("event_time").cast("string"), ["period", "cell_x", "cell_y"]
-    ids = F.posexplode(F.array(register_of("event_id"), register_of("sensor_id")))
+    """Readings and exact distinct events and sensors per cell, by day and for ``all`` days."""
+    day = utc_date("event_time").cast("string")
     return (
         fires.where("event_time IS NOT NULL")
         .withColumn("period", F.explode(F.array(day, F.lit("all"))))
-        .select("period", *cell_xy("longitude", "latitude", level), ids.alias("kind", "register"))
-        .groupBy(*cell, "kind", "register.number")
-        .agg(F.count("*").alias("rows"), F.max("register.rank").alias("rank"))
-        .groupBy(*cell)
+        .select("period", *cell_xy("longitude", "latitude", level), "event_id", "sensor_id")
+        .groupBy("period", "cell_x", "cell_y")
         .agg(
-            F.expr("sum(rows) FILTER (WHERE kind = 0) AS readings"),
-            estimate_distinct(F.expr("if(kind = 0, rank, NULL)")).alias("events"),
-            estimate_distinct(F.expr("if(kind = 1, rank, NULL)")).alias("sensors"),
+            F.count("*").alias("readings"),
+            F.count_distinct("event_id").alias("events"),
+            F.count_distinct("sensor_id").alias("sensors"),
         )
     )
 
@@ -124,5 +117,5 @@ def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_fire_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different fires and sensors each map cell saw."""
+    """How many different fires and sensors each map cell saw."""
     return distinct_activity(fires_in(spark, data_dir))

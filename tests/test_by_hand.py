@@ -92,6 +92,15 @@ def test_repeating_and_reordering_rows_changes_no_estimate(spark, count):
     assert once == pytest.approx(count, rel=0.02)
 
 
+def test_distinct_events_are_counted_exactly(spark):
+    fires = spark.range(60_000).select(
+        F.expr("string(nullif(id % 50001, 0))").alias("event_id"),
+        *(F.lit(value).alias(name) for name, value in fire().items() if name != "event_id"),
+    )
+    found = {(row.readings, row.events, row.sensors) for row in distinct_activity(fires).collect()}
+    assert found == {(60_000, 50_000, 1)}
+
+
 def test_k_means_settles_or_says_that_it_cannot(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "SUMMARY_CELLS", 8)
     points = spark.range(200).selectExpr("pow(id / 100, 3) AS x", "0D AS y", "1 AS weight")
