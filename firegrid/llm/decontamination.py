@@ -1,23 +1,24 @@
 """Find benchmark items inside documents, with built-in Spark functions only.
 
-A passage that resembles an item holds most of the weight of the item's shingles, so it cannot lack
-all of the heaviest ones (prefix filtering: Chaudhuri, Ganti and Kaushik, "A Primitive Operator for
-Similarity Joins in Data Cleaning", 2006). These *anchors* pair documents with items without missing
-any, and the weighted shingles of the real words decide.
+Windows of words get 64-bit SimHash fingerprints. The items' fingerprints are indexed by blocks of
+bits, so that a lookup finds every one within a Hamming radius (Norouzi, Punjani and Fleet, "Fast
+Search in Hamming Space with Multi-Index Hashing", 2012). Around each window found, the weighted
+shingles of the real words decide.
 
-The shingles are broadcast, so the search is one scan of the corpus that shuffles only its hits. A
-second scan fetches the words of the documents that were paired.
+An edit can move a fingerprint beyond any useful radius. An item's windows are therefore sized from
+the threshold: every passage that reaches it keeps one of them whole, and so none is missed.
 
-``fingerprint_windows`` and ``hamming_join`` offer an approximate search by SimHash. Leaks are not
-searched that way, since no useful radius holds every copy that reaches the threshold.
+The index is broadcast, so the search is a scan of the corpus that shuffles only its hits. A second
+scan fetches the texts of the documents that were paired.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,17 +32,39 @@ from firegrid.sources.storage import materialize
 _LANES = [f"lane{lane}" for lane in range(8)]
 _LOW_BITS = 0x0101010101010101
 _FEATURES_PER_STEP = 8
-_HIT = {"row_key": "struct<id: bigint, value: bigint>", "position": "int", "gram": "bigint"}
+_ROW_KEY = "struct<id: bigint, value: bigint>"
+_NEAR = {"row_key": _ROW_KEY, "item_no": "bigint", "start": "int"}
+_HIT = {"row_key": _ROW_KEY, "position": "int", "gram": "bigint"}
 # Weights are whole numbers, so their sums do not depend on the order of the shingles.
 _FULL_WEIGHT = math.lcm(*range(1, 26))
+# Keeps rounding from losing a passage that is right at the threshold.
+_MARGIN = 1e-6
+
+
+class _Scan(NamedTuple):
+    """A document's windows of ``sizes`` start every ``stride`` words; runs of ``gram`` vote."""
+
+    stride: int
+    gram: int
+    sizes: tuple[int, ...]
+
+    def size_within(self, intact: Column) -> Column:
+        """The largest size of which any ``intact`` words in a row hold a whole window, or null."""
+        fitting = F.filter(F.lit(list(self.sizes)), lambda size: size + self.stride - 1 <= intact)
+        return F.array_max(fitting)
+
+
+# Each size in use costs its own lookups at every start, so the wide sizes are few.
+_WIDE = _Scan(4, 2, (6, 14, 32, 64, 128))
+_NARROW = _Scan(1, 1, tuple(range(1, 11)))
 
 
 @dataclass(frozen=True)
 class LeakSettings:
     """What counts as a leak, and how it is searched.
 
+    Fingerprints within ``radius`` bits are candidates; they are cut into ``blocks`` for the lookup.
     An index of more than ``index_rows`` is broadcast in parts, each with a scan of its own.
-    ``radius`` and the ``blocks`` that fingerprints are cut into concern only ``hamming_join``.
     """
 
     threshold: float = 0.8
@@ -88,8 +111,10 @@ def find_leaks(
     shingles = materialize(_weigh(items, widths, settings), "item-shingles")
     texts = docs.select(row_key(id_col, text_col), F.col(text_col).alias("text"))
 
+    near = materialize(_search(texts, _item_windows(items, shingles, settings), settings), "near")
+    texts = materialize(rows_named_in(texts, near), "paired-texts")
     hits = _hits(texts, shingles, widths, settings)
-    candidates = materialize(_candidates(hits, shingles, settings), "candidates")
+    candidates = materialize(_candidates(near, hits, shingles, settings), "candidates")
     paired = compute_once(rows_named_in(texts, candidates), "words", _words("text")).drop("text")
     pairs = paired.join(broadcast_if_small(candidates), "row_key")
     return materialize(_verify(pairs, shingles, settings), "leaks")
@@ -152,20 +177,118 @@ def _with_grams(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
 
 
 def _weigh(items: DataFrame, widths: Sequence[int], settings: LeakSettings) -> DataFrame:
-    """Each item's distinct shingles. Those that are no anchor fall short of the threshold."""
+    """Each item's distinct shingles, with their first ``position`` and their ``weight``.
+
+    The heaviest are anchors: without them, the others fall short of the threshold. A shingle is
+    rare if it weighs as much as an anchor.
+    """
     held = _with_grams(items, widths).where("size = width AND position + width <= size(words)")
-    text = F.expr("array_join(slice(words, position + 1, width), ' ') AS text")
-    held = held.select("item_no", "item_id", "width", "gram", text).distinct()
+    text = F.expr("array_join(slice(words, position + 1, width), ' ')")
+    held = held.withColumn("text", text).groupBy("item_no", "item_id", "width", "gram", "text")
+    held = held.agg(F.min("position").alias("position"))
     weight = F.expr(f"{_FULL_WEIGHT} div count(*)")
     item = Window.partitionBy("item_no")
-    lighter = F.sum("weight").over(item.orderBy("weight", "gram"))
+
+    def is_needed(*order: str) -> Column:
+        return F.sum("weight").over(item.orderBy(*order)) / F.col("total") >= settings.threshold
+
     return (
         with_key_totals(held, "text", "item_no", {"weight": weight})
         .withColumn("total", F.sum("weight").over(item))
-        .withColumn("is_anchor", lighter / F.col("total") >= settings.threshold)
+        .withColumns({"is_anchor": is_needed("weight", "gram"), "is_rare": is_needed("weight")})
     )
 
 
+def _item_windows(items: DataFrame, shingles: DataFrame, settings: LeakSettings) -> DataFrame:
+    """The ``stride`` of each item's scan, and the ``own_size`` and ``starts`` of its windows.
+
+    Wide windows cover rare shingles only, so a shared instruction does not pair a document with all
+    items that hold it. An item whose copies may keep none of them whole gets narrow ones on its
+    anchors.
+    """
+    summary = shingles.groupBy("item_no", "total").agg(
+        F.expr("max(weight) AS heaviest"),
+        F.expr("sum(if(is_rare, 0, weight)) AS common"),
+        F.expr("sort_array(collect_list(position) FILTER (WHERE is_rare)) AS rare"),
+        F.expr("collect_list(position) FILTER (WHERE is_anchor) AS anchors"),
+    )
+    sized = compute_once(items.join(summary, "item_no"), "break_cost", _break_cost())
+    sized = compute_once(sized, "intact", _intact_words(settings.threshold))
+    sized = compute_once(sized, "wide", _WIDE.size_within(F.col("intact")))
+    all_rare = "filter(rare, (at, no) -> get(rare, no + wide - width) = at + wide - width)"
+    wide = _struct(stride=F.lit(_WIDE.stride), own_size=F.col("wide"), starts=F.expr(all_rare))
+    narrow = _struct(
+        stride=F.lit(_NARROW.stride),
+        own_size=_NARROW.size_within(F.col("width")),
+        starts=F.col("anchors"),
+    )
+    chosen = F.when(F.col("wide") >= F.col("width"), wide).otherwise(narrow)
+    return materialize(sized.select("item_no", "words", F.inline(F.array(chosen))), "item-windows")
+
+
+def _break_cost() -> Column:
+    """The fewest foreign shingles that a passage gains where it leaves the item's order of words.
+
+    A shingle across such a break is foreign if the words before the break stand only once in the
+    item. So each length below ``width`` counts at which the item repeats no run of words.
+    """
+    run = "array_join(slice(words, at, length), ' ')"
+    runs = f"array_distinct(transform(sequence(1, size(words) - length + 1), at -> {run}))"
+    unrepeated = f"length < width AND size({runs}) = size(words) - length + 1"
+    return F.expr(f"size(filter(sequence(1, width), length -> {unrepeated}))")
+
+
+def _intact_words(threshold: float) -> Column:
+    """How many words of rare shingles in a row every passage at the threshold keeps, or null.
+
+    The threshold affords only so many breaks. These and the common shingles cut the rare weight
+    that a passage needs into runs, and the longest is at least their mean. That mean is smallest
+    with no breaks or with all of them. Where breaks cost nothing, there is no such bound.
+    """
+    cost = F.nullif(F.col("break_cost"), F.lit(0)) * _FULL_WEIGHT
+    most_breaks = F.floor(F.col("total") * (1 / threshold - 1) / cost + _MARGIN)
+    stretches = F.expr("size(array_except(rare, transform(rare, at -> at + 1)))")
+
+    def mean_run(breaks: Column) -> Column:
+        needed = threshold * (F.col("total") + breaks.cast("double") * cost) - F.col("common")
+        return needed / F.col("heaviest") / (stretches + breaks)
+
+    shingles = F.ceil(F.least(mean_run(F.lit(0)), mean_run(most_breaks)) - _MARGIN)
+    return shingles + F.col("width") - 1
+
+
+def _search(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """The documents and items with close fingerprints, and the ``starts`` of those in the text."""
+    words = texts.select("row_key", _words("text").alias("words"))
+    found = [empty_frame(texts.sparkSession, _NEAR)]
+    for scan in (_WIDE, _NARROW):
+        found += _near_windows(words, items.where(F.col("stride") == scan.stride), scan, settings)
+    pairs = union_all(found).groupBy("row_key", "item_no")
+    return pairs.agg(F.collect_set("start").alias("starts"))
+
+
+def _near_windows(
+    texts: DataFrame, items: DataFrame, scan: _Scan, settings: LeakSettings
+) -> Iterator[DataFrame]:
+    """For each part of the index, the stored windows that lie within the radius of an item's."""
+    counts = dict(items.groupBy("own_size").agg(F.sum(F.size("starts"))).collect())
+    if not counts:
+        return
+    sizes = sorted(counts)
+    windows = items.withColumn("offset", F.explode("starts")).selectExpr(
+        "item_no", "own_size", "offset", "slice(words, offset + 1, own_size) AS words"
+    )
+    windows = fingerprint_windows(windows, sizes, sizes[-1], scan.gram).where("size = own_size")
+    windows = materialize(windows.select("item_no", "offset", "size", "fingerprint"), "item-prints")
+    probes = fingerprint_windows(texts, sizes, scan.stride, scan.gram)
+    probes = probes.where("start + size <= size(words)").drop("words")
+    keys = sum(len(_flips(width, settings)) for _, width in settings.block_bits)
+    parts = -(-sum(counts.values()) // max(settings.index_rows // keys, 1))
+    for part in range(parts):
+        indexed = windows.where(f"pmod(xxhash64(item_no, offset), {parts}) = {part}").drop("offset")
+        yield materialize(hamming_join(probes, indexed, settings).select(*_NEAR), "near-windows")
+
+
 def _hits(
     texts: DataFrame, shingles: DataFrame, widths: Sequence[int], settings: LeakSettings
 ) -> DataFrame:
@@ -180,23 +303,23 @@ def _hits(
     return union_all(found)
 
 
-def _candidates(hits: DataFrame, shingles: DataFrame, settings: LeakSettings) -> DataFrame:
-    """The documents that hold enough of an item, with the places of its shingles and anchors."""
-    anchors = shingles.where("is_anchor").select("gram", "item_no")
-    pairs = lookup_join(hits, anchors, ["gram"], "row_key").select("row_key", "item_no").distinct()
-    wanted = shingles.select("item_no", "gram", "weight", "total", "is_anchor")
+def _candidates(
+    near: DataFrame, hits: DataFrame, shingles: DataFrame, settings: LeakSettings
+) -> DataFrame:
+    """The ``near`` pairs whose document holds enough of the item, with its shingles' places."""
+    wanted = shingles.select("item_no", "gram", "weight", "total")
     places = hits.groupBy("row_key", "gram").agg(F.collect_set("position").alias("places"))
     return (
-        lookup_join(pairs, wanted, ["item_no"], "row_key")
+        lookup_join(near.drop("starts"), wanted, ["item_no"], "row_key")
         .join(places.hint("merge"), ["row_key", "gram"])
         .groupBy("row_key", "item_no")
         .agg(
             F.expr("sum(weight) / max(total) AS share"),
             F.expr("sort_array(flatten(collect_list(places))) AS places"),
-            F.expr("flatten(collect_list(places) FILTER (WHERE is_anchor)) AS anchors"),
         )
         .where(F.col("share") >= settings.threshold)
         .drop("share")
+        .join(near.hint("merge"), ["row_key", "item_no"])
     )
 
 
@@ -271,12 +394,16 @@ def hamming_join(probes: DataFrame, indexed: DataFrame, settings: LeakSettings)
         flips = ", ".join(map(str, _flips(width, settings)))
         variants.append(f"transform(array({flips}), flip -> ({exact[-1]}) ^ flip)")
     index = indexed.withColumn("key", F.expr(f"explode(concat({', '.join(variants)}))"))
-    index = index.withColumnRenamed("fingerprint", "indexed_fingerprint").drop("size")
+    # An array is read much faster than as many rows, which lie scattered in the broadcast table.
+    index = index.groupBy("key").agg(F.collect_set("fingerprint").alias("indexed_fingerprint"))
+    indexed = indexed.withColumnRenamed("fingerprint", "indexed_fingerprint")
     return (
         probes.withColumn("key", F.expr(f"explode(array({', '.join(exact)}))"))
         .join(F.broadcast(index), "key")
+        .withColumn("indexed_fingerprint", F.explode("indexed_fingerprint"))
         .where(f"bit_count(fingerprint ^ indexed_fingerprint) <= {settings.radius}")
-        .drop("key")
+        .join(F.broadcast(indexed), ["size", "indexed_fingerprint"])
+        .select(*probes.columns, *indexed.drop("size").columns)
     )
 
 
@@ -312,7 +439,7 @@ def _verify(pairs: DataFrame, shingles: DataFrame, settings: LeakSettings) -> Da
 
 
 def _regions(pairs: DataFrame) -> DataFrame:
-    """Cut ``words`` at the gaps that no passage can bridge, and keep the pieces with an anchor.
+    """Cut ``words`` at the gaps that no passage can bridge; keep the pieces with a near window.
 
     A gap counts by its distinct shingles, not by its length. Its first few usually settle that.
     """
@@ -327,8 +454,8 @@ def _regions(pairs: DataFrame) -> DataFrame:
         ELSE {too_foreign("places[no] - 1")} END)"""
     pieces = """transform(sequence(1, size(cuts) - 1), no ->
         struct(places[cuts[no - 1]] AS first, places[cuts[no] - 1] AS last))"""
-    anchored = "piece -> exists(anchors, at -> at >= piece.first AND at <= piece.last)"
-    regions = f"""inline(transform(filter({pieces}, {anchored}), piece -> struct(
+    is_near = "piece -> exists(starts, at -> at >= piece.first AND at <= piece.last)"
+    regions = f"""inline(transform(filter({pieces}, {is_near}), piece -> struct(
         piece.first AS offset,
         slice(words, piece.first + 1, piece.last - piece.first + width) AS words)))"""
     return compute_once(pairs, "cuts", F.expr(cuts)).selectExpr(

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from fractions import Fraction
 
 import pyarrow as pa
 import pytest
 
+from firegrid.llm import decontamination
 from firegrid.llm.decontamination import (
     LeakSettings,
     drop_leaks,
@@ -204,3 +207,79 @@ def test_copies_with_edits_anywhere_get_their_best_stretch(spark):
     found, expected = found_and_expected(spark, items, copies)
     assert 50 < len(expected) < 350
     assert found == expected
+
+
+@pytest.mark.parametrize(("found", "kept"), [("true", [2]), ("false", [0, 1, 2])])
+def test_only_what_the_fingerprint_search_finds_is_dropped(spark, monkeypatch, found, kept):
+    monkeypatch.setattr(
+        decontamination, "hamming_join", lambda *sides: hamming_join(*sides).where(found)
+    )
+    random_ = random.Random(9)
+    texts = list(enumerate(" ".join(words(random_, size)) for size in (3, 60, 60)))
+    left = drop_leaks(documents(spark, texts), benchmark(spark, texts[:2]))
+    assert tuples(left, "doc_id") == [(doc_id,) for doc_id in kept]
+
+
+def test_a_shared_instruction_pairs_a_document_only_with_the_item_it_holds(spark, monkeypatch):
+    pairs = []
+
+    def recorded(*sides):
+        joined = hamming_join(*sides)
+        pairs.extend(joined.select("row_key", "item_no").distinct().collect())
+        return joined
+
+    monkeypatch.setattr(decontamination, "hamming_join", recorded)
+    random_ = random.Random(10)
+    instruction = words(random_, 30)
+    texts = list(enumerate(" ".join(instruction + words(random_, 40)) for _ in range(60)))
+    left = drop_leaks(documents(spark, texts[39:]), benchmark(spark, texts[:40]))
+    assert left.count() == 20 and len(pairs) == 1
+
+
+def leaks_by_brute_force(items, texts, settings) -> list[tuple]:
+    """Each leaking text's number, its count of items, and its best item, start and similarity."""
+
+    def shingles(own: list[str]) -> list[tuple]:
+        return list(zip(*(own[at:] for at in range(settings.shingle_words))))
+
+    def stretches(weights: dict, present: list[tuple]):
+        total = sum(weights.values())
+        for start in (at for at, shingle in enumerate(present) if shingle in weights):
+            shared, either = 0, total
+            for shingle in dict.fromkeys(present[start:]):
+                shared, either = shared + weights.get(shingle, 0), either + (shingle not in weights)
+                if (similarity := float(shared / either)) >= settings.threshold:
+                    yield -similarity, start
+
+    holders = Counter(shingle for item in items for shingle in set(shingles(item)))
+    weighted = [{own: Fraction(1, holders[own]) for own in shingles(item)} for item in items]
+    leaks = []
+    for doc_id, present in enumerate(map(shingles, texts)):
+        found = [(*one, no) for no, own in enumerate(weighted) for one in stretches(own, present)]
+        if found:
+            loss, start, item_id = min(found)
+            leaks.append((doc_id, len({no for *_, no in found}), item_id, start, -loss))
+    return leaks
+
+
+@pytest.mark.parametrize(("threshold", "width"), [(0.8, 5), (0.5, 5), (0.9, 3), (0.7, 12)])
+def test_evenly_spread_edits_hide_no_copy_of_repetitive_or_related_items(spark, threshold, width):
+    random_, texts = random.Random(11), []
+    shared = words(random_, 14)
+    items = [words(random_, size) for size in (12, 16, 20, 28, 36, 52, 68)]
+    items += [random_.choices(words(random_, distinct), k=40) for distinct in (2, 5, 12)]
+    items += [words(random_, size) + shared + words(random_, size) for size in (2, 9, 25)]
+    for item in items:
+        for pieces in range(1, 6):
+            cuts = [len(item) * piece // pieces for piece in range(pieces - 1, 0, -1)]
+            for dropped, repeated in ((1, 0), (0, 1), (0, width - 1)):
+                copy = list(item)
+                for at in cuts:
+                    copy[at : at + dropped] = copy[max(at - repeated, 0) : at]
+                texts.append(words(random_, len(texts) % 4) + copy + words(random_, 2))
+    settings = LeakSettings(threshold=threshold, shingle_words=width)
+    expected = leaks_by_brute_force(items, texts, settings)
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    flagged = flag_leaks(docs, benchmark(spark, enumerate(map(" ".join, items))), settings)
+    assert 3 * len(items) < len(expected) < len(texts)
+    assert tuples(flagged.where("contaminated").drop("contaminated")) == tuples(expected)
