license_mentions: do less work per word in the corpus scan

Symptom: license_mentions took 604 CPU seconds a GB on 0.51 GB of documents (JVM 576, Python 18, GC 9), although few words belong to a license.
Evidence: The first scan used 274 of 293 JVM seconds. It lowered every character through translate, tested it against a list of regex ranges, and hashed and looked up grams of every size at every word.
Fix: Split words with named character classes, use lower for pure ASCII texts, and make grams only where one lookup shows that a template's gram opens with the same words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 405 -> 292 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2781 -> 1128 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 12.33 GB, longest task 58 -> 25 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 0.6 GB of input CPU 238 -> 219 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -76,24 +76,28 @@ def scan_licenses(
     templates = materialize(_prepare(templates, min_similarity), "templates")
     sizes = [size for (size,) in templates.select("gram_words").distinct().collect()] or [1]
     index = (
-        _with_grams(templates, sizes)
+        _with_grams(_with_runs(templates, min(sizes)), sizes)
         .where("size = gram_words AND position BETWEEN 0 AND size(words) - size")
         .withColumnRenamed("position", "template_position")
-        .select("gram", "template_no", "template_position", "length", "edits", "min_votes")
     )
+    entry = ["gram", "template_no", "template_position", "length", "edits", "min_votes"]
+    index = materialize(index.select("opening", *entry), "template-grams")
     texts = docs.select(
         row_key(id_col, text_col), F.col(id_col).alias("id"), _words(text_col).alias("words")
     )
-    grams = _with_grams(texts, sizes).selectExpr(
+    runs = _with_runs(texts, min(sizes)).selectExpr(
+        "row_key", "id", "bigint(size(words)) AS n_words", "position", "run", "opening"
+    )
+    grams = _with_grams(_promising(runs, index), sizes).selectExpr(
         "row_key",
         "id",
         "gram",
         "position",
-        "bigint(size(words)) AS n_words",
+        "n_words",
         "position < 0 AND size_no = 0 AS is_document",
-        "slice(words, greatest(position, 0) + 1, size) AS passage",
+        "slice(run, 1, size) AS passage",
     )
-    seen = lookup_join(grams, materialize(index, "template-grams"), ["gram"], "row_key", "left")
+    seen = lookup_join(grams, index.select(*entry), ["gram"], "row_key", "left")
     seen = materialize(seen.where("is_document OR template_no IS NOT NULL").drop("gram"), "hits")
 
     bands = materialize(_vote(seen.where("template_no IS NOT NULL").distinct()), "bands")
@@ -105,8 +109,15 @@ def scan_licenses(
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(clean_text(text), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
+    """``lower`` is far cheaper than ``translate``, but gives the same only for ASCII text.
+
+    Java looks named classes up in a table, while it tests a list of ranges one by one.
+    """
+    clean = clean_text(text)
+    lowered = F.when(F.length(clean) == F.octet_length(clean), F.lower(clean)).otherwise(
+        F.translate(clean, string.ascii_uppercase, string.ascii_lowercase)
+    )
+    return F.regexp_extract_all(lowered, F.lit(r"[\p{Alnum}\P{ASCII}]+"), 0)
 
 
 def _prepare(templates: DataFrame, min_similarity: float) -> DataFrame:
@@ -129,18 +140,35 @@ def _prepare(templates: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
-def _with_grams(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Add ``position``, ``size`` and hash ``gram``. Every text has a position -1 without a gram."""
-    words = [F.get("words", F.col("position") + place) for place in range(GRAM_WORDS)]
-    hashes = [F.xxhash64(F.lit(size), *words[:size]) for size in sizes]
-    grams = F.array(*(F.when(F.col("position") >= 0, gram) for gram in hashes))
+def _with_runs(texts: DataFrame, opening_words: int) -> DataFrame:
+    """Add ``position``, the ``run`` of words from there, and hash ``opening`` of its first words.
+
+    Every text has a position -1 without an opening.
+    """
+    first = [F.get("words", F.col("position") + place) for place in range(opening_words)]
     return (
         texts.withColumn("position", F.expr("explode(sequence(-1, size(words) - 1))"))
-        .select("*", F.posexplode(grams).alias("size_no", "gram"))
-        .withColumn("size", F.lit(list(sizes))[F.col("size_no")])
+        .withColumn("run", F.expr(f"slice(words, greatest(position, 0) + 1, {GRAM_WORDS})"))
+        .withColumn("opening", F.when(F.col("position") >= 0, F.xxhash64(*first)))
     )
 
 
+def _promising(runs: DataFrame, index: DataFrame) -> DataFrame:
+    """Position -1 and the runs that open like an indexed gram; one lookup covers all gram sizes."""
+    openings = materialize(index.selectExpr("opening", "true AS is_known").distinct(), "openings")
+    runs = lookup_join(runs, openings, ["opening"], "row_key", "left")
+    return runs.where("position < 0 OR is_known").drop("opening", "is_known")
+
+
+def _with_grams(runs: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Add ``size`` and hash ``gram`` of that many words of the run. Position -1 has no gram."""
+    words = [F.get("run", place) for place in range(GRAM_WORDS)]
+    hashes = [F.xxhash64(F.lit(size), *words[:size]) for size in sizes]
+    grams = F.array(*(F.when(F.col("position") >= 0, gram) for gram in hashes))
+    runs = runs.select("*", F.posexplode(grams).alias("size_no", "gram"))
+    return runs.withColumn("size", F.lit(list(sizes))[F.col("size_no")])
+
+
 def _vote(hits: DataFrame) -> DataFrame:
     """The bands with enough votes; no group is larger than one document.
 

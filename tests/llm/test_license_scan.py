@@ -10,6 +10,7 @@ import pytest
 from firegrid.llm.license_scan import Template, align, scan_licenses, template_table
 from firegrid.llm.license_templates import COMMON_LICENSES, NOTICES
 from tests.llm.corpus import ODD_TEXTS, documents, tuples, words
+from tests.support.executed import measured_work
 
 
 def closest(template: list[str], text: list[str]) -> int:
@@ -114,3 +115,22 @@ def test_a_notice_that_repeats_a_clause_is_reported_once(spark):
     notice = " ".join(clause * 2 + rest + [f"end{at}" for at in range(14)])
     rows = [(1, f"{'word ' * 30}{notice}{' word' * 30}")]
     assert spans(spark, rows, [Template("own", notice)], "first_word") == [(1, 30)]
+
+
+def test_grams_are_made_only_where_a_template_could_start_one(spark):
+    rows = [(1, " ".join([*words(random.Random(3), 5000), "MIT", "License"])), (2, None)]
+    with measured_work(spark) as work:
+        assert spans(spark, rows, COMMON_LICENSES, "label", "first_word") == [(1, "mit", 5000)]
+    assert 0 < work.total("Generate posexplode", "row_key") < 100
+
+
+def test_only_ascii_characters_part_words_or_change_case(spark):
+    # Names and texts made up for the test; U+212A is the Kelvin sign, whose lower case is a k.
+    templates = [Template("own", "Kay Terms"), Template("own", "Été"), Template("own", "a b c d")]
+    gaps = [*map(chr, range(256)), "\u2003", "\u212a", "🔥"]
+    rows = [(at, f"KAY{gap}Terms") for at, gap in enumerate(gaps)]
+    rows += [(300, "\u212aay terms"), (301, "été ÉTÉ ÉTé"), (302, "a b c")]
+    rows += [(None, "é A B C D")] * 2
+    parted = [(at, 0) for at, gap in enumerate(gaps) if gap.isascii() and not gap.isalnum()]
+    expected = [*parted, (301, 2), (None, 1), (None, 1)]
+    assert spans(spark, rows, templates, "first_word") == tuples(expected)
