alert_tiered_history_stream: stop rereading the store's layers

Symptom: alert_tiered_history_stream read 5,234,149 rows in 68 scans and shuffled 425 MB for 350,000 input rows.
Evidence: Each retention run merged all layers to count them, merged them again to find old alerts, read them once more to locate those, and joined whole rows to delete them. Every merge also read the bulk-loaded layer twice, since its null filter never reached the scan.
Fix: One pass over keys, versions and the condition now gives the counts, the layers to rewrite and the matching keys that have several rows; all other rows are simply filtered. A merge skips files without message numbers and shuffles the later layers once.
Effect: at 1 GB of input CPU 678 -> 507 s, shuffle 3.66 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 1.70 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 120 -> 113 MB; at 6 GB of input CPU 1985 -> 1567 s, shuffle 25.90 -> 10.89 GB, spill 0.00 -> 0.00 GB, read 20.47 -> 10.45 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 218 -> 201 MB; with hot keys, at 1 GB of input CPU 682 -> 566 s, shuffle 3.66 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 1.70 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 120 -> 113 MB.

@@ -16,7 +16,7 @@ from firegrid.plans.alerts import alerts_in
 from firegrid.schemas import ALERT_KEY, ALERT_PAYLOAD
 from firegrid.sources.alert_store import AlertArchive, AlertStore, archive_label
 from firegrid.sources.files import read_table, spread
-from firegrid.sources.storage import materialize, scratch_folder
+from firegrid.sources.storage import materialize, scratch_folder, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -46,10 +46,10 @@ def archive_old_alerts(
     """
     now = now or datetime.now(UTC)
     live, cold = AlertStore(spark, store).create(), AlertArchive(spark, archive)
-    expired = F.col("ingestion_ts") < now - timedelta(days=days)
-    before = live.read().count()
-    archived = live.delete(expired, first=lambda alerts: cold.add(alerts, archive_label(now)))
-    report = RetentionReport(before, archived, before - archived)
+    with short_lived_scratch():
+        expired = live.select(F.col("ingestion_ts") < now - timedelta(days=days))
+        archived = live.delete(expired, first=lambda alerts: cold.add(alerts, archive_label(now)))
+    report = RetentionReport(expired.total, archived, expired.total - archived)
     log.info("retention: %d alerts before, %d archived, %d after", *report)
     _report_obsolete(live)
     return report

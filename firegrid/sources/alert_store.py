@@ -13,7 +13,7 @@ from firegrid.operators.frames import empty_frame
 from firegrid.schemas import ALERT_KEY, STORED_ALERT
 from firegrid.sources import storage
 from firegrid.sources.files import read_parquet
-from firegrid.sources.keyed_table import KeyedTable
+from firegrid.sources.keyed_table import KeyedTable, Selection
 
 ARCHIVED_ALERT = {**STORED_ALERT, "archive_label": "string"}
 _VERSION = {"feed": "string", "msg_no": "bigint"}
@@ -62,7 +62,13 @@ class AlertStore:
         alerts = alerts.withColumn("feed", F.lit(feed or uuid.uuid4().hex))
         return self.table.upsert(alerts.dropna(subset=ALERT_KEY), batch, unique)
 
-    def delete(self, condition: Column, first: Callable[[DataFrame], None] | None = None) -> int:
+    def select(self, condition: Column) -> Selection:
+        """Count all alerts and locate the matching ones, which ``delete`` then need not seek."""
+        return self.table.select(condition)
+
+    def delete(
+        self, condition: Column | Selection, first: Callable[[DataFrame], None] | None = None
+    ) -> int:
         """Delete the matching alerts after ``first`` has dealt with them; returns their number."""
         return self.table.delete(condition, first and (lambda rows: first(rows.drop(*_VERSION))))
 

@@ -12,7 +12,7 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firegrid.operators.frames import empty_frame, last_per_key, union_all
@@ -34,6 +34,21 @@ class _Manifest(NamedTuple):
     last_batch: str | None
 
 
+class Selection(NamedTuple):
+    """Of the ``total`` rows that a table had in these ``layers``, those ``matching`` a condition.
+
+    ``holders`` are the positions of the layers that hold their keys. Most stored rows can be judged
+    by the condition alone; ``contested`` names the keys of several rows of which any matches.
+    """
+
+    condition: Column
+    layers: Sequence[str] = ()
+    total: int = 0
+    matching: int = 0
+    holders: Sequence[int] = ()
+    contested: DataFrame | None = None
+
+
 def _manifest_path(table: str, number: int) -> str:
     return f"{table}/manifests/{number:012d}.json"
 
@@ -109,32 +124,50 @@ class KeyedTable:
             self._compact(manifest.layers)
         return written
 
-    def delete(self, condition: Column, first: Callable[[DataFrame], None] | None = None) -> int:
+    def select(self, condition: Column) -> Selection:
+        """Count the rows and locate the matching ones, in one pass over a few of the columns."""
+        condition = F.coalesce(condition, F.lit(False))
+        if not (layers := self._manifest().layers):
+            return Selection(condition)
+        tally, ages = Observation(), range(len(layers))
+        rows = self._judged(layers, condition).observe(
+            tally,
+            F.expr("count_if(_current) AS total"),
+            F.expr("count_if(_current AND _matches) AS matching"),
+            *(F.expr(f"count_if(_goes AND _layer = {age}) AS going_{age}") for age in ages),
+        )
+        contested = rows.where("_contested AND NOT _repeat")
+        contested = contested.select(*self._keys, "_layer", "_winner", "_goes")
+        contested = storage.materialize(contested, "contested")
+        counts = tally.get
+        holders = [age for age in ages if counts[f"going_{age}"]]
+        return Selection(condition, layers, counts["total"], counts["matching"], holders, contested)
+
+    def delete(
+        self, condition: Column | Selection, first: Callable[[DataFrame], None] | None = None
+    ) -> int:
         """Delete the matching rows after ``first`` has dealt with exactly those; returns how many.
 
         Only the layers that hold their keys are written anew, and none if there is no such row.
-        Upserts that land in the meantime are kept.
+        Upserts that land in the meantime, or since the selection was made, are kept.
         """
-        if not (layers := self._manifest().layers):
-            return 0
         with storage.short_lived_scratch():
-            doomed = self._merged(layers).where(condition)
-            doomed = storage.materialize(doomed if first else doomed.select(*self._keys), "doomed")
-            if deleted := doomed.count():
-                if first:
-                    first(doomed)
-                keys = doomed.select(*self._keys)
-                named = union_all(
-                    self._scan(name).withColumn("_in", F.lit(name)) for name in layers
-                )
-                holders = named.join(keys, self._keys, "left_semi").select("_in").distinct()
-                self._replace(
-                    {
-                        (name,): self._scan(name).join(keys, self._keys, "left_anti")
-                        for (name,) in holders.collect()
-                    }
-                )
-        return deleted
+            chosen = condition if isinstance(condition, Selection) else self.select(condition)
+            if not chosen.matching:
+                return 0
+            doomed, staying = [], {}
+            for age in chosen.holders:
+                name = chosen.layers[age]
+                contested = chosen.contested.where(F.col("_layer") == age)
+                rows = self._scan(name).join(contested, self._keys, "left")
+                current = rows.where(F.isnull("_winner") | (F.col("_winner") == age))
+                leaving = current.where(chosen.condition).select(*self.layout)
+                doomed.append(last_per_key(leaving, self._keys, []) if age else leaving)
+                staying[(name,)] = rows.where(~F.coalesce("_goes", chosen.condition))
+            if first:
+                first(storage.materialize(union_all(doomed), "doomed"))
+            self._replace(staying)
+        return chosen.matching
 
     def clear(self) -> None:
         """Delete all rows without reading any."""
@@ -162,11 +195,14 @@ class KeyedTable:
         touched = rivals.select(*self._keys)
         if self._version:
             feed, number = self._version
-            earlier = oldest.dropna(subset=self._version).join(touched, self._keys, "left_semi")
+            # Unlike ``dropna``, this test reaches the scan, which skips files without any number.
+            numbered = oldest.where(F.col(feed).isNotNull() & F.col(number).isNotNull())
+            earlier = numbered.join(touched, self._keys, "left_semi")
             rest = [name for name in self.layout if name not in (*self._keys, feed, number)]
             best = F.max(F.struct(number, "_layer", *rest)).dropFields("_layer")
             rivals = (
                 union_all([rivals, earlier])
+                .repartition(*self._keys)
                 .groupBy(*self._keys, feed)
                 .agg(best.alias("_best"), F.max("_layer").alias("_layer"))
                 .select(*self._keys, feed, "_best.*", "_layer")
@@ -175,6 +211,31 @@ class KeyedTable:
         untouched = oldest.join(touched, self._keys, "left_anti")
         return union_all([untouched, winners]).select(*self.layout)
 
+    def _judged(self, layers: list[str], condition: Column) -> DataFrame:
+        """Each stored row's key and ``_layer``, and whether it ``_matches`` and is ``_current``.
+
+        ``_winner`` is the layer that ``_merged`` takes the key from, and the key ``_goes`` if that
+        row matches. A key has one row in each layer, so the windows are tiny; they share one sort.
+        """
+        rows = union_all(
+            self._scan(name).withColumns({"_layer": F.lit(age), "_matches": condition})
+            for age, name in enumerate(layers)
+        ).select(*self._keys, *self._version, "_layer", "_matches")
+        of_key, layer = Window.partitionBy(*self._keys), F.col("_layer")
+        is_repeat = F.lag(layer).over(of_key.orderBy(layer)).eqNullSafe(layer)
+        rows, winner = rows.withColumn("_repeat", is_repeat), F.max(layer)
+        if self._version:
+            feed, number = map(F.col, self._version)
+            rows = rows.withColumn("_leads", feed.eqNullSafe(F.max_by(feed, layer).over(of_key)))
+            winner = F.max_by(layer, F.struct("_leads", number, layer))
+        goes = F.expr("bool_or(_current AND _matches)").over(of_key)
+        is_contested = F.bool_or("_matches").over(of_key) & (F.count("*").over(of_key) > 1)
+        return (
+            rows.withColumn("_winner", winner.over(of_key))
+            .withColumn("_current", F.expr("_layer = _winner AND (_layer = 0 OR NOT _repeat)"))
+            .withColumns({"_goes": goes, "_contested": is_contested})
+        )
+
     def _compact(self, layers: list[str]) -> None:
         """Merge the newest layers, and each older one only once they have grown to its size."""
         sizes = [storage.size_bytes(self.spark, f"{self.path}/layers/{name}") for name in layers]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from firegrid.sources import keyed_table, storage
 from firegrid.sources.alert_store import AlertArchive, AlertStore
 from firegrid.sources.append_table import AppendTable
 from firegrid.sources.keyed_table import ConcurrentRewrite, KeyedTable
+from tests.support.executed import measured_work
 from tests.support.rows import at, frame
 
 PAIR = {"key": "bigint", "value": "bigint"}
@@ -158,3 +161,57 @@ def test_a_delete_rewrites_only_the_layers_that_hold_its_keys(spark, tmp_path, p
     assert set(table.unused_paths()) == {layers[0], layers[2]}
     assert sorted(table.read().collect()) == [(2, 2), (3, 3), (4, 4)]
     assert table.read(pairs((3, 0), (7, 0)).select("key")).collect() == [(3, 3)]
+
+
+def test_retention_reads_a_layer_without_old_alerts_once(spark, store, tmp_path):
+    store.upsert(frame(spark, STORED_ALERT, [alert("old", days=-9), alert("resent", days=-9)]))
+    (loaded,) = tmp_path.glob("store/layers/*")
+    fresh = [alert("resent"), *(alert(f"e{number}") for number in range(999))]
+    store.upsert(frame(spark, STORED_ALERT, fresh))
+    with measured_work(spark) as work:
+        report = maintenance.archive_old_alerts(spark, store.path, f"{tmp_path}/archive", now=at())
+    assert report == (1001, 1, 1000) and store.table.unused_paths() == [str(loaded)]
+    assert 1000 < work.total("FileScan") < 1100
+
+
+def test_a_read_passes_once_over_alerts_without_message_numbers(spark, store):
+    store.upsert(frame(spark, STORED_ALERT, [alert(f"e{number}") for number in range(1000)]))
+    store.upsert(frame(spark, STORED_ALERT, [alert("e1")]))
+    with measured_work(spark) as work:
+        assert len(store.read().collect()) == 1000
+    assert 1000 < work.total("FileScan") < 1100
+
+
+def test_retention_of_repeated_rows_and_nulls(spark, store, tmp_path):
+    archive = AlertArchive(spark, str(tmp_path / "archive"))
+    assert maintenance.archive_old_alerts(spark, store.path, archive.path, now=at()) == (0, 0, 0)
+    loaded = [alert(event_id, days=-9) for event_id in ("old", "resent", "", None)]
+    loaded += [alert("undated", ingestion_ts=None), alert("backdated")]
+    for rows in (loaded, [alert("resent"), alert("backdated", days=-9)]):
+        store.upsert(frame(spark, STORED_ALERT, rows * 2), unique=True)
+
+    assert maintenance.archive_old_alerts(spark, store.path, archive.path, now=at()) == (8, 5, 3)
+    assert event_ids(store) == ["resent", "undated", "undated"]
+    assert event_ids(archive) == ["", "", "backdated", "old", "old"]
+
+    assert store.delete(F.lit(True)) == 3
+    assert maintenance.archive_old_alerts(spark, store.path, archive.path, now=at()) == (0, 0, 0)
+
+
+def test_a_delete_judges_each_key_by_the_row_that_a_read_shows(spark, tmp_path):
+    random_, layout = random.Random(0), {**PAIR, "feed": "string", "number": "bigint"}
+    table = KeyedTable(spark, str(tmp_path), layout, ["key"], ["feed", "number"])
+    choices = {"value": [None, *range(6)], "feed": "ab", "number": [None, 1, 2, 3]}
+    for _ in range(4):
+        rows = [
+            {"key": key} | {name: random_.choice(values) for name, values in choices.items()}
+            for key in random_.sample(range(400), 200)
+        ]
+        table.upsert(frame(spark, layout, rows), unique=True)
+    before, handed = sorted(table.read().collect()), []
+    low = [row for row in before if row.value in range(3)]
+
+    chosen = table.select(F.col("value") < 3)
+    assert table.delete(chosen, lambda rows: handed.extend(rows.collect())) == len(low)
+    assert chosen.total == len(before) and sorted(handed) == low
+    assert sorted(table.read().collect()) == [row for row in before if row not in low]
