@@ -70,17 +70,11 @@ def sketch_groups(small: DataFrame, flip_chance: float, recall: float) -> DataFr
     radius = int(np.searchsorted(reached, 1 - SKETCH_SHARE * (1 - recall)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_buckets(batches):
+        for batch in whole_groups(batches, "bucket"):
             nodes = batch["node"].to_numpy()
             sketches = batch["sketch"].flatten().to_numpy().view(np.uint64)
             sketches = sketches.reshape(len(nodes), -1).T.copy()
-            _, starts, sizes = np.unique(batch["bucket"], return_index=True, return_counts=True)
-            leader = np.arange(len(nodes))
-            for start, end in zip(starts[sizes > 1], (starts + sizes)[sizes > 1]):
-                words = sketches[:, start:end]
-                differing = np.bitwise_count(words[:, :, None] ^ words[:, None, :])
-                close = differing.sum(axis=0, dtype=np.uint16) <= radius
-                leader[start:end] = start + (0 if close.all() else first_connected_rows(close)[0])
+            leader = _leaders(batch["bucket"].to_numpy(), sketches, radius)
             # A group is named by its members, so that the buckets of other runs repeat the name.
             name, size = np.zeros(len(nodes), np.int64), np.bincount(leader)[leader]
             np.bitwise_xor.at(name, leader, scramble(nodes).view(np.int64))
@@ -93,13 +87,38 @@ def sketch_groups(small: DataFrame, flip_chance: float, recall: float) -> DataFr
     )
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by bucket, in batches that end only where a bucket does."""
+def _leaders(buckets: np.ndarray, sketches: np.ndarray, radius: int) -> np.ndarray:
+    """For rows sorted by bucket, the first row of its bucket that close sketches lead each to.
+
+    All rows are first held against their bucket's first row at once. That settles buckets of two
+    and those of one item's near copies, and only the others are compared pair by pair.
+    """
+    _, starts, sizes = np.unique(buckets, return_index=True, return_counts=True)
+    first = np.repeat(starts, sizes)
+    follows = _distances(sketches, sketches[:, first]) <= radius
+    leader = np.where(follows, first, np.arange(len(buckets)))
+    unsettled = (sizes > 2) & ~np.logical_and.reduceat(follows, starts)
+    for start, end in zip(starts[unsettled], (starts + sizes)[unsettled]):
+        words = sketches[:, start:end]
+        close = _distances(words[:, :, None], words[:, None, :]) <= radius
+        if len(paired := np.flatnonzero(close.sum(axis=1) > 1)):
+            connected, _ = first_connected_rows(close[paired][:, paired])
+            leader[start + paired] = start + paired[connected]
+    return leader
+
+
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The differing bits of sketches whose words lie along the first axis."""
+    return np.bitwise_count(left ^ right).sum(axis=0, dtype=np.uint16)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by column ``key``, in batches that end only where the rows of a key do."""
     held = []
     for batch in batches:
         batch = pa.concat_batches([*held, batch])
-        buckets = batch["bucket"].to_numpy()
-        if whole := np.searchsorted(buckets, buckets[-1]):
+        keys = batch[key].to_numpy()
+        if whole := np.searchsorted(keys, keys[-1]):
             yield batch.slice(0, whole)
         held = [batch.slice(whole)]
     yield from held

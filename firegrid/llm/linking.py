@@ -8,15 +8,15 @@ comparison gives link counts and a spanning forest, so no step lists the pairs o
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firegrid.llm.buckets import first_connected_rows
+from firegrid.llm.buckets import first_connected_rows, whole_groups
 from firegrid.llm.rows import row_key, row_number
 from firegrid.operators.graphs import connected_components
 from firegrid.operators.hot_keys import broadcast_if_small, with_key_totals, with_key_values
@@ -128,36 +128,46 @@ def _pack(dealt: DataFrame, items: DataFrame, measure: Measure) -> DataFrame:
     """Fetch the candidates' values and store them pack by pack.
 
     A pack lists the ``groups`` that touch it. Its ``unit`` is itself, or the clique that it is of.
+    Most packs have two or three members, so they reach Python many at a time.
     """
 
-    def encode(sent: pa.Table) -> pa.Table:
-        table, typical = sent.filter(sent["is_member"]), sent.filter(sent["is_typical"])
-        if not table:
-            return pa.table({})
-        values = (
-            rows["value"].combine_chunks() for rows in (table, typical.sort_by("node") or table)
-        )
-        first, packs = table["pack"][0].as_py(), measure.pack(*values)
-        names = [first ^ place for place in range(len(packs))]
-        members = [pack.members for pack in packs]
-        return pa.table(
-            {
-                "pack": pa.array(names, pa.int64()),
-                "unit": [pack.clique or str(name).encode() for pack, name in zip(packs, names)],
-                "clique": [pack.clique is not None for pack in packs],
-                "nodes": [table["node"].to_numpy()[own] for own in members],
-                "copies": [table["copies"].to_numpy()[own] for own in members],
-                "payload": [pack.payload for pack in packs],
-                "groups": [
-                    np.unique(pc.list_flatten(table["groups"].take(own))) for own in members
-                ],
-            }
-        )
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "pack"):
+            if packs := list(_encoded(batch, measure)):
+                yield pa.RecordBatch.from_pylist(packs)
 
     values = items.select(row_key("id", "value"), "value")
     values = values.join(broadcast_if_small(dealt), "row_key")
-    packs = values.drop("row_key").dropDuplicates(["node", "pack"]).groupBy("pack")
-    return materialize(packs.applyInArrow(encode, _PACKS), "packs")
+    sent = values.drop("row_key").dropDuplicates(["node", "pack"])
+    sent = sent.repartition("pack").sortWithinPartitions("pack", "node")
+    return materialize(sent.mapInArrow(encode, _PACKS), "packs")
+
+
+def _encoded(sent: pa.RecordBatch, measure: Measure) -> Iterator[dict]:
+    """The stored form of whole packs, whose rows come sorted by pack and node."""
+    names, nodes, copies, groups, is_member, is_typical = (
+        sent[name].to_numpy(zero_copy_only=False)
+        for name in ("pack", "node", "copies", "groups", "is_member", "is_typical")
+    )
+    _, starts = np.unique(names, return_index=True)
+    for start, end in pairwise([*starts, len(names)]):
+        rows = np.arange(start, end)
+        members, typical = rows[is_member[rows]], rows[is_typical[rows]]
+        if not len(members):
+            continue
+        values = sent["value"].take(members)
+        packs = measure.pack(values, sent["value"].take(typical) if len(typical) else values)
+        for place, pack in enumerate(packs):
+            name, own = int(names[start]) ^ place, members[pack.members]
+            yield {
+                "pack": name,
+                "unit": pack.clique or str(name).encode(),
+                "clique": pack.clique is not None,
+                "nodes": nodes[own],
+                "copies": copies[own],
+                "payload": pack.payload,
+                "groups": np.unique(np.concatenate(groups[own])),
+            }
 
 
 def _tiles(packs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 * 1024 * 1024
 
-_IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+_IN_WORD = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -93,26 +93,30 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def hash_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     """Hash every run of ASCII letters, digits and non-ASCII characters in the texts."""
-    inside = _IN_WORD[data]
-    is_edge = np.diff(inside, prepend=False, append=False)
-    is_edge[bounds] = True
-    edges = np.flatnonzero(is_edge)
-    is_word = inside[edges[:-1]]
-    starts, lengths = edges[:-1][is_word], np.diff(edges)[is_word]
+    inside = np.frombuffer(data.tobytes().translate(_IN_WORD), bool)
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = inside[:-1] & inside[1:]
+    goes_on[bounds] = False
+    starts = np.flatnonzero(inside & ~goes_on[:-1])
+    lengths = np.flatnonzero(inside & ~goes_on[1:]) + 1 - starts
 
     # A word is read eight bytes at a time, through a view that has a number at every byte.
-    octets = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
-    counts = (lengths + 7) // 8
-    word, step = expand(counts)
-    left = lengths[word] - 8 * step
-    parts = octets[starts[word] + 8 * step] & _LOW_BYTES[np.minimum(left, 8)]
-    hashes = np.add.reduceat(scramble(parts ^ scramble(left)), bounds_of(counts)[:-1])
+    octets = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+    def hash_part(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return scramble((octets[at] & _LOW_BYTES.take(left, mode="clip")) ^ scramble(left))
+
+    hashes, longer = hash_part(starts, lengths), np.flatnonzero(lengths > 8)
+    word, step = expand((lengths[longer] - 1) // 8)
+    word, done = longer[word], 8 * (step + 1)
+    np.add.at(hashes, word, hash_part(starts[word] + done, lengths[word] - done))
     return Words(hashes, starts, lengths, np.searchsorted(starts, bounds))
 
 
 def hash_grams(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` words from each position; the last ones run into padding."""
-    padded, grams = np.pad(words, (0, size)), np.zeros_like(words)
+    """A hash of the ``size`` words from each position; the last ones have fewer words."""
+    grams = np.zeros_like(words)
     for place, factor in enumerate(scramble(np.arange(size)) | np.uint64(1)):
-        grams += padded[place : place + len(words)] * factor
+        later = words[place:]
+        grams[: len(later)] += later * factor
     return scramble(grams)
